@@ -1,0 +1,46 @@
+"""Small-file access through Hadoop's file systems, so any path that Spark reads works here too."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, target
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, target = _resolve(spark, path)
+    return system.exists(target)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, sorted."""
+    system, target = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(target) or ())
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with something in it that Spark would read."""
+    system, target = _resolve(spark, path)
+    if not system.exists(target):
+        return False
+    entries = system.listStatusIterator(target)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file, replacing its earlier content."""
+    system, target = _resolve(spark, path)
+    if system.getScheme() == "file":
+        # No checksum beside the file, so that it can be edited by hand.
+        system = system.getRawFileSystem()
+    stream = system.create(target, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
