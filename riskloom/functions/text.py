@@ -57,4 +57,4 @@ def type_rank(text: str) -> str:
 
 def type_name(rank: str) -> str:
     """The type at a column's highest :func:`type_rank`. A column without values is a double."""
-    return f"coalesce(array({literals(INFERRED_TYPES)})[{rank}], 'double')"
+    return f"coalesce(get(array({literals(INFERRED_TYPES)}), {rank}), 'double')"

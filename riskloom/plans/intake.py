@@ -131,7 +131,7 @@ def capped_extract(
     tallies = [
         credit_holders(extract["bureau"])
         .join(months, CREDIT)
-        .selectExpr(APPLICANT, "'bureau_balance' AS source", "copies * count AS n"),
+        .selectExpr(APPLICANT, "'bureau_balance' AS source", "count AS n"),
         *(rows.selectExpr(APPLICANT, f"'{table}' AS source", "1L AS n") for table, rows in extract.items()),
     ]
     counts = {name: f"sum(IF(source = '{table}', n, 0))" for table, name in EXTRACT_COUNTS.items()}
