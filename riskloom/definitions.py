@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def is_defined(name: str) -> bool:
+    """Whether there is a statement of that name. Trained and estimated results have none."""
+    return name in _FILES
+
+
 def expand(sql: str) -> str:
     """Replace each ``{name}`` with the statement of that name, as a subquery."""
     return re.sub(r"\{([a-z_]+)\}", lambda found: f"(\n{definition(found[1])})", sql)

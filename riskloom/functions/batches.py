@@ -12,6 +12,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Large enough to spread the cost per tree node over many rows, small enough for a task's memory.
 _CELLS_PER_CHUNK = 4_000_000
+_LEAST_WIDTH = 32
 
 
 def chunks(batches: Iterable[Sequence[pa.Array]], width: int) -> Iterator[list[pa.Array]]:
@@ -19,7 +20,7 @@ def chunks(batches: Iterable[Sequence[pa.Array]], width: int) -> Iterator[list[p
     waiting, n_cells = [], 0
     for batch in batches:
         waiting.append(batch)
-        n_cells += len(batch[0]) * (width + 1)
+        n_cells += len(batch[0]) * max(width, _LEAST_WIDTH)
         if n_cells >= _CELLS_PER_CHUNK:
             yield [pa.concat_arrays(parts) for parts in zip(*waiting)]
             waiting, n_cells = [], 0
@@ -37,6 +38,7 @@ def by_feature(matrix: np.ndarray, features: Sequence[str]) -> dict[str, np.ndar
     return dict(zip(features, np.ascontiguousarray(matrix.T)))
 
 
-def to_lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
-    """Cut ``values`` into lists that end at the given positions."""
-    return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), values)
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
+    n_rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())

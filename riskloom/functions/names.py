@@ -15,6 +15,9 @@ from riskloom.functions.sql import quoted
 
 FEATURE_TAG = "feature"
 
+# The array column of a packed table; see ``operators.packing``.
+PACKED = "_features"
+
 
 def _folded(name: str) -> str:
     # Equal for any two names that Java's case-blind comparisons take as equal, dotted I included.
@@ -55,14 +58,26 @@ def feature_columns(rows: DataFrame, without: Collection[str] = ()) -> dict[str,
     }
 
 
+def _packed_names(rows: DataFrame) -> list[str]:
+    return rows.schema[PACKED].metadata["names"] if PACKED in rows.columns else []
+
+
+def feature_names(rows: DataFrame, without: Collection[str] = ()) -> list[str]:
+    """The features of a plain or packed table, in order."""
+    return [*feature_columns(rows, without), *_packed_names(rows)]
+
+
 def feature_values(rows: DataFrame, features: Sequence[str]) -> list[str]:
     """SQL for each feature as a double. A feature that the table lacks is null."""
-    stored = feature_columns(rows)
-    return [f"double({quoted(stored[name]) if name in stored else 'NULL'})" for name in features]
+    sources = {name: quoted(column) for name, column in feature_columns(rows).items()}
+    sources |= {name: f"{PACKED}[{place}]" for place, name in enumerate(_packed_names(rows))}
+    return [f"double({sources.get(name, 'NULL')})" for name in features]
 
 
 def feature_array(rows: DataFrame, features: Sequence[str]) -> str:
     """SQL for the features as one array of doubles."""
+    if features and list(features) == _packed_names(rows):
+        return PACKED
     return f"CAST(array({', '.join(feature_values(rows, features))}) AS array<double>)"
 
 

@@ -4,9 +4,9 @@ Levels match exactly; case, spaces and Unicode form all matter.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import string_columns
@@ -153,30 +153,10 @@ def indicator_name(column: str, levels: Sequence[str]) -> str:
 class Encoding:
     """What was learned about a table's categories, so that new rows can be encoded alike."""
 
-    codes: Vocabulary
-    vocabulary: Vocabulary
-    medians: dict[str, dict[str, float]]
-
-    _SCHEMA = "part string, place int, column string, levels array<string>, medians array<double>"
+    vocabulary: Vocabulary = field(default_factory=dict)
+    codes: Vocabulary = field(default_factory=dict)
+    medians: dict[str, dict[str, float]] = field(default_factory=dict)
 
     def median(self, column: str) -> str:
         """SQL for the median of a row's level; null for null and unseen levels."""
         return f"double({lookup(quoted(column), self.medians[column])})"
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write one Parquet row per encoded column, replacing an earlier encoding."""
-        entries = [
-            (part, place, column, list(levels), list(levels.values()) if part == "medians" else None)
-            for part, learned in vars(self).items()
-            for place, (column, levels) in enumerate(learned.items())
-        ]
-        local_table(spark, entries, self._SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Encoding":
-        """Read what :meth:`save` wrote."""
-        saved = spark.read.schema(cls._SCHEMA).parquet(path)
-        parts = {"codes": {}, "vocabulary": {}, "medians": {}}
-        for part, _, column, levels, medians in sorted(collect_bounded(saved, MAX_LEVELS, "columns")):
-            parts[part][column] = levels if medians is None else dict(zip(levels, medians))
-        return cls(**parts)

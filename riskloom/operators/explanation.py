@@ -10,6 +10,7 @@ from riskloom.functions.numeric import finite, present
 from riskloom.functions.sql import columns, literals, quoted
 from riskloom.functions.trees import ROOT, Model, Models, used_features
 from riskloom.operators.ordering import with_row_numbers
+from riskloom.operators.packing import never_broadcast
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.scoring import with_attributions
 from riskloom.runtime import local_table
@@ -152,7 +153,7 @@ def interaction_partners(
         "feature_rank int, feature string, place int, partner string",
     )
     others = rows.selectExpr(key, f"{feature_array(rows, features)} AS others")
-    strengths = _summed_correlations(_value_bins(pairs, key).join(others, key))
+    strengths = _summed_correlations(_value_bins(pairs, key).join(never_broadcast(others), key))
     return (
         candidates.join(strengths, ["feature_rank", "place"], "left")
         .fillna(0, ["strength"])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import columns, named, quoted
-from riskloom.runtime import materialize
+from riskloom.runtime import materialize, parallelism
 
 SLICE = "_slice"
 
@@ -83,11 +83,21 @@ def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     Every task keeps its own best ``count`` rows for a final merge. With one task per core rather
     than one per file, the size of that merge does not depend on the size of the table.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     ascending = ", ".join(f"{quoted(name)} NULLS LAST" for name in order)
     return (
-        rows.coalesce(cores)
+        rows.coalesce(parallelism(rows.sparkSession))
         .orderBy(*(F.asc_nulls_last(quoted(name)) for name in order))
         .limit(count)
         .selectExpr(f"row_number() OVER (ORDER BY {ascending}) AS row_no", "*")
     )
+
+
+def narrow_to_first(rows: DataFrame, column: str, count: int) -> DataFrame:
+    """Drop the rows that cannot be among the first ``count`` in any order led by ``column``.
+
+    Counting that one column gives a cutoff, which reaches the scan of the others as a filter.
+    """
+    lowest = first_rows(rows.groupBy(quoted(column)).count(), [column], count)
+    enough = lowest.selectExpr("*", f"sum(count) {over([], ['row_no'])} >= {count} AS enough")
+    cutoff = enough.where("enough").selectExpr(f"min({quoted(column)})").toArrow()[0][0].as_py()
+    return rows if cutoff is None else rows.where(F.col(quoted(column)) <= cutoff)

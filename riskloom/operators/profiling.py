@@ -66,7 +66,9 @@ def cell_counts(rows: DataFrame) -> DataFrame:
 
 def missing_counts(rows: DataFrame) -> DataFrame:
     """``(column_name, n_missing)`` for every column, counting null and NaN."""
-    counts = ", ".join(f"{literal(name)}, count(1) - count({quoted(name)})" for name in rows.columns)
+    counts = ", ".join(
+        f"{literal(name)}, count_if({quoted(name)} IS NULL)" for name in rows.columns
+    )
     found = nan_to_null(rows).selectExpr(f"map({counts}) AS found")
     return found.selectExpr("explode(found) AS (column_name, n_missing)")
 

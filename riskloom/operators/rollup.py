@@ -135,11 +135,14 @@ def attach(rows: DataFrame, blocks: Iterable[DataFrame], key: str) -> DataFrame:
     return rows
 
 
-def by_segment(block: DataFrame, keep: Sequence[str], spec: Spec, segments: Iterable[str]) -> DataFrame:
+def by_segment(
+    block: DataFrame, keep: Sequence[str], spec: Spec, segments: Iterable[str]
+) -> DataFrame:
     """Show a wide block as one row per ``segment``, with the prefixes dropped from the names."""
     names = list(spec_features(spec))
     cells = [
-        ", ".join([literal(prefix), *map(quoted, spec_features(spec, prefix))]) for prefix in segments
+        ", ".join([literal(prefix), *map(quoted, spec_features(spec, prefix))])
+        for prefix in segments
     ]
     header = ", ".join(["segment", *map(quoted, names)])
     return block.selectExpr(*keep, f"stack({len(cells)}, {', '.join(cells)}) AS ({header})")

@@ -1,13 +1,42 @@
 """Statistics across the columns of each row, skipping missing values."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from riskloom.functions.names import feature_array
 from riskloom.functions.numeric import present
-from riskloom.functions.sql import named, quoted
+from riskloom.functions.sql import named
 
-_N, _MEAN = "_row_n", "_row_mean"
+_VALUES, _N, _MEAN = "_row_values", "_row_n", "_row_mean"
+
+
+def _sum(term: str, values: str = _VALUES) -> str:
+    return f"reduce({values}, 0D, (total, x) -> total + {term})"
+
+
+_SORTED = f"sort_array({_VALUES})"
+_POSITIVE = f"filter({_VALUES}, x -> x > 0)"
+_SQUARES = _sum(f"pow(x - {_MEAN}, 2)")
+_FOURTHS = _sum(f"pow(pow(x - {_MEAN}, 2), 2)")
+
+_FORMULAS = {
+    "min": f"array_min({_VALUES})",
+    "max": f"array_max({_VALUES})",
+    "mean": _MEAN,
+    "median": f"(get({_SORTED}, int(({_N} - 1) / 2)) + get({_SORTED}, int({_N} / 2))) / 2",
+    "sum": _sum("x"),
+    "prod": f"IF({_N} > 0, reduce({_VALUES}, 1D, (product, x) -> product * x), NULL)",
+    "std": f"IF({_N} > 1, sqrt({_SQUARES} / ({_N} - 1)), NULL)",
+    "mad": f"try_divide({_sum(f'abs(x - {_MEAN})')}, {_N})",
+    "geo": f"exp(try_divide({_sum('ln(x)', _POSITIVE)}, size({_POSITIVE})))",
+    "kurt": f"""CASE
+        WHEN {_N} < 4 THEN NULL
+        WHEN array_min({_VALUES}) = array_max({_VALUES}) THEN 0
+        ELSE ({_N} * ({_N} + 1) * try_divide({_FOURTHS}, pow({_SQUARES}, 2)) - 3 * ({_N} - 1))
+            * ({_N} - 1) / (({_N} - 2) * ({_N} - 3))
+    END""",
+}
 
 
 def with_row_statistics(
@@ -18,53 +47,21 @@ def with_row_statistics(
     The statistics are ``min``, ``max``, ``mean``, ``median``, ``sum``, ``prod``, ``std`` (sample),
     ``mad`` (mean distance from the mean), ``geo`` (geometric mean of the positive values) and
     ``kurt`` (bias-corrected excess kurtosis, 0 for equal values). An undefined result is null,
-    but the sum of nothing is 0. They are plain scalar expressions, which Spark compiles.
+    but the sum of nothing is 0.
     """
-    values = [present(quoted(name)) for name in sources] or ["double(NULL)"]
-    formulas = _formulas(values)
-    unknown = set(outputs.values()) - set(formulas)
+    unknown = set(outputs.values()) - set(_FORMULAS)
     if unknown:
         raise ValueError(f"unknown row statistics: {', '.join(sorted(unknown))}")
-    count = _count(values)
+    values = f"filter({feature_array(rows, sources)}, x -> {present('x')} IS NOT NULL)"
     return (
-        rows.selectExpr("*", f"{count} AS {_N}", f"try_divide({_sum(values)}, {count}) AS {_MEAN}")
-        .selectExpr("*", *named({name: present(formulas[kind]) for name, kind in outputs.items()}))
-        .drop(_N, _MEAN)
+        rows.selectExpr("*", f"{values} AS {_VALUES}")
+        .selectExpr(
+            "*",
+            f"double(size({_VALUES})) AS {_N}",
+            f"try_divide({_sum('x')}, size({_VALUES})) AS {_MEAN}",
+        )
+        .selectExpr(
+            f"* EXCEPT ({_VALUES}, {_N}, {_MEAN})",
+            *named({name: present(_FORMULAS[kind]) for name, kind in outputs.items()}),
+        )
     )
-
-
-def _sum(terms: Iterable[str]) -> str:
-    return "(" + " + ".join(f"coalesce({term}, 0D)" for term in terms) + ")"
-
-
-def _count(terms: Iterable[str]) -> str:
-    return "(" + " + ".join(f"IF({term} IS NULL, 0D, 1D)" for term in terms) + ")"
-
-
-def _formulas(values: Sequence[str]) -> dict[str, str]:
-    listed = ", ".join(values)
-    lowest, highest = f"least({listed}, NULL)", f"greatest({listed}, NULL)"
-    descending = f"sort_array(array({listed}), false)"
-    middle_two = f"get({descending}, int(({_N} - 1) / 2)) + get({descending}, int({_N} / 2))"
-    product = " * ".join(f"coalesce({value}, 1D)" for value in values)
-    logarithms = [f"ln({value})" for value in values]
-    distances = _sum(f"abs({value} - {_MEAN})" for value in values)
-    squares = _sum(f"pow({value} - {_MEAN}, 2)" for value in values)
-    fourths = _sum(f"pow(pow({value} - {_MEAN}, 2), 2)" for value in values)
-    return {
-        "min": lowest,
-        "max": highest,
-        "mean": _MEAN,
-        "median": f"({middle_two}) / 2",
-        "sum": _sum(values),
-        "prod": f"IF({_N} > 0, {product}, NULL)",
-        "std": f"IF({_N} > 1, sqrt({squares} / ({_N} - 1)), NULL)",
-        "mad": f"try_divide({distances}, {_N})",
-        "geo": f"exp(try_divide({_sum(logarithms)}, {_count(logarithms)}))",
-        "kurt": f"""CASE
-            WHEN {_N} < 4 THEN NULL
-            WHEN {lowest} = {highest} THEN 0
-            ELSE ({_N} * ({_N} + 1) * try_divide({fourths}, pow({squares}, 2)) - 3 * ({_N} - 1))
-                * ({_N} - 1) / (({_N} - 2) * ({_N} - 3))
-        END""",
-    }

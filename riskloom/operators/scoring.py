@@ -74,7 +74,6 @@ def _per_chunk(rows: DataFrame, inputs: list[str], fold: str, width: int, work:
     @F.arrow_udf("array<double>")
     def apply_trees(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for values, folds in chunks(batches, len(inputs) + width):
-            results = work(to_matrix(values, len(inputs)), folds.to_numpy())
-            yield to_lists(results.ravel(), np.arange(1, len(folds) + 1) * width)
+            yield to_lists(work(to_matrix(values, len(inputs)), folds.to_numpy()))
 
     return apply_trees(F.expr(feature_array(rows, inputs)), F.expr(fold))

@@ -1,5 +1,6 @@
 """The credit-default jobs.
 
 A job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that write tables also take
-``out_dir``; without it they write to a fresh folder in the session's scratch space.
+``out_dir``; without it they write to a fresh folder in the session's scratch space. Each module
+lists its jobs in ``JOBS``, which the command line offers.
 """

@@ -11,7 +11,8 @@ from riskloom.operators.encoding import Encoding
 from riskloom.operators.quantiles import sketched_quantiles
 from riskloom.operators.rowwise import with_row_statistics
 from riskloom.runtime import run_together, scratch_path, store
-from riskloom.sources.schemas import APPLICANT, LABEL, NO_DATE
+from riskloom.sources.encodings import load_encodings, save_encodings
+from riskloom.sources.schemas import APPLICANT, APPLICATIONS, LABEL, NO_DATE
 from riskloom.sources.tables import read_table
 
 EMPLOYER = "organization_type"
@@ -57,7 +58,7 @@ ENGINEERED = sorted([*RATIOS, *SCORE_STATISTICS, *FLAG_SUMMARIES, EMPLOYER_INCOM
 
 def read_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """All applications as they are stored."""
-    return read_table(spark, data_dir, "application_train")
+    return read_table(spark, data_dir, APPLICATIONS)
 
 
 def eligible(applications: DataFrame) -> DataFrame:
@@ -110,24 +111,23 @@ def _with_flag_summaries(rows: DataFrame) -> DataFrame:
 
 
 def fit_encoding(applications: DataFrame) -> Encoding:
-    """Learn the codes, the indicator levels and the median income of each employer type."""
+    """Learn codes, indicator levels and median incomes from the eligible applications."""
+    rows = eligible(applications)
     codes, vocabulary, medians = run_together(
-        applications.sparkSession,
-        lambda: encoding.fit_codes(applications, CODED, order=APPLICANT),
-        lambda: encoding.fit_vocabulary(applications, indicator_categories(applications)),
-        lambda: encoding.fit_medians(applications, EMPLOYER, INCOME),
+        rows.sparkSession,
+        lambda: encoding.fit_codes(rows, CODED, order=APPLICANT),
+        lambda: encoding.fit_vocabulary(rows, indicator_categories(rows)),
+        lambda: encoding.fit_medians(rows, EMPLOYER, INCOME),
     )
-    return Encoding(codes, vocabulary, {EMPLOYER: medians})
+    return Encoding(vocabulary, codes, {EMPLOYER: medians})
 
 
-def application_block(applications: DataFrame, learned: Encoding | None = None) -> DataFrame:
+def application_block(applications: DataFrame, learned: Encoding) -> DataFrame:
     """One all-numeric row per eligible applicant: own columns, 27 new features, indicators.
 
-    Unless an encoding is given, it is learned from these applications. With one, the block is a
-    plain projection, which needs no shuffle and also works on a stream.
+    It is a plain projection, which needs no shuffle and also works on a stream.
     """
     rows = eligible(applications)
-    learned = learned or fit_encoding(rows)
     replaced = {*learned.vocabulary, *document_flags(rows)} - {KEPT_DOCUMENT}
     features = {name: quoted(name) for name in [*rows.columns, *ENGINEERED] if name not in replaced}
     features |= {name: encoding.ordinal_code(name, codes) for name, codes in learned.codes.items()}
@@ -137,14 +137,16 @@ def application_block(applications: DataFrame, learned: Encoding | None = None)
     return engineered.select(as_features(features))
 
 
-def application_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def application_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the applicant block to ``application``, and return it without the indicators."""
     out_dir = out_dir or scratch_path(spark, "features")
     applications = read_applications(spark, data_dir)
-    learned = fit_encoding(eligible(applications))
+    learned = fit_encoding(applications)
     block = store(application_block(applications, learned), f"{out_dir}/application")
-    n_indicators = len(encoding.indicators(learned.vocabulary))
-    return block.drop(*block.columns[-n_indicators:])
+    stored_as = feature_columns(block)
+    return block.drop(*(stored_as[name] for name in encoding.indicators(learned.vocabulary)))
 
 
 def applicant_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +183,9 @@ def one_hot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     store(rows.select(APPLICANT, *as_features(indicators)), f"{out_dir}/indicators")
     slots = encoding.indicator_slots(vocabulary)
     pairs = ", ".join(f"{literal(column)}, {slot}" for column, slot in slots.items())
-    return rows.selectExpr(
-        APPLICANT, f"stack({len(slots)}, {pairs}) AS (column_name, slot)"
-    ).selectExpr(APPLICANT, "column_name", f"array({literals(indicators)})[slot] AS feature", "slot")
+    stacked = rows.selectExpr(APPLICANT, f"stack({len(slots)}, {pairs}) AS (column_name, slot)")
+    name = f"array({literals(indicators)})[slot] AS feature"
+    return stacked.selectExpr(APPLICANT, "column_name", name, "slot")
 
 
 def group_median_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,25 +195,42 @@ def group_median_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select(APPLICANT, EMPLOYER, EMPLOYER_INCOME)
 
 
-def approx_median_income(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
+def approx_median_income(
+    spark: SparkSession, data_dir: str, rank_error: float = 0.001
+) -> DataFrame:
     """The median income per employer type, estimated in one pass."""
     rows = eligible(read_applications(spark, data_dir)).where(f"{EMPLOYER} IS NOT NULL")
     return sketched_quantiles(rows, [EMPLOYER], INCOME, [0.5], rank_error).selectExpr(
-        EMPLOYER, "n_values AS n_incomes", "estimates[0] AS median_income"
+        EMPLOYER, "n_values AS n_incomes", "get(estimates, 0) AS median_income"
     )
 
 
-def encode_new_applicants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn an ``encoding`` from the labelled applicants, save it, and apply it to the new ones.
+def encode_new_applicants(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Learn ``encodings`` from the labelled applicants, save them, and apply them to new ones.
 
     A level that no labelled applicant has gets code -1, sets no indicator and has no median.
     """
     out_dir = out_dir or scratch_path(spark, "encoding")
     rows = eligible(read_applications(spark, data_dir))
-    fit_encoding(labelled(rows)).save(spark, f"{out_dir}/encoding")
-    saved = Encoding.load(spark, f"{out_dir}/encoding")
+    save_encodings(spark, f"{out_dir}/encodings", {APPLICATIONS: fit_encoding(labelled(rows))})
+    saved = load_encodings(spark, f"{out_dir}/encodings")[APPLICATIONS]
     encoded = {name: encoding.ordinal_code(name, levels) for name, levels in saved.codes.items()}
     for name, levels in saved.vocabulary.items():
         encoded[f"{name}_indicator"] = encoding.indicator_name(name, levels)
     encoded[EMPLOYER_INCOME] = saved.median(EMPLOYER)
     return unlabelled(rows).selectExpr(APPLICANT, *named(encoded))
+
+
+JOBS = (
+    application_features,
+    applicant_ratios,
+    external_score_stats,
+    flag_summaries,
+    ordinal_codes,
+    one_hot,
+    group_median_encode,
+    approx_median_income,
+    encode_new_applicants,
+)

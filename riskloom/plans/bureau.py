@@ -96,20 +96,19 @@ def block_from_summaries(bureau: DataFrame, summaries: DataFrame, levels: Vocabu
     return rollup.attach(rollup.aggregate(bureau, APPLICANT, own), [monthly], APPLICANT)
 
 
-def bureau_block(bureau: DataFrame, balance: DataFrame) -> DataFrame:
+def bureau_block(
+    bureau: DataFrame, balance: DataFrame, levels: Vocabulary, statuses: Vocabulary
+) -> DataFrame:
     """One row per applicant: statistics of all, active and closed credits, and category shares."""
-    levels, summaries = run_together(
-        bureau.sparkSession,
-        lambda: fit_vocabulary(bureau),
-        lambda: credit_summaries(month_tallies(balance), fit_vocabulary(balance)),
-    )
-    return block_from_summaries(bureau, summaries, levels)
+    return block_from_summaries(bureau, credit_summaries(month_tallies(balance), statuses), levels)
 
 
 def bureau_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the block to ``bureau``, and return its statistics per applicant and segment."""
     out_dir = out_dir or scratch_path(spark, "features")
-    block = store(bureau_block(*read_bureau(spark, data_dir)), f"{out_dir}/bureau")
+    bureau, balance = read_bureau(spark, data_dir)
+    levels = run_together(spark, lambda: fit_vocabulary(bureau), lambda: fit_vocabulary(balance))
+    block = store(bureau_block(bureau, balance, *levels), f"{out_dir}/bureau")
     return rollup.by_segment(block, [APPLICANT], CREDIT_SPEC | SPAN_SPEC, SEGMENTS)
 
 
@@ -129,3 +128,6 @@ def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = monthly_features(credit_holders(bureau), summaries)
     shares = melt(monthly, [APPLICANT], status_features(statuses))
     return shares.selectExpr(APPLICANT, "feature", "value AS share")
+
+
+JOBS = (bureau_features, credit_month_summary, bureau_status_shares)

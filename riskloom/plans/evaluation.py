@@ -16,9 +16,10 @@ from riskloom.operators import metrics, profiling
 from riskloom.operators.learning_curves import learning_curves, stopping_points
 from riskloom.operators.scoring import with_log_odds, with_mean_probability
 from riskloom.plans.applications import cleaned, eligible, labelled, read_applications, unlabelled
-from riskloom.plans.matrix import applicant_matrix, features_of
+from riskloom.plans.matrix import features_of, join_blocks, read_blocks
 from riskloom.runtime import run_together, scratch_path, store
-from riskloom.sources import score_log
+from riskloom.sources import files, score_log
+from riskloom.sources.encodings import load_encodings
 from riskloom.sources.models import load_models
 from riskloom.sources.schemas import APPLICANT, LABEL
 
@@ -46,10 +47,11 @@ class HeldOut(NamedTuple):
         return metrics.fold_aucs(self.scores(), self.models)
 
 
-def hold_out_by_id(table: DataFrame, models: Models) -> HeldOut:
+def hold_out_by_id(table: DataFrame, models: Models, features: list[str] | None = None) -> HeldOut:
     """Pair saved models with the labelled rows of a table."""
     fold = f"int(1 + pmod({APPLICANT}, {len(models)})) AS fold"
-    return HeldOut(labelled(table).selectExpr("*", fold, POSITIVE), models, features_of(table))
+    rows = labelled(table).selectExpr("*", fold, POSITIVE)
+    return HeldOut(rows, models, features or features_of(table))
 
 
 def applications_and_models(
@@ -65,13 +67,21 @@ def applications_and_models(
 
 def matrix_and_models(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
-) -> tuple[DataFrame, Models]:
-    """All features of the eligible applicants, and the saved models that read them."""
-    return run_together(
+) -> tuple[DataFrame, Models, list[str]]:
+    """The features that the saved ``full`` models use, those models, and all feature names.
+
+    Categories are encoded as in training if the encodings were saved beside the models.
+    """
+    model_dir = model_dir or data_dir
+    saved = f"{model_dir}/encodings"
+    encodings = load_encodings(spark, saved) if files.exists(spark, saved) else None
+    blocks, models = run_together(
         spark,
-        lambda: applicant_matrix(spark, data_dir),
-        lambda: load_models(spark, model_dir or data_dir, "full"),
+        lambda: read_blocks(spark, data_dir, encodings),
+        lambda: load_models(spark, model_dir, "full"),
     )
+    features = [feature for block in blocks.values() for feature in features_of(block)]
+    return join_blocks(blocks, only=used_features(*models.values())), models, features
 
 
 def held_out_applications(spark: SparkSession, data_dir: str, model_set: str = "basic") -> HeldOut:
@@ -94,7 +104,7 @@ def score_new_applicants(
     job; by default the models are those beside the data.
     """
     out_dir = out_dir or scratch_path(spark, "scores")
-    matrix, models = matrix_and_models(spark, data_dir, model_dir)
+    matrix, models, _ = matrix_and_models(spark, data_dir, model_dir)
     scored = with_mean_probability(unlabelled(matrix), models)
     scores = scored.select(APPLICANT, "probability", "min_probability", "max_probability")
     return store(scores, f"{out_dir}/scores")
@@ -195,7 +205,25 @@ def score_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = N
         applications, models = applications_and_models(spark, data_dir, "basic")
         record("basic", eligible(applications), models)
 
-    _, full = run_together(spark, record_basic, lambda: matrix_and_models(spark, data_dir))
-    record("full", *full)
+    _, (matrix, models, _) = run_together(
+        spark, record_basic, lambda: matrix_and_models(spark, data_dir)
+    )
+    record("full", matrix, models)
     entries = score_log.latest_entries(spark, log_path).where("stage IN ('basic', 'full')")
     return entries.withColumnRenamed("stage", "model_set")
+
+
+JOBS = (
+    ensemble_score,
+    score_new_applicants,
+    auc_by_fold,
+    auc_pooled,
+    roc_report,
+    approx_auc,
+    approx_roc_curve,
+    single_feature_auc,
+    auc_by_round,
+    best_iteration,
+    score_at_best_iteration,
+    score_log_append,
+)

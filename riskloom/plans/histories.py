@@ -7,7 +7,7 @@ from riskloom.functions.numeric import difference, positive_part, ratio
 from riskloom.functions.sql import literals, named
 from riskloom.operators import rollup
 from riskloom.operators.cleaning import marker_to_null, nan_to_null
-from riskloom.operators.encoding import fit_vocabulary, level_tests
+from riskloom.operators.encoding import Vocabulary, fit_vocabulary, level_tests
 from riskloom.operators.profiling import union_all
 from riskloom.runtime import scratch_path, store
 from riskloom.sources.schemas import APPLICANT, LOAN, NO_DATE
@@ -96,26 +96,26 @@ def with_payment_measures(payments: DataFrame) -> DataFrame:
     return payments.selectExpr("*", *named(PAYMENT_MEASURES))
 
 
-def previous_block(previous: DataFrame) -> DataFrame:
+def previous_block(previous: DataFrame, levels: Vocabulary) -> DataFrame:
     """Per applicant: statistics of all, approved and refused applications, and category shares."""
     features = rollup.segment_statistics(PREVIOUS_SPEC, PREVIOUS_SEGMENTS)
-    features |= rollup.level_statistics(fit_vocabulary(previous), "prev")
+    features |= rollup.level_statistics(levels, "prev")
     return rollup.aggregate(with_asked_share(previous), APPLICANT, features)
 
 
-def pos_cash_block(snapshots: DataFrame) -> DataFrame:
+def pos_cash_block(snapshots: DataFrame, levels: Vocabulary) -> DataFrame:
     """Per applicant: arrears statistics, category shares and the number of snapshots."""
-    return _counted_block(snapshots, POS_CASH_SPEC, "pos")
+    return _counted_block(snapshots, POS_CASH_SPEC, levels, "pos")
 
 
-def installment_block(payments: DataFrame) -> DataFrame:
+def installment_block(payments: DataFrame, levels: Vocabulary) -> DataFrame:
     """Per applicant: lateness, shortfall, paid share, amounts and the number of repayments."""
-    return _counted_block(with_payment_measures(payments), INSTALLMENT_SPEC, "instal")
+    return _counted_block(with_payment_measures(payments), INSTALLMENT_SPEC, levels, "instal")
 
 
-def credit_card_block(snapshots: DataFrame) -> DataFrame:
+def credit_card_block(snapshots: DataFrame, levels: Vocabulary) -> DataFrame:
     """Per applicant: four statistics of whatever numbers and levels the card snapshots have."""
-    return _counted_block(snapshots, _card_spec(snapshots), "cc", CARD_STATISTICS)
+    return _counted_block(snapshots, _card_spec(snapshots), levels, "cc", CARD_STATISTICS)
 
 
 def _card_spec(snapshots: DataFrame) -> rollup.Spec:
@@ -123,14 +123,18 @@ def _card_spec(snapshots: DataFrame) -> rollup.Spec:
 
 
 def _counted_block(
-    rows: DataFrame, spec: rollup.Spec, prefix: str, of_levels: tuple[str, ...] = ("mean",)
+    rows: DataFrame,
+    spec: rollup.Spec,
+    levels: Vocabulary,
+    prefix: str,
+    of_levels: tuple[str, ...] = ("mean",),
 ) -> DataFrame:
     features = rollup.statistics(spec, prefix)
-    features |= rollup.level_statistics(fit_vocabulary(rows), prefix, of_levels)
+    features |= rollup.level_statistics(levels, prefix, of_levels)
     return rollup.aggregate(rows, APPLICANT, features | {f"{prefix}_count": "count(1)"})
 
 
-def without_levels(block: DataFrame, spec: rollup.Spec, prefix: str) -> DataFrame:
+def _without_levels(block: DataFrame, spec: rollup.Spec, prefix: str) -> DataFrame:
     """The columns that a counted block has whatever levels the data holds."""
     return block.select(APPLICANT, *rollup.spec_features(spec, prefix), f"{prefix}_count")
 
@@ -139,7 +143,7 @@ def previous_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the block to ``previous``, and return its statistics per applicant and segment."""
     out_dir = out_dir or scratch_path(spark, "features")
     previous = read_table(spark, data_dir, "previous_application")
-    block = store(previous_block(previous), f"{out_dir}/previous")
+    block = store(previous_block(previous, fit_vocabulary(previous)), f"{out_dir}/previous")
     return rollup.by_segment(block, [APPLICANT], PREVIOUS_SPEC, PREVIOUS_SEGMENTS)
 
 
@@ -147,24 +151,28 @@ def pos_cash_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the block to ``pos_cash``, and return its arrears statistics per applicant."""
     out_dir = out_dir or scratch_path(spark, "features")
     snapshots = read_table(spark, data_dir, "pos_cash_balance")
-    block = store(pos_cash_block(snapshots), f"{out_dir}/pos_cash")
-    return without_levels(block, POS_CASH_SPEC, "pos")
+    block = store(pos_cash_block(snapshots, fit_vocabulary(snapshots)), f"{out_dir}/pos_cash")
+    return _without_levels(block, POS_CASH_SPEC, "pos")
 
 
-def installment_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def installment_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the block to ``installment``, and return its repayment statistics per applicant."""
     out_dir = out_dir or scratch_path(spark, "features")
     payments = read_table(spark, data_dir, "installments_payments")
-    block = store(installment_block(payments), f"{out_dir}/installment")
-    return without_levels(block, INSTALLMENT_SPEC, "instal")
+    block = store(installment_block(payments, fit_vocabulary(payments)), f"{out_dir}/installment")
+    return _without_levels(block, INSTALLMENT_SPEC, "instal")
 
 
-def credit_card_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def credit_card_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the block to ``credit_card``, and return its numeric statistics per applicant."""
     out_dir = out_dir or scratch_path(spark, "features")
     snapshots = read_table(spark, data_dir, "credit_card_balance")
-    block = store(credit_card_block(snapshots), f"{out_dir}/credit_card")
-    return without_levels(block, _card_spec(snapshots), "cc")
+    block = store(credit_card_block(snapshots, fit_vocabulary(snapshots)), f"{out_dir}/credit_card")
+    return _without_levels(block, _card_spec(snapshots), "cc")
 
 
 def sentinel_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,3 +227,16 @@ def card_status_stats(spark: SparkSession, data_dir: str) -> DataFrame:
             *named({f"indicator_{kind}": formulas[kind] for kind in CARD_STATISTICS}),
         )
     )
+
+
+JOBS = (
+    previous_features,
+    pos_cash_features,
+    installment_features,
+    credit_card_features,
+    sentinel_to_null,
+    payment_lateness,
+    spec_rollup,
+    category_shares,
+    card_status_stats,
+)

@@ -61,9 +61,10 @@ class RepaymentStore:
         years = sorted(year for (year,) in found)
         if not years:
             return []
+        states_path = scratch_path(self.spark, "states")
         states, versions = run_together(
             self.spark,
-            lambda: self._store_by_year(_yearly_states(pending), scratch_path(self.spark, "states")),
+            lambda: self._store_by_year(_yearly_states(pending), states_path),
             lambda: self._store_by_year(_yearly_versions(pending), f"{self.path}/versions"),
         )
         for year in years:
@@ -199,3 +200,6 @@ def refresh_bureau_features(
     keep = [APPLICANT, "coalesce(refreshed, false) AS refreshed", "months_before"]
     segments = rollup.by_segment(block, keep, CREDIT_SPEC | SPAN_SPEC, SEGMENTS)
     return segments.selectExpr(APPLICANT, "segment", f"* EXCEPT ({APPLICANT}, segment)")
+
+
+JOBS = (merge_installment_deliveries, refresh_bureau_features)

@@ -8,16 +8,24 @@ from riskloom.functions.sql import columns, literals, lookup
 from riskloom.operators import profiling
 from riskloom.operators.cleaning import nan_to_null
 from riskloom.operators.encoding import vocabulary_table
-from riskloom.operators.ordering import first_rows
+from riskloom.operators.ordering import first_rows, narrow_to_first
 from riskloom.operators.quantiles import sketched_quantiles
 from riskloom.plans import applications
 from riskloom.plans.bureau import credit_holders
 from riskloom.plans.histories import with_asked_share
 from riskloom.plans.matrix import features_of
-from riskloom.runtime import map_together, materialize, run_together, scratch_path, store
+from riskloom.runtime import map_together, materialize, scratch_path, store
 from riskloom.sources.csv_files import store_csv
 from riskloom.sources.csv_lines import ACCEPTED, infer_line_types, parse_lines
-from riskloom.sources.schemas import APPLICANT, CREDIT, HISTORY_TABLES, LABEL, LOAN, SCHEMAS
+from riskloom.sources.schemas import (
+    APPLICANT,
+    APPLICATIONS,
+    CREDIT,
+    HISTORY_TABLES,
+    LABEL,
+    LOAN,
+    SCHEMAS,
+)
 from riskloom.sources.tables import Tables, read_table, read_tables
 
 # The fields of a branch's application file, in order.
@@ -39,16 +47,17 @@ EXTRACT_COUNTS = {
 
 def parse_forms(lines: DataFrame) -> DataFrame:
     """Give every line of the branches' files a status and, if it is ``ok``, its typed fields."""
-    types = SCHEMAS["application_train"].types()
+    types = SCHEMAS[APPLICATIONS].types()
     return parse_lines(lines, {name: types[name] for name in FORM_FIELDS}, key=APPLICANT)
 
 
 def split_forms(parsed: DataFrame) -> dict[str, DataFrame]:
     """The ``accepted`` records and the ``rejected`` lines, both with their file and line."""
     origin = ["line_id", "file_name", "line_no"]
+    bad = parsed.where(f"NOT {ACCEPTED}")
     return {
         "accepted": parsed.where(ACCEPTED).select(*origin, *FORM_FIELDS),
-        "rejected": parsed.where(f"NOT {ACCEPTED}").selectExpr(*origin, "raw_line", "status AS reason"),
+        "rejected": bad.selectExpr(*origin, "raw_line", "status AS reason"),
     }
 
 
@@ -90,7 +99,8 @@ def scan_head(spark: SparkSession, data_dir: str, n_rows: int = 20_000) -> DataF
     """The first repayments in delivery order, for a trial run; storage order plays no part."""
     payments = read_table(spark, data_dir, "installments_payments", needs=["received_at"])
     order = ["received_at", *SCHEMAS["installments_payments"].required_columns()]
-    return first_rows(nan_to_null(payments.select(*order)), order, n_rows)
+    earliest = narrow_to_first(payments, "received_at", n_rows)
+    return first_rows(nan_to_null(earliest.select(*order)), order, n_rows)
 
 
 def write_extract(tables: Tables, n_applicants: int, out_dir: str) -> Tables:
@@ -99,14 +109,14 @@ def write_extract(tables: Tables, n_applicants: int, out_dir: str) -> Tables:
     Keys are joined from written tables, so Spark broadcasts them only if they are small and can
     split hot partitions otherwise. The id range also reaches the scans as a filter.
     """
-    spark = tables["application_train"].sparkSession
-    ids = first_rows(tables["application_train"].select(APPLICANT), [APPLICANT], n_applicants)
+    spark = tables[APPLICATIONS].sparkSession
+    ids = first_rows(tables[APPLICATIONS].select(APPLICANT), [APPLICANT], n_applicants)
     in_range = F.col(APPLICANT) <= F.lit(ids.agg(F.max(APPLICANT)).first()[0])
 
     def write(table: str, rows: DataFrame) -> DataFrame:
         return store(rows.select(tables[table].columns), f"{out_dir}/{table}.parquet")
 
-    kept = write("application_train", tables["application_train"].where(in_range))
+    kept = write(APPLICATIONS, tables[APPLICATIONS].where(in_range))
     extract = map_together(
         spark,
         lambda table: write(table, tables[table].where(in_range).join(kept, APPLICANT, "semi")),
@@ -114,7 +124,7 @@ def write_extract(tables: Tables, n_applicants: int, out_dir: str) -> Tables:
     )
     credits = materialize(extract["bureau"].select(CREDIT).distinct(), "credits")
     months = write("bureau_balance", tables["bureau_balance"].join(credits, CREDIT, "semi"))
-    return {"application_train": kept, "bureau_balance": months, **extract}
+    return {APPLICATIONS: kept, "bureau_balance": months, **extract}
 
 
 def capped_extract(
@@ -129,11 +139,11 @@ def capped_extract(
     extract = write_extract(read_tables(spark, data_dir), n_applicants, out_dir)
     months = extract.pop("bureau_balance").groupBy(CREDIT).count()
     tallies = [
-        credit_holders(extract["bureau"])
-        .join(months, CREDIT)
-        .selectExpr(APPLICANT, "'bureau_balance' AS source", "count AS n"),
-        *(rows.selectExpr(APPLICANT, f"'{table}' AS source", "1L AS n") for table, rows in extract.items()),
+        rows.selectExpr(APPLICANT, f"'{table}' AS source", "1L AS n")
+        for table, rows in extract.items()
     ]
+    with_months = credit_holders(extract["bureau"]).join(months, CREDIT)
+    tallies.append(with_months.selectExpr(APPLICANT, "'bureau_balance' AS source", "count AS n"))
     counts = {name: f"sum(IF(source = '{table}', n, 0))" for table, name in EXTRACT_COUNTS.items()}
     return profiling.union_all(tallies).groupBy(APPLICANT).agg(*columns(**counts))
 
@@ -143,7 +153,7 @@ def history_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir)
 
     def audit(table: str) -> DataFrame:
-        parent, key = ("bureau", CREDIT) if table == "bureau_balance" else ("application_train", APPLICANT)
+        parent, key = ("bureau", CREDIT) if table == "bureau_balance" else (APPLICATIONS, APPLICANT)
         found = profiling.key_audit(tables[table], tables[parent], key)
         return found.selectExpr(f"'{table}' AS table_name", "*")
 
@@ -153,7 +163,7 @@ def history_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels of every category, which decide what indicator and share columns exist."""
     tables = read_tables(spark, data_dir)
-    tables["application_train"] = applications.eligible(tables["application_train"])
+    tables[APPLICATIONS] = applications.eligible(tables[APPLICATIONS])
     return profiling.union_all(
         vocabulary_table(rows, string_columns(rows)).selectExpr(f"'{table}' AS table_name", "*")
         for table, rows in tables.items()
@@ -182,14 +192,31 @@ def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
+def approx_feature_quantiles(
+    spark: SparkSession, data_dir: str, rank_error: float = 0.001
+) -> DataFrame:
     """The 5th, 50th and 95th percentile of every numeric application column, in one pass."""
     rows = applications.read_applications(spark, data_dir)
     features, percents = features_of(rows), (5, 50, 95)
     cells = profiling.melt(rows, [], features)
-    found = sketched_quantiles(cells, ["place"], "value", [pct / 100 for pct in percents], rank_error)
+    shares = [pct / 100 for pct in percents]
+    found = sketched_quantiles(cells, ["place"], "value", shares, rank_error)
     return (
         profiling.for_every_feature(found, features)
         .selectExpr("*", f"posexplode(array({literals(percents)})) AS (place, pct)")
-        .selectExpr("feature", "pct", "coalesce(n_values, 0) AS n_values", "estimates[place] AS estimate")
+        .selectExpr("feature", "pct", "n_values", "get(estimates, place) AS estimate")
+        .fillna(0, ["n_values"])
     )
+
+
+JOBS = (
+    csv_ingest,
+    csv_infer_types,
+    csv_roundtrip,
+    scan_head,
+    capped_extract,
+    history_key_audit,
+    category_vocabulary,
+    column_roles,
+    approx_feature_quantiles,
+)

@@ -1,32 +1,35 @@
 """The feature matrix: the applicant block joined to the five history blocks."""
 
 import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.names import feature_columns
+from riskloom.functions.names import feature_names
 from riskloom.operators import profiling
-from riskloom.operators.rollup import attach
+from riskloom.operators.encoding import Encoding, fit_vocabulary
+from riskloom.operators.packing import attach_packed, pack, unpack
 from riskloom.plans import histories
-from riskloom.plans.applications import application_block, eligible, labelled
+from riskloom.plans.applications import application_block, eligible, fit_encoding, labelled
 from riskloom.plans.bureau import bureau_block
 from riskloom.runtime import map_together, materialize, run_together, scratch_path, store
 from riskloom.sources.csv_files import store_csv
-from riskloom.sources.schemas import APPLICANT, NOT_FEATURES
+from riskloom.sources.encodings import Encodings
+from riskloom.sources.schemas import APPLICANT, APPLICATIONS, LABEL, NOT_FEATURES
 from riskloom.sources.tables import Tables, read_tables
 
 log = logging.getLogger(__name__)
 
-# Each block's builder and the tables that it takes, in the matrix's column order.
-BLOCKS = {
-    "application": (application_block, ["application_train"]),
+Blocks = dict[str, DataFrame]
+
+# Each history block's builder and the tables that it takes, in the matrix's column order.
+HISTORY_BLOCKS = {
     "bureau": (bureau_block, ["bureau", "bureau_balance"]),
     "previous": (histories.previous_block, ["previous_application"]),
     "pos_cash": (histories.pos_cash_block, ["pos_cash_balance"]),
     "installment": (histories.installment_block, ["installments_payments"]),
     "credit_card": (histories.credit_card_block, ["credit_card_balance"]),
 }
-HISTORY_BLOCKS = tuple(name for name in BLOCKS if name != "application")
 
 # A cross-section of every block, which exists whatever levels the data holds.
 OVERVIEW_COLUMNS = """
@@ -47,33 +50,53 @@ OVERVIEW_COLUMNS = """
 """.split()
 
 
-def build_blocks(tables: Tables, names: tuple[str, ...] = tuple(BLOCKS)) -> dict[str, DataFrame]:
-    """The named blocks. Their levels are learned now, side by side; the rest stays lazy."""
+def fit_encodings(spark: SparkSession, tables: Tables) -> Encodings:
+    """Learn the levels of every table, and the applications' codes and medians, side by side."""
+
+    def fit(name: str) -> Encoding:
+        rows = tables[name]
+        return fit_encoding(rows) if name == APPLICATIONS else Encoding(fit_vocabulary(rows))
+
+    return map_together(spark, fit, tables)
+
+
+def build_blocks(spark: SparkSession, tables: Tables, encodings: Encodings) -> Blocks:
+    """The history blocks, after the applicant block if its table is given. Nothing runs yet."""
 
     def build(name: str) -> DataFrame:
-        builder, sources = BLOCKS[name]
-        return builder(*(tables[source] for source in sources))
+        if name == "application":
+            return application_block(tables[APPLICATIONS], encodings[APPLICATIONS])
+        builder, sources = HISTORY_BLOCKS[name]
+        levels = [encodings[source].vocabulary for source in sources]
+        return builder(*(tables[source] for source in sources), *levels)
 
-    return map_together(tables["application_train"].sparkSession, build, names)
+    first = ["application"] if APPLICATIONS in tables else []
+    return map_together(spark, build, [*first, *HISTORY_BLOCKS])
 
 
-def join_blocks(blocks: dict[str, DataFrame]) -> DataFrame:
-    """Every eligible applicant, labelled or not, with all features. Nothing is imputed.
+def join_blocks(blocks: Blocks, only: Collection[str] | None = None) -> DataFrame:
+    """Every eligible applicant with label and packed features. Nothing is imputed.
 
     The history blocks leave their aggregations partitioned by applicant, so the joins shuffle
-    only the applicant block.
+    only the applicant block. Given ``only``, all other features are not even computed.
     """
-    return attach(blocks["application"], [blocks[name] for name in HISTORY_BLOCKS], APPLICANT)
 
+    def packed(name: str, *keep: str) -> DataFrame:
+        return pack(blocks[name], keep, set(features_of(blocks[name]) if only is None else only))
 
-def applicant_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`join_blocks` of the seven input tables in a folder."""
-    return join_blocks(build_blocks(read_tables(spark, data_dir)))
+    attached = [packed(name, APPLICANT) for name in HISTORY_BLOCKS]
+    return attach_packed(packed("application", APPLICANT, LABEL), attached, APPLICANT)
+
+
+def read_blocks(spark: SparkSession, data_dir: str, encodings: Encodings | None = None) -> Blocks:
+    """All blocks of a folder's tables, under given encodings or ones learned from these tables."""
+    tables = read_tables(spark, data_dir)
+    return build_blocks(spark, tables, encodings or fit_encodings(spark, tables))
 
 
 def features_of(rows: DataFrame) -> list[str]:
-    """What a model may see of a table: its numeric columns, less ids and label."""
-    return list(feature_columns(rows, without=NOT_FEATURES))
+    """What a model may see of a table: its numbers, less ids and label."""
+    return feature_names(rows, without=NOT_FEATURES)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,45 +105,53 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Unlabelled applicants are dropped last, so they still count in codes, levels and medians.
     """
     out_dir = out_dir or scratch_path(spark, "features")
-    blocks = build_blocks(read_tables(spark, data_dir))
+    blocks = read_blocks(spark, data_dir)
 
     def report_shapes() -> None:
-        shapes = profiling.block_coverage(blocks["application"], blocks, APPLICANT)
+        own = blocks["application"].drop(LABEL)
+        shapes = profiling.block_coverage(own, blocks | {"application": own}, APPLICANT)
         for shape in store(shapes, f"{out_dir}/block_shapes").take(len(blocks)):
             log.info("block %s: %d rows, %d features", shape.block, shape.n_rows, shape.n_features)
 
-    matrix, _ = run_together(
-        spark, lambda: store(labelled(join_blocks(blocks)), f"{out_dir}/matrix"), report_shapes
-    )
+    def write_matrix() -> DataFrame:
+        return store(unpack(labelled(join_blocks(blocks))), f"{out_dir}/matrix")
+
+    matrix, _ = run_together(spark, write_matrix, report_shapes)
     return matrix.select(*(name for name in OVERVIEW_COLUMNS if name in matrix.columns))
 
 
 def block_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history block's size, and how many eligible applicants it reaches when joined."""
     tables = read_tables(spark, data_dir)
-    blocks = build_blocks(tables, HISTORY_BLOCKS)
-    return profiling.block_coverage(eligible(tables["application_train"]), blocks, APPLICANT)
+    applicants = eligible(tables.pop(APPLICATIONS))
+    blocks = build_blocks(spark, tables, fit_encodings(spark, tables))
+    return profiling.block_coverage(applicants, blocks, APPLICANT)
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, infinities and range of every feature that the learner receives."""
-    matrix = labelled(applicant_matrix(spark, data_dir))
+    matrix = labelled(join_blocks(read_blocks(spark, data_dir)))
     return profiling.profile(matrix, features_of(matrix))
 
 
-def export_feature_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_feature_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Write the six blocks and their join as CSV folders, and describe each as read back.
 
     Keys are included, missing values are empty fields, and a rerun replaces what is there. Each
     block is computed once, into a scratch table that feeds both its own files and the join.
     """
     out_dir = out_dir or scratch_path(spark, "export")
-    lazy = build_blocks(read_tables(spark, data_dir))
+    lazy = read_blocks(spark, data_dir)
     blocks = map_together(spark, lambda name: materialize(lazy[name], name), lazy)
-    outputs = {"joined": join_blocks(blocks), **blocks}
+    outputs = {"joined": unpack(join_blocks(blocks)), **blocks}
 
     def export(name: str) -> DataFrame:
         written = store_csv(outputs[name], f"{out_dir}/{name}")
         return profiling.cell_counts(written).selectExpr(f"'{name}' AS output_name", "*")
 
     return profiling.union_all(map_together(spark, export, outputs).values())
+
+
+JOBS = (feature_matrix, block_shapes, feature_profile, export_feature_files)

@@ -3,9 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions import text
+from riskloom.functions.names import string_columns
 from riskloom.functions.sql import literal, named, quoted
 from riskloom.operators.cleaning import nan_to_null
 
@@ -16,8 +18,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Fields may hold line feeds, so a file is read by one task. Small files keep reads parallel.
-_CELLS_PER_FILE = 30_000_000
+# Written files stay small enough for one task each, so they are read in parallel in any case.
+_CELLS_PER_FILE = 10_000_000
+LARGE_FILE_BYTES = 128 << 20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -36,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     holds all their values, at the cost of one more pass. A value that does not fit its declared
     type fails the read.
     """
-    fields = _read_text(spark, path)
+    fields = _read(spark, path)
     declared = {name: (types or {}).get(name.lower()) for name in fields.columns}
     undeclared = [name for name, sql_type in declared.items() if sql_type is None]
     return _typed(fields, declared | _infer_types(fields, undeclared))
@@ -45,24 +48,40 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
 def store_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the CSV folder at ``path`` and return what those files hold."""
     write_csv(rows, path)
-    header = StructType([StructField(name, StringType()) for name in rows.columns])
-    return _typed(_read_text(rows.sparkSession, path, header), dict(rows.dtypes))
+    return _read(rows.sparkSession, path, rows.schema)
 
 
-def _read_text(spark: SparkSession, path: str, header: StructType | None = None) -> DataFrame:
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    fields = reader.csv(path, schema=header)
-    return fields.selectExpr(
-        named({name: text.unless_missing(quoted(name)) for name in fields.columns})
-    )
+def _read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Without a schema, all columns are text. Every file's header is checked against the first."""
+    reader = spark.read.options(**_DIALECT, multiLine=_read_whole(spark, path), enforceSchema=False)
+    fields = reader.csv(path, schema=schema, mode="FAILFAST" if schema else "PERMISSIVE")
+    texts = {name: F.expr(text.unless_missing(quoted(name))) for name in string_columns(fields)}
+    return fields.withColumns(texts)
+
+
+def _read_whole(spark: SparkSession, path: str) -> bool:
+    """Whether to give each file to one task, as line feeds inside quotes require.
+
+    That costs nothing for small files. Large ones are first searched for such line feeds, and
+    split among tasks if they have none.
+    """
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    if sizes.where(f"length > {LARGE_FILE_BYTES}").isEmpty():
+        return True
+    quote_left_open = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
+    return not spark.read.text(path).where(quote_left_open).isEmpty()
 
 
 def _infer_types(fields: DataFrame, names: list[str]) -> dict[str, str]:
     if not names:
         return {}
+    # Files may spell out infinities, which make a column one of doubles.
     infinity = literal(r"(?i)\A[+-]?inf(inity)?\z")
-    ranks = [f"IF({quoted(name)} RLIKE {infinity}, 1, {text.type_rank(quoted(name))})" for name in names]
-    return dict(zip(names, fields.selectExpr([text.type_name(f"max({r})") for r in ranks]).first()))
+    widest = [
+        f"max(IF({field} RLIKE {infinity}, 1, {text.type_rank(field)}))"
+        for field in map(quoted, names)
+    ]
+    return dict(zip(names, fields.selectExpr([text.type_name(rank) for rank in widest]).first()))
 
 
 def _typed(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -73,6 +92,6 @@ def _cast(name: str, sql_type: str) -> str:
     field = quoted(name)
     if sql_type == "string":
         return field
-    complaint = f"concat({literal(f'column {name} holds a value that is no {sql_type}: ')}, {field})"
-    failure = f"IF({field} IS NULL, NULL, raise_error({complaint}))"
+    complaint = literal(f"column {name} holds a value that is no {sql_type}: ")
+    failure = f"IF({field} IS NULL, NULL, raise_error(concat({complaint}, {field})))"
     return f"coalesce(try_cast({field} AS {sql_type}), {failure})"

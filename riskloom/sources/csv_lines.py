@@ -55,12 +55,13 @@ def infer_line_types(lines: DataFrame) -> DataFrame:
     Records with bad quoting or more fields than the header are left out. Cells are counted by
     record width before they meet their header, so the join is small however long a file is.
     """
+    widest = f"max({text.type_rank('value')})"
     cells = (
         _records(lines)
-        .selectExpr("file_name", "size(fields) AS width", "posexplode_outer(fields) AS (place, field)")
+        .selectExpr("*", "size(fields) AS width", "posexplode_outer(fields) AS (place, field)")
         .selectExpr("*", f"{text.unless_missing(text.unquoted('field'))} AS value")
         .groupBy("file_name", "width", "place")
-        .agg(*columns(cells="count(1)", filled="count(value)", rank=f"max({text.type_rank('value')})"))
+        .agg(*columns(cells="count(1)", filled="count(value)", rank=widest))
     )
     header = (
         lines.where("line_no = 1")

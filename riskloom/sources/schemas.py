@@ -6,6 +6,8 @@ are present. Any further column is kept: a numeric one as a value, a string one
 
 from typing import NamedTuple
 
+APPLICATIONS = "application_train"
+
 APPLICANT = "sk_id_curr"
 CREDIT = "sk_id_bureau"
 LOAN = "sk_id_prev"
@@ -105,4 +107,4 @@ HISTORY_TABLES = (
     "installments_payments",
     "credit_card_balance",
 )
-INPUT_TABLES = ("application_train", *HISTORY_TABLES)
+INPUT_TABLES = (APPLICATIONS, *HISTORY_TABLES)

@@ -20,7 +20,9 @@ class MissingColumnsError(ValueError):
     """An input table lacks columns that the jobs need."""
 
 
-def read_table(spark: SparkSession, folder: str, table: str, needs: Sequence[str] = ()) -> DataFrame:
+def read_table(
+    spark: SparkSession, folder: str, table: str, needs: Sequence[str] = ()
+) -> DataFrame:
     """Read one table with lower-case column names and its declared types.
 
     Fails at once if a required column, or an optional one listed in ``needs``, is absent.
@@ -36,7 +38,9 @@ def read_tables(spark: SparkSession, folder: str, tables: Iterable[str] = INPUT_
     return map_together(spark, lambda table: read_table(spark, folder, table), tables)
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, needs: Sequence[str] = ()) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, table: str, needs: Sequence[str] = ()
+) -> DataFrame:
     """Follow a Parquet table as a stream of its declared columns; each new file is new rows."""
     declared = SCHEMAS[table].types()
     # As a pattern the path may name a single file, a folder, or something yet to be created.
@@ -44,14 +48,16 @@ def stream_table(spark: SparkSession, folder: str, table: str, needs: Sequence[s
     if files.holds_data(spark, f"{folder}/{table}.parquet"):
         _check_columns(spark.read.parquet(pattern), table, needs)
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in declared.items())
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH).parquet(pattern)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+    return reader.parquet(pattern)
 
 
 def _locate(spark: SparkSession, folder: str, table: str) -> str:
     usual = f"{folder}/{table}.parquet"
     if files.exists(spark, usual):
         return usual
-    by_name = {path.rsplit("/", 1)[-1].lower(): path for path in files.matching(spark, f"{folder}/*")}
+    entries = files.matching(spark, f"{folder}/*")
+    by_name = {path.rsplit("/", 1)[-1].lower(): path for path in entries}
     for name in (f"{table}.parquet", f"{table}.csv"):
         if name in by_name:
             return by_name[name]

@@ -37,3 +37,6 @@ def stream_score_applications(
     scored = with_mean_probability(applications, load_models(spark, data_dir, "basic"))
     scores = {"live_scores": scored.select(APPLICANT, "probability")}
     return append_tables(scores, out_dir, every)["live_scores"]
+
+
+JOBS = (stream_csv_ingest, stream_score_applications)

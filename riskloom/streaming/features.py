@@ -8,7 +8,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskloom.functions.numeric import present
@@ -20,7 +19,7 @@ from riskloom.runtime import scratch_path
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import APPLICANT, CREDIT
 from riskloom.sources.tables import read_table, stream_table
-from riskloom.streaming.sinks import each_batch, start
+from riskloom.streaming.sinks import start, upserts
 
 
 def _first_sightings(rows: DataFrame) -> DataFrame:
@@ -48,24 +47,24 @@ def repayment_writer(payments: DataFrame, table: KeyedTable) -> DataStreamWriter
         rollup.feature_name("instal", SCHEDULE_VERSION, "nunique"): "count(sighted)",
         "instal_count": "count_if(sighted IS NULL)",
     }
-    return each_batch(rollup.aggregate(rows, APPLICANT, features), table.upsert)
+    return upserts(rollup.aggregate(rows, APPLICANT, features), table)
 
 
-def share_writer(rows: DataFrame, category: str, table: KeyedTable) -> DataStreamWriter:
-    """Keep each applicant's share of every level in a table keyed by applicant and ``category``.
+def share_writer(
+    rows: DataFrame, category: str, counts: KeyedTable, shares: KeyedTable
+) -> DataStreamWriter:
+    """Keep each applicant's count and share of every level, keyed by applicant and ``category``.
 
-    A new row changes all its applicant's shares, so their other counts come from the table.
+    A new row changes one count but all of its applicant's shares.
     """
 
-    def update(changed: DataFrame, label: str) -> None:
-        known = table.read(like=changed).join(changed, APPLICANT, "semi").unionByName(changed)
-        # Counts only grow, so the greater of the stored and the changed one is current.
-        current = known.groupBy(*table.key).agg(F.expr("max(n_rows) AS n_rows"))
+    def update_shares(changed: DataFrame, label: str) -> None:
+        touched = counts.read(like=changed).join(changed, APPLICANT, "semi")
         share = f"n_rows / sum(n_rows) OVER (PARTITION BY {APPLICANT}) AS share"
-        table.upsert(current.selectExpr("*", share), label)
+        shares.upsert(touched.selectExpr("*", share), label)
 
-    counts = level_counts(rows.where(f"{APPLICANT} IS NOT NULL"), [category], by=[APPLICANT])
-    return each_batch(counts.drop("column_name"), update)
+    counted = level_counts(rows.where(f"{APPLICANT} IS NOT NULL"), [category], by=[APPLICANT])
+    return upserts(counted.drop("column_name"), counts, then=update_shares)
 
 
 def history_span_writer(
@@ -75,14 +74,13 @@ def history_span_writer(
     holders = credit_holders(bureau)
     features = rollup.statistics(SPAN_SPEC, "buro", copies="copies")
 
-    def update(changed: DataFrame, label: str) -> None:
-        changed = by_credit.upsert(changed, label)
+    def update_holders(changed: DataFrame, label: str) -> None:
         touched = holders.join(changed, CREDIT, "semi").select(APPLICANT).distinct()
         with_months = holders.join(by_credit.read(like=changed), CREDIT)
         spans = rollup.aggregate(with_months, APPLICANT, features)
         by_applicant.upsert(spans.join(touched, APPLICANT), label)
 
-    return each_batch(credit_summaries(month_tallies(months), {}), update)
+    return upserts(credit_summaries(month_tallies(months), {}), by_credit, then=update_holders)
 
 
 def stream_installment_features(
@@ -103,7 +101,8 @@ def stream_pos_cash_shares(
     out_dir = out_dir or scratch_path(spark, "stream")
     table = KeyedTable(spark, f"{out_dir}/loan_status_shares", [APPLICANT, "category"])
     snapshots = stream_table(spark, data_dir, "pos_cash_balance", needs=["loan_status"])
-    writer = share_writer(snapshots, "loan_status", table)
+    counts = KeyedTable(spark, f"{out_dir}/loan_status_counts", table.key)
+    writer = share_writer(snapshots, "loan_status", counts, table)
     start(writer, f"{table.path}_progress", every).awaitTermination()
     return table.read()
 
@@ -122,3 +121,6 @@ def stream_bureau_months(
     )
     start(writer, f"{table.path}_progress", every).awaitTermination()
     return table.read()
+
+
+JOBS = (stream_installment_features, stream_pos_cash_shares, stream_bureau_months)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskloom.runtime import map_together
+from riskloom.sources.keyed_table import KeyedTable
 
 
 def start(writer: DataStreamWriter, progress_dir: str, every: str | None) -> StreamingQuery:
@@ -14,20 +15,22 @@ def start(writer: DataStreamWriter, progress_dir: str, every: str | None) -> Str
     return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
 
 
-def each_batch(rows: DataFrame, write: Callable[[DataFrame, str], object]) -> DataStreamWriter:
-    """Hand each batch's new or changed rows to ``write``, with a label that a replay repeats.
+def upserts(
+    rows: DataFrame, table: KeyedTable, then: Callable[[DataFrame, str], object] | None = None
+) -> DataStreamWriter:
+    """Upsert the changed rows of each batch, and pass them on as stored, with the batch's label.
 
-    The batch is computed once and in full even if ``write`` has seen its label before, because
-    that is what moves the stream's state forward.
+    A batch that is replayed after a stop has the same label, so no upsert happens twice.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        label = f"batch-{batch_id}"
+        if label in table.labels():
+            # The rows are stored already, but computing them is what moves the state forward.
             batch.write.format("noop").mode("append").save()
-            write(batch, f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
+        changed = table.upsert(batch, label)
+        if then:
+            then(changed, label)
 
     return rows.writeStream.outputMode("update").foreachBatch(handle)
 
