@@ -6,6 +6,7 @@ exact name in the column's metadata; every other column is simply named after it
 """
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from riskloom.functions.sql import quoted
 
+# The metadata entry with the exact name. It is percent-encoded, as Hadoop expands ${...} in it.
 FEATURE_TAG = "feature"
 
 # The array column of a packed table; see ``operators.packing``.
@@ -21,7 +23,7 @@ PACKED = "_features"
 
 def _folded(name: str) -> str:
     # Equal for any two names that Java's case-blind comparisons take as equal, dotted I included.
-    return name.upper().lower().replace("̇", "")
+    return name.upper().lower().replace("\N{COMBINING DOT ABOVE}", "")
 
 
 def column_names(features: Iterable[str]) -> dict[str, str]:
@@ -44,7 +46,7 @@ def as_features(features: Mapping[str, str]) -> list[Column]:
     return [
         F.expr(f"{features[feature]} AS {quoted(column)}")
         if column == feature
-        else F.expr(features[feature]).alias(column, metadata={FEATURE_TAG: feature})
+        else F.expr(features[feature]).alias(column, metadata={FEATURE_TAG: quote(feature)})
         for feature, column in column_names(features).items()
     ]
 
@@ -52,7 +54,7 @@ def as_features(features: Mapping[str, str]) -> list[Column]:
 def feature_columns(rows: DataFrame, without: Collection[str] = ()) -> dict[str, str]:
     """``{feature name: column}`` for the numeric columns, in table order."""
     return {
-        field.metadata.get(FEATURE_TAG, field.name): field.name
+        unquote(field.metadata.get(FEATURE_TAG, "")) or field.name: field.name
         for field in rows.schema
         if isinstance(field.dataType, NumericType) and field.name not in without
     }

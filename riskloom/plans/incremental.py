@@ -1,6 +1,7 @@
 """Keeping stored feature blocks current as deliveries arrive, without rereading old rows."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from riskloom.functions.names import as_features, feature_columns, string_column
 from riskloom.functions.numeric import present, utc_year
 from riskloom.functions.sql import columns, named, quoted
 from riskloom.operators import moments, rollup
-from riskloom.operators.encoding import fit_vocabulary
+from riskloom.operators.encoding import Vocabulary, fit_vocabulary
 from riskloom.plans.bureau import (
     CREDIT_SPEC,
     SEGMENTS,
@@ -19,6 +20,7 @@ from riskloom.plans.bureau import (
     credit_holders,
     credit_summaries,
     month_tallies,
+    status_features,
 )
 from riskloom.plans.histories import INSTALLMENT_SPEC, SCHEDULE_VERSION, with_payment_measures
 from riskloom.runtime import collect_bounded, materialize, run_together, scratch_path, store
@@ -140,6 +142,7 @@ class BureauStore:
         tallies = self.spark.read.schema(new.schema).parquet(*paths)
         statuses = fit_vocabulary(tallies)
         if earlier:
+            statuses = self._known_first(statuses)
             reached = credit_holders(bureau).join(new, CREDIT, "semi")
             touched = materialize(reached.select(APPLICANT).distinct(), "touched")
             bureau = materialize(bureau.join(touched, APPLICANT, "semi"), "touched-credits")
@@ -150,14 +153,23 @@ class BureauStore:
     def block(self) -> DataFrame:
         """The current block. Rows stored before a status first appeared have a share of 0 in it."""
         rows = self.table.read()
-        tallies = self.spark.read.parquet(self._tallies_path(self.table.labels()[-1]))
-        of_statuses = tuple(f"buro_{column}_" for column in string_columns(tallies))
+        tallies = self.spark.read.parquet(*map(self._tallies_path, self.table.labels()))
         features = {name: quoted(column) for name, column in feature_columns(rows).items()}
-        for name, share in features.items():
-            if name.startswith(of_statuses):
-                features[name] = f"IF(buro_months_balance_size_sum > 0, coalesce({share}, 0), NULL)"
+        for name in status_features(fit_vocabulary(tallies)):
+            share = features.pop(name)
+            features[name] = f"IF(buro_months_balance_size_sum > 0, coalesce({share}, 0), NULL)"
         return rows.select(as_features(features))
 
+    def _known_first(self, statuses: Vocabulary) -> Vocabulary:
+        """Put new statuses last, so that one differing only in case takes over no stored column."""
+        places = {name: place for place, name in enumerate(feature_columns(self.table.read()))}
+
+        def place(column: str, level: str) -> int:
+            (name,) = status_features({column: [level]})
+            return places.get(name, len(places))
+
+        return {name: sorted(levels, key=partial(place, name)) for name, levels in statuses.items()}
+
     def _tallies_path(self, delivery: str) -> str:
         return f"{self.path}/month_tallies/delivery-{delivery}"
 

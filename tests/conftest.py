@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.rough_tables import write_rough_tables
-from tests.support import settings
+from tests.support import LARGE_INPUT_PLANS, settings
 
 
 @pytest.fixture(scope="session")
@@ -45,10 +45,5 @@ def rough_dir(tiny_dir, tmp_path_factory):
 
 @pytest.fixture
 def many_slices(spark):
-    """Keep every shuffle partition and broadcast nothing, as on a large input."""
-    large = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, large):
+    with settings(spark, LARGE_INPUT_PLANS):
         yield

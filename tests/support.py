@@ -1,14 +1,25 @@
-"""Helpers for comparing results."""
+"""Helpers for running jobs and comparing their results."""
 
 import math
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from riskloom.cli import jobs
+from riskloom.sources.schemas import SCHEMAS
+
+# Keep every shuffle partition and broadcast nothing, as on a large input.
+LARGE_INPUT_PLANS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @contextmanager
 def settings(spark, changes):
@@ -23,6 +34,27 @@ def settings(spark, changes):
             spark.conf.set(name, value)
 
 
+def run_jobs(spark, data_dir: str, names: list[str]) -> dict[str, Future]:
+    """Run jobs side by side, as on small tables each mostly waits. All futures are finished."""
+    by_name = jobs()
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, data_dir).toArrow(), by_name[name])
+            for name in names
+        }
+
+
+def copy_tables(source: str, target: Path, **changes) -> str:
+    """Copy an input folder. A named table goes through its function, or is left out for None."""
+    target.mkdir(exist_ok=True)
+    for name in SCHEMAS:
+        change = changes.get(name, lambda table: table)
+        if change:
+            table = change(pq.read_table(f"{source}/{name}.parquet"))
+            pq.write_table(table, target / f"{name}.parquet")
+    return str(target)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a folder."""
     with duckdb.connect() as connection:
@@ -80,3 +112,13 @@ def pairwise_auc(positive, scores) -> float | None:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def distance_to_curve(points, curve) -> float:
+    """How far the worst of the ``(fpr, tpr)`` points lies from a curve, in either coordinate."""
+    along = np.linspace(0, 2, 20_001)
+    gaps = [
+        np.abs(points[axis].to_numpy()[:, None] - np.interp(along, curve.fpr + curve.tpr, curve[axis]))
+        for axis in ("fpr", "tpr")
+    ]
+    return float(np.maximum(*gaps).min(axis=1).max())
