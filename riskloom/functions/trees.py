@@ -39,10 +39,14 @@ Models = dict[int, Model]
 Values = Mapping[str, np.ndarray]
 
 
+def split_features(model: Model) -> Iterator[str]:
+    """The feature of every split, repeats included."""
+    return (node.feature for tree in model for node in tree.values() if not node.is_leaf)
+
+
 def used_features(*models: Model) -> list[str]:
     """The features that any of the models splits on, in code point order."""
-    nodes = (node for model in models for tree in model for node in tree.values())
-    return sorted({node.feature for node in nodes if not node.is_leaf})
+    return sorted({feature for model in models for feature in split_features(model)})
 
 
 def expected_log_odds(model: Model) -> float:

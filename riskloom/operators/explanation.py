@@ -1,5 +1,6 @@
 """What a model has learned: feature importances, rankings and views of its attributions."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.names import feature_array
 from riskloom.functions.numeric import finite, present
 from riskloom.functions.sql import columns, literals, quoted
-from riskloom.functions.trees import ROOT, Model, Models, used_features
+from riskloom.functions.trees import ROOT, Model, Models, split_features, used_features
 from riskloom.operators.ordering import with_row_numbers
 from riskloom.operators.packing import never_broadcast
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.operators.scoring import with_attributions
 from riskloom.runtime import local_table
-from riskloom.sources.models import node_table
 
 # Differences below this are rounding noise.
 NEGLIGIBLE = 1e-9
@@ -24,7 +24,7 @@ EACH_ATTRIBUTION = "posexplode_outer(attributions) AS (place, attribution)"
 
 
 def split_counts(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``(fold, feature, importance)``: how often each fold's model splits on each feature."""
+    """``(fold, feature, importance)`` from a node table: the splits on each feature."""
     listed = nodes.where(f"tree = 1 AND node = {ROOT}").selectExpr(
         "fold", f"explode(array({literals(features)})) AS feature"
     )
@@ -60,7 +60,12 @@ def fold_importances(rows: DataFrame, models: Models, features: Sequence[str]) -
     of that ``fold``, and null if it has none.
     """
     sizes = attribution_sizes(rows, models, features)
-    counts = split_counts(node_table(rows.sparkSession, models), features)
+    splits = {fold: Counter(split_features(model)) for fold, model in models.items()}
+    counts = local_table(
+        rows.sparkSession,
+        [(fold, feature, splits[fold][feature]) for fold in models for feature in features],
+        "fold int, feature string, importance bigint",
+    )
     has_rows = "max(n_rows) OVER (PARTITION BY fold) > 0"
     return counts.join(sizes, ["fold", "feature"], "left").selectExpr(
         "fold", "feature", "importance", f"IF({has_rows}, coalesce(mean, 0), NULL) AS shap_values"

@@ -17,11 +17,11 @@ from riskloom.runtime import materialize, parallelism
 
 SLICE = "_slice"
 
-_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def over(by: Sequence[str], order: Sequence[str], frame: str = _SO_FAR) -> str:
+def over(by: Sequence[str], order: Sequence[str], frame: str = SO_FAR) -> str:
     """A window clause, by default over the rows up to the current one."""
     partition = f"PARTITION BY {', '.join(map(quoted, by))}" if by else ""
     return f"OVER ({partition} ORDER BY {', '.join(map(quoted, order))} {frame})"
@@ -61,7 +61,7 @@ def with_running_totals(
     for name, amount in amounts.items():
         per_slice[f"_{name}"] = f"sum({amount})"
         carried[f"_{name}"] = f"sum(_{name}) {over(by, [SLICE])} - _{name}"
-        carried[f"{name}_total"] = f"sum(_{name}) {over(by, [SLICE], _WHOLE)}"
+        carried[f"{name}_total"] = f"sum(_{name}) {over(by, [SLICE], WHOLE_GROUP)}"
         added[name] = f"_{name} + sum({amount}) {over(cell, order)}"
     for name, value in (look_ahead or {}).items():
         per_slice[f"_{name}"] = f"min_by({value}, {sort_key})"

@@ -1,21 +1,23 @@
 """Quantiles per group: exact for groups of any size, or estimated in a single pass."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import present
-from riskloom.functions.sql import columns, literal, literals, named, quoted
-from riskloom.operators.ordering import stored_slices, with_running_totals
-from riskloom.runtime import materialize
+from riskloom.functions.sql import columns, literal, literals, quoted
+from riskloom.operators.ordering import (
+    SLICE,
+    WHOLE_GROUP,
+    over,
+    stored_slices,
+    with_running_totals,
+)
+from riskloom.runtime import materialize, run_together
 
-# Spark's exact percentile holds a group's values in memory. Larger groups are ranked in slices.
-IN_MEMORY_GROUP = 200_000
-
-
-def _values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    return rows.selectExpr(*map(quoted, by), f"{present(quoted(value))} AS _value").dropna()
+# The most values that one task sorts for a group. Larger groups are ranked in slices.
+LARGE_GROUP = 250_000
 
 
 def exact_quantiles(
@@ -23,47 +25,51 @@ def exact_quantiles(
     by: Sequence[str],
     value: str,
     shares: Mapping[str, float],
-    in_memory_group: int = IN_MEMORY_GROUP,
+    large_group: int = LARGE_GROUP,
 ) -> DataFrame:
     """One row per group with values, and one column per entry of ``{name: share}``.
 
     The quantile at share p of n values lies at position p(n-1), interpolated linearly. Missing
-    values and null groups are skipped. Group sizes are counted first, to choose the method.
+    values and null groups are skipped. Unlike Spark's ``percentile``, this holds no group in
+    memory.
     """
-    values = _values(rows, by, value)
-    large = values.groupBy(*by).count().where(f"count > {in_memory_group}").select(*by)
-    if large.isEmpty():
-        return _in_memory(values, by, shares)
-    # As a table the list has a known size, so Spark can broadcast it or split the skewed side.
-    large = materialize(large, "large-groups")
-    return _in_memory(values.join(large, list(by), "anti"), by, shares).unionByName(
-        _by_rank(values.join(large, list(by), "semi"), by, shares)
-    )
+    values = rows.selectExpr(*by, f"{present(quoted(value))} AS _value").dropna()
+    picks = {name: _quantile(share) for name, share in shares.items()}
+    return _ranked(values, list(by), large_group).groupBy(*by).agg(*columns(**picks))
 
 
-def _in_memory(values: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    found = F.expr(f"percentile(_value, array({literals(shares.values())})) AS found")
-    picks = {name: present(f"found[{place}]") for place, name in enumerate(shares)}
-    return values.groupBy(*by).agg(found).selectExpr(*by, *named(picks))
+def _ranked(values: DataFrame, by: list[str], large_group: int) -> DataFrame:
+    """Each group's distinct values, with how many values are ``seen`` up to there and in total."""
 
+    def ranked_whole(groups: DataFrame) -> DataFrame:
+        return groups.selectExpr(
+            "*",
+            f"sum(count) {over(by, ['_value'])} AS seen",
+            f"sum(count) {over(by, ['_value'], WHOLE_GROUP)} AS seen_total",
+        )
 
-def _by_rank(values: DataFrame, by: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     tallies = values.groupBy(*by, "_value").count()
-    ranked = with_running_totals(
-        stored_slices(tallies, by, ["_value"]), by, ["_value"], {"seen": "count"}
+    large = values.groupBy(*by).count().where(f"count > {large_group}").select(*by)
+    if large.isEmpty():
+        return ranked_whole(tallies)
+    # As tables both have known sizes, so Spark can broadcast one or split the skewed other.
+    tallies, large = run_together(
+        values.sparkSession,
+        partial(materialize, tallies, "tallies"),
+        partial(materialize, large, "large-groups"),
     )
-
-    def value_at(position: str) -> str:
-        return f"min(_value) FILTER (WHERE seen > {position})"
-
-    picks = {}
-    for name, share in shares.items():
-        position = f"{literal(float(share))} * (seen_total - 1)"
-        below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
-        weight = f"max({position} % 1)"
-        between = f"(1 - {weight}) * {below} + {weight} * {above}"
-        picks[name] = present(f"IF({below} = {above}, {below}, {between})")
-    return ranked.groupBy(*by).agg(*columns(**picks))
+    sliced = stored_slices(tallies.join(large, by, "semi"), by, ["_value"])
+    in_slices = with_running_totals(sliced, by, ["_value"], {"seen": "count"}).drop(SLICE)
+    return ranked_whole(tallies.join(large, by, "anti")).unionByName(in_slices)
+
+
+def _quantile(share: float) -> str:
+    position = f"{literal(float(share))} * (seen_total - 1)"
+    below = f"min(_value) FILTER (WHERE seen > floor({position}))"
+    above = f"min(_value) FILTER (WHERE seen > ceil({position}))"
+    weight = f"max({position} - floor({position}))"
+    between = f"(1 - {weight}) * {below} + {weight} * {above}"
+    return present(f"IF({below} = {above}, {below}, {between})")
 
 
 def sketched_quantiles(

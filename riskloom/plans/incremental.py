@@ -23,7 +23,14 @@ from riskloom.plans.bureau import (
     status_features,
 )
 from riskloom.plans.histories import INSTALLMENT_SPEC, SCHEDULE_VERSION, with_payment_measures
-from riskloom.runtime import collect_bounded, materialize, run_together, scratch_path, store
+from riskloom.runtime import (
+    collect_bounded,
+    local_table,
+    materialize,
+    run_together,
+    scratch_path,
+    store,
+)
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import APPLICANT, CREDIT
 from riskloom.sources.tables import read_table
@@ -33,6 +40,7 @@ _MAX_YEARS = 1_000
 # Counts of distinct values cannot be merged, so the versions themselves are kept in a table.
 _MERGEABLE = {name: kinds for name, kinds in INSTALLMENT_SPEC.items() if name != SCHEDULE_VERSION}
 _N_VERSIONS = rollup.feature_name("instal", SCHEDULE_VERSION, "nunique")
+_N_ROWS = "instal_count"
 
 
 class RepaymentStore:
@@ -63,53 +71,54 @@ class RepaymentStore:
         years = sorted(year for (year,) in found)
         if not years:
             return []
-        states_path = scratch_path(self.spark, "states")
-        states, versions = run_together(
-            self.spark,
-            lambda: self._store_by_year(_yearly_states(pending), states_path),
-            lambda: self._store_by_year(_yearly_versions(pending), f"{self.path}/versions"),
-        )
+        sightings = self._new_versions(pending, merged, years)
+        summary = _yearly_states(pending).join(sightings, [APPLICANT, "year"], "left")
+        states = self._store_by_year(summary, scratch_path(self.spark, "states"))
         for year in years:
-            merged.append(year)
-            new, seen = states.where(f"year = {year}"), versions.where(F.col("year").isin(merged))
-            self.table.upsert(self._updated_rows(new.drop("year"), seen), str(year))
+            self.table.upsert(self._updated_rows(states.where(f"year = {year}")), str(year))
         return years
 
-    def features(self, payments: DataFrame) -> DataFrame:
-        """The current features and ``last_year``. ``payments`` only lends its column types."""
-        dated = payments.selectExpr("*", "0 AS year")
-        like = _finished(_yearly_states(dated).selectExpr("*", f"0L AS {_N_VERSIONS}"))
-        names = rollup.spec_features(INSTALLMENT_SPEC, "instal")
-        return self.table.read(like).select(APPLICANT, *names, "instal_count", "last_year")
+    def features(self) -> DataFrame:
+        """The current features of every applicant, and the ``last_year`` with a row of theirs."""
+        names = rollup.spec_features(_MERGEABLE, "instal")
+        doubles = ", ".join(f"{name} double" for name in names)
+        schema = f"{APPLICANT} long, {_N_VERSIONS} long, {doubles}, {_N_ROWS} long, last_year int"
+        return self.table.read(like=local_table(self.spark, [], schema))
+
+    def _new_versions(self, pending: DataFrame, merged: list[int], years: list[int]) -> DataFrame:
+        """Store the schedule versions of the new years; count those that each year brings first."""
+        seen = pending.selectExpr(APPLICANT, f"{present(SCHEDULE_VERSION)} AS version", "year")
+        known = self._store_by_year(seen.distinct(), f"{self.path}/versions")
+        return (
+            known.where(F.col("year").isin(*merged, *years))
+            .groupBy(APPLICANT, "version")
+            .agg(F.min("year").alias("year"), F.bool_or(F.col("year").isin(merged)).alias("old"))
+            .groupBy(APPLICANT, "year")
+            .agg(F.expr(f"count(version) FILTER (WHERE NOT old) AS {_N_VERSIONS}"))
+        )
 
     def _store_by_year(self, rows: DataFrame, path: str) -> DataFrame:
         writer = rows.write.partitionBy("year").mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _updated_rows(self, new: DataFrame, versions: DataFrame) -> DataFrame:
-        totals = moments.merged_state(_MERGEABLE, "new", "old") | {
-            "instal_count": "new.instal_count + coalesce(old.instal_count, 0)",
-            "last_year": "greatest(new.last_year, old.last_year)",
-        }
-        both = new.alias("new").join(self.table.read(like=new).alias("old"), APPLICANT, "left")
-        counted = rollup.aggregate(versions, APPLICANT, {_N_VERSIONS: "count(DISTINCT version)"})
-        return _finished(both.selectExpr(APPLICANT, *named(totals)).join(counted, APPLICANT))
+    def _updated_rows(self, states: DataFrame) -> DataFrame:
+        new = states.withColumnRenamed("year", "last_year")
+        totals = moments.merged_state(_MERGEABLE, "new", "old")
+        for count in (_N_VERSIONS, _N_ROWS):
+            totals[count] = f"coalesce(new.{count}, 0) + coalesce(old.{count}, 0)"
+        totals["last_year"] = "greatest(new.last_year, old.last_year)"
+        return (
+            new.alias("new")
+            .join(self.table.read(like=new).alias("old"), APPLICANT, "left")
+            .selectExpr(APPLICANT, *named(totals))
+            .selectExpr("*", *named(moments.statistics_of_state(_MERGEABLE, "instal")))
+        )
 
 
 def _yearly_states(payments: DataFrame) -> DataFrame:
-    states = moments.state_aggregates(_MERGEABLE)
-    totals = columns(**states, instal_count="count(1)", last_year="max(year)")
-    return with_payment_measures(payments).groupBy(APPLICANT, "year").agg(*totals)
-
-
-def _yearly_versions(payments: DataFrame) -> DataFrame:
-    version = f"{present(SCHEDULE_VERSION)} AS version"
-    return payments.selectExpr(APPLICANT, version, "year").distinct()
-
-
-def _finished(states: DataFrame) -> DataFrame:
-    return states.selectExpr("*", *named(moments.statistics_of_state(_MERGEABLE, "instal")))
+    totals = moments.state_aggregates(_MERGEABLE) | {_N_ROWS: "count(1)"}
+    return with_payment_measures(payments).groupBy(APPLICANT, "year").agg(*columns(**totals))
 
 
 class BureauStore:
@@ -186,7 +195,7 @@ def merge_installment_deliveries(
     repayments = RepaymentStore(spark, f"{out_dir}/repayments")
     if years := repayments.merge(payments):
         repayments.merge(payments.where(f"{utc_year('received_at')} = {years[-1]}"))
-    return repayments.features(payments)
+    return repayments.features()
 
 
 def refresh_bureau_features(

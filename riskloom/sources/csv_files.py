@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from riskloom.functions import text
 from riskloom.functions.names import string_columns
+from riskloom.functions.numeric import present
 from riskloom.functions.sql import literal, named, quoted
 from riskloom.operators.cleaning import nan_to_null
 
@@ -42,19 +43,23 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     fields = _read(spark, path)
     declared = {name: (types or {}).get(name.lower()) for name in fields.columns}
     undeclared = [name for name, sql_type in declared.items() if sql_type is None]
-    return _typed(fields, declared | _infer_types(fields, undeclared))
+    found = declared | _infer_types(_without_tokens(fields), undeclared)
+    return fields.selectExpr(named({name: _typed(name, kind) for name, kind in found.items()}))
 
 
 def store_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the CSV folder at ``path`` and return what those files hold."""
     write_csv(rows, path)
-    return _read(rows.sparkSession, path, rows.schema)
+    return _without_tokens(_read(rows.sparkSession, path, rows.schema))
 
 
 def _read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Without a schema, all columns are text. Every file's header is checked against the first."""
     reader = spark.read.options(**_DIALECT, multiLine=_read_whole(spark, path), enforceSchema=False)
-    fields = reader.csv(path, schema=schema, mode="FAILFAST" if schema else "PERMISSIVE")
+    return reader.csv(path, schema=schema, mode="FAILFAST" if schema else "PERMISSIVE")
+
+
+def _without_tokens(fields: DataFrame) -> DataFrame:
     texts = {name: F.expr(text.unless_missing(quoted(name))) for name in string_columns(fields)}
     return fields.withColumns(texts)
 
@@ -84,14 +89,11 @@ def _infer_types(fields: DataFrame, names: list[str]) -> dict[str, str]:
     return dict(zip(names, fields.selectExpr([text.type_name(rank) for rank in widest]).first()))
 
 
-def _typed(fields: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    return fields.selectExpr(named({name: _cast(name, kind) for name, kind in types.items()}))
-
-
-def _cast(name: str, sql_type: str) -> str:
+def _typed(name: str, sql_type: str) -> str:
     field = quoted(name)
     if sql_type == "string":
-        return field
+        return text.unless_missing(field)
     complaint = literal(f"column {name} holds a value that is no {sql_type}: ")
-    failure = f"IF({field} IS NULL, NULL, raise_error(concat({complaint}, {field})))"
-    return f"coalesce(try_cast({field} AS {sql_type}), {failure})"
+    failure = f"IF({text.unless_missing(field)} IS NULL, NULL, raise_error({complaint} || {field}))"
+    value = f"coalesce(try_cast({field} AS {sql_type}), {failure})"
+    return present(value) if sql_type == "double" else value

@@ -26,15 +26,15 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str], key: str) -> DataFra
     The status is the first that applies of ``bad_quoting``, ``too_many_fields``, ``bad_number``
     and ``no_id``, else ``ok``. Only ``ok`` lines have values. Works on streams as well.
     """
-    texts, values, unreadable = {}, {}, []
+    texts = f"transform(fields, field -> {text.unless_missing(text.unquoted('field'))}) AS texts"
+    values, unreadable = {}, []
     for position, (name, sql_type) in enumerate(types.items()):
-        field = f"text_{position}"
-        texts[field] = text.unless_missing(text.unquoted(f"get(fields, {position})"))
+        field = f"get(texts, {position})"
         values[name] = text.parsed(field, sql_type)
         unreadable.append(f"({field} IS NOT NULL AND {quoted(name)} IS NULL)")
     status = f"""CASE
-        WHEN fields IS NULL THEN 'bad_quoting'
-        WHEN size(fields) > {len(types)} THEN 'too_many_fields'
+        WHEN texts IS NULL THEN 'bad_quoting'
+        WHEN size(texts) > {len(types)} THEN 'too_many_fields'
         WHEN {" OR ".join(unreadable)} THEN 'bad_number'
         WHEN {quoted(key)} IS NULL THEN 'no_id'
         ELSE 'ok'
@@ -42,7 +42,7 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str], key: str) -> DataFra
     accepted = {name: f"IF({ACCEPTED}, {quoted(name)}, NULL)" for name in types}
     return (
         _records(lines)
-        .selectExpr("*", *named(texts))
+        .selectExpr("*", texts)
         .selectExpr("*", *named(values))
         .selectExpr("*", status)
         .selectExpr(*map(quoted, lines.columns), "status", *named(accepted))

@@ -9,16 +9,20 @@ from riskloom.runtime import scratch_path
 from riskloom.sources.models import load_models
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.tables import stream_table
-from riskloom.streaming.sinks import append_tables
+from riskloom.streaming.sinks import run, split_appends
 
 
 def stream_csv_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Stream CSV lines into the tables ``accepted`` and ``rejected``; count by file and status."""
-    out_dir = out_dir or scratch_path(spark, "stream")
+    """Stream CSV lines into ``forms/accepted`` and ``forms/rejected``; count by file and status."""
+    folder = f"{out_dir or scratch_path(spark, 'stream')}/forms"
     forms = parse_forms(stream_table(spark, data_dir, "application_csv"))
-    written = append_tables(split_forms(forms), out_dir, every)
+    run(split_appends(forms, split_forms, folder), f"{folder}_progress", every)
+    written = {
+        name: spark.read.schema(part.schema).parquet(f"{folder}/{name}")
+        for name, part in split_forms(forms).items()
+    }
     totals = columns(
         n_records="count(1)",
         first_line="min(line_no)",
@@ -35,8 +39,9 @@ def stream_score_applications(
     out_dir = out_dir or scratch_path(spark, "stream")
     applications = stream_table(spark, data_dir, "application_train")
     scored = with_mean_probability(applications, load_models(spark, data_dir, "basic"))
-    scores = {"live_scores": scored.select(APPLICANT, "probability")}
-    return append_tables(scores, out_dir, every)["live_scores"]
+    scores, path = scored.select(APPLICANT, "probability"), f"{out_dir}/live_scores"
+    run(scores.writeStream.format("parquet").option("path", path), f"{path}_progress", every)
+    return spark.read.schema(scores.schema).parquet(path)
 
 
 JOBS = (stream_csv_ingest, stream_score_applications)

@@ -19,7 +19,7 @@ from riskloom.runtime import scratch_path
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import APPLICANT, CREDIT
 from riskloom.sources.tables import read_table, stream_table
-from riskloom.streaming.sinks import start, upserts
+from riskloom.streaming.sinks import run, upserts
 
 
 def _first_sightings(rows: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def stream_installment_features(
     out_dir = out_dir or scratch_path(spark, "stream")
     table = KeyedTable(spark, f"{out_dir}/repayment_features", [APPLICANT])
     writer = repayment_writer(stream_table(spark, data_dir, "installments_payments"), table)
-    start(writer, f"{table.path}_progress", every).awaitTermination()
+    run(writer, f"{table.path}_progress", every)
     return table.read()
 
 
@@ -103,7 +103,7 @@ def stream_pos_cash_shares(
     snapshots = stream_table(spark, data_dir, "pos_cash_balance", needs=["loan_status"])
     counts = KeyedTable(spark, f"{out_dir}/loan_status_counts", table.key)
     writer = share_writer(snapshots, "loan_status", counts, table)
-    start(writer, f"{table.path}_progress", every).awaitTermination()
+    run(writer, f"{table.path}_progress", every)
     return table.read()
 
 
@@ -119,7 +119,7 @@ def stream_bureau_months(
         KeyedTable(spark, f"{out_dir}/credit_spans", [CREDIT]),
         table,
     )
-    start(writer, f"{table.path}_progress", every).awaitTermination()
+    run(writer, f"{table.path}_progress", every)
     return table.read()
 
 

@@ -1,18 +1,17 @@
-"""Starting streams so that they can be stopped and restarted without losing or repeating rows."""
+"""Running streams so that they can be stopped and restarted without losing or repeating rows."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from riskloom.runtime import map_together
 from riskloom.sources.keyed_table import KeyedTable
 
 
-def start(writer: DataStreamWriter, progress_dir: str, every: str | None) -> StreamingQuery:
-    """Start a stream that records its progress. Without an interval it ends on catching up."""
+def run(writer: DataStreamWriter, progress_dir: str, every: str | None) -> None:
+    """Run a stream from where it last stopped: until it has caught up, or at an interval."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", progress_dir).trigger(**trigger).start()
+    writer.option("checkpointLocation", progress_dir).trigger(**trigger).start().awaitTermination()
 
 
 def upserts(
@@ -35,15 +34,20 @@ def upserts(
     return rows.writeStream.outputMode("update").foreachBatch(handle)
 
 
-def append_tables(
-    streams: dict[str, DataFrame], out_dir: str, every: str | None
-) -> dict[str, DataFrame]:
-    """Append each stream to the Parquet table of its name, exactly once; return those tables."""
+def split_appends(
+    rows: DataFrame, split: Callable[[DataFrame], dict[str, DataFrame]], out_dir: str
+) -> DataStreamWriter:
+    """Compute each batch once, and append its named parts to the Parquet tables of those names.
 
-    def append(name: str) -> DataFrame:
-        rows, path = streams[name], f"{out_dir}/{name}"
-        writer = rows.writeStream.format("parquet").option("path", path)
-        start(writer, f"{path}_progress", every).awaitTermination()
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    Every batch has its own partition, which a replay overwrites.
+    """
 
-    return map_together(next(iter(streams.values())).sparkSession, append, streams)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, part in split(batch).items():
+                part.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return rows.writeStream.foreachBatch(handle)

@@ -116,9 +116,9 @@ def plan_of(rows: DataFrame) -> str:
 
 def distance_to_curve(points, curve) -> float:
     """How far the worst of the ``(fpr, tpr)`` points lies from a curve, in either coordinate."""
-    along = np.linspace(0, 2, 20_001)
+    along, corners = np.linspace(0, 2, 20_001), curve.fpr + curve.tpr
     gaps = [
-        np.abs(points[axis].to_numpy()[:, None] - np.interp(along, curve.fpr + curve.tpr, curve[axis]))
+        np.abs(points[axis].to_numpy()[:, None] - np.interp(along, corners, curve[axis]))
         for axis in ("fpr", "tpr")
     ]
     return float(np.maximum(*gaps).min(axis=1).max())

@@ -44,7 +44,7 @@ def test_merging_goes_on_after_a_stop_and_takes_no_year_twice(spark, rough_dir,
     assert repayments.merge(payments) == [2022, 2023]
     assert repayments.merge(payments) == []
     wanted = run_sql(definition("merge_installment_deliveries"), rough_dir)
-    assert_same_rows(repayments.features(payments), wanted)
+    assert_same_rows(repayments.features(), wanted)
 
 
 def test_a_refresh_with_new_statuses_equals_a_full_rebuild(spark, tiny_dir, tmp_path):
@@ -77,7 +77,9 @@ STREAMS = {
 
 
 @pytest.mark.parametrize(("name", "table"), STREAMS.items())
-def test_a_restarted_stream_neither_loses_nor_recounts_rows(spark, rough_dir, tmp_path, name, table):
+def test_a_restarted_stream_neither_loses_nor_recounts_rows(
+    spark, rough_dir, tmp_path, name, table
+):
     data_dir = copy_tables(rough_dir, tmp_path / "data", **{table: None})
     arrivals = Path(data_dir, f"{table}.parquet")
     arrivals.mkdir()

@@ -43,7 +43,8 @@ def test_an_empty_segment_differs_from_one_without_values(spark):
 
 
 def test_counted_copies_equal_repeated_rows(spark):
-    counted = local_table(spark, [(1, 2.0, 3), (1, 7.0, 1), (1, None, 2)], "key int, x double, n long")
+    cells = [(1, 2.0, 3), (1, 7.0, 1), (1, None, 2)]
+    counted = local_table(spark, cells, "key int, x double, n long")
     repeated = counted.selectExpr("*", "explode(sequence(1, n))")
     spec = {"x": ["min", "mean", "sum", "size"]}
     weighted = rollup.aggregate(counted, "key", rollup.statistics(spec, "", copies="n"))
@@ -73,8 +74,8 @@ def test_every_credit_weighs_the_same_in_status_shares(spark):
     assert found.closed_months_balance_size_sum is None
 
 
-@pytest.mark.parametrize("in_memory_group", [0, 40, 10_000])
-def test_quantiles_are_exact_whichever_way_a_group_goes(spark, many_slices, in_memory_group):
+@pytest.mark.parametrize("large_group", [0, 40, 10_000])
+def test_quantiles_are_exact_whichever_way_a_group_goes(spark, many_slices, large_group):
     random = np.random.default_rng(3)
     groups = {
         "hot": random.normal(size=1000),
@@ -87,7 +88,7 @@ def test_quantiles_are_exact_whichever_way_a_group_goes(spark, many_slices, in_m
     rows = local_table(spark, cells + odd, "name string, x double")
     shares = {"least": 0.0, "p05": 0.05, "half": 0.5, "most": 1.0}
 
-    found = exact_quantiles(rows, ["name"], "x", shares, in_memory_group).collect()
+    found = exact_quantiles(rows, ["name"], "x", shares, large_group).collect()
     assert sorted(row.name for row in found) == sorted(groups)
     for name, *quantiles in found:
         assert quantiles == pytest.approx(np.quantile(groups[name], list(shares.values())))

@@ -26,7 +26,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 def test_a_local_session_gets_one_temporary_folder():
-    assert runtime.shared_folder(session_on("local[2]")) == runtime.shared_folder(session_on("local"))
+    folder = runtime.shared_folder(session_on("local[2]"))
+    assert runtime.shared_folder(session_on("local")) == folder
 
 
 def test_a_failing_step_fails_the_whole(spark):

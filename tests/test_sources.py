@@ -56,7 +56,8 @@ def test_csv_keeps_awkward_text_numbers_and_names(spark, tmp_path):
     ]
     path = str(tmp_path / "out")
     csv_files.write_csv(spark.range(5), path)
-    for found in (csv_files.store_csv(rows, path), csv_files.read_csv(spark, path, {"at": "timestamp"})):
+    stored = csv_files.store_csv(rows, path)
+    for found in (stored, csv_files.read_csv(spark, path, {"at": "timestamp"})):
         assert found.columns == rows.columns
         assert [tuple(row.values()) for row in found.toArrow().to_pylist()] == wanted
 
@@ -73,7 +74,8 @@ def test_a_large_file_is_split_unless_records_span_lines(
         rows = csv_files.read_csv(spark, str(path))
         tasks = rows.selectExpr("spark_partition_id()").distinct().count()
         assert (tasks > 1) == is_split
-        assert rows.selectExpr("count(1)", "sum(n)", "count(DISTINCT t)").first() == (500, 124750, 1)
+        totals = rows.selectExpr("count(1)", "sum(n)", "count(DISTINCT t)")
+        assert totals.first() == (500, 124750, 1)
 
 
 def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
@@ -125,7 +127,8 @@ def test_a_keyed_table_has_the_latest_row_of_each_key(spark, tmp_path):
         wanted |= changes
         assert sorted(table.read().collect()) == sorted(wanted.items())
 
-    assert table.upsert(local_table(spark, [(9, 9)], "k int, v int"), "step-0").collect() == [(0, 0)]
+    repeated = table.upsert(local_table(spark, [(9, 9)], "k int, v int"), "step-0")
+    assert repeated.collect() == [(0, 0)]
     assert table.labels() == [f"step-{number}" for number in range(6)]
     assert sorted(table.rows_of("step-3").collect()) == [(1, 3), (3, 3)]
     assert sorted(spark.read.parquet(table.compact()).collect()) == sorted(wanted.items())

@@ -36,7 +36,9 @@ def test_exactly_the_listed_indicators_are_set(spark, rough_dir, tmp_path):
     assert_same_rows(ones.drop("value"), wanted)
 
 
-def test_the_export_replaces_leftovers_and_loses_nothing(spark, written_matrix, rough_dir, tmp_path):
+def test_the_export_replaces_leftovers_and_loses_nothing(
+    spark, written_matrix, rough_dir, tmp_path
+):
     (tmp_path / "joined").mkdir()
     # Made-up remains of a run that was stopped halfway.
     (tmp_path / "joined" / "part-99999.csv").write_text("sk_id_curr,tar")
