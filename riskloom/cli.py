@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import plans, streaming
-from riskloom.runtime import store
+from riskloom.runtime import output_folder, store
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -52,5 +52,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"riskloom {job.__name__}").getOrCreate()
     result = job(spark, **{name: value for name, value in options.items() if name in accepted})
     if out_dir:
-        result = store(result, f"{out_dir}/results/{job.__name__}")
+        result = store(result, f"{output_folder(spark, out_dir)}/results/{job.__name__}")
     result.show(n_shown, truncate=40)

@@ -10,7 +10,7 @@ from riskloom.operators.cleaning import exclude_value, marker_to_null, nan_to_nu
 from riskloom.operators.encoding import Encoding
 from riskloom.operators.quantiles import sketched_quantiles
 from riskloom.operators.rowwise import with_row_statistics
-from riskloom.runtime import run_together, scratch_path, store
+from riskloom.runtime import output_folder, run_together, store
 from riskloom.sources.encodings import load_encodings, save_encodings
 from riskloom.sources.schemas import APPLICANT, APPLICATIONS, LABEL, NO_DATE
 from riskloom.sources.tables import read_table
@@ -141,7 +141,7 @@ def application_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the applicant block to ``application``, and return it without the indicators."""
-    out_dir = out_dir or scratch_path(spark, "features")
+    out_dir = output_folder(spark, out_dir)
     applications = read_applications(spark, data_dir)
     learned = fit_encoding(applications)
     block = store(application_block(applications, learned), f"{out_dir}/application")
@@ -176,7 +176,7 @@ def ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all 0/1 ``indicators``, and list the one that is set per applicant and category."""
-    out_dir = out_dir or scratch_path(spark, "one-hot")
+    out_dir = output_folder(spark, out_dir)
     rows = eligible(read_applications(spark, data_dir))
     vocabulary = encoding.fit_vocabulary(rows, indicator_categories(rows))
     indicators = encoding.indicators(vocabulary)
@@ -212,7 +212,7 @@ def encode_new_applicants(
 
     A level that no labelled applicant has gets code -1, sets no indicator and has no median.
     """
-    out_dir = out_dir or scratch_path(spark, "encoding")
+    out_dir = output_folder(spark, out_dir)
     rows = eligible(read_applications(spark, data_dir))
     save_encodings(spark, f"{out_dir}/encodings", {APPLICATIONS: fit_encoding(labelled(rows))})
     saved = load_encodings(spark, f"{out_dir}/encodings")[APPLICATIONS]

@@ -7,7 +7,7 @@ from riskloom.functions.names import feature_columns
 from riskloom.operators import rollup
 from riskloom.operators.encoding import Vocabulary, fit_vocabulary, level_tests
 from riskloom.operators.profiling import melt
-from riskloom.runtime import materialize, run_together, scratch_path, store
+from riskloom.runtime import materialize, output_folder, run_together, store
 from riskloom.sources.schemas import APPLICANT, CREDIT
 from riskloom.sources.tables import read_tables
 
@@ -76,6 +76,17 @@ def credit_holders(bureau: DataFrame) -> DataFrame:
     return held.groupBy(CREDIT, APPLICANT, "credit_active").agg(F.expr("count(1) AS copies"))
 
 
+def credits_of_holders(bureau: DataFrame, credits: DataFrame, folder: str) -> DataFrame:
+    """All bureau rows of the applicants who hold any of a stored table's credits.
+
+    Each step is written to ``folder``. Knowing its size, Spark broadcasts a small one instead of
+    shuffling the whole bureau, and can otherwise split a hot applicant's partition.
+    """
+    reached = bureau.join(credits, CREDIT, "semi").select(APPLICANT).distinct()
+    holders = store(reached, f"{folder}/applicants")
+    return store(bureau.join(holders, APPLICANT, "semi"), f"{folder}/credits")
+
+
 def monthly_features(holders: DataFrame, summaries: DataFrame) -> DataFrame:
     """Roll credit summaries up to applicants. In the status shares every credit weighs the same."""
     features = rollup.segment_statistics(SPAN_SPEC, SEGMENTS, copies="copies")
@@ -105,7 +116,7 @@ def bureau_block(
 
 def bureau_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the block to ``bureau``, and return its statistics per applicant and segment."""
-    out_dir = out_dir or scratch_path(spark, "features")
+    out_dir = output_folder(spark, out_dir)
     bureau, balance = read_bureau(spark, data_dir)
     levels = run_together(spark, lambda: fit_vocabulary(bureau), lambda: fit_vocabulary(balance))
     block = store(bureau_block(bureau, balance, *levels), f"{out_dir}/bureau")

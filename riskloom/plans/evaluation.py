@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom import files
 from riskloom.functions.sql import lookup
 from riskloom.functions.trees import Models, used_features
 from riskloom.operators import metrics, profiling
@@ -17,8 +18,8 @@ from riskloom.operators.learning_curves import learning_curves, stopping_points
 from riskloom.operators.scoring import with_log_odds, with_mean_probability
 from riskloom.plans.applications import cleaned, eligible, labelled, read_applications, unlabelled
 from riskloom.plans.matrix import features_of, join_blocks, read_blocks
-from riskloom.runtime import run_together, scratch_path, store
-from riskloom.sources import files, score_log
+from riskloom.runtime import output_folder, run_together, store
+from riskloom.sources import score_log
 from riskloom.sources.encodings import load_encodings
 from riskloom.sources.models import load_models
 from riskloom.sources.schemas import APPLICANT, LABEL
@@ -103,7 +104,7 @@ def score_new_applicants(
     Features are built from the raw tables. ``model_dir`` may be the output folder of a training
     job; by default the models are those beside the data.
     """
-    out_dir = out_dir or scratch_path(spark, "scores")
+    out_dir = output_folder(spark, out_dir)
     matrix, models, _ = matrix_and_models(spark, data_dir, model_dir)
     scored = with_mean_probability(unlabelled(matrix), models)
     scores = scored.select(APPLICANT, "probability", "min_probability", "max_probability")
@@ -195,7 +196,7 @@ def score_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Returns the two new entries as read back. Earlier entries stay in the log.
     """
-    log_path = f"{out_dir or scratch_path(spark, 'comparison')}/score_log"
+    log_path = f"{output_folder(spark, out_dir)}/score_log"
 
     def record(model_set: str, table: DataFrame, models: Models) -> None:
         aucs = hold_out_by_id(table, models).fold_aucs()

@@ -9,7 +9,7 @@ from riskloom.operators import rollup
 from riskloom.operators.cleaning import marker_to_null, nan_to_null
 from riskloom.operators.encoding import Vocabulary, fit_vocabulary, level_tests
 from riskloom.operators.profiling import union_all
-from riskloom.runtime import scratch_path, store
+from riskloom.runtime import output_folder, store
 from riskloom.sources.schemas import APPLICANT, LOAN, NO_DATE
 from riskloom.sources.tables import read_table, read_tables
 
@@ -141,7 +141,7 @@ def _without_levels(block: DataFrame, spec: rollup.Spec, prefix: str) -> DataFra
 
 def previous_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the block to ``previous``, and return its statistics per applicant and segment."""
-    out_dir = out_dir or scratch_path(spark, "features")
+    out_dir = output_folder(spark, out_dir)
     previous = read_table(spark, data_dir, "previous_application")
     block = store(previous_block(previous, fit_vocabulary(previous)), f"{out_dir}/previous")
     return rollup.by_segment(block, [APPLICANT], PREVIOUS_SPEC, PREVIOUS_SEGMENTS)
@@ -149,7 +149,7 @@ def previous_features(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def pos_cash_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the block to ``pos_cash``, and return its arrears statistics per applicant."""
-    out_dir = out_dir or scratch_path(spark, "features")
+    out_dir = output_folder(spark, out_dir)
     snapshots = read_table(spark, data_dir, "pos_cash_balance")
     block = store(pos_cash_block(snapshots, fit_vocabulary(snapshots)), f"{out_dir}/pos_cash")
     return _without_levels(block, POS_CASH_SPEC, "pos")
@@ -159,7 +159,7 @@ def installment_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the block to ``installment``, and return its repayment statistics per applicant."""
-    out_dir = out_dir or scratch_path(spark, "features")
+    out_dir = output_folder(spark, out_dir)
     payments = read_table(spark, data_dir, "installments_payments")
     block = store(installment_block(payments, fit_vocabulary(payments)), f"{out_dir}/installment")
     return _without_levels(block, INSTALLMENT_SPEC, "instal")
@@ -169,7 +169,7 @@ def credit_card_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the block to ``credit_card``, and return its numeric statistics per applicant."""
-    out_dir = out_dir or scratch_path(spark, "features")
+    out_dir = output_folder(spark, out_dir)
     snapshots = read_table(spark, data_dir, "credit_card_balance")
     block = store(credit_card_block(snapshots, fit_vocabulary(snapshots)), f"{out_dir}/credit_card")
     return _without_levels(block, _card_spec(snapshots), "cc")

@@ -17,8 +17,8 @@ from riskloom.plans.bureau import (
     SPAN_SPEC,
     TALLY_TOTALS,
     block_from_summaries,
-    credit_holders,
     credit_summaries,
+    credits_of_holders,
     month_tallies,
     status_features,
 )
@@ -26,7 +26,7 @@ from riskloom.plans.histories import INSTALLMENT_SPEC, SCHEDULE_VERSION, with_pa
 from riskloom.runtime import (
     collect_bounded,
     local_table,
-    materialize,
+    output_folder,
     run_together,
     scratch_path,
     store,
@@ -152,9 +152,7 @@ class BureauStore:
         statuses = fit_vocabulary(tallies)
         if earlier:
             statuses = self._known_first(statuses)
-            reached = credit_holders(bureau).join(new, CREDIT, "semi")
-            touched = materialize(reached.select(APPLICANT).distinct(), "touched")
-            bureau = materialize(bureau.join(touched, APPLICANT, "semi"), "touched-credits")
+            bureau = credits_of_holders(bureau, new, scratch_path(self.spark, "touched"))
             tallies = tallies.join(bureau.select(CREDIT).distinct(), CREDIT, "semi")
         summaries = credit_summaries(tallies, statuses)
         return self.table.upsert(block_from_summaries(bureau, summaries, levels), delivery)
@@ -190,7 +188,7 @@ def merge_installment_deliveries(
 
     The last year is then offered again, as a retried schedule would, which changes nothing.
     """
-    out_dir = out_dir or scratch_path(spark, "deliveries")
+    out_dir = output_folder(spark, out_dir)
     payments = read_table(spark, data_dir, "installments_payments", needs=["received_at"])
     repayments = RepaymentStore(spark, f"{out_dir}/repayments")
     if years := repayments.merge(payments):
@@ -206,7 +204,7 @@ def refresh_bureau_features(
     ``refreshed`` marks the applicants that those months touched, and ``months_before`` says how
     many months each had at the cutoff.
     """
-    out_dir = out_dir or scratch_path(spark, "deliveries")
+    out_dir = output_folder(spark, out_dir)
     bureau = read_table(spark, data_dir, "bureau")
     balance = read_table(spark, data_dir, "bureau_balance", needs=["received_at"])
     early = F.col("received_at") < datetime.fromisoformat(cutoff).replace(tzinfo=UTC)

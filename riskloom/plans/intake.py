@@ -14,7 +14,7 @@ from riskloom.plans import applications
 from riskloom.plans.bureau import credit_holders
 from riskloom.plans.histories import with_asked_share
 from riskloom.plans.matrix import features_of
-from riskloom.runtime import map_together, materialize, scratch_path, store
+from riskloom.runtime import map_together, materialize, output_folder, store
 from riskloom.sources.csv_files import store_csv
 from riskloom.sources.csv_lines import ACCEPTED, infer_line_types, parse_lines
 from riskloom.sources.schemas import (
@@ -70,7 +70,7 @@ def rejoin_forms(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the branches' CSV lines into ``accepted`` and ``rejected``; return every verdict."""
-    out_dir = out_dir or scratch_path(spark, "ingest")
+    out_dir = output_folder(spark, out_dir)
     parsed = materialize(parse_forms(read_table(spark, data_dir, "application_csv")), "forms")
     parts = split_forms(parsed)
     written = map_together(spark, lambda name: store(parts[name], f"{out_dir}/{name}"), parts)
@@ -87,7 +87,7 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     The added ``app_credit_perc`` holds infinities, which the files keep like everything else.
     """
-    out_dir = out_dir or scratch_path(spark, "csv")
+    out_dir = output_folder(spark, out_dir)
     previous = with_asked_share(read_table(spark, data_dir, "previous_application"))
     amounts = ["amt_annuity", "amt_application", "amt_credit", "rate_down_payment"]
     return store_csv(previous, f"{out_dir}/previous_application.csv").select(
@@ -135,7 +135,7 @@ def capped_extract(
     Only applicants are capped, so their histories stay complete. Any other job can then take
     ``out_dir`` as its input folder.
     """
-    out_dir = out_dir or scratch_path(spark, "extract")
+    out_dir = output_folder(spark, out_dir)
     extract = write_extract(read_tables(spark, data_dir), n_applicants, out_dir)
     months = extract.pop("bureau_balance").groupBy(CREDIT).count()
     tallies = [

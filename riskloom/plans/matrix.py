@@ -12,7 +12,7 @@ from riskloom.operators.packing import attach_packed, pack, unpack
 from riskloom.plans import histories
 from riskloom.plans.applications import application_block, eligible, fit_encoding, labelled
 from riskloom.plans.bureau import bureau_block
-from riskloom.runtime import map_together, materialize, run_together, scratch_path, store
+from riskloom.runtime import map_together, materialize, output_folder, run_together, store
 from riskloom.sources.csv_files import store_csv
 from riskloom.sources.encodings import Encodings
 from riskloom.sources.schemas import APPLICANT, APPLICATIONS, LABEL, NOT_FEATURES
@@ -104,7 +104,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     Unlabelled applicants are dropped last, so they still count in codes, levels and medians.
     """
-    out_dir = out_dir or scratch_path(spark, "features")
+    out_dir = output_folder(spark, out_dir)
     blocks = read_blocks(spark, data_dir)
 
     def report_shapes() -> None:
@@ -142,7 +142,7 @@ def export_feature_files(
     Keys are included, missing values are empty fields, and a rerun replaces what is there. Each
     block is computed once, into a scratch table that feeds both its own files and the join.
     """
-    out_dir = out_dir or scratch_path(spark, "export")
+    out_dir = output_folder(spark, out_dir)
     lazy = read_blocks(spark, data_dir)
     blocks = map_together(spark, lambda name: materialize(lazy[name], name), lazy)
     outputs = {"joined": unpack(join_blocks(blocks)), **blocks}

@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from riskloom import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OUTPUT_MARKER = "_RISKLOOM_OUTPUT"
+
 _settings_lock = threading.RLock()
 
 
@@ -52,6 +56,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/riskloom-{application}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, out_dir: str | None) -> str:
+    """The folder for a job's outputs; without one, a fresh folder in the scratch space.
+
+    Jobs replace their own earlier outputs. So that they never replace anything else, a folder is
+    accepted only if it is new, empty, or marked by an earlier job.
+    """
+    if out_dir is None:
+        return scratch_path(spark, "output")
+    marker = f"{out_dir}/{_OUTPUT_MARKER}"
+    if not files.exists(spark, marker):
+        if files.holds_data(spark, out_dir):
+            raise FileExistsError(f"{out_dir} holds other data; choose a new or empty folder")
+        files.write_text(spark, marker, "Jobs may replace the tables in this folder.\n")
+    return out_dir
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return that table."""
     rows.write.mode("overwrite").parquet(path)

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources import files
+from riskloom import files
 
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 _FINISHED_FOLDER = re.compile(r"(.*/(\d+)-(changes|snapshot)-([^/]+))/_SUCCESS")

@@ -4,9 +4,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom import files
 from riskloom.functions.sql import quoted
 from riskloom.runtime import map_together
-from riskloom.sources import files
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.schemas import INPUT_TABLES, SCHEMAS
 

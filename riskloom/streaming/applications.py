@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.functions.sql import columns
 from riskloom.operators.scoring import with_mean_probability
 from riskloom.plans.intake import parse_forms, rejoin_forms, split_forms
-from riskloom.runtime import scratch_path
+from riskloom.runtime import output_folder
 from riskloom.sources.models import load_models
 from riskloom.sources.schemas import APPLICANT
 from riskloom.sources.tables import stream_table
@@ -16,7 +16,7 @@ def stream_csv_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Stream CSV lines into ``forms/accepted`` and ``forms/rejected``; count by file and status."""
-    folder = f"{out_dir or scratch_path(spark, 'stream')}/forms"
+    folder = f"{output_folder(spark, out_dir)}/forms"
     forms = parse_forms(stream_table(spark, data_dir, "application_csv"))
     run(split_appends(forms, split_forms, folder), f"{folder}_progress", every)
     written = {
@@ -36,7 +36,7 @@ def stream_score_applications(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Append each arriving application's mean probability of default to ``live_scores``."""
-    out_dir = out_dir or scratch_path(spark, "stream")
+    out_dir = output_folder(spark, out_dir)
     applications = stream_table(spark, data_dir, "application_train")
     scored = with_mean_probability(applications, load_models(spark, data_dir, "basic"))
     scores, path = scored.select(APPLICANT, "probability"), f"{out_dir}/live_scores"

@@ -13,9 +13,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.functions.numeric import present
 from riskloom.operators import rollup
 from riskloom.operators.encoding import level_counts
-from riskloom.plans.bureau import SPAN_SPEC, credit_holders, credit_summaries, month_tallies
+from riskloom.plans.bureau import (
+    SPAN_SPEC,
+    credit_holders,
+    credit_summaries,
+    credits_of_holders,
+    month_tallies,
+)
 from riskloom.plans.histories import INSTALLMENT_SPEC, SCHEDULE_VERSION, with_payment_measures
-from riskloom.runtime import scratch_path
+from riskloom.runtime import output_folder
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import APPLICANT, CREDIT
 from riskloom.sources.tables import read_table, stream_table
@@ -71,14 +77,13 @@ def history_span_writer(
     months: DataFrame, bureau: DataFrame, by_credit: KeyedTable, by_applicant: KeyedTable
 ) -> DataStreamWriter:
     """Keep the span and length of the monthly history per credit and, from those, per applicant."""
-    holders = credit_holders(bureau)
+    links = bureau.select(CREDIT, APPLICANT, "credit_active")
     features = rollup.statistics(SPAN_SPEC, "buro", copies="copies")
 
     def update_holders(changed: DataFrame, label: str) -> None:
-        touched = holders.join(changed, CREDIT, "semi").select(APPLICANT).distinct()
-        with_months = holders.join(by_credit.read(like=changed), CREDIT)
-        spans = rollup.aggregate(with_months, APPLICANT, features)
-        by_applicant.upsert(spans.join(touched, APPLICANT), label)
+        touched = credits_of_holders(links, changed, f"{by_applicant.path}_touched")
+        with_months = credit_holders(touched).join(by_credit.read(like=changed), CREDIT)
+        by_applicant.upsert(rollup.aggregate(with_months, APPLICANT, features), label)
 
     return upserts(credit_summaries(month_tallies(months), {}), by_credit, then=update_holders)
 
@@ -87,7 +92,7 @@ def stream_installment_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Stream the repayments into the table ``repayment_features``, and return it."""
-    out_dir = out_dir or scratch_path(spark, "stream")
+    out_dir = output_folder(spark, out_dir)
     table = KeyedTable(spark, f"{out_dir}/repayment_features", [APPLICANT])
     writer = repayment_writer(stream_table(spark, data_dir, "installments_payments"), table)
     run(writer, f"{table.path}_progress", every)
@@ -98,7 +103,7 @@ def stream_pos_cash_shares(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Stream the loan snapshots into the table ``loan_status_shares``, and return it."""
-    out_dir = out_dir or scratch_path(spark, "stream")
+    out_dir = output_folder(spark, out_dir)
     table = KeyedTable(spark, f"{out_dir}/loan_status_shares", [APPLICANT, "category"])
     snapshots = stream_table(spark, data_dir, "pos_cash_balance", needs=["loan_status"])
     counts = KeyedTable(spark, f"{out_dir}/loan_status_counts", table.key)
@@ -111,7 +116,7 @@ def stream_bureau_months(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Stream the bureau months through the known credits into ``history_spans``, and return it."""
-    out_dir = out_dir or scratch_path(spark, "stream")
+    out_dir = output_folder(spark, out_dir)
     table = KeyedTable(spark, f"{out_dir}/history_spans", [APPLICANT])
     writer = history_span_writer(
         stream_table(spark, data_dir, "bureau_balance"),

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from riskloom import cli, runtime
+from tests.support import copy_tables
 
 
 def session_on(master: str, folder: str | None = None):
@@ -30,6 +31,14 @@ def test_a_local_session_gets_one_temporary_folder():
     assert runtime.shared_folder(session_on("local")) == folder
 
 
+def test_a_job_never_writes_into_a_folder_of_other_data(spark, tiny_dir, tmp_path):
+    data_dir = copy_tables(tiny_dir, tmp_path)
+    before = sorted(tmp_path.iterdir())
+    with pytest.raises(FileExistsError):
+        cli.jobs()["capped_extract"](spark, data_dir, out_dir=data_dir)
+    assert sorted(tmp_path.iterdir()) == before
+
+
 def test_a_failing_step_fails_the_whole(spark):
     assert runtime.map_together(spark, lambda n: spark.range(n).count(), [3, 1]) == {3: 3, 1: 1}
     with pytest.raises(ZeroDivisionError):

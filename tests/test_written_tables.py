@@ -7,6 +7,7 @@ from riskloom.definitions import definition, expand
 from riskloom.functions.names import feature_names
 from riskloom.operators.profiling import melt
 from riskloom.plans import applications, matrix
+from riskloom.runtime import output_folder
 from riskloom.sources.csv_files import read_csv
 from tests.support import assert_same_rows, run_sql
 
@@ -39,6 +40,7 @@ def test_exactly_the_listed_indicators_are_set(spark, rough_dir, tmp_path):
 def test_the_export_replaces_leftovers_and_loses_nothing(
     spark, written_matrix, rough_dir, tmp_path
 ):
+    output_folder(spark, str(tmp_path))
     (tmp_path / "joined").mkdir()
     # Made-up remains of a run that was stopped halfway.
     (tmp_path / "joined" / "part-99999.csv").write_text("sk_id_curr,tar")
