@@ -25,7 +25,7 @@ Vocabulary = dict[str, list[str]]
 
 def level_of(column: str) -> str:
     """SQL for a row's level, which is never null."""
-    return f"coalesce({quoted(column)}, '{MISSING_LEVEL}')"
+    return f"coalesce(string({quoted(column)}), '{MISSING_LEVEL}')"
 
 
 def level_tests(vocabulary: Vocabulary) -> dict[str, str]:

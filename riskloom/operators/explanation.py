@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.names import feature_array
+from riskloom.functions.names import as_features, feature_array
 from riskloom.functions.numeric import finite, present
 from riskloom.functions.sql import columns, literals, quoted
 from riskloom.functions.trees import ROOT, Model, Models, split_features, used_features
@@ -199,6 +199,39 @@ def _summed_correlations(binned: DataFrame) -> DataFrame:
     )
 
 
+def attribution_matrix(
+    rows: DataFrame, keep: Sequence[str], model: Model, features: Sequence[str]
+) -> DataFrame:
+    """The ``keep`` columns, and each feature's attribution under the feature's name."""
+    used = used_features(model)
+    found = {feature: f"attributions[{place}]" for place, feature in enumerate(used)}
+    each = {feature: found.get(feature, "0D") for feature in features}
+    return with_attributions(rows, {1: model}, used, fold="1").select(*keep, *as_features(each))
+
+
+def condense(
+    explained: DataFrame, keep: Sequence[str], model: Model, features: Sequence[str]
+) -> DataFrame:
+    """Reduce an :func:`attribution_matrix` to what raises and what lowers each row's log-odds.
+
+    Also gives the ``top_feature`` by absolute attribution, names breaking ties, and its value.
+    """
+    # The first name overall wins when all attributions are 0, so it is always a candidate.
+    candidates = sorted({min(features), *used_features(model)})
+    return (
+        explained.selectExpr(*keep, f"{feature_array(explained, candidates)} AS parts")
+        .selectExpr("*", "transform(parts, part -> abs(part)) AS sizes")
+        .selectExpr("*", "int(array_position(sizes, array_max(sizes))) - 1 AS strongest")
+        .selectExpr(
+            *keep,
+            "reduce(parts, 0D, (total, part) -> total + greatest(part, 0)) AS raising",
+            "reduce(parts, 0D, (total, part) -> total + least(part, 0)) AS lowering",
+            f"array({literals(candidates)})[strongest] AS top_feature",
+            "parts[strongest] AS top_attribution",
+        )
+    )
+
+
 def top_reasons(rows: DataFrame, key: str, models: Models, count: int) -> DataFrame:
     """Per row, up to ``count`` features that raise its risk most, averaged over the models.
 

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql import columns, named, quoted
-from riskloom.runtime import materialize, parallelism
+from riskloom.runtime import materialize
 
 SLICE = "_slice"
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+_MERGED_ROWS = 20_000_000
+
 
 def over(by: Sequence[str], order: Sequence[str], frame: str = SO_FAR) -> str:
     """A window clause, by default over the rows up to the current one."""
@@ -80,12 +82,13 @@ def with_row_numbers(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -
 def first_rows(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows, missing values last, numbered from 1 in ``row_no``.
 
-    Every task keeps its own best ``count`` rows for a final merge. With one task per core rather
-    than one per file, the size of that merge does not depend on the size of the table.
+    Every task keeps its own best ``count`` rows for a final merge. The number of tasks is limited,
+    so that the size of that merge does not depend on the size of the table.
     """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     ascending = ", ".join(f"{quoted(name)} NULLS LAST" for name in order)
     return (
-        rows.coalesce(parallelism(rows.sparkSession))
+        rows.coalesce(max(cores, _MERGED_ROWS // max(count, 1)))
         .orderBy(*(F.asc_nulls_last(quoted(name)) for name in order))
         .limit(count)
         .selectExpr(f"row_number() OVER (ORDER BY {ascending}) AS row_no", "*")

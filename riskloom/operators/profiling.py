@@ -1,38 +1,14 @@
 """Describing tables: missing values, ranges, key health and join coverage."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.names import feature_array
 from riskloom.functions.numeric import finite, present
-from riskloom.functions.sql import columns, literal, literals, quoted
+from riskloom.functions.sql import columns, literal, quoted
 from riskloom.operators.cleaning import nan_to_null
-from riskloom.runtime import local_table
-
-
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables that have the same columns, keeping repeated rows."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), tables)
-
-
-def melt(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """One row per input row and feature: ``(*keep, place, feature, value)``, with NaN as null.
-
-    Grouping by ``place``, the feature's position, describes any number of columns with a handful
-    of aggregates, and only one row per feature and task reaches the shuffle.
-    """
-    cells = rows.selectExpr(*keep, f"posexplode({feature_array(rows, features)}) AS (place, cell)")
-    name = f"array({literals(features)})[place] AS feature"
-    return cells.selectExpr(*keep, "place", name, f"{present('cell')} AS value")
-
-
-def for_every_feature(by_place: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Name the rows of a table grouped by ``place``. Features without a row get one of nulls."""
-    listed = local_table(by_place.sparkSession, enumerate(features), "place int, feature string")
-    return listed.join(by_place, "place", "left").drop("place")
+from riskloom.operators.reshaping import for_every_feature, melt, union_all
 
 
 def profile(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.numeric import present
 from riskloom.functions.sql import columns, literal, literals, quoted
-from riskloom.operators.ordering import (
-    SLICE,
-    WHOLE_GROUP,
-    over,
-    stored_slices,
-    with_running_totals,
-)
+from riskloom.operators.ordering import SLICE, WHOLE_GROUP, over, stored_slices, with_running_totals
 from riskloom.runtime import materialize, run_together
 
 # The most values that one task sorts for a group. Larger groups are ranked in slices.

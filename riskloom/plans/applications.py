@@ -214,8 +214,8 @@ def encode_new_applicants(
     """
     out_dir = output_folder(spark, out_dir)
     rows = eligible(read_applications(spark, data_dir))
-    save_encodings(spark, f"{out_dir}/encodings", {APPLICATIONS: fit_encoding(labelled(rows))})
-    saved = load_encodings(spark, f"{out_dir}/encodings")[APPLICATIONS]
+    save_encodings(spark, out_dir, {APPLICATIONS: fit_encoding(labelled(rows))})
+    saved = load_encodings(spark, out_dir)[APPLICATIONS]
     encoded = {name: encoding.ordinal_code(name, levels) for name, levels in saved.codes.items()}
     for name, levels in saved.vocabulary.items():
         encoded[f"{name}_indicator"] = encoding.indicator_name(name, levels)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.names import feature_columns
 from riskloom.operators import rollup
 from riskloom.operators.encoding import Vocabulary, fit_vocabulary, level_tests
-from riskloom.operators.profiling import melt
+from riskloom.operators.reshaping import melt
 from riskloom.runtime import materialize, output_folder, run_together, store
 from riskloom.sources.schemas import APPLICANT, CREDIT
 from riskloom.sources.tables import read_tables

@@ -10,24 +10,35 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom import files
 from riskloom.functions.sql import lookup
 from riskloom.functions.trees import Models, used_features
-from riskloom.operators import metrics, profiling
+from riskloom.operators import metrics
 from riskloom.operators.learning_curves import learning_curves, stopping_points
+from riskloom.operators.reshaping import for_every_feature, melt
 from riskloom.operators.scoring import with_log_odds, with_mean_probability
-from riskloom.plans.applications import cleaned, eligible, labelled, read_applications, unlabelled
-from riskloom.plans.matrix import features_of, join_blocks, read_blocks
+from riskloom.plans.applications import cleaned, eligible, labelled, read_applications
+from riskloom.plans.matrix import (
+    build_blocks,
+    features_of,
+    fit_encodings,
+    join_blocks,
+    only_new_applicants,
+    read_blocks,
+)
 from riskloom.runtime import output_folder, run_together, store
 from riskloom.sources import score_log
 from riskloom.sources.encodings import load_encodings
 from riskloom.sources.models import load_models
 from riskloom.sources.schemas import APPLICANT, LABEL
+from riskloom.sources.tables import read_tables
 
 # Boosting rounds without a better held-out AUC after which training stops.
 PATIENCE = 300
 TUNING_PATIENCE = 100
 
+# The name of the model set that reads the feature matrix. Trained models are saved under it.
+FULL_SET = "full"
+
 POSITIVE = f"{LABEL} = 1 AS positive"
 
 
@@ -48,11 +59,11 @@ class HeldOut(NamedTuple):
         return metrics.fold_aucs(self.scores(), self.models)
 
 
-def hold_out_by_id(table: DataFrame, models: Models, features: list[str] | None = None) -> HeldOut:
+def hold_out_by_id(table: DataFrame, models: Models) -> HeldOut:
     """Pair saved models with the labelled rows of a table."""
     fold = f"int(1 + pmod({APPLICANT}, {len(models)})) AS fold"
     rows = labelled(table).selectExpr("*", fold, POSITIVE)
-    return HeldOut(rows, models, features or features_of(table))
+    return HeldOut(rows, models, features_of(table))
 
 
 def applications_and_models(
@@ -66,23 +77,14 @@ def applications_and_models(
     )
 
 
-def matrix_and_models(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
-) -> tuple[DataFrame, Models, list[str]]:
-    """The features that the saved ``full`` models use, those models, and all feature names.
-
-    Categories are encoded as in training if the encodings were saved beside the models.
-    """
-    model_dir = model_dir or data_dir
-    saved = f"{model_dir}/encodings"
-    encodings = load_encodings(spark, saved) if files.exists(spark, saved) else None
+def held_out_matrix(spark: SparkSession, data_dir: str) -> HeldOut:
+    """The labelled matrix paired with the saved ``full`` models. Only what they use is computed."""
     blocks, models = run_together(
-        spark,
-        lambda: read_blocks(spark, data_dir, encodings),
-        lambda: load_models(spark, model_dir, "full"),
+        spark, lambda: read_blocks(spark, data_dir), lambda: load_models(spark, data_dir, FULL_SET)
     )
     features = [feature for block in blocks.values() for feature in features_of(block)]
-    return join_blocks(blocks, only=used_features(*models.values())), models, features
+    matrix = join_blocks(blocks, only=used_features(*models.values()))
+    return hold_out_by_id(matrix, models)._replace(features=features)
 
 
 def held_out_applications(spark: SparkSession, data_dir: str, model_set: str = "basic") -> HeldOut:
@@ -102,11 +104,19 @@ def score_new_applicants(
     """Write the unlabelled applicants' ``scores``: mean and extremes over the fold models.
 
     Features are built from the raw tables. ``model_dir`` may be the output folder of a training
-    job; by default the models are those beside the data.
+    job, whose encodings are then used too; by default the models are those beside the data.
     """
     out_dir = output_folder(spark, out_dir)
-    matrix, models, _ = matrix_and_models(spark, data_dir, model_dir)
-    scored = with_mean_probability(unlabelled(matrix), models)
+    model_dir = model_dir or data_dir
+    tables = read_tables(spark, data_dir)
+    models, encodings, new = run_together(
+        spark,
+        lambda: load_models(spark, model_dir, FULL_SET),
+        lambda: load_encodings(spark, model_dir) or fit_encodings(spark, tables),
+        lambda: only_new_applicants(tables),
+    )
+    matrix = join_blocks(build_blocks(spark, new, encodings), only=used_features(*models.values()))
+    scored = with_mean_probability(matrix, models)
     scores = scored.select(APPLICANT, "probability", "min_probability", "max_probability")
     return store(scores, f"{out_dir}/scores")
 
@@ -151,10 +161,10 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = labelled(cleaned(read_applications(spark, data_dir)))
     features = features_of(rows)
-    cells = profiling.melt(rows.selectExpr("*", POSITIVE), ["positive"], features)
+    cells = melt(rows.selectExpr("*", POSITIVE), ["positive"], features)
     found = metrics.auc(cells.selectExpr("place", "positive", "value AS score").dropna(), ["place"])
     return (
-        profiling.for_every_feature(found, features)
+        for_every_feature(found, features)
         .fillna(0, ["n_positive", "n_negative"])
         .selectExpr(
             "feature",
@@ -185,7 +195,7 @@ def score_at_best_iteration(
     """Out-of-fold probabilities from the long models, each cut at its early-stopping round."""
     rows, models, _ = held_out_applications(spark, data_dir, "uncut")
     stops = stopping_points(learning_curves(rows, models), patience)
-    best = {fold: best_round for fold, (best_round, _) in stops.items()}
+    best = {fold: stop.best_round for fold, stop in stops.items()}
     scored = with_log_odds(rows, {fold: model[: best[fold]] for fold, model in models.items()})
     best_round = f"{lookup('fold', best)} AS best_round"
     return scored.selectExpr(APPLICANT, "fold", best_round, "probability")
@@ -198,19 +208,17 @@ def score_log_append(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     log_path = f"{output_folder(spark, out_dir)}/score_log"
 
-    def record(model_set: str, table: DataFrame, models: Models) -> None:
-        aucs = hold_out_by_id(table, models).fold_aucs()
-        score_log.append_entry(log_path, model_set, aucs, used_features(*models.values()))
+    def record(model_set: str, held_out: HeldOut) -> None:
+        features = used_features(*held_out.models.values())
+        score_log.append_entry(log_path, model_set, held_out.fold_aucs(), features)
 
     def record_basic() -> None:
         applications, models = applications_and_models(spark, data_dir, "basic")
-        record("basic", eligible(applications), models)
+        record("basic", hold_out_by_id(eligible(applications), models))
 
-    _, (matrix, models, _) = run_together(
-        spark, record_basic, lambda: matrix_and_models(spark, data_dir)
-    )
-    record("full", matrix, models)
-    entries = score_log.latest_entries(spark, log_path).where("stage IN ('basic', 'full')")
+    _, full = run_together(spark, record_basic, lambda: held_out_matrix(spark, data_dir))
+    record(FULL_SET, full)
+    entries = score_log.latest_entries(spark, log_path).where(f"stage IN ('basic', '{FULL_SET}')")
     return entries.withColumnRenamed("stage", "model_set")
 
 

@@ -8,7 +8,7 @@ from riskloom.functions.sql import literals, named
 from riskloom.operators import rollup
 from riskloom.operators.cleaning import marker_to_null, nan_to_null
 from riskloom.operators.encoding import Vocabulary, fit_vocabulary, level_tests
-from riskloom.operators.profiling import union_all
+from riskloom.operators.reshaping import union_all
 from riskloom.runtime import output_folder, store
 from riskloom.sources.schemas import APPLICANT, LOAN, NO_DATE
 from riskloom.sources.tables import read_table, read_tables

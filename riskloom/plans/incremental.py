@@ -41,12 +41,14 @@ _MAX_YEARS = 1_000
 _MERGEABLE = {name: kinds for name, kinds in INSTALLMENT_SPEC.items() if name != SCHEDULE_VERSION}
 _N_VERSIONS = rollup.feature_name("instal", SCHEDULE_VERSION, "nunique")
 _N_ROWS = "instal_count"
+_N_MONTHS = "buro_months_balance_size_sum"
 
 
 class RepaymentStore:
     """Repayment features per applicant, into which each year's deliveries are merged once.
 
-    Beside its features, a row holds the counts and sums that the next year is added to.
+    Offer a year only when it is complete. Beside its features, a row holds the counts and sums
+    that the next year is added to.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -132,15 +134,37 @@ class BureauStore:
         self.path = path
         self.table = KeyedTable(spark, f"{path}/block", [APPLICANT])
 
-    def apply(self, bureau: DataFrame, months: DataFrame, delivery: str) -> DataFrame:
-        """Take in a delivery of balance rows, once, and return the block rows that it wrote.
+    def catch_up(
+        self, bureau: DataFrame, balance: DataFrame, until: datetime | None = None
+    ) -> None:
+        """Take in the balance rows received since the last update; with ``until``, only before it.
 
-        The first delivery stores every applicant. A later one replaces the holders of the credits
-        that it has months for. A stopped run can be repeated under the same delivery name.
+        The first update stores every applicant. A later one replaces the holders of the credits
+        that it has months for. An update is labelled with the microsecond at which it ends, and
+        counts only once it is complete, so a stopped run can simply be repeated.
         """
         earlier = self.table.labels()
-        if delivery in earlier:
-            return self.table.rows_of(delivery)
+        if earlier:
+            balance = balance.where(f"received_at >= timestamp_micros({earlier[-1]})")
+        if until:
+            end = round(until.timestamp() * 1e6)
+        else:
+            (end,) = balance.selectExpr("unix_micros(max(received_at)) + 1").first()
+        if end is not None and all(end > int(label) for label in earlier):
+            self._apply(bureau, balance.where(f"received_at < timestamp_micros({end})"), str(end))
+
+    def block(self) -> DataFrame:
+        """The current block. Rows stored before a status first appeared have a share of 0 in it."""
+        rows = self.table.read()
+        tallies = self.spark.read.parquet(*map(self._tallies_path, self.table.labels()))
+        features = {name: quoted(column) for name, column in feature_columns(rows).items()}
+        for name in status_features(fit_vocabulary(tallies)):
+            share = features.pop(name)
+            features[name] = f"IF({_N_MONTHS} > 0, coalesce({share}, 0), NULL)"
+        return rows.select(as_features(features))
+
+    def _apply(self, bureau: DataFrame, months: DataFrame, delivery: str) -> None:
+        earlier = self.table.labels()
         by_status = month_tallies(months).groupBy(CREDIT, *string_columns(months))
         new, levels = run_together(
             self.spark,
@@ -155,17 +179,7 @@ class BureauStore:
             bureau = credits_of_holders(bureau, new, scratch_path(self.spark, "touched"))
             tallies = tallies.join(bureau.select(CREDIT).distinct(), CREDIT, "semi")
         summaries = credit_summaries(tallies, statuses)
-        return self.table.upsert(block_from_summaries(bureau, summaries, levels), delivery)
-
-    def block(self) -> DataFrame:
-        """The current block. Rows stored before a status first appeared have a share of 0 in it."""
-        rows = self.table.read()
-        tallies = self.spark.read.parquet(*map(self._tallies_path, self.table.labels()))
-        features = {name: quoted(column) for name, column in feature_columns(rows).items()}
-        for name in status_features(fit_vocabulary(tallies)):
-            share = features.pop(name)
-            features[name] = f"IF(buro_months_balance_size_sum > 0, coalesce({share}, 0), NULL)"
-        return rows.select(as_features(features))
+        self.table.upsert(block_from_summaries(bureau, summaries, levels), delivery)
 
     def _known_first(self, statuses: Vocabulary) -> Vocabulary:
         """Put new statuses last, so that one differing only in case takes over no stored column."""
@@ -201,22 +215,21 @@ def refresh_bureau_features(
 ) -> DataFrame:
     """Store the bureau block as of a UTC date, apply the months received since, and return it.
 
-    ``refreshed`` marks the applicants that those months touched, and ``months_before`` says how
-    many months each had at the cutoff.
+    A later run into the same folder applies only what was received after the last one.
+    ``months_before`` says how many months an applicant had when first stored, and ``refreshed``
+    whether any have come since.
     """
     out_dir = output_folder(spark, out_dir)
     bureau = read_table(spark, data_dir, "bureau")
     balance = read_table(spark, data_dir, "bureau_balance", needs=["received_at"])
-    early = F.col("received_at") < datetime.fromisoformat(cutoff).replace(tzinfo=UTC)
     stored = BureauStore(spark, f"{out_dir}/bureau_store")
-    first = stored.apply(bureau, balance.where(early), f"before-{cutoff}")
-    changed = stored.apply(bureau, balance.where(~early), f"from-{cutoff}")
-    notes = [
-        changed.selectExpr(APPLICANT, "true AS refreshed"),
-        first.selectExpr(APPLICANT, "bigint(buro_months_balance_size_sum) AS months_before"),
-    ]
-    block = rollup.attach(stored.block(), notes, APPLICANT)
-    keep = [APPLICANT, "coalesce(refreshed, false) AS refreshed", "months_before"]
+    if not stored.table.labels():
+        stored.catch_up(bureau, balance, datetime.fromisoformat(cutoff).replace(tzinfo=UTC))
+    stored.catch_up(bureau, balance)
+    first = stored.table.rows_of(stored.table.labels()[0])
+    before = first.selectExpr(APPLICANT, f"bigint({_N_MONTHS}) AS months_before")
+    block = rollup.attach(stored.block(), [before], APPLICANT)
+    keep = [APPLICANT, f"{_N_MONTHS} > months_before AS refreshed", "months_before"]
     segments = rollup.by_segment(block, keep, CREDIT_SPEC | SPAN_SPEC, SEGMENTS)
     return segments.selectExpr(APPLICANT, "segment", f"* EXCEPT ({APPLICANT}, segment)")
 

@@ -9,13 +9,20 @@ from riskloom.functions.names import feature_names
 from riskloom.operators import profiling
 from riskloom.operators.encoding import Encoding, fit_vocabulary
 from riskloom.operators.packing import attach_packed, pack, unpack
+from riskloom.operators.reshaping import union_all
 from riskloom.plans import histories
-from riskloom.plans.applications import application_block, eligible, fit_encoding, labelled
+from riskloom.plans.applications import (
+    application_block,
+    eligible,
+    fit_encoding,
+    labelled,
+    unlabelled,
+)
 from riskloom.plans.bureau import bureau_block
 from riskloom.runtime import map_together, materialize, output_folder, run_together, store
 from riskloom.sources.csv_files import store_csv
 from riskloom.sources.encodings import Encodings
-from riskloom.sources.schemas import APPLICANT, APPLICATIONS, LABEL, NOT_FEATURES
+from riskloom.sources.schemas import APPLICANT, APPLICATIONS, HISTORY_TABLES, LABEL, NOT_FEATURES
 from riskloom.sources.tables import Tables, read_tables
 
 log = logging.getLogger(__name__)
@@ -31,6 +38,8 @@ HISTORY_BLOCKS = {
     "credit_card": (histories.credit_card_block, ["credit_card_balance"]),
 }
 
+MOST_BROADCAST_IDS = 2_000_000
+
 # A cross-section of every block, which exists whatever levels the data holds.
 OVERVIEW_COLUMNS = """
     sk_id_curr target code_gender flag_own_car flag_own_realty amt_income_total amt_credit
@@ -60,6 +69,20 @@ def fit_encodings(spark: SparkSession, tables: Tables) -> Encodings:
     return map_together(spark, fit, tables)
 
 
+def only_new_applicants(tables: Tables) -> Tables:
+    """Keep the unlabelled applications and, if they are few, only their history rows.
+
+    Many ids cannot be broadcast, and joining them would cost more than aggregating everything.
+    """
+    narrowed = tables | {APPLICATIONS: unlabelled(tables[APPLICATIONS])}
+    ids = narrowed[APPLICATIONS].select(APPLICANT)
+    if ids.count() <= MOST_BROADCAST_IDS:
+        for name in HISTORY_TABLES:
+            if APPLICANT in tables[name].columns:
+                narrowed[name] = tables[name].join(ids.hint("broadcast"), APPLICANT, "semi")
+    return narrowed
+
+
 def build_blocks(spark: SparkSession, tables: Tables, encodings: Encodings) -> Blocks:
     """The history blocks, after the applicant block if its table is given. Nothing runs yet."""
 
@@ -88,10 +111,10 @@ def join_blocks(blocks: Blocks, only: Collection[str] | None = None) -> DataFram
     return attach_packed(packed("application", APPLICANT, LABEL), attached, APPLICANT)
 
 
-def read_blocks(spark: SparkSession, data_dir: str, encodings: Encodings | None = None) -> Blocks:
-    """All blocks of a folder's tables, under given encodings or ones learned from these tables."""
+def read_blocks(spark: SparkSession, data_dir: str) -> Blocks:
+    """All blocks of a folder's tables, with encodings learned from those tables."""
     tables = read_tables(spark, data_dir)
-    return build_blocks(spark, tables, encodings or fit_encodings(spark, tables))
+    return build_blocks(spark, tables, fit_encodings(spark, tables))
 
 
 def features_of(rows: DataFrame) -> list[str]:
@@ -151,7 +174,7 @@ def export_feature_files(
         written = store_csv(outputs[name], f"{out_dir}/{name}")
         return profiling.cell_counts(written).selectExpr(f"'{name}' AS output_name", "*")
 
-    return profiling.union_all(map_together(spark, export, outputs).values())
+    return union_all(map_together(spark, export, outputs).values())
 
 
 JOBS = (feature_matrix, block_shapes, feature_profile, export_feature_files)

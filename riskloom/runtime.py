@@ -107,12 +107,6 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def parallelism(spark: SparkSession) -> int:
-    """How many tasks keep the cluster busy, also while it is still growing."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def run_together(spark: SparkSession, *steps: Callable, at_once: int = 8) -> list:
     """Run independent steps side by side, so that their Spark jobs share the cluster."""
     with ThreadPoolExecutor(at_once) as pool:

@@ -38,7 +38,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
 
     ``types`` maps lower-case column names to types. Other columns get the narrowest type that
     holds all their values, at the cost of one more pass. A value that does not fit its declared
-    type fails the read.
+    type fails the read. To set malformed records aside instead, see ``sources.csv_lines``.
     """
     fields = _read(spark, path)
     declared = {name: (types or {}).get(name.lower()) for name in fields.columns}

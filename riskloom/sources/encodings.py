@@ -4,6 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import SparkSession
 
+from riskloom import files
 from riskloom.operators.encoding import MAX_LEVELS, Encoding
 from riskloom.runtime import collect_bounded, local_table, store
 
@@ -14,19 +15,22 @@ _SCHEMA = """table_name string, part string, place int, column_name string,
     levels array<string>, medians array<double>"""
 
 
-def save_encodings(spark: SparkSession, path: str, encodings: Encodings) -> None:
-    """Write one Parquet row per encoded column, replacing what was saved there."""
+def save_encodings(spark: SparkSession, folder: str, encodings: Encodings) -> None:
+    """Replace the folder's ``encodings``, a table with one row per encoded column."""
     entries = [
         (table, part, place, column, [*levels], [*levels.values()] if part == "medians" else None)
         for table, encoding in encodings.items()
         for part, learned in vars(encoding).items()
         for place, (column, levels) in enumerate(learned.items())
     ]
-    store(local_table(spark, entries, _SCHEMA).coalesce(1), path)
+    store(local_table(spark, entries, _SCHEMA).coalesce(1), f"{folder}/encodings")
 
 
-def load_encodings(spark: SparkSession, path: str) -> Encodings:
-    """Read what :func:`save_encodings` wrote. A table without categories has an empty encoding."""
+def load_encodings(spark: SparkSession, folder: str) -> Encodings | None:
+    """The folder's encodings, if it has any. That of a table without categories is empty."""
+    path = f"{folder}/encodings"
+    if not files.exists(spark, path):
+        return None
     saved = collect_bounded(spark.read.schema(_SCHEMA).parquet(path), MAX_LEVELS, "encoded columns")
     encodings = defaultdict(Encoding)
     for table, part, _, column, levels, medians in sorted(saved):

@@ -26,6 +26,9 @@ class KeyedTable:
     A folder counts once Spark has marked it ``_SUCCESS``, which makes an upsert and the record of
     its label one step. After ``compact_after`` upserts the current rows are written out as a
     snapshot, so reads stay short. There must be one writer at a time.
+
+    Nothing is deleted. Folders before the latest snapshot only serve as the record of their
+    labels, so those of a stream may be expired.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16):

@@ -1,5 +1,6 @@
 """Models as tables with one row per tree node."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,10 @@ MAX_NODES = 4_000_000
 def models_from_nodes(nodes: DataFrame) -> Models:
     """Assemble the models of a table of ``fold``, ``tree``, ``node`` and the node's fields."""
     listed = nodes.select("fold", "tree", "node", *Node._fields)
+    found = collect_bounded(listed, MAX_NODES, "tree nodes")
     folds = {}
-    for fold, tree, node, *fields in sorted(collect_bounded(listed, MAX_NODES, "tree nodes")):
-        folds.setdefault(fold, {}).setdefault(tree, {})[node] = Node(*fields)
+    for fold, tree, node, feature, *fields in sorted(found):
+        folds.setdefault(fold, {}).setdefault(tree, {})[node] = Node(sys.intern(feature), *fields)
     return {fold: list(trees.values()) for fold, trees in folds.items()}
 
 

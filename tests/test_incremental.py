@@ -1,6 +1,7 @@
 """Stored features after stops, repeats and late deliveries."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,14 +56,19 @@ def test_a_refresh_with_new_statuses_equals_a_full_rebuild(spark, tiny_dir, tmp_
         f"{credit}L AS sk_id_bureau",
         "-99 AS months_balance",
         "explode(array('disputed', 'OK')) AS month_status",
-        "timestamp('2025-01-01') AS received_at",
+        "timestamp('2025-06-01') AS received_at",
     )
+    months = balance.unionByName(late)
     stored = BureauStore(spark, str(tmp_path))
-    stored.apply(bureau, balance, "first")
+    stored.catch_up(bureau, balance)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(KeyedTable, "upsert", Mock(side_effect=Stopped))
+        stored.catch_up(bureau, months)
     for _ in range(2):
-        assert [row.sk_id_curr for row in stored.apply(bureau, late, "late").collect()] == [holder]
+        stored.catch_up(bureau, months)
 
-    months = balance.unionByName(late)
+    _, refresh = stored.table.labels()
+    assert [row.sk_id_curr for row in stored.table.rows_of(refresh).collect()] == [holder]
     rebuilt = bureau_block(bureau, months, fit_vocabulary(bureau), fit_vocabulary(months))
     assert_same_rows(stored.block(), rebuilt)
 

@@ -6,6 +6,7 @@ import pytest
 
 from riskloom.cli import jobs
 from riskloom.plans import matrix
+from riskloom.sources.tables import read_tables
 from tests.support import plan_of
 
 
@@ -35,6 +36,13 @@ def test_the_joins_shuffle_only_the_applicants_and_stay_in_the_jvm(blocks, many_
     assert "Python" not in plan and "Arrow" not in plan
 
 
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_new_applicants_ids_are_broadcast_only_if_few(spark, tiny_dir, monkeypatch, limit):
+    monkeypatch.setattr(matrix, "MOST_BROADCAST_IDS", limit)
+    narrowed = matrix.only_new_applicants(read_tables(spark, tiny_dir))
+    assert ("Broadcast" in plan_of(narrowed["installments_payments"])) == bool(limit)
+
+
 def test_unwanted_features_are_not_read(blocks):
     plan = plan_of(matrix.join_blocks(blocks, only=["pos_sk_dpd_max"]))
     assert "sk_dpd#" in plan and "amt_" not in plan

@@ -5,7 +5,7 @@ import pytest
 
 from riskloom.definitions import definition, expand
 from riskloom.functions.names import feature_names
-from riskloom.operators.profiling import melt
+from riskloom.operators.reshaping import melt
 from riskloom.plans import applications, matrix
 from riskloom.runtime import output_folder
 from riskloom.sources.csv_files import read_csv
