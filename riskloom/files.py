@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, given as Spark lists it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).getLen()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, target = _resolve(spark, pattern)

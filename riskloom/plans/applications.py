@@ -10,7 +10,7 @@ from riskloom.operators.cleaning import exclude_value, marker_to_null, nan_to_nu
 from riskloom.operators.encoding import Encoding
 from riskloom.operators.quantiles import sketched_quantiles
 from riskloom.operators.rowwise import with_row_statistics
-from riskloom.runtime import output_folder, run_together, store
+from riskloom.runtime import output_folder, run_together, spread, store
 from riskloom.sources.encodings import load_encodings, save_encodings
 from riskloom.sources.schemas import APPLICANT, APPLICATIONS, LABEL, NO_DATE
 from riskloom.sources.tables import read_table
@@ -144,7 +144,8 @@ def application_features(
     out_dir = output_folder(spark, out_dir)
     applications = read_applications(spark, data_dir)
     learned = fit_encoding(applications)
-    block = store(application_block(applications, learned), f"{out_dir}/application")
+    block = application_block(spread(applications, APPLICANT), learned)
+    block = store(block, f"{out_dir}/application")
     stored_as = feature_columns(block)
     return block.drop(*(stored_as[name] for name in encoding.indicators(learned.vocabulary)))
 
@@ -162,7 +163,7 @@ def external_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's document flags as one kurtosis, and its contact flags as one sum."""
-    rows = _with_flag_summaries(read_applications(spark, data_dir))
+    rows = _with_flag_summaries(spread(read_applications(spark, data_dir), APPLICANT))
     return rows.select(APPLICANT, *FLAG_SUMMARIES)
 
 

@@ -10,6 +10,7 @@ from riskloom.operators.quantiles import sketched_quantiles
 from riskloom.operators.reshaping import for_every_feature, melt, union_all
 from riskloom.plans import applications
 from riskloom.plans.matrix import features_of
+from riskloom.runtime import spread
 from riskloom.sources.schemas import APPLICANT, APPLICATIONS, CREDIT, HISTORY_TABLES, LABEL
 from riskloom.sources.tables import read_tables
 
@@ -64,7 +65,7 @@ def approx_feature_quantiles(
     """The 5th, 50th and 95th percentile of every numeric application column, in one pass."""
     rows = applications.read_applications(spark, data_dir)
     features, percents = features_of(rows), (5, 50, 95)
-    cells = melt(rows, [], features)
+    cells = melt(spread(rows, APPLICANT), [], features)
     shares = [pct / 100 for pct in percents]
     found = sketched_quantiles(cells, ["place"], "value", shares, rank_error)
     return (

@@ -25,7 +25,7 @@ from riskloom.plans.matrix import (
     only_new_applicants,
     read_blocks,
 )
-from riskloom.runtime import output_folder, run_together, store
+from riskloom.runtime import output_folder, run_together, spread, store
 from riskloom.sources import score_log
 from riskloom.sources.encodings import load_encodings
 from riskloom.sources.models import load_models
@@ -72,7 +72,7 @@ def applications_and_models(
     """All applications as stored, and a saved set of models."""
     return run_together(
         spark,
-        lambda: read_applications(spark, data_dir),
+        lambda: spread(read_applications(spark, data_dir), APPLICANT),
         lambda: load_models(spark, data_dir, model_set),
     )
 

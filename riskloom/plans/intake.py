@@ -10,7 +10,7 @@ from riskloom.operators.ordering import first_rows, narrow_to_first
 from riskloom.operators.reshaping import union_all
 from riskloom.plans.bureau import credit_holders
 from riskloom.plans.histories import with_asked_share
-from riskloom.runtime import map_together, materialize, output_folder, store
+from riskloom.runtime import map_together, materialize, output_folder, spread, store
 from riskloom.sources.csv_files import store_csv
 from riskloom.sources.csv_lines import ACCEPTED, infer_line_types, parse_lines
 from riskloom.sources.schemas import APPLICANT, APPLICATIONS, CREDIT, HISTORY_TABLES, LOAN, SCHEMAS
@@ -33,6 +33,10 @@ EXTRACT_COUNTS = {
 }
 
 
+def _read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "application_csv"), "line_id")
+
+
 def parse_forms(lines: DataFrame) -> DataFrame:
     """Give every line of the branches' files a status and, if it is ``ok``, its typed fields."""
     types = SCHEMAS[APPLICATIONS].types()
@@ -59,7 +63,7 @@ def rejoin_forms(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
 def csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the branches' CSV lines into ``accepted`` and ``rejected``; return every verdict."""
     out_dir = output_folder(spark, out_dir)
-    parsed = materialize(parse_forms(read_table(spark, data_dir, "application_csv")), "forms")
+    parsed = materialize(parse_forms(_read_lines(spark, data_dir)), "forms")
     parts = split_forms(parsed)
     written = map_together(spark, lambda name: store(parts[name], f"{out_dir}/{name}"), parts)
     return rejoin_forms(**written).select("line_id", "status", *FORM_FIELDS)
@@ -67,7 +71,7 @@ def csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each branch file, inferred from all its values, and what is missing."""
-    return infer_line_types(read_table(spark, data_dir, "application_csv"))
+    return infer_line_types(_read_lines(spark, data_dir))
 
 
 def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

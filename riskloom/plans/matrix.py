@@ -19,7 +19,7 @@ from riskloom.plans.applications import (
     unlabelled,
 )
 from riskloom.plans.bureau import bureau_block
-from riskloom.runtime import map_together, materialize, output_folder, run_together, store
+from riskloom.runtime import map_together, materialize, output_folder, run_together, spread, store
 from riskloom.sources.csv_files import store_csv
 from riskloom.sources.encodings import Encodings
 from riskloom.sources.schemas import APPLICANT, APPLICATIONS, HISTORY_TABLES, LABEL, NOT_FEATURES
@@ -88,7 +88,8 @@ def build_blocks(spark: SparkSession, tables: Tables, encodings: Encodings) -> B
 
     def build(name: str) -> DataFrame:
         if name == "application":
-            return application_block(tables[APPLICATIONS], encodings[APPLICATIONS])
+            applications = spread(tables[APPLICATIONS], APPLICANT)
+            return application_block(applications, encodings[APPLICATIONS])
         builder, sources = HISTORY_BLOCKS[name]
         levels = [encodings[source].vocabulary for source in sources]
         return builder(*(tables[source] for source in sources), *levels)

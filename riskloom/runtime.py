@@ -20,6 +20,7 @@ from riskloom import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _OUTPUT_MARKER = "_RISKLOOM_OUTPUT"
+_SIZEABLE_FILE_BYTES = 2 << 20
 
 _settings_lock = threading.RLock()
 
@@ -92,6 +93,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Before costly work on each row, deal a table of few but sizeable files out to all cores.
+
+    One task reads each Parquet row group, however large. Tables of many files stay as they are.
+    """
+    spark = rows.sparkSession
+    cores, paths = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    if 0 < len(paths) <= cores // 2 and files.size(spark, paths[0]) >= _SIZEABLE_FILE_BYTES:
+        return rows.repartition(cores, key)
+    return rows
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect all of ``rows``, or fail if there are more than ``limit``. Nothing is cut off."""
     found = rows.limit(limit + 1).collect()

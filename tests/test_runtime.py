@@ -39,6 +39,14 @@ def test_a_job_never_writes_into_a_folder_of_other_data(spark, tiny_dir, tmp_pat
     assert sorted(tmp_path.iterdir()) == before
 
 
+@pytest.mark.parametrize(("n_rows", "is_spread"), [(100, False), (400_000, True)])
+def test_only_a_sizeable_single_file_is_spread(spark, tmp_path, n_rows, is_spread):
+    rows = spark.range(n_rows).selectExpr("xxhash64(id) AS key").coalesce(1)
+    table = runtime.store(rows, str(tmp_path / "one file"))
+    has_spare_cores = spark.sparkContext.defaultParallelism > 1
+    assert (runtime.spread(table, "key") is not table) == (is_spread and has_spare_cores)
+
+
 def test_a_failing_step_fails_the_whole(spark):
     assert runtime.map_together(spark, lambda n: spark.range(n).count(), [3, 1]) == {3: 3, 1: 1}
     with pytest.raises(ZeroDivisionError):
