@@ -8,60 +8,61 @@ from riskloom.functions.names import feature_array
 from riskloom.functions.numeric import present
 from riskloom.functions.sql import named
 
-_VALUES, _N, _MEAN = "_row_values", "_row_n", "_row_mean"
+# The statistic behind each new column, and the columns that it is taken across.
+RowSpec = Mapping[str, tuple[str, Sequence[str]]]
 
 
-def _sum(term: str, values: str = _VALUES) -> str:
-    return f"reduce({values}, 0D, (total, x) -> total + {term})"
-
-
-_SORTED = f"sort_array({_VALUES})"
-_POSITIVE = f"filter({_VALUES}, x -> x > 0)"
-_SQUARES = _sum(f"pow(x - {_MEAN}, 2)")
-_FOURTHS = _sum(f"pow(pow(x - {_MEAN}, 2), 2)")
-
-_FORMULAS = {
-    "min": f"array_min({_VALUES})",
-    "max": f"array_max({_VALUES})",
-    "mean": _MEAN,
-    "median": f"(get({_SORTED}, int(({_N} - 1) / 2)) + get({_SORTED}, int({_N} / 2))) / 2",
-    "sum": _sum("x"),
-    "prod": f"IF({_N} > 0, reduce({_VALUES}, 1D, (product, x) -> product * x), NULL)",
-    "std": f"IF({_N} > 1, sqrt({_SQUARES} / ({_N} - 1)), NULL)",
-    "mad": f"try_divide({_sum(f'abs(x - {_MEAN})')}, {_N})",
-    "geo": f"exp(try_divide({_sum('ln(x)', _POSITIVE)}, size({_POSITIVE})))",
-    "kurt": f"""CASE
-        WHEN {_N} < 4 THEN NULL
-        WHEN array_min({_VALUES}) = array_max({_VALUES}) THEN 0
-        ELSE ({_N} * ({_N} + 1) * try_divide({_FOURTHS}, pow({_SQUARES}, 2)) - 3 * ({_N} - 1))
-            * ({_N} - 1) / (({_N} - 2) * ({_N} - 3))
-    END""",
-}
-
-
-def with_row_statistics(
-    rows: DataFrame, sources: Sequence[str], outputs: Mapping[str, str]
-) -> DataFrame:
-    """Add one column per entry of ``{name: statistic}``, computed across ``sources``.
+def with_row_statistics(rows: DataFrame, spec: RowSpec) -> DataFrame:
+    """Add one column per entry of ``{name: (statistic, source columns)}``.
 
     The statistics are ``min``, ``max``, ``mean``, ``median``, ``sum``, ``prod``, ``std`` (sample),
     ``mad`` (mean distance from the mean), ``geo`` (geometric mean of the positive values) and
     ``kurt`` (bias-corrected excess kurtosis, 0 for equal values). An undefined result is null,
     but the sum of nothing is 0.
     """
-    unknown = set(outputs.values()) - set(_FORMULAS)
-    if unknown:
-        raise ValueError(f"unknown row statistics: {', '.join(sorted(unknown))}")
-    values = f"filter({feature_array(rows, sources)}, x -> {present('x')} IS NOT NULL)"
+    helpers, arrays, means = {}, {}, {}
+    for number, sources in enumerate(dict.fromkeys(tuple(sources) for _, sources in spec.values())):
+        values, mean = helpers[sources] = f"_values_{number}", f"_mean_{number}"
+        cells = feature_array(rows, sources)
+        arrays[values] = f"array_remove(array_compact({cells}), double('nan'))"
+        means[mean] = f"try_divide({_sum(values, 'x')}, size({values}))"
+    added = {
+        name: _formula(kind, *helpers[tuple(sources)]) for name, (kind, sources) in spec.items()
+    }
     return (
-        rows.selectExpr("*", f"{values} AS {_VALUES}")
-        .selectExpr(
-            "*",
-            f"double(size({_VALUES})) AS {_N}",
-            f"try_divide({_sum('x')}, size({_VALUES})) AS {_MEAN}",
-        )
-        .selectExpr(
-            f"* EXCEPT ({_VALUES}, {_N}, {_MEAN})",
-            *named({name: present(_FORMULAS[kind]) for name, kind in outputs.items()}),
-        )
+        rows.selectExpr("*", *named(arrays))
+        .selectExpr("*", *named(means))
+        .selectExpr("*", *named(added))
+        .drop(*arrays, *means)
     )
+
+
+def _sum(values: str, term: str) -> str:
+    return f"reduce({values}, 0D, (total, x) -> total + {term})"
+
+
+def _formula(kind: str, values: str, mean: str) -> str:
+    n = f"double(size({values}))"
+    ordered, positive = f"sort_array({values})", f"filter({values}, x -> x > 0)"
+    squares = _sum(values, f"pow(x - {mean}, 2)")
+    fourths = _sum(values, f"pow(pow(x - {mean}, 2), 2)")
+    formulas = {
+        "min": f"array_min({values})",
+        "max": f"array_max({values})",
+        "mean": mean,
+        "median": f"(get({ordered}, int(({n} - 1) / 2)) + get({ordered}, int({n} / 2))) / 2",
+        "sum": _sum(values, "x"),
+        "prod": f"IF({n} > 0, reduce({values}, 1D, (product, x) -> product * x), NULL)",
+        "std": f"IF({n} > 1, sqrt({squares} / ({n} - 1)), NULL)",
+        "mad": f"try_divide({_sum(values, f'abs(x - {mean})')}, {n})",
+        "geo": f"exp(try_divide({_sum(positive, 'ln(x)')}, size({positive})))",
+        "kurt": f"""CASE
+            WHEN {n} < 4 THEN NULL
+            WHEN array_min({values}) = array_max({values}) THEN 0
+            ELSE ({n} * ({n} + 1) * try_divide({fourths}, pow({squares}, 2)) - 3 * ({n} - 1))
+                * ({n} - 1) / (({n} - 2) * ({n} - 3))
+        END""",
+    }
+    if kind not in formulas:
+        raise ValueError(f"unknown row statistic '{kind}'")
+    return present(formulas[kind])

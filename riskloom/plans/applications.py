@@ -9,7 +9,7 @@ from riskloom.operators import encoding
 from riskloom.operators.cleaning import exclude_value, marker_to_null, nan_to_null
 from riskloom.operators.encoding import Encoding
 from riskloom.operators.quantiles import sketched_quantiles
-from riskloom.operators.rowwise import with_row_statistics
+from riskloom.operators.rowwise import RowSpec, with_row_statistics
 from riskloom.runtime import output_folder, run_together, spread, store
 from riskloom.sources.encodings import load_encodings, save_encodings
 from riskloom.sources.schemas import APPLICANT, APPLICATIONS, LABEL, NO_DATE
@@ -48,13 +48,10 @@ RATIOS = {
 # Scores from outside agencies, and the statistics taken across them.
 EXTERNAL_SCORES = ("ext_source_1", "ext_source_2", "ext_source_3")
 SCORE_STATISTICS = {
-    f"new_ext_sources_{kind}": kind
+    f"new_ext_sources_{kind}": (kind, EXTERNAL_SCORES)
     for kind in ("geo", "mad", "max", "mean", "median", "min", "prod", "std")
 }
 
-FLAG_SUMMARIES = ("new_doc_ind_kurt", "new_live_ind_sum")
-ENGINEERED = sorted([*RATIOS, *SCORE_STATISTICS, *FLAG_SUMMARIES, EMPLOYER_INCOME])
-
 
 def read_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """All applications as they are stored."""
@@ -100,14 +97,11 @@ def _with_ratios(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *named({name: ratio(*parts) for name, parts in RATIOS.items()}))
 
 
-def _with_score_statistics(rows: DataFrame) -> DataFrame:
-    return with_row_statistics(rows, EXTERNAL_SCORES, SCORE_STATISTICS)
-
-
-def _with_flag_summaries(rows: DataFrame) -> DataFrame:
-    documents, contacts = FLAG_SUMMARIES
-    rows = with_row_statistics(rows, document_flags(rows), {documents: "kurt"})
-    return with_row_statistics(rows, contact_flags(rows), {contacts: "sum"})
+def _flag_statistics(applications: DataFrame) -> RowSpec:
+    return {
+        "new_doc_ind_kurt": ("kurt", document_flags(applications)),
+        "new_live_ind_sum": ("sum", contact_flags(applications)),
+    }
 
 
 def fit_encoding(applications: DataFrame) -> Encoding:
@@ -129,11 +123,13 @@ def application_block(applications: DataFrame, learned: Encoding) -> DataFrame:
     """
     rows = eligible(applications)
     replaced = {*learned.vocabulary, *document_flags(rows)} - {KEPT_DOCUMENT}
-    features = {name: quoted(name) for name in [*rows.columns, *ENGINEERED] if name not in replaced}
+    statistics = SCORE_STATISTICS | _flag_statistics(rows)
+    added = sorted([*RATIOS, *statistics, EMPLOYER_INCOME])
+    features = {name: quoted(name) for name in [*rows.columns, *added] if name not in replaced}
     features |= {name: encoding.ordinal_code(name, codes) for name, codes in learned.codes.items()}
     features[EMPLOYER_INCOME] = learned.median(EMPLOYER)
     features |= encoding.indicators(learned.vocabulary)
-    engineered = _with_ratios(_with_score_statistics(_with_flag_summaries(cleaned(rows))))
+    engineered = _with_ratios(with_row_statistics(cleaned(rows), statistics))
     return engineered.select(as_features(features))
 
 
@@ -157,14 +153,15 @@ def applicant_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def external_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight statistics across the outside scores that each application has."""
-    rows = _with_score_statistics(read_applications(spark, data_dir))
+    rows = with_row_statistics(read_applications(spark, data_dir), SCORE_STATISTICS)
     return rows.select(APPLICANT, *SCORE_STATISTICS)
 
 
 def flag_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's document flags as one kurtosis, and its contact flags as one sum."""
-    rows = _with_flag_summaries(spread(read_applications(spark, data_dir), APPLICANT))
-    return rows.select(APPLICANT, *FLAG_SUMMARIES)
+    rows = spread(read_applications(spark, data_dir), APPLICANT)
+    statistics = _flag_statistics(rows)
+    return with_row_statistics(rows, statistics).select(APPLICANT, *statistics)
 
 
 def ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:

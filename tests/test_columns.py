@@ -76,7 +76,7 @@ def test_row_statistics_equal_those_of_pandas(spark):
         "kurt": frame.kurt(axis=1),
     }
     rows = local_table(spark, frame.to_numpy().tolist(), ", ".join(f"{c} double" for c in frame))
-    found = with_row_statistics(rows, list(frame), {kind: kind for kind in wanted}).toArrow()
+    found = with_row_statistics(rows, {kind: (kind, list(frame)) for kind in wanted}).toArrow()
     for kind, column in wanted.items():
         assert found[kind].null_count == column.isna().sum(), kind
         np.testing.assert_allclose(found[kind].to_numpy(), column, atol=1e-10, err_msg=kind)
@@ -84,7 +84,7 @@ def test_row_statistics_equal_those_of_pandas(spark):
 
 def test_unknown_row_statistic_is_refused(spark):
     with pytest.raises(ValueError, match="mode"):
-        with_row_statistics(spark.range(1), ["id"], {"x": "mode"})
+        with_row_statistics(spark.range(1), {"x": ("mode", ["id"])})
 
 
 def test_only_clashing_features_are_renamed():
