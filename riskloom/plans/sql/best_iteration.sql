@@ -9,7 +9,8 @@ WITH scored AS (
     SELECT *, max(round_no) OVER ahead AS stopped_round
     FROM aucs
     WINDOW ahead AS (
-        PARTITION BY fold, patience ORDER BY round_no ROWS BETWEEN CURRENT ROW AND patience FOLLOWING
+        PARTITION BY fold, patience ORDER BY round_no
+        ROWS BETWEEN CURRENT ROW AND patience FOLLOWING
     )
     QUALIFY auc = max(auc) OVER ahead
 )

@@ -14,5 +14,6 @@ WITH documents AS (
 SELECT
     sk_id_curr,
     new_doc_ind_kurt,
-    list_sum([0, flag_mobile, flag_landline, flag_email, flag_guarantor])::DOUBLE AS new_live_ind_sum
+    list_sum([0, flag_mobile, flag_landline, flag_email, flag_guarantor])::DOUBLE
+        AS new_live_ind_sum
 FROM application_train JOIN peaks USING (sk_id_curr)

@@ -18,6 +18,7 @@ WITH pairs AS (
     GROUP BY model_set
 )
 SELECT
-    model_set, fold, auc, avg(auc) OVER (PARTITION BY model_set) AS mean_auc, n_features, n_engineered
+    model_set, fold, auc, avg(auc) OVER (PARTITION BY model_set) AS mean_auc,
+    n_features, n_engineered
 FROM (SELECT *, unnest([1, 2, 3, 4, 5]) AS fold FROM model_sets)
 LEFT JOIN {curve_aucs} ON curve = model_set || fold

@@ -7,7 +7,8 @@ WITH RECURSIVE edges AS (
         child.node = parent.left_child AS went_left,
         child.cover / parent.cover AS share
     FROM (SELECT *, unnest([left_child, right_child]) AS below FROM nodes) AS parent
-    JOIN nodes AS child ON child.fold = parent.fold AND child.tree = parent.tree AND child.node = below
+    JOIN nodes AS child
+        ON child.fold = parent.fold AND child.tree = parent.tree AND child.node = below
 ), climb AS (
     SELECT fold, tree, node AS leaf, leaf_value AS worth, node AS child
     FROM nodes
@@ -33,7 +34,8 @@ WITH RECURSIVE edges AS (
 ), subsets AS (
     SELECT
         fold, tree, leaf, strays, known,
-        IF(known & strays = 0, any_value(worth) * product(IF(known & flag = 0, share, 1)), 0) AS payoff
+        IF(known & strays = 0, any_value(worth) * product(IF(known & flag = 0, share, 1)), 0)
+            AS payoff
     FROM (SELECT *, unnest(range(1 << n)) AS known FROM players)
     JOIN (SELECT DISTINCT fold, tree, leaf, strays FROM visits) USING (fold, tree, leaf)
     GROUP BY fold, tree, leaf, strays, known

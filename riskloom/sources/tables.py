@@ -41,13 +41,19 @@ def read_tables(spark: SparkSession, folder: str, tables: Iterable[str] = INPUT_
 def stream_table(
     spark: SparkSession, folder: str, table: str, needs: Sequence[str] = ()
 ) -> DataFrame:
-    """Follow a Parquet table as a stream of its declared columns; each new file is new rows."""
+    """Follow a Parquet table as a stream, in which each new file is new rows.
+
+    It has the declared columns, and any further ones of the files that are there at the start.
+    """
     declared = SCHEMAS[table].types()
     # As a pattern the path may name a single file, a folder, or something yet to be created.
     pattern = f"{folder}/{{{table}.parquet}}"
     if files.holds_data(spark, f"{folder}/{table}.parquet"):
-        _check_columns(spark.read.parquet(pattern), table, needs)
-    schema = ", ".join(f"{name} {sql_type}" for name, sql_type in declared.items())
+        stored = spark.read.parquet(pattern)
+        _check_columns(stored, table, needs)
+        for name, sql_type in stored.dtypes:
+            declared.setdefault(name.lower(), sql_type)
+    schema = ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in declared.items())
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", _BYTES_PER_BATCH)
     return reader.parquet(pattern)
 

@@ -13,7 +13,7 @@ from riskloom.plans.histories import credit_card_features, pos_cash_features
 from riskloom.runtime import local_table
 from riskloom.sources import csv_files, params, score_log
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.tables import MissingColumnsError, read_table
+from riskloom.sources.tables import MissingColumnsError, read_table, stream_table
 from tests.rough_tables import AWKWARD_LEVELS
 from tests.support import assert_same_rows, copy_tables, settings
 
@@ -26,6 +26,16 @@ def test_a_missing_required_column_fails_the_read(spark, tiny_dir, tmp_path):
         read_table(spark, str(tmp_path / "nowhere"), "bureau")
 
 
+def test_a_stream_checks_required_columns_and_keeps_further_ones(spark, tiny_dir, tmp_path):
+    def renamed(table):
+        return table.rename_columns({"sk_dpd": "Late Days"})
+
+    folder = copy_tables(tiny_dir, tmp_path, pos_cash_balance=renamed, credit_card_balance=renamed)
+    assert stream_table(spark, folder, "credit_card_balance").dtypes[-1] == ("late days", "int")
+    with pytest.raises(MissingColumnsError, match="sk_dpd"):
+        stream_table(spark, folder, "pos_cash_balance")
+
+
 def test_the_card_block_covers_whatever_columns_there_are(spark, tmp_path):
     (tmp_path / "credit_card_balance.csv").write_text(
         "SK_ID_PREV,SK_ID_CURR,FEES,POINTS,TIER\n1,7,1.5,10,gold\n2,7,inf,NA,\n"
