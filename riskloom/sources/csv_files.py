@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from riskloom.functions import text
 from riskloom.functions.names import string_columns
@@ -14,6 +13,8 @@ from riskloom.operators.cleaning import nan_to_null
 
 _DIALECT = {
     "header": True,
+    # A file whose header differs from the others' fails the read.
+    "enforceSchema": False,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -40,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     holds all their values, at the cost of one more pass. A value that does not fit its declared
     type fails the read. To set malformed records aside instead, see ``sources.csv_lines``.
     """
-    fields = _read(spark, path)
+    fields = spark.read.options(**_DIALECT, multiLine=_read_whole(spark, path)).csv(path)
     declared = {name: (types or {}).get(name.lower()) for name in fields.columns}
     undeclared = [name for name, sql_type in declared.items() if sql_type is None]
     found = declared | _infer_types(_without_tokens(fields), undeclared)
@@ -50,13 +51,8 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
 def store_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as the CSV folder at ``path`` and return what those files hold."""
     write_csv(rows, path)
-    return _without_tokens(_read(rows.sparkSession, path, rows.schema))
-
-
-def _read(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Without a schema, all columns are text. Every file's header is checked against the first."""
-    reader = spark.read.options(**_DIALECT, multiLine=_read_whole(spark, path), enforceSchema=False)
-    return reader.csv(path, schema=schema, mode="FAILFAST" if schema else "PERMISSIVE")
+    reader = rows.sparkSession.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    return _without_tokens(reader.csv(path, schema=rows.schema))
 
 
 def _without_tokens(fields: DataFrame) -> DataFrame:

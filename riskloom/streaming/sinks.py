@@ -23,8 +23,10 @@ def upserts(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
-        if label in table.labels():
+        label, finished = f"batch-{batch_id}", table.labels()
+        if label in finished[:-1]:
+            raise RuntimeError(f"{table.path} is ahead of its stream; was its progress lost?")
+        if label in finished:
             # The rows are stored already, but computing them is what moves the state forward.
             batch.write.format("noop").mode("append").save()
         changed = table.upsert(batch, label)

@@ -7,7 +7,7 @@ import pytest
 
 from riskloom.definitions import definition
 from riskloom.operators.sampled_importance import sampled_importances
-from riskloom.plans import applications, evaluation, explanations, intake
+from riskloom.plans import applications, audits, evaluation, explanations
 from tests.support import distance_to_curve, pairwise_auc, run_sql
 
 
@@ -41,7 +41,7 @@ def test_median_incomes(spark, data_dir):
 
 def test_feature_quantiles(spark, data_dir):
     values = exact("stored_cells", data_dir).groupby("feature").value
-    found = intake.approx_feature_quantiles(spark, data_dir).collect()
+    found = audits.approx_feature_quantiles(spark, data_dir).collect()
     assert len(found) == 3 * values.ngroups
     for feature, pct, n_values, estimate in found:
         assert_near_rank(estimate, n_values, values.get_group(feature), pct / 100, 0.005)

@@ -1,5 +1,7 @@
 """Stored features after stops, repeats and late deliveries."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,10 +12,14 @@ from pyspark.errors import StreamingQueryException
 from riskloom.cli import jobs
 from riskloom.definitions import definition
 from riskloom.operators.encoding import fit_vocabulary
+from riskloom.plans.applications import application_block, fit_encoding
 from riskloom.plans.bureau import bureau_block, read_bureau
 from riskloom.plans.incremental import BureauStore, RepaymentStore
+from riskloom.runtime import output_folder
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import read_table, stream_table
+from riskloom.streaming.features import stream_pos_cash_shares
+from riskloom.streaming.sinks import run
 from tests.support import assert_same_rows, copy_tables, run_sql
 
 
@@ -103,3 +109,41 @@ def test_a_restarted_stream_neither_loses_nor_recounts_rows(
             catch_up()
     catch_up()
     assert_same_rows(catch_up(), run_sql(definition(name), rough_dir))
+
+
+def test_a_running_stream_takes_files_that_arrive_after_its_start(spark, tiny_dir, tmp_path):
+    rows = pq.read_table(f"{tiny_dir}/pos_cash_balance.parquet")
+    arrivals = tmp_path / "pos_cash_balance.parquet"
+    arrivals.mkdir()
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_pos_cash_shares, spark, str(tmp_path), every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                for name, part in (("first", rows[:1000]), ("second", rows[1000:])):
+                    pq.write_table(part, arrivals / f".{name}")
+                    (arrivals / f".{name}").rename(arrivals / f"{name}.parquet")
+                    query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_same_rows(job.result(), run_sql(definition("stream_pos_cash_shares"), tiny_dir))
+
+
+def test_a_stream_without_its_progress_refuses_a_filled_table(spark, tiny_dir, tmp_path):
+    out_dir = output_folder(spark, str(tmp_path))
+    table = KeyedTable(spark, f"{out_dir}/loan_status_counts", ["id"])
+    for label in ("batch-0", "batch-1"):
+        table.upsert(spark.range(1), label)
+    with pytest.raises(StreamingQueryException, match="ahead of its stream"):
+        stream_pos_cash_shares(spark, tiny_dir, out_dir)
+
+
+def test_the_applicant_block_is_the_same_on_a_stream(spark, tiny_dir, tmp_path):
+    at_rest = read_table(spark, tiny_dir, "application_train")
+    learned = fit_encoding(at_rest)
+    streamed = application_block(stream_table(spark, tiny_dir, "application_train"), learned)
+    run(streamed.writeStream.option("path", str(tmp_path / "block")), str(tmp_path / "done"), None)
+    wanted = application_block(at_rest, learned).toArrow()
+    found = spark.read.parquet(str(tmp_path / "block")).toArrow()
+    assert_same_rows(found.select(wanted.column_names), wanted)
