@@ -107,6 +107,13 @@ def list_column(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListAr
     return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), values)
 
 
+def translate(texts: pa.Array, table: bytes) -> pa.Array:
+    """Replace every byte of the texts by its entry in ``table``, which must keep UTF-8 valid."""
+    data, bounds = raw_bytes(texts)
+    replaced = np.frombuffer(data.tobytes().translate(table), np.uint8)
+    return binary_column(replaced, bounds).view(pa.string())
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words between ASCII white space, and how many each text has."""
     trimmed = pc.ascii_trim_whitespace(texts)
@@ -114,16 +121,20 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
+def bytes_at(data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each start, as one integer."""
+    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
+    return np.ndarray(len(data), "<u8", padded, strides=(1,))[starts] & _LOW_BYTES[counts]
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each non-empty word, taken eight bytes at a time."""
     data, bounds = raw_bytes(words)
-    padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
-    eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
     lengths = np.diff(bounds)
     n_lanes = (lengths + 7) >> 3
     word, skipped = owners(n_lanes), 8 * ranges(0, n_lanes)
     remaining = lengths[word] - skipped
-    lanes = eight_from[bounds[word] + skipped] & _LOW_BYTES[np.minimum(remaining, 8)]
+    lanes = bytes_at(data, bounds[word] + skipped, np.minimum(remaining, 8))
     lanes += remaining.view(np.uint64) * GOLDEN
     return np.add.reduceat(mix(lanes), bounds_of(n_lanes)[:-1])
 

@@ -7,6 +7,7 @@ their names. Ids may be null or repeated, so results find their rows by :func:`d
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,18 @@ def total_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def lot(*columns: str) -> Column:
+    """A number from 0 to 1 that looks random but depends only on the values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
+def bounded_sample(rows: DataFrame, size: int, n_rows: int | None = None) -> pa.Table:
+    """Collect ``size`` rows, or all if there are fewer; the same ones however they are split."""
+    share = (2 * size + 100) / max(rows.count() if n_rows is None else n_rows, 1)
+    drawn = lot(*rows.columns)
+    return rows.where(drawn < share).orderBy(drawn).limit(size).toArrow()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.credentials import STRONG_KINDS, find_secrets
+from riskloom.llm.decontamination import contamination
+from riskloom.llm.html_extraction import extract_main_text, train_content_model
+from riskloom.llm.language_id import language_of, train_language_model
 from riskloom.llm.mixture_packing import pack_mixture
+from riskloom.llm.near_dedup import near_duplicate_classes
+from riskloom.llm.neighbours import build_vector_index, nearest_neighbours
 from riskloom.llm.suffix_array_dedup import remove_later_occurrences
 from riskloom.llm.suffix_tree_dedup import remove_repeated_windows
 from riskloom.llm.tokens import read_vocabulary
@@ -47,3 +53,63 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_windows(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", _n_removed(), F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates: five-word shingles, similarity 0.8 or more."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents")).drop("key")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the counts and a digest of the strong matches, and all reported spans."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*names))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    strong = [kind.name for kind in STRONG_KINDS]
+    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("bigint").alias(f"n_{name}") for name in strong),
+        F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that never sees the held-out quarter of them."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    verdict = language_of(train_language_model(documents.where(~held_out)))
+    judged = documents.select("doc_id", held_out.alias("held_out"), verdict.alias("verdict"))
+    return judged.select("doc_id", "held_out", "verdict.*")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the words and items that it shares with the benchmark in windows of ten."""
+    tables = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination(*tables).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, train_content_model(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "confidence"
+    )
+
+
+def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_vector_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)

@@ -18,7 +18,7 @@ from riskloom.llm.tokens import read_vocabulary, text_encoder
 from tests.llm.samples import documents, odd_rows, prose, records
 
 SCHEMA = "doc_id bigint, text string, source string"
-AWKWARD = [" ", "\n", "\x0b", "\x1c", "\xa0", "́", "'s", "ΟΣ", "İ", "<|endoftext|>", "a", "12"]
+AWKWARD = [" ", "\n", "\x0b", "\x1c", "\xa0", "\u0301", "'s", "ΟΣ", "İ", "<|endoftext|>", "a", "12"]
 
 
 @pytest.fixture(scope="module")
