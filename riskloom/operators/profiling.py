@@ -40,6 +40,29 @@ def cell_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def column_totals(rows: DataFrame) -> DataFrame:
+    """Per column: type, counts, range and absolute sum, to check one copy against another.
+
+    A string counts as its length, and a timestamp as its seconds since 1970.
+    """
+    measures = {"string": "length({})", "timestamp": "unix_micros({}) / 1e6"}
+    totals = []
+    for name, sql_type in rows.dtypes:
+        value = f"double({measures.get(sql_type, '{}').format(quoted(name))})"
+        totals.append(
+            f"""named_struct(
+                'column_name', {literal(name)},
+                'data_type', {literal(sql_type)},
+                'n_rows', count(1),
+                'n_missing', count(1) - count({quoted(name)}),
+                'min_value', min({value}),
+                'max_value', max({value}),
+                'abs_sum', sum(abs({value}))
+            )"""
+        )
+    return rows.selectExpr(f"array({', '.join(totals)}) AS totals").selectExpr("inline(totals)")
+
+
 def missing_counts(rows: DataFrame) -> DataFrame:
     """``(column_name, n_missing)`` for every column, counting null and NaN."""
     counts = ", ".join(

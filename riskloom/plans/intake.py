@@ -7,14 +7,23 @@ from riskloom.functions.names import string_columns
 from riskloom.functions.sql import columns
 from riskloom.operators.cleaning import nan_to_null
 from riskloom.operators.ordering import first_rows, narrow_to_first
+from riskloom.operators.profiling import column_totals
 from riskloom.operators.reshaping import union_all
 from riskloom.plans.bureau import credit_holders
 from riskloom.plans.histories import with_asked_share
 from riskloom.runtime import map_together, materialize, output_folder, spread, store
 from riskloom.sources.csv_files import store_csv
 from riskloom.sources.csv_lines import ACCEPTED, infer_line_types, parse_lines
-from riskloom.sources.schemas import APPLICANT, APPLICATIONS, CREDIT, HISTORY_TABLES, LOAN, SCHEMAS
-from riskloom.sources.tables import Tables, read_table, read_tables
+from riskloom.sources.schemas import (
+    APPLICANT,
+    APPLICATIONS,
+    CREDIT,
+    HISTORY_TABLES,
+    INPUT_TABLES,
+    LOAN,
+    SCHEMAS,
+)
+from riskloom.sources.tables import Tables, parse_csv_table, read_table, read_tables
 
 # The fields of a branch's application file, in order.
 FORM_FIELDS = """
@@ -87,6 +96,22 @@ def csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def import_csv_inputs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the seven CSV inputs into typed Parquet tables, and total each column as written.
+
+    Every declared column must be there, and any malformed record or value fails the job. Other jobs
+    can then take ``out_dir`` as their input folder.
+    """
+    out_dir = output_folder(spark, out_dir)
+
+    def load(table: str) -> DataFrame:
+        parsed = parse_csv_table(spark, data_dir, table, needs=list(SCHEMAS[table].types()))
+        written = store(parsed, f"{out_dir}/{table}.parquet")
+        return column_totals(written).selectExpr(f"'{table}' AS table_name", "*")
+
+    return union_all(map_together(spark, load, INPUT_TABLES).values())
+
+
 def scan_head(spark: SparkSession, data_dir: str, n_rows: int = 20_000) -> DataFrame:
     """The first repayments in delivery order, for a trial run; storage order plays no part."""
     payments = read_table(spark, data_dir, "installments_payments", needs=["received_at"])
@@ -140,4 +165,4 @@ def capped_extract(
     return union_all(tallies).groupBy(APPLICANT).agg(*columns(**counts))
 
 
-JOBS = (csv_ingest, csv_infer_types, csv_roundtrip, scan_head, capped_extract)
+JOBS = (csv_ingest, csv_infer_types, csv_roundtrip, import_csv_inputs, scan_head, capped_extract)

@@ -10,6 +10,7 @@ from riskloom.functions.names import string_columns
 from riskloom.functions.numeric import present
 from riskloom.functions.sql import literal, named, quoted
 from riskloom.operators.cleaning import nan_to_null
+from riskloom.sources.csv_records import read_fields
 
 _DIALECT = {
     "header": True,
@@ -22,7 +23,9 @@ _DIALECT = {
 
 # Written files stay small enough for one task each, so they are read in parallel in any case.
 _CELLS_PER_FILE = 10_000_000
-LARGE_FILE_BYTES = 128 << 20
+
+# How tools without missing integers write the others.
+_ZERO_FRACTION = r"(?<=[0-9])\.0*\z"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -38,10 +41,11 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     """Read a CSV file or folder by its header, with missing-value tokens as nulls.
 
     ``types`` maps lower-case column names to types. Other columns get the narrowest type that
-    holds all their values, at the cost of one more pass. A value that does not fit its declared
-    type fails the read. To set malformed records aside instead, see ``sources.csv_lines``.
+    holds all their values, at the cost of one more pass. An integer may be written like 1.0. A
+    malformed record, or a value that does not fit its declared type, fails the read. To set those
+    aside instead, see ``sources.csv_lines``.
     """
-    fields = spark.read.options(**_DIALECT, multiLine=_read_whole(spark, path)).csv(path)
+    fields = read_fields(spark, path)
     declared = {name: (types or {}).get(name.lower()) for name in fields.columns}
     undeclared = [name for name, sql_type in declared.items() if sql_type is None]
     found = declared | _infer_types(_without_tokens(fields), undeclared)
@@ -60,19 +64,6 @@ def _without_tokens(fields: DataFrame) -> DataFrame:
     return fields.withColumns(texts)
 
 
-def _read_whole(spark: SparkSession, path: str) -> bool:
-    """Whether to give each file to one task, as line feeds inside quotes require.
-
-    That costs nothing for small files. Large ones are first searched for such line feeds, and
-    split among tasks if they have none.
-    """
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    if sizes.where(f"length > {LARGE_FILE_BYTES}").isEmpty():
-        return True
-    quote_left_open = """(length(value) - length(replace(value, '"'))) % 2 = 1"""
-    return not spark.read.text(path).where(quote_left_open).isEmpty()
-
-
 def _infer_types(fields: DataFrame, names: list[str]) -> dict[str, str]:
     if not names:
         return {}
@@ -91,5 +82,9 @@ def _typed(name: str, sql_type: str) -> str:
         return text.unless_missing(field)
     complaint = literal(f"column {name} holds a value that is no {sql_type}: ")
     failure = f"IF({text.unless_missing(field)} IS NULL, NULL, raise_error({complaint} || {field}))"
-    value = f"coalesce(try_cast({field} AS {sql_type}), {failure})"
+    spellings = [field]
+    if sql_type in ("int", "bigint"):
+        spellings.append(f"regexp_replace({field}, {literal(_ZERO_FRACTION)}, '')")
+    attempts = ", ".join(f"try_cast({spelling} AS {sql_type})" for spelling in spellings)
+    value = f"coalesce({attempts}, {failure})"
     return present(value) if sql_type == "double" else value

@@ -1,12 +1,12 @@
 """Reading the input tables from a folder of ``<table>.parquet`` or ``<table>.csv``."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import files
 from riskloom.functions.sql import quoted
-from riskloom.runtime import map_together
+from riskloom.runtime import map_together, materialize
 from riskloom.sources.csv_files import read_csv
 from riskloom.sources.schemas import INPUT_TABLES, SCHEMAS
 
@@ -25,17 +25,35 @@ def read_table(
 ) -> DataFrame:
     """Read one table with lower-case column names and its declared types.
 
-    Fails at once if a required column, or an optional one listed in ``needs``, is absent.
+    Fails at once if a required column, or an optional one listed in ``needs``, is absent. CSV is
+    parsed once, into a scratch table, however often a job reads it.
     """
-    path = _locate(spark, folder, table)
+    path = _locate(spark, folder, table, ("parquet", "csv"))
     if path.lower().endswith(".parquet"):
         return _conform(spark.read.parquet(path), table, needs)
+    return materialize(parse_csv_table(spark, folder, table, needs), table)
+
+
+def parse_csv_table(
+    spark: SparkSession, folder: str, table: str, needs: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`read_table`, but straight from ``<table>.csv``, which each use parses anew."""
+    path = _locate(spark, folder, table, ("csv",))
     return _conform(read_csv(spark, path, SCHEMAS[table].types()), table, needs)
 
 
-def read_tables(spark: SparkSession, folder: str, tables: Iterable[str] = INPUT_TABLES) -> Tables:
+def read_tables(
+    spark: SparkSession,
+    folder: str,
+    tables: Iterable[str] = INPUT_TABLES,
+    needs: Mapping[str, Sequence[str]] | None = None,
+) -> Tables:
     """Read several tables, by default the applications and their six histories."""
-    return map_together(spark, lambda table: read_table(spark, folder, table), tables)
+
+    def read(table: str) -> DataFrame:
+        return read_table(spark, folder, table, (needs or {}).get(table, ()))
+
+    return map_together(spark, read, tables)
 
 
 def stream_table(
@@ -58,21 +76,23 @@ def stream_table(
     return reader.parquet(pattern)
 
 
-def _locate(spark: SparkSession, folder: str, table: str) -> str:
-    usual = f"{folder}/{table}.parquet"
+def _locate(spark: SparkSession, folder: str, table: str, formats: Sequence[str]) -> str:
+    names = [f"{table}.{ending}" for ending in formats]
+    usual = f"{folder}/{names[0]}"
     if files.exists(spark, usual):
         return usual
     entries = files.matching(spark, f"{folder}/*")
     by_name = {path.rsplit("/", 1)[-1].lower(): path for path in entries}
-    for name in (f"{table}.parquet", f"{table}.csv"):
+    for name in names:
         if name in by_name:
             return by_name[name]
-    raise FileNotFoundError(f"{folder} holds neither {table}.parquet nor {table}.csv")
+    raise FileNotFoundError(f"{folder} holds no {' or '.join(names)}")
 
 
 def _check_columns(rows: DataFrame, table: str, needs: Sequence[str]) -> None:
     found = {name.lower() for name in rows.columns}
-    absent = [name for name in (*SCHEMAS[table].required_columns(), *needs) if name not in found]
+    wanted = dict.fromkeys([*SCHEMAS[table].required_columns(), *needs])
+    absent = [name for name in wanted if name not in found]
     if absent:
         raise MissingColumnsError(f"{table} lacks the columns {', '.join(absent)}")
 
