@@ -12,7 +12,7 @@ from riskloom.operators.quantiles import sketched_quantiles
 from riskloom.operators.rowwise import RowSpec, with_row_statistics
 from riskloom.runtime import output_folder, run_together, spread, store
 from riskloom.sources.encodings import load_encodings, save_encodings
-from riskloom.sources.schemas import APPLICANT, APPLICATIONS, LABEL, NO_DATE
+from riskloom.sources.schemas import APPLICANT, APPLICATIONS, LABEL, NO_DATE, SCHEMAS
 from riskloom.sources.tables import read_table
 
 EMPLOYER = "organization_type"
@@ -25,6 +25,9 @@ CODED = ("code_gender", "flag_own_car", "flag_own_realty")
 # The one document flag that stays a feature; the rest only feed their kurtosis.
 KEPT_DOCUMENT = "flag_document_3"
 
+# The contact flags that a reported sum of them has to cover.
+CONTACT_FLAGS = ("flag_mobile", "flag_landline", "flag_email", "flag_guarantor")
+
 # Affordability and age ratios: numerator, divisor and what is added to the divisor.
 RATIOS = {
     "new_annuity_to_income_ratio": ("amt_annuity", "amt_income_total", 1),
@@ -136,9 +139,13 @@ def application_block(applications: DataFrame, learned: Encoding) -> DataFrame:
 def application_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the applicant block to ``application``, and return it without the indicators."""
+    """Write the applicant block to ``application``, and return it without the indicators.
+
+    The result has every declared number of the table, so none of them may be absent.
+    """
     out_dir = output_folder(spark, out_dir)
-    applications = read_applications(spark, data_dir)
+    numbers = [name for name, kind in SCHEMAS[APPLICATIONS].types().items() if kind != "string"]
+    applications = read_table(spark, data_dir, APPLICATIONS, needs=numbers)
     learned = fit_encoding(applications)
     block = application_block(spread(applications, APPLICANT), learned)
     block = store(block, f"{out_dir}/application")
@@ -159,7 +166,7 @@ def external_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application's document flags as one kurtosis, and its contact flags as one sum."""
-    rows = spread(read_applications(spark, data_dir), APPLICANT)
+    rows = spread(read_table(spark, data_dir, APPLICATIONS, needs=CONTACT_FLAGS), APPLICANT)
     statistics = _flag_statistics(rows)
     return with_row_statistics(rows, statistics).select(APPLICANT, *statistics)
 

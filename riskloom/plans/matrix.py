@@ -1,7 +1,7 @@
 """The feature matrix: the applicant block joined to the five history blocks."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from riskloom.operators.packing import attach_packed, pack, unpack
 from riskloom.operators.reshaping import union_all
 from riskloom.plans import histories
 from riskloom.plans.applications import (
+    CONTACT_FLAGS,
     application_block,
     eligible,
     fit_encoding,
@@ -22,7 +23,14 @@ from riskloom.plans.bureau import bureau_block
 from riskloom.runtime import map_together, materialize, output_folder, run_together, spread, store
 from riskloom.sources.csv_files import store_csv
 from riskloom.sources.encodings import Encodings
-from riskloom.sources.schemas import APPLICANT, APPLICATIONS, HISTORY_TABLES, LABEL, NOT_FEATURES
+from riskloom.sources.schemas import (
+    APPLICANT,
+    APPLICATIONS,
+    CREDIT,
+    HISTORY_TABLES,
+    LABEL,
+    NOT_FEATURES,
+)
 from riskloom.sources.tables import Tables, read_tables
 
 log = logging.getLogger(__name__)
@@ -58,6 +66,12 @@ OVERVIEW_COLUMNS = """
     cc_amt_balance_mean cc_amt_balance_var cc_amt_drawings_sum cc_count
 """.split()
 
+# The optional input columns behind that cross-section.
+OVERVIEW_SOURCES = {
+    APPLICATIONS: CONTACT_FLAGS,
+    "credit_card_balance": ("amt_balance", "amt_drawings"),
+}
+
 
 def fit_encodings(spark: SparkSession, tables: Tables) -> Encodings:
     """Learn the levels of every table, and the applications' codes and medians, side by side."""
@@ -75,11 +89,14 @@ def only_new_applicants(tables: Tables) -> Tables:
     Many ids cannot be broadcast, and joining them would cost more than aggregating everything.
     """
     narrowed = tables | {APPLICATIONS: unlabelled(tables[APPLICATIONS])}
-    ids = narrowed[APPLICATIONS].select(APPLICANT)
-    if ids.count() <= MOST_BROADCAST_IDS:
-        for name in HISTORY_TABLES:
-            if APPLICANT in tables[name].columns:
-                narrowed[name] = tables[name].join(ids.hint("broadcast"), APPLICANT, "semi")
+    by_applicant = [name for name in HISTORY_TABLES if name != "bureau_balance"]
+    links = [(APPLICATIONS, APPLICANT, by_applicant), ("bureau", CREDIT, ["bureau_balance"])]
+    for parent, key, children in links:
+        ids = narrowed[parent].select(key)
+        if ids.count() > MOST_BROADCAST_IDS:
+            break
+        for name in children:
+            narrowed[name] = tables[name].join(ids.hint("broadcast"), key, "semi")
     return narrowed
 
 
@@ -112,9 +129,11 @@ def join_blocks(blocks: Blocks, only: Collection[str] | None = None) -> DataFram
     return attach_packed(packed("application", APPLICANT, LABEL), attached, APPLICANT)
 
 
-def read_blocks(spark: SparkSession, data_dir: str) -> Blocks:
+def read_blocks(
+    spark: SparkSession, data_dir: str, needs: Mapping[str, Sequence[str]] | None = None
+) -> Blocks:
     """All blocks of a folder's tables, with encodings learned from those tables."""
-    tables = read_tables(spark, data_dir)
+    tables = read_tables(spark, data_dir, needs=needs)
     return build_blocks(spark, tables, fit_encodings(spark, tables))
 
 
@@ -129,7 +148,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Unlabelled applicants are dropped last, so they still count in codes, levels and medians.
     """
     out_dir = output_folder(spark, out_dir)
-    blocks = read_blocks(spark, data_dir)
+    blocks = read_blocks(spark, data_dir, OVERVIEW_SOURCES)
 
     def report_shapes() -> None:
         own = blocks["application"].drop(LABEL)
@@ -141,7 +160,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         return store(unpack(labelled(join_blocks(blocks))), f"{out_dir}/matrix")
 
     matrix, _ = run_together(spark, write_matrix, report_shapes)
-    return matrix.select(*(name for name in OVERVIEW_COLUMNS if name in matrix.columns))
+    return matrix.select(*OVERVIEW_COLUMNS)
 
 
 def block_shapes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,8 @@ def test_new_applicants_ids_are_broadcast_only_if_few(spark, tiny_dir, monkeypat
     monkeypatch.setattr(matrix, "MOST_BROADCAST_IDS", limit)
     narrowed = matrix.only_new_applicants(read_tables(spark, tiny_dir))
     assert ("Broadcast" in plan_of(narrowed["installments_payments"])) == bool(limit)
+    by_credit = r"BroadcastHashJoin \[sk_id_bureau.*LeftSemi"
+    assert bool(re.search(by_credit, plan_of(narrowed["bureau_balance"]))) == bool(limit)
 
 
 def test_unwanted_features_are_not_read(blocks):
