@@ -15,13 +15,15 @@ _CELLS_PER_CHUNK = 4_000_000
 _LEAST_WIDTH = 32
 
 
-def chunks(batches: Iterable[Sequence[pa.Array]], width: int) -> Iterator[list[pa.Array]]:
+def chunks(
+    batches: Iterable[Sequence[pa.Array]], width: int, most_cells: int = _CELLS_PER_CHUNK
+) -> Iterator[list[pa.Array]]:
     """Join consecutive batches of columns into larger ones, for rows of ``width`` numbers."""
     waiting, n_cells = [], 0
     for batch in batches:
         waiting.append(batch)
         n_cells += len(batch[0]) * max(width, _LEAST_WIDTH)
-        if n_cells >= _CELLS_PER_CHUNK:
+        if n_cells >= most_cells:
             yield [pa.concat_arrays(parts) for parts in zip(*waiting)]
             waiting, n_cells = [], 0
     if waiting:

@@ -1,7 +1,8 @@
 """Boosted trees, and their arithmetic on one batch of rows inside a Spark task."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,42 @@ Models = dict[int, Model]
 Values = Mapping[str, np.ndarray]
 
 
+_NODE_RECORD = np.dtype(
+    [
+        ("node", "<i4"),
+        ("feature", "<i4"),
+        ("threshold", "<f8"),
+        ("missing_left", "?"),
+        ("left_child", "<i4"),
+        ("right_child", "<i4"),
+        ("leaf_value", "<f8"),
+        ("cover", "<f8"),
+    ]
+)
+
+
+def flatten(models: Models) -> dict[int, tuple]:
+    """Per fold: feature names, one 41-byte record per node, and where each tree starts."""
+    flat = {}
+    for fold, model in models.items():
+        names = sorted({node.feature for tree in model for node in tree.values()})
+        places = {name: place for place, name in enumerate(names)}
+        records = (
+            (number, places[node.feature], *node[1:])
+            for tree in model
+            for number, node in tree.items()
+        )
+        flat[fold] = names, np.fromiter(records, _NODE_RECORD), np.cumsum([0, *map(len, model)])
+    return flat
+
+
+def unflatten(names: list[str], records: np.ndarray, bounds: np.ndarray) -> Iterator[Tree]:
+    """The trees of one fold of :func:`flatten`, built one at a time."""
+    for start, end in pairwise(bounds):
+        nodes = records[start:end].tolist()
+        yield {number: Node(names[feature], *rest) for number, feature, *rest in nodes}
+
+
 def split_features(model: Model) -> Iterator[str]:
     """The feature of every split, repeats included."""
     return (node.feature for tree in model for node in tree.values() if not node.is_leaf)
@@ -82,7 +119,7 @@ def leaf_values(tree: Tree, values: Values) -> np.ndarray:
     return np.array(leaves).take(numbers)
 
 
-def staged_log_odds(model: Model, values: Values, n_rows: int) -> Iterator[np.ndarray]:
+def staged_log_odds(model: Iterable[Tree], values: Values, n_rows: int) -> Iterator[np.ndarray]:
     """The log-odds after each tree. The same array is updated and yielded every time."""
     total = np.zeros(n_rows)
     for tree in model:
@@ -90,12 +127,14 @@ def staged_log_odds(model: Model, values: Values, n_rows: int) -> Iterator[np.nd
         yield total
 
 
-def log_odds(model: Model, values: Values, n_rows: int) -> np.ndarray:
+def log_odds(model: Iterable[Tree], values: Values, n_rows: int) -> np.ndarray:
     """The sum of the leaves that each row reaches."""
     return sum((leaf_values(tree, values) for tree in model), np.zeros(n_rows))
 
 
-def attributions(model: Model, values: Values, n_rows: int, features: list[str]) -> np.ndarray:
+def attributions(
+    model: Iterable[Tree], values: Values, n_rows: int, features: list[str]
+) -> np.ndarray:
     """Exact path-dependent Tree SHAP values (Lundberg et al., 2018), as rows by ``features``.
 
     A leaf's part in them depends only on which features of its path a row agrees with. So it is

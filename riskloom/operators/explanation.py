@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from riskloom.functions.trees import ROOT, Model, Models, split_features, used_f
 from riskloom.operators.ordering import with_row_numbers
 from riskloom.operators.packing import never_broadcast
 from riskloom.operators.quantiles import exact_quantiles
+from riskloom.operators.reshaping import for_every_feature
 from riskloom.operators.scoring import with_attributions
-from riskloom.runtime import local_table
+from riskloom.runtime import local_table, materialize
 
 # Differences below this are rounding noise.
 NEGLIGIBLE = 1e-9
@@ -97,26 +99,46 @@ def top_share(n_features: int, share: float) -> int:
     return max(1, int(n_features * share + NEGLIGIBLE))
 
 
-def model_ranking(rows: DataFrame, model: Model, features: Sequence[str], top: int) -> DataFrame:
-    """:func:`rank_features` by the mean absolute attribution of one model over all rows."""
-    together = rows.withColumn("fold", F.lit(1))
-    return rank_features(fold_importances(together, {1: model}, features), "shap_values", top)
-
-
 def dependence(rows: DataFrame, key: str, model: Model, ranked: Sequence[str]) -> DataFrame:
     """``(key, feature_rank, feature, feature_value, attribution)`` per row and given feature."""
-    return (
-        with_attributions(rows, {1: model}, ranked, fold="1")
-        .selectExpr(key, "attributions", f"{feature_array(rows, ranked)} AS inputs")
-        .selectExpr("*", EACH_ATTRIBUTION)
-        .selectExpr(
-            key,
-            "place + 1 AS feature_rank",
-            f"array({literals(ranked)})[place] AS feature",
+    return Explained.of(rows, key, model, ranked).dependence(ranked)
+
+
+@dataclass(frozen=True)
+class Explained:
+    """Per ``key``, one model's ``attributions`` to some features, and their values, ``inputs``."""
+
+    table: DataFrame
+    key: str
+    features: list[str]
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, model: Model, features: Sequence[str]) -> "Explained":
+        """The attributions, computed anew by each use."""
+        explained = with_attributions(rows, {1: model}, features, fold="1")
+        inputs = f"{feature_array(rows, features)} AS inputs"
+        return cls(explained.selectExpr(key, "attributions", inputs), key, list(features))
+
+    def stored(self) -> "Explained":
+        """The same, computed once for any number of views."""
+        return replace(self, table=materialize(self.table, "attributions"))
+
+    def ranking(self, top: int) -> DataFrame:
+        """:func:`rank_features` by the mean absolute attribution over all rows."""
+        sizes = self.table.selectExpr(EACH_ATTRIBUTION).groupBy("place")
+        means = for_every_feature(sizes.agg(*columns(size="avg(abs(attribution))")), self.features)
+        return rank_features(means, "size", top)
+
+    def dependence(self, ranked: Sequence[str]) -> DataFrame:
+        """:func:`dependence` for some of the features."""
+        places = f"array({literals(map(self.features.index, ranked))})"
+        return self.table.selectExpr("*", f"posexplode({places}) AS (turn, place)").selectExpr(
+            self.key,
+            "turn + 1 AS feature_rank",
+            f"array({literals(ranked)})[turn] AS feature",
             f"{present('inputs[place]')} AS feature_value",
-            "attribution",
+            "attributions[place] AS attribution",
         )
-    )
 
 
 def summarize(pairs: DataFrame) -> DataFrame:

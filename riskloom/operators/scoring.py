@@ -9,13 +9,26 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.batches import by_feature, chunks, to_lists, to_matrix
 from riskloom.functions.names import feature_array
 from riskloom.functions.numeric import sigmoid
-from riskloom.functions.trees import Models, attributions, log_odds, used_features
+from riskloom.functions.trees import (
+    Models,
+    attributions,
+    flatten,
+    log_odds,
+    unflatten,
+    used_features,
+)
+
+
+def share_models(rows: DataFrame, models: Models) -> Broadcast:
+    """Send models to the executors once, as flat arrays. Their size was checked on loading."""
+    return rows.sparkSession.sparkContext.broadcast(flatten(models))
 
 
 def with_log_odds(rows: DataFrame, models: Models, fold: str = "fold") -> DataFrame:
@@ -35,11 +48,12 @@ def with_attributions(
 
 def with_mean_probability(rows: DataFrame, models: Models) -> DataFrame:
     """Add the mean ``probability`` of all models, ``min_probability`` and ``max_probability``."""
-    inputs = used_features(*models.values())
+    inputs, shared = used_features(*models.values()), share_models(rows, models)
 
     def score_all(matrix: np.ndarray, _: np.ndarray) -> np.ndarray:
         values = by_feature(matrix, inputs)
-        return np.column_stack([log_odds(model, values, len(matrix)) for model in models.values()])
+        each = (unflatten(*flat) for flat in shared.value.values())
+        return np.column_stack([log_odds(model, values, len(matrix)) for model in each])
 
     each = [sigmoid(f"_log_odds[{place}]") for place in range(len(models))]
     return (
@@ -55,13 +69,13 @@ def with_mean_probability(rows: DataFrame, models: Models) -> DataFrame:
 
 
 def _by_fold(rows: DataFrame, models: Models, fold: str, width: int, apply: Callable) -> Column:
-    inputs = used_features(*models.values())
+    inputs, shared = used_features(*models.values()), share_models(rows, models)
 
     def apply_each(matrix: np.ndarray, folds: np.ndarray) -> np.ndarray:
         results = np.empty((len(matrix), width))
         for number in np.unique(folds):
-            chosen = np.flatnonzero(folds == number)
-            found = apply(models[number], by_feature(matrix[chosen], inputs), len(chosen))
+            chosen, model = np.flatnonzero(folds == number), unflatten(*shared.value[number])
+            found = apply(model, by_feature(matrix[chosen], inputs), len(chosen))
             results[chosen] = found.reshape(len(chosen), width)
         return results
 

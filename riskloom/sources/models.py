@@ -11,7 +11,7 @@ from riskloom.runtime import collect_bounded, local_table, run_together, store
 from riskloom.sources.schemas import SCHEMAS
 from riskloom.sources.tables import read_table
 
-# Models are sent whole to every task. This allows five of 10,000 trees with 40 leaves each.
+# Models are sent whole to every executor. This allows five of 10,000 trees with 40 leaves each.
 MAX_NODES = 4_000_000
 
 
@@ -38,6 +38,12 @@ def load_models(spark: SparkSession, folder: str, model_set: str) -> Models:
     return models
 
 
+def load_features(spark: SparkSession, folder: str) -> list[str]:
+    """The features that the models saved in the folder were fitted on, in order."""
+    listed = spark.read.parquet(f"{folder}/model_features.parquet")
+    return [feature for _, feature in sorted(collect_bounded(listed, MAX_NODES, "features"))]
+
+
 def node_table(spark: SparkSession, models: Models, model_set: str = "") -> DataFrame:
     """The models as rows of a ``model_nodes`` table."""
     nodes = (

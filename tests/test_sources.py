@@ -2,16 +2,18 @@
 
 import json
 import math
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
 
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
+from riskloom.plans.applications import application_features
 from riskloom.plans.histories import credit_card_features, pos_cash_features
-from riskloom.runtime import local_table
-from riskloom.sources import csv_files, params, score_log
+from riskloom.plans.matrix import feature_matrix
+from riskloom.runtime import TooLargeError, local_table
+from riskloom.sources import csv_files, csv_records, params, score_log
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import MissingColumnsError, read_table, stream_table
 from tests.rough_tables import AWKWARD_LEVELS
@@ -69,29 +71,79 @@ def test_csv_keeps_awkward_text_numbers_and_names(spark, tmp_path):
     stored = csv_files.store_csv(rows, path)
     for found in (stored, csv_files.read_csv(spark, path, {"at": "timestamp"})):
         assert found.columns == rows.columns
-        assert [tuple(row.values()) for row in found.toArrow().to_pylist()] == wanted
+        assert [tuple(row.values()) for row in found.sort("n").toArrow().to_pylist()] == wanted
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize(("field", "is_split"), [('"a ""b"""', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_records_span_lines(
-    spark, tmp_path, monkeypatch, field, is_split, line_end
-):
-    path = tmp_path / "large.csv"
-    path.write_bytes(line_end.join(["t,n", *(f"{field},{n}" for n in range(500))]).encode())
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = csv_files.read_csv(spark, str(path))
-        tasks = rows.selectExpr("spark_partition_id()").distinct().count()
-        assert (tasks > 1) == is_split
-        totals = rows.selectExpr("count(1)", "sum(n)", "count(DISTINCT t)")
-        assert totals.first() == (500, 124750, 1)
+@pytest.fixture(params=["128m", "7"], ids=["whole", "split"])
+def read_text_as_csv(request, spark, tmp_path):
+    def read(*contents: str, **types: str) -> list[tuple]:
+        for number, content in enumerate(contents):
+            (tmp_path / f"{number}.csv").write_bytes(content.encode())
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+            return sorted(csv_files.read_csv(spark, str(tmp_path), types).collect())
+
+    return read
+
+
+def test_records_do_not_depend_on_line_ends_or_splits(read_text_as_csv):
+    contents = [
+        "id,k\r\n1,a\r\n2,b\n3,c\n4,d\r\n",
+        "id,k\n5,b\r\n\r\n6\r\nid,k",
+        '\ufeff"id","k"\n7,"x\r\n\n8,""y""\nid,k\n"\r\n9,"z\nz"',
+    ]
+    assert read_text_as_csv(*contents) == [
+        *zip("123456", [*"abcdb", None]),
+        ("7", 'x\r\n\n8,"y"\nid,k\n'),
+        ("9", "z\nz"),
+        ("id", "k"),
+    ]
 
 
-def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("n\n1\ntwo\n")
-    with pytest.raises(Exception, match="no int: two"):
-        csv_files.read_csv(spark, str(tmp_path / "t.csv"), {"n": "int"}).collect()
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        ("id,k\n1,1,9\n", "more than 2 fields"),
+        ('id,k\n1,"open\n2,b\n', "never closed"),
+        ('id,k\n1,5" pipe,"two\nlines",7" x\n', "misplaced quote"),
+        ("k,id\na,1\n", "different headers"),
+        ("id,k\n1.5,a\n", "no int: 1.5"),
+        ("id,k\ntwo,a\n", "no int: two"),
+    ],
+)
+def test_malformed_csv_fails_the_read(read_text_as_csv, content, complaint):
+    with pytest.raises(Exception, match=complaint):
+        read_text_as_csv("id,k\n0,fine\n", content, id="int")
+
+
+def test_integers_may_end_in_a_zero_fraction(read_text_as_csv):
+    found = read_text_as_csv("a,b\n-1.0,9007199254740993.00\n", a="int", b="bigint")
+    assert found == [(-1, 9007199254740993)]
+
+
+def test_a_file_is_split_even_if_its_records_span_lines(spark, tmp_path, many_slices, monkeypatch):
+    path = tmp_path / "large.csv"
+    path.write_text("\n".join(["t,n", *(f'"a\nb",{n}' for n in range(500))]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = csv_files.read_csv(spark, str(path)).selectExpr("*", "spark_partition_id() AS task")
+        totals = rows.selectExpr("count(1)", "sum(n)", "count(DISTINCT t)", "max(task) > min(task)")
+        assert totals.first() == (500, 124750, 1, True)
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 5)
+    with pytest.raises(TooLargeError):
+        csv_files.read_csv(spark, str(path))
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (application_features, "application_train", "flag_mobile"),
+        (feature_matrix, "application_train", "flag_mobile"),
+        (feature_matrix, "credit_card_balance", "amt_balance"),
+    ],
+)
+def test_a_job_needs_the_sources_of_its_columns(spark, tiny_dir, tmp_path, job, table, column):
+    folder = copy_tables(tiny_dir, tmp_path, **{table: lambda rows: rows.drop_columns(column)})
+    with pytest.raises(MissingColumnsError, match=column):
+        job(spark, folder)
 
 
 def test_a_parameter_file_can_be_replaced_and_edited(spark, tiny_dir, tmp_path):
@@ -99,10 +151,11 @@ def test_a_parameter_file_can_be_replaced_and_edited(spark, tiny_dir, tmp_path):
     quick = params.find_param_set(spark, tiny_dir, "quick")
     params.save_params(spark, str(path), params.find_param_set(spark, tiny_dir, "thorough"))
     params.save_params(spark, str(path), quick)
-    assert json.loads(path.read_text()) == asdict(quick)
+    wanted = {name: getattr(quick, name) for name in params.PARAM_NAMES}
+    assert json.loads(path.read_text()) == wanted
 
-    path.write_text(json.dumps(asdict(quick) | {"max_depth": 11}, indent=2))
-    assert params.load_params(spark, str(path)).max_depth == 11
+    path.write_text(json.dumps(asdict(quick) | {"max_depth": 11, "max_bins": 64}, indent=2))
+    assert params.load_params(spark, str(path)) == replace(quick, max_depth=11, max_bins=64)
     path.write_text('{"max_depth": 3}')
     with pytest.raises(ValueError, match="n_estimators"):
         params.load_params(spark, str(path))

@@ -9,9 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from riskloom.functions import trees
+from riskloom.functions.sql import named
 from riskloom.functions.trees import Node
 from riskloom.operators import explanation, scoring
-from riskloom.operators.learning_curves import learning_curves
+from riskloom.operators.learning_curves import learning_curves, score_runs
 from riskloom.runtime import local_table
 from riskloom.sources.models import load_models, save_models
 from tests.support import pairwise_auc
@@ -123,6 +124,22 @@ def test_learning_curves_equal_pair_counting(many_slices, rows, records, models,
             assert curves[fold, round_no][2:] == pytest.approx(wanted, abs=1e-12)
 
 
+def test_thousands_of_ranges_shuffle_far_fewer_rows_than_scores(spark):
+    bits = {f"bit_{n}": f"double(hash(id, {n}) > 0)" for n in range(32)}
+    rows = spark.range(40_000, numPartitions=2)
+    rows = rows.selectExpr("1 AS fold", "id % 3 = 0 AS positive", *named(bits))
+    model = [
+        {0: Node(name, 0.5, True, 1, 2, 0.0, 2.0), 1: leaf(0.0), 2: leaf(math.sin(n + 1))}
+        for n, name in enumerate(bits)
+    ]
+    runs = score_runs(rows, {1: model}, False, first_round=1, rows_per_range=16)
+    n_runs, n_ranges, shortest = runs.selectExpr(
+        "count(1)", "count(DISTINCT _slice)", "min(length(run))"
+    ).first()
+    assert n_ranges > 2_000 and shortest > 0
+    assert n_runs < 40_000 * len(model) / 100
+
+
 def test_each_row_is_scored_by_the_model_of_its_fold(rows, records, models):
     for row in scoring.with_log_odds(rows, models).collect():
         assert row.log_odds == pytest.approx(walked(models[row.fold], records[row.id]))
