@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import string_columns
-from riskloom.functions.sql import literal, lookup, quoted
+from riskloom.functions.sql import literal, literals, lookup, quoted
 from riskloom.operators.quantiles import exact_quantiles
 from riskloom.runtime import collect_bounded, local_table, materialize
 
@@ -51,6 +51,15 @@ def level_counts(rows: DataFrame, categories: Sequence[str], by: Sequence[str] =
     return levels.groupBy(*by, "column_name", "category").agg(F.expr("count(1) AS n_rows"))
 
 
+def unseen_levels(rows: DataFrame, vocabulary: Vocabulary, key: str) -> DataFrame:
+    """``(key, column_name, category)``, once for each non-null level that the vocabulary lacks."""
+    unless_known = {
+        column: f"IF({quoted(column)} IN ({literals([None, *levels])}), NULL, {quoted(column)})"
+        for column, levels in vocabulary.items()
+    }
+    return rows.selectExpr(key, _stacked(unless_known)).where("category IS NOT NULL").distinct()
+
+
 def vocabulary_table(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     """:func:`level_counts` with the missing level always there, and ``category_no`` from 0."""
     always = local_table(
