@@ -1,7 +1,7 @@
 """Keeping stored feature blocks current as deliveries arrive, without rereading old rows."""
 
 from datetime import UTC, datetime
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from riskloom.functions.names import as_features, feature_columns, string_column
 from riskloom.functions.numeric import present, utc_year
 from riskloom.functions.sql import columns, named, quoted
 from riskloom.operators import moments, rollup
-from riskloom.operators.encoding import Vocabulary, fit_vocabulary
+from riskloom.operators.encoding import MISSING_LEVEL, Encoding, fit_vocabulary, level_of
 from riskloom.plans.bureau import (
     CREDIT_SPEC,
     SEGMENTS,
@@ -26,12 +26,13 @@ from riskloom.plans.histories import INSTALLMENT_SPEC, SCHEDULE_VERSION, with_pa
 from riskloom.runtime import (
     collect_bounded,
     local_table,
+    materialize,
     output_folder,
     run_together,
     scratch_path,
-    store,
 )
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.encodings import Encodings, load_encodings, save_encodings
+from riskloom.sources.keyed_table import LOOKUP_BUCKETS, KeyedTable
 from riskloom.sources.schemas import APPLICANT, CREDIT
 from riskloom.sources.tables import read_table
 
@@ -47,8 +48,8 @@ _N_MONTHS = "buro_months_balance_size_sum"
 class RepaymentStore:
     """Repayment features per applicant, into which each year's deliveries are merged once.
 
-    Offer a year only when it is complete. Beside its features, a row holds the counts and sums
-    that the next year is added to.
+    Offer a year only when it is complete: one that comes again with another number of rows is an
+    error. Beside its features, a row holds the counts and sums that the next year is added to.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -56,9 +57,9 @@ class RepaymentStore:
         self.path = path
         self.table = KeyedTable(spark, f"{path}/features", [APPLICANT])
 
-    def merged_years(self) -> list[int]:
-        """The years that are fully merged, in the order of merging."""
-        return [int(label) for label in self.table.labels()]
+    def merged_years(self) -> dict[int, int]:
+        """The years that are fully merged, in the order of merging, with their numbers of rows."""
+        return dict(map(int, label.split("_")) for label in self.table.labels())
 
     def merge(self, payments: DataFrame) -> list[int]:
         """Merge the UTC years of ``received_at`` that are not merged yet, earliest first.
@@ -68,16 +69,24 @@ class RepaymentStore:
         """
         merged = self.merged_years()
         dated = payments.selectExpr("*", f"{utc_year('received_at')} AS year")
-        pending = dated.where(~F.col("year").isin(merged)).where(f"{APPLICANT} IS NOT NULL")
-        found = collect_bounded(pending.select("year").distinct(), _MAX_YEARS, "years")
-        years = sorted(year for (year,) in found)
+        dated = dated.where(f"{APPLICANT} IS NOT NULL")
+        offered = dict(collect_bounded(dated.groupBy("year").count(), _MAX_YEARS, "years"))
+        for year, n_rows in offered.items():
+            if merged.get(year, n_rows) != n_rows:
+                raise ValueError(
+                    f"{year} was merged with {merged[year]:,} rows and now has {n_rows:,}; "
+                    "merge into a new folder, and only complete years"
+                )
+        years = sorted(offered.keys() - merged.keys())
         if not years:
             return []
-        sightings = self._new_versions(pending, merged, years)
+        pending = dated.where(F.col("year").isin(years))
+        sightings = self._new_versions(pending, list(merged), years)
         summary = _yearly_states(pending).join(sightings, [APPLICANT, "year"], "left")
         states = self._store_by_year(summary, scratch_path(self.spark, "states"))
         for year in years:
-            self.table.upsert(self._updated_rows(states.where(f"year = {year}")), str(year))
+            updated = self._updated_rows(states.where(f"year = {year}"))
+            self.table.upsert(updated, f"{year}_{offered[year]}")
         return years
 
     def features(self) -> DataFrame:
@@ -123,10 +132,19 @@ def _yearly_states(payments: DataFrame) -> DataFrame:
     return with_payment_measures(payments).groupBy(APPLICANT, "year").agg(*columns(**totals))
 
 
+class _Progress(NamedTuple):
+    """What was taken in: the latest delivery's microsecond, its rows, and all earlier ones."""
+
+    latest: int = 0
+    n_latest: int = 0
+    n_earlier: int = 0
+
+
 class BureauStore:
     """The bureau block, in which a delivery of balance months changes only those it touches.
 
-    Months are kept as tallies per credit and status, so old deliveries are never read again.
+    Months are kept as one tally per credit and status. The latest delivery may be incomplete, so
+    the next update tallies it again; earlier ones are only counted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -137,62 +155,108 @@ class BureauStore:
     def catch_up(
         self, bureau: DataFrame, balance: DataFrame, until: datetime | None = None
     ) -> None:
-        """Take in the balance rows received since the last update; with ``until``, only before it.
+        """Take in what is new in the whole balance table; with ``until``, what came before that.
 
-        The first update stores every applicant. A later one replaces the holders of the credits
-        that it has months for. An update is labelled with the microsecond at which it ends, and
-        counts only once it is complete, so a stopped run can simply be repeated.
+        The first update stores every applicant, and a later one the holders of the changed credits.
+        Rows dated before the latest delivery have everything tallied again, and vanished rows are
+        an error. An update counts only once it is complete, so a stopped run can be repeated.
         """
-        earlier = self.table.labels()
-        if earlier:
-            balance = balance.where(f"received_at >= timestamp_micros({earlier[-1]})")
+        statuses = string_columns(balance)
+        months = month_tallies(balance).withColumn("received", F.unix_micros("received_at"))
+        months = months.withColumns({name: F.expr(level_of(name)) for name in statuses})
         if until:
-            end = round(until.timestamp() * 1e6)
-        else:
-            (end,) = balance.selectExpr("unix_micros(max(received_at)) + 1").first()
-        if end is not None and all(end > int(label) for label in earlier):
-            self._apply(bureau, balance.where(f"received_at < timestamp_micros({end})"), str(end))
+            months = months.where(F.col("received_at") < until)
+        key = [CREDIT, *statuses]
+        tallies = KeyedTable(self.spark, f"{self.path}/tallies", key, n_buckets=LOOKUP_BUCKETS)
+        _update_tallies(tallies, months)
+        like = _tallied(months, key)
+        for label in tallies.labels()[len(self.table.labels()) :]:
+            self._update_block(bureau, tallies, tallies.rows_of(label, like), label)
 
     def block(self) -> DataFrame:
         """The current block. Rows stored before a status first appeared have a share of 0 in it."""
         rows = self.table.read()
-        tallies = self.spark.read.parquet(*map(self._tallies_path, self.table.labels()))
+        statuses = {
+            name: sorted(levels, key=lambda level: (level == MISSING_LEVEL, level))
+            for name, levels in self._saved_levels()["statuses"].vocabulary.items()
+        }
         features = {name: quoted(column) for name, column in feature_columns(rows).items()}
-        for name in status_features(fit_vocabulary(tallies)):
+        for name in status_features(statuses):
             share = features.pop(name)
             features[name] = f"IF({_N_MONTHS} > 0, coalesce({share}, 0), NULL)"
         return rows.select(as_features(features))
 
-    def _apply(self, bureau: DataFrame, months: DataFrame, delivery: str) -> None:
-        earlier = self.table.labels()
-        by_status = month_tallies(months).groupBy(CREDIT, *string_columns(months))
-        new, levels = run_together(
-            self.spark,
-            lambda: store(by_status.agg(*columns(**TALLY_TOTALS)), self._tallies_path(delivery)),
-            lambda: fit_vocabulary(bureau),
+    def _update_block(
+        self, bureau: DataFrame, tallies: KeyedTable, changed: DataFrame, label: str
+    ) -> None:
+        statuses, saved = run_together(
+            self.spark, lambda: fit_vocabulary(changed), self._saved_levels
         )
-        paths = map(self._tallies_path, [*earlier, delivery])
-        tallies = self.spark.read.schema(new.schema).parquet(*paths)
-        statuses = fit_vocabulary(tallies)
-        if earlier:
-            statuses = self._known_first(statuses)
-            bureau = credits_of_holders(bureau, new, scratch_path(self.spark, "touched"))
-            tallies = tallies.join(bureau.select(CREDIT).distinct(), CREDIT, "semi")
-        summaries = credit_summaries(tallies, statuses)
-        self.table.upsert(block_from_summaries(bureau, summaries, levels), delivery)
-
-    def _known_first(self, statuses: Vocabulary) -> Vocabulary:
-        """Put new statuses last, so that one differing only in case takes over no stored column."""
-        places = {name: place for place, name in enumerate(feature_columns(self.table.read()))}
-
-        def place(column: str, level: str) -> int:
-            (name,) = status_features({column: [level]})
-            return places.get(name, len(places))
-
-        return {name: sorted(levels, key=partial(place, name)) for name, levels in statuses.items()}
-
-    def _tallies_path(self, delivery: str) -> str:
-        return f"{self.path}/month_tallies/delivery-{delivery}"
+        if saved is None:
+            levels, months = fit_vocabulary(bureau), changed
+        else:
+            # New statuses go last, so that one differing only in case takes over no stored column.
+            known, levels = saved["statuses"].vocabulary, saved["bureau"].vocabulary
+            statuses = {name: list(dict.fromkeys(known[name] + statuses[name])) for name in known}
+            bureau = credits_of_holders(bureau, changed, scratch_path(self.spark, "touched"))
+            months = tallies.look_up(bureau, like=changed)
+        learned = {"bureau": Encoding(levels), "statuses": Encoding(statuses)}
+        save_encodings(self.spark, f"{self.path}/levels/{label}", learned)
+        summaries = credit_summaries(months, statuses)
+        self.table.upsert(block_from_summaries(bureau, summaries, levels), label)
+
+    def _saved_levels(self) -> Encodings | None:
+        labels = self.table.labels()
+        return load_encodings(self.spark, f"{self.path}/levels/{labels[-1]}") if labels else None
+
+
+def _tallied(months: DataFrame, key: list[str]) -> DataFrame:
+    """The totals of each key, with the time of its ``latest`` delivery and the rows in that."""
+    per_delivery = months.groupBy(*map(quoted, key), "received").agg(*columns(**TALLY_TOTALS))
+    latest = {"latest": "max(received)", "n_latest": "max_by(months_balance_size, received)"}
+    return per_delivery.groupBy(*map(quoted, key)).agg(*columns(**TALLY_TOTALS, **latest))
+
+
+def _update_tallies(tallies: KeyedTable, months: DataFrame) -> None:
+    """Upsert the tallies that have grown, under a label that says how far the table was read."""
+    labels = tallies.labels()
+    before = _Progress(*map(int, labels[-1].split("_"))) if labels else _Progress()
+    counted = months.groupBy("received").agg(*columns(n="count(1)")).selectExpr(
+        "max(received)",
+        "max_by(n, received)",
+        "sum(n) - max_by(n, received)",
+        f"sum(n) FILTER (WHERE received = {before.latest})",
+        f"sum(n) FILTER (WHERE received < {before.latest})",
+    )
+    *now, n_boundary, n_earlier = (number or 0 for number in counted.first())
+    if n_boundary < before.n_latest or n_earlier < before.n_earlier:
+        raise ValueError(f"{tallies.path} holds balance rows that the input no longer has")
+    if labels and _Progress(*now) == before:
+        return
+
+    grown = _tallied(months, tallies.key)
+    if labels:
+        size = "new.months_balance_size"
+        if n_earlier == before.n_earlier:
+            recent = months.where(f"received_at >= timestamp_micros({before.latest})")
+            grown = _tallied(recent, tallies.key)
+            recounted = f"IF(old.latest = {before.latest}, old.n_latest, 0)"
+            size += f" + coalesce(old.months_balance_size - {recounted}, 0)"
+        new = materialize(grown, "tallies")
+        grown = (
+            new.alias("new")
+            .join(tallies.look_up(new, like=new).alias("old"), tallies.key, "left")
+            .where(f"{size} IS DISTINCT FROM old.months_balance_size")
+            .selectExpr(
+                *map(quoted, tallies.key),
+                "least(new.months_balance_min, old.months_balance_min) AS months_balance_min",
+                "greatest(new.months_balance_max, old.months_balance_max) AS months_balance_max",
+                f"{size} AS months_balance_size",
+                "new.latest",
+                "new.n_latest",
+            )
+        )
+    tallies.upsert(grown, "_".join(map(str, now)))
 
 
 def merge_installment_deliveries(
@@ -215,7 +279,7 @@ def refresh_bureau_features(
 ) -> DataFrame:
     """Store the bureau block as of a UTC date, apply the months received since, and return it.
 
-    A later run into the same folder applies only what was received after the last one.
+    A later run into the same folder applies only the rows that the last one lacked.
     ``months_before`` says how many months an applicant had when first stored, and ``refreshed``
     whether any have come since.
     """

@@ -7,7 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom import files
+from riskloom.functions.sql import quoted
 
+# The buckets of the tables that updates look keys up in.
+LOOKUP_BUCKETS = 32
+
+_BUCKET = "key_bucket"
 _LABEL = re.compile(r"[\w.-]+", re.ASCII)
 _FINISHED_FOLDER = re.compile(r"(.*/(\d+)-(changes|snapshot)-([^/]+))/_SUCCESS")
 
@@ -27,15 +32,26 @@ class KeyedTable:
     its label one step. After ``compact_after`` upserts the current rows are written out as a
     snapshot, so reads stay short. There must be one writer at a time.
 
+    With ``n_buckets``, which must stay the same, every folder is partitioned by a hash of the first
+    key column. A few keys can then be looked up without reading the rest.
+
     Nothing is deleted. Folders before the latest snapshot only serve as the record of their
     labels, so those of a stream may be expired.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        compact_after: int = 16,
+        n_buckets: int = 1,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.compact_after = compact_after
+        self.n_buckets = n_buckets
 
     def labels(self) -> list[str]:
         """The labels of all finished upserts, oldest first."""
@@ -53,42 +69,65 @@ class KeyedTable:
         if done is None:
             done = self._write(rows, writes, "changes" if writes else "snapshot", label)
             if len(_live([*writes, done])) > self.compact_after:
-                self.compact()
-        return self.spark.read.schema(rows.schema).parquet(done.path)
+                self.compact(like=rows)
+        return self._rows([done], rows)
 
-    def rows_of(self, label: str) -> DataFrame:
+    def rows_of(self, label: str, like: DataFrame | None = None) -> DataFrame:
         """The rows that a finished upsert wrote."""
-        paths = {write.label: write.path for write in reversed(self._writes())}
-        return self.spark.read.parquet(paths[label])
+        return self._rows([next(write for write in self._writes() if write.label == label)], like)
+
+    def look_up(self, keys: DataFrame, like: DataFrame) -> DataFrame:
+        """The current rows whose first key column has a value in the stored table ``keys``."""
+        buckets = None
+        if self.n_buckets > 1:
+            buckets = [str(n) for (n,) in keys.selectExpr(self._bucket()).distinct().collect()]
+        return self._current(like, buckets).join(keys, self.key[0], "semi")
 
     def read(self, like: DataFrame | None = None) -> DataFrame:
         """The current rows, with the columns of the latest upsert or else those of ``like``.
 
         Given ``like``, a table that was never written reads as empty.
         """
+        return self._current(like, None)
+
+    def _current(self, like: DataFrame | None, buckets: list[str] | None) -> DataFrame:
         live = _live(self._writes())
         if not live:
             if like is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
             return like.limit(0)
-        latest = self.spark.read.parquet(live[-1].path) if like is None else like
-        reader = self.spark.read.schema(latest.schema)
-        snapshot = reader.parquet(live[0].path)
+        like = self._rows(live[-1:], None) if like is None else like
+        snapshot = self._rows(live[:1], like, buckets)
         if len(live) == 1:
             return snapshot
-        changes = reader.parquet(*(write.path for write in live[1:]))
+        changes = self._rows(live[1:], like, buckets)
         # Folder numbers are zero-padded, so a later upsert has the greater path.
-        newest_first = f"PARTITION BY {', '.join(self.key)} ORDER BY _metadata.file_path DESC"
+        key = ", ".join(map(quoted, self.key))
+        newest_first = f"PARTITION BY {key} ORDER BY _metadata.file_path DESC"
         current = changes.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age")
         untouched = snapshot.join(changes.select(*self.key), self.key, "anti")
         return current.where("_age = 1").drop("_age").unionByName(untouched)
 
-    def compact(self) -> str:
+    def compact(self, like: DataFrame | None = None) -> str:
         """Write the current rows as one plain Parquet folder, and return its path."""
         writes = self._writes()
         if writes and writes[-1].kind == "snapshot":
             return writes[-1].path
-        return self._write(self.read(), writes, "snapshot", writes[-1].label).path
+        return self._write(self.read(like), writes, "snapshot", writes[-1].label).path
+
+    def _bucket(self) -> str:
+        return f"pmod(xxhash64({quoted(self.key[0])}), {self.n_buckets}) AS {_BUCKET}"
+
+    def _rows(
+        self, writes: list[_Write], like: DataFrame | None, buckets: list[str] | None = None
+    ) -> DataFrame:
+        paths = [write.path for write in writes]
+        if buckets is not None:
+            wanted = f"{_BUCKET}={{{','.join(buckets)}}}"
+            found = (files.matching(self.spark, f"{path}/{wanted}") for path in paths)
+            paths = [folder for folders in found for folder in folders]
+        reader = self.spark.read if like is None else self.spark.read.schema(like.schema)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _writes(self) -> list[_Write]:
         marks = files.matching(self.spark, f"{self.path}/*/_SUCCESS")
@@ -99,7 +138,11 @@ class KeyedTable:
         number = earlier[-1].number + 1 if earlier else 1
         path = f"{self.path}/{number:010d}-{kind}-{label}"
         marked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        rows.write.mode("overwrite").options(**marked).parquet(path)
+        writer = rows.write
+        if self.n_buckets > 1:
+            bucketed = rows.selectExpr("*", self._bucket()).hint("rebalance", _BUCKET)
+            writer = bucketed.write.partitionBy(_BUCKET)
+        writer.mode("overwrite").options(**marked).parquet(path)
         return _Write(path, number, kind, label)
 
 

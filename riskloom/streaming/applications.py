@@ -18,7 +18,7 @@ def stream_csv_ingest(
     """Stream CSV lines into ``forms/accepted`` and ``forms/rejected``; count by file and status."""
     folder = f"{output_folder(spark, out_dir)}/forms"
     forms = parse_forms(stream_table(spark, data_dir, "application_csv"))
-    run(split_appends(forms, split_forms, folder), f"{folder}_progress", every)
+    run(spark, split_appends(forms, split_forms, folder), [folder], every)
     written = {
         name: spark.read.schema(part.schema).parquet(f"{folder}/{name}")
         for name, part in split_forms(forms).items()
@@ -40,7 +40,7 @@ def stream_score_applications(
     applications = stream_table(spark, data_dir, "application_train")
     scored = with_mean_probability(applications, load_models(spark, data_dir, "basic"))
     scores, path = scored.select(APPLICANT, "probability"), f"{out_dir}/live_scores"
-    run(scores.writeStream.format("parquet").option("path", path), f"{path}_progress", every)
+    run(spark, scores.writeStream.format("parquet").option("path", path), [path], every)
     return spark.read.schema(scores.schema).parquet(path)
 
 

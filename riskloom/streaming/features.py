@@ -13,16 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from riskloom.functions.numeric import present
 from riskloom.operators import rollup
 from riskloom.operators.encoding import level_counts
-from riskloom.plans.bureau import (
-    SPAN_SPEC,
-    credit_holders,
-    credit_summaries,
-    credits_of_holders,
-    month_tallies,
-)
+from riskloom.plans.bureau import SPAN_SPEC, credit_holders, credit_summaries, month_tallies
 from riskloom.plans.histories import INSTALLMENT_SPEC, SCHEDULE_VERSION, with_payment_measures
-from riskloom.runtime import output_folder
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.runtime import output_folder, run_together, scratch_path, store
+from riskloom.sources.keyed_table import LOOKUP_BUCKETS, KeyedTable
 from riskloom.sources.schemas import APPLICANT, CREDIT
 from riskloom.sources.tables import read_table, stream_table
 from riskloom.streaming.sinks import run, upserts
@@ -65,7 +59,7 @@ def share_writer(
     """
 
     def update_shares(changed: DataFrame, label: str) -> None:
-        touched = counts.read(like=changed).join(changed, APPLICANT, "semi")
+        touched = counts.look_up(changed, like=changed)
         share = f"n_rows / sum(n_rows) OVER (PARTITION BY {APPLICANT}) AS share"
         shares.upsert(touched.selectExpr("*", share), label)
 
@@ -76,13 +70,30 @@ def share_writer(
 def history_span_writer(
     months: DataFrame, bureau: DataFrame, by_credit: KeyedTable, by_applicant: KeyedTable
 ) -> DataStreamWriter:
-    """Keep the span and length of the monthly history per credit and, from those, per applicant."""
-    links = bureau.select(CREDIT, APPLICANT, "credit_active")
+    """Keep the span and length of the monthly history per credit and, from those, per applicant.
+
+    Who holds which credit is stored once under each of the two keys, for batches to look up.
+    """
+    spark, links = bureau.sparkSession, credit_holders(bureau)
+
+    def links_by(*key: str) -> KeyedTable:
+        table = KeyedTable(spark, scratch_path(spark, "links"), key, n_buckets=LOOKUP_BUCKETS)
+        table.upsert(links, "all")
+        return table
+
+    holders_of, credits_of = run_together(
+        spark,
+        lambda: links_by(CREDIT, APPLICANT, "credit_active"),
+        lambda: links_by(APPLICANT, CREDIT, "credit_active"),
+    )
     features = rollup.statistics(SPAN_SPEC, "buro", copies="copies")
 
     def update_holders(changed: DataFrame, label: str) -> None:
-        touched = credits_of_holders(links, changed, f"{by_applicant.path}_touched")
-        with_months = credit_holders(touched).join(by_credit.read(like=changed), CREDIT)
+        touched = f"{by_applicant.path}_touched"
+        holders = holders_of.look_up(changed, like=links).select(APPLICANT).distinct()
+        holders = store(holders, f"{touched}/applicants")
+        held = store(credits_of.look_up(holders, like=links), f"{touched}/credits")
+        with_months = held.join(by_credit.look_up(held, like=changed), CREDIT)
         by_applicant.upsert(rollup.aggregate(with_months, APPLICANT, features), label)
 
     return upserts(credit_summaries(month_tallies(months), {}), by_credit, then=update_holders)
@@ -95,7 +106,7 @@ def stream_installment_features(
     out_dir = output_folder(spark, out_dir)
     table = KeyedTable(spark, f"{out_dir}/repayment_features", [APPLICANT])
     writer = repayment_writer(stream_table(spark, data_dir, "installments_payments"), table)
-    run(writer, f"{table.path}_progress", every)
+    run(spark, writer, [table.path], every)
     return table.read()
 
 
@@ -106,9 +117,9 @@ def stream_pos_cash_shares(
     out_dir = output_folder(spark, out_dir)
     table = KeyedTable(spark, f"{out_dir}/loan_status_shares", [APPLICANT, "category"])
     snapshots = stream_table(spark, data_dir, "pos_cash_balance", needs=["loan_status"])
-    counts = KeyedTable(spark, f"{out_dir}/loan_status_counts", table.key)
+    counts = KeyedTable(spark, f"{out_dir}/loan_status_counts", table.key, n_buckets=LOOKUP_BUCKETS)
     writer = share_writer(snapshots, "loan_status", counts, table)
-    run(writer, f"{table.path}_progress", every)
+    run(spark, writer, [table.path, counts.path], every)
     return table.read()
 
 
@@ -118,13 +129,10 @@ def stream_bureau_months(
     """Stream the bureau months through the known credits into ``history_spans``, and return it."""
     out_dir = output_folder(spark, out_dir)
     table = KeyedTable(spark, f"{out_dir}/history_spans", [APPLICANT])
-    writer = history_span_writer(
-        stream_table(spark, data_dir, "bureau_balance"),
-        read_table(spark, data_dir, "bureau"),
-        KeyedTable(spark, f"{out_dir}/credit_spans", [CREDIT]),
-        table,
-    )
-    run(writer, f"{table.path}_progress", every)
+    spans = KeyedTable(spark, f"{out_dir}/credit_spans", [CREDIT], n_buckets=LOOKUP_BUCKETS)
+    months = stream_table(spark, data_dir, "bureau_balance")
+    writer = history_span_writer(months, read_table(spark, data_dir, "bureau"), spans, table)
+    run(spark, writer, [table.path, spans.path], every)
     return table.read()
 
 

@@ -1,19 +1,51 @@
 """Running streams so that they can be stopped and restarted without losing or repeating rows."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskloom import files
 from riskloom.sources.keyed_table import KeyedTable
 
+_OWNER_FILE = "_STREAM_ID"
 
-def run(writer: DataStreamWriter, progress_dir: str, every: str | None) -> None:
-    """Run a stream from where it last stopped: until it has caught up, or at an interval."""
+
+class LostProgressError(RuntimeError):
+    """An output was written under other progress, so going on would lose or repeat rows."""
+
+
+def run(
+    spark: SparkSession, writer: DataStreamWriter, outputs: Sequence[str], every: str | None
+) -> None:
+    """Run a stream from where it last stopped: until it has caught up, or at an interval.
+
+    ``outputs`` are the folders that it writes. Its progress is kept beside the first.
+    """
+    progress_dir = f"{outputs[0]}_progress"
+    _claim(spark, progress_dir, outputs)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer.option("checkpointLocation", progress_dir).trigger(**trigger).start().awaitTermination()
 
 
+def _claim(spark: SparkSession, progress_dir: str, outputs: Sequence[str]) -> None:
+    """Give the progress an id, and mark the outputs with it before anything is written to them."""
+
+    def owner(folder: str) -> str | None:
+        path = f"{folder}/{_OWNER_FILE}"
+        return files.read_text(spark, path) if files.exists(spark, path) else None
+
+    stream_id = owner(progress_dir) or uuid.uuid4().hex
+    has_begun = files.holds_data(spark, f"{progress_dir}/offsets")
+    for folder in outputs:
+        if files.holds_data(spark, folder) and not (has_begun and owner(folder) == stream_id):
+            raise LostProgressError(f"{folder} was written under other progress than its stream's")
+    for folder in (progress_dir, *outputs):
+        if owner(folder) != stream_id:
+            files.write_text(spark, f"{folder}/{_OWNER_FILE}", stream_id)
+
+
 def upserts(
     rows: DataFrame, table: KeyedTable, then: Callable[[DataFrame, str], object] | None = None
 ) -> DataStreamWriter:
@@ -25,7 +57,7 @@ def upserts(
     def handle(batch: DataFrame, batch_id: int) -> None:
         label, finished = f"batch-{batch_id}", table.labels()
         if label in finished[:-1]:
-            raise RuntimeError(f"{table.path} is ahead of its stream; was its progress lost?")
+            raise LostProgressError(f"{table.path} is ahead of its stream")
         if label in finished:
             # The rows are stored already, but computing them is what moves the state forward.
             batch.write.format("noop").mode("append").save()

@@ -1,5 +1,6 @@
 """Stored features after stops, repeats and late deliveries."""
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -8,6 +9,7 @@ from unittest.mock import Mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from riskloom.cli import jobs
 from riskloom.definitions import definition
@@ -15,11 +17,10 @@ from riskloom.operators.encoding import fit_vocabulary
 from riskloom.plans.applications import application_block, fit_encoding
 from riskloom.plans.bureau import bureau_block, read_bureau
 from riskloom.plans.incremental import BureauStore, RepaymentStore
-from riskloom.runtime import output_folder
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import read_table, stream_table
 from riskloom.streaming.features import stream_pos_cash_shares
-from riskloom.streaming.sinks import run
+from riskloom.streaming.sinks import LostProgressError, run
 from tests.support import assert_same_rows, copy_tables, run_sql
 
 
@@ -28,12 +29,12 @@ class Stopped(Exception):
 
 
 def stop_after_upsert(patch: pytest.MonkeyPatch, stop_label: str) -> None:
-    """Make the run end just after the first upsert with a given label."""
+    """Make the run end just after the first upsert whose label starts like that."""
     upsert = KeyedTable.upsert
 
     def upsert_then_stop(table, rows, label):
         stored = upsert(table, rows, label)
-        if label == stop_label:
+        if label.startswith(stop_label):
             raise Stopped
         return stored
 
@@ -54,6 +55,30 @@ def test_merging_goes_on_after_a_stop_and_takes_no_year_twice(spark, rough_dir,
     assert_same_rows(repayments.features(), wanted)
 
 
+def test_new_rows_in_a_merged_year_are_an_error(spark, tiny_dir, tmp_path):
+    payments = read_table(spark, tiny_dir, "installments_payments")
+    year = payments.where("received_at >= '2024-01-01 00:00:00Z'")
+    repayments = RepaymentStore(spark, str(tmp_path))
+    assert repayments.merge(year.where("received_at < '2024-07-01'")) == [2024]
+    with pytest.raises(ValueError, match="2024 was merged with"):
+        repayments.merge(year)
+
+
+@pytest.mark.parametrize("delivery", ["max", "min"], ids=["latest", "backdated"])
+def test_a_delivery_split_over_two_runs_equals_a_full_rebuild(spark, tiny_dir, tmp_path, delivery):
+    bureau, balance = read_bureau(spark, tiny_dir)
+    (moment,) = balance.selectExpr(f"unix_micros({delivery}(received_at))").first()
+    second_half = balance.where("months_balance > -4")
+    months = balance.union(second_half.withColumn("received_at", F.timestamp_micros(F.lit(moment))))
+    stored = BureauStore(spark, str(tmp_path))
+    stored.catch_up(bureau, balance)
+    stored.catch_up(bureau, months)
+    rebuilt = bureau_block(bureau, months, fit_vocabulary(bureau), fit_vocabulary(months))
+    assert_same_rows(stored.block(), rebuilt)
+    with pytest.raises(ValueError, match="no longer has"):
+        stored.catch_up(bureau, balance)
+
+
 def test_a_refresh_with_new_statuses_equals_a_full_rebuild(spark, tiny_dir, tmp_path):
     bureau, balance = read_bureau(spark, tiny_dir)
     credit, holder = bureau.dropna(subset="sk_id_curr").select("sk_id_bureau", "sk_id_curr").first()
@@ -130,20 +155,31 @@ def test_a_running_stream_takes_files_that_arrive_after_its_start(spark, tiny_di
     assert_same_rows(job.result(), run_sql(definition("stream_pos_cash_shares"), tiny_dir))
 
 
-def test_a_stream_without_its_progress_refuses_a_filled_table(spark, tiny_dir, tmp_path):
-    out_dir = output_folder(spark, str(tmp_path))
-    table = KeyedTable(spark, f"{out_dir}/loan_status_counts", ["id"])
-    for label in ("batch-0", "batch-1"):
-        table.upsert(spark.range(1), label)
-    with pytest.raises(StreamingQueryException, match="ahead of its stream"):
-        stream_pos_cash_shares(spark, tiny_dir, out_dir)
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_without_its_progress_refuses_its_output(spark, tiny_dir, tmp_path, name):
+    jobs()[name](spark, tiny_dir, str(tmp_path / "whole"))
+    progress = shutil.ignore_patterns("*_progress")
+    shutil.copytree(tmp_path / "whole", tmp_path / "bare", ignore=progress)
+    with pytest.raises(LostProgressError):
+        jobs()[name](spark, tiny_dir, str(tmp_path / "bare"))
+
+
+def test_looking_one_applicant_up_reads_only_their_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], n_buckets=8)
+    table.upsert(spark.range(100).selectExpr("id", "0 AS n"), "all")
+    changed = table.upsert(spark.range(7, 8).selectExpr("id", "1 AS n"), "one")
+    found = table.look_up(changed, like=changed)
+    assert found.collect() == [(7, 1)] and table.read().count() == 100
+    assert len({Path(path).parent.name for path in found.inputFiles()}) == 1
+    assert table.look_up(changed.limit(0), like=changed).count() == 0
 
 
 def test_the_applicant_block_is_the_same_on_a_stream(spark, tiny_dir, tmp_path):
     at_rest = read_table(spark, tiny_dir, "application_train")
     learned = fit_encoding(at_rest)
     streamed = application_block(stream_table(spark, tiny_dir, "application_train"), learned)
-    run(streamed.writeStream.option("path", str(tmp_path / "block")), str(tmp_path / "done"), None)
+    path = str(tmp_path / "block")
+    run(spark, streamed.writeStream.option("path", path), [path], None)
     wanted = application_block(at_rest, learned).toArrow()
     found = spark.read.parquet(str(tmp_path / "block")).toArrow()
     assert_same_rows(found.select(wanted.column_names), wanted)
