@@ -75,7 +75,9 @@ def text_chunks(
             yield batch[portion]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[pa.RecordBatch]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, size: int
+) -> Iterator[pa.RecordBatch]:
     """Recut batches sorted by ``key`` into about ``size`` rows each, without splitting a key."""
     waiting = []
     for batch in batches:

@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         first = F.xxhash64(F.lit(len(rounds) // _ROUNDS_PER_ORDER), "label")
         choices = links.selectExpr("explode(array(a, b)) AS node", "array(a, b) AS ends")
         choices = choices.selectExpr("node", "explode(ends) AS label")
-        names = stored(choices.groupBy("node").agg(F.min_by("label", first).alias("label")), "names")
+        names = choices.groupBy("node").agg(F.min_by("label", first).alias("label"))
+        names = stored(names, "names")
         renamed = relabel(relabel(links, "a", names), "b", names)
         links = stored(distinct_links(renamed, "a", "b"), "links")
         rounds.append(names)

@@ -51,7 +51,8 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 def attach(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join findings to documents by ``key``. A document's own columns are the struct ``row``."""
     row = F.struct(*map(quoted, documents.columns))
-    return documents.select(document_key().alias("key"), row.alias("row")).join(findings, "key", how)
+    keyed = documents.select(document_key().alias("key"), row.alias("row"))
+    return keyed.join(findings, "key", how)
 
 
 def total_bytes(texts: DataFrame) -> int:

@@ -21,20 +21,24 @@ class Kind(NamedTuple):
     name: str
     pattern: str
     min_length: int = 1
+    needs_sign: bool = True
 
 
+# Most kinds cannot match or be linked in a text without any of these, which is quick to tell.
+_SIGNS = (":", "=", "AKIA")
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
 _NEW_WORD = "(?<![A-Za-z])"
+_LOGIN_NAMES = "user(?:_?name)?|login|uid|(?:client|key|app|account)_?(?:id|name)"
 
 STRONG_KINDS = (
     Kind("assign", rf"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", 6),
     Kind("access", "(AKIA[A-Z0-9]{16,})"),
-    Kind("hex", "([0-9a-f]{24,})"),
+    Kind("hex", "([0-9a-f]{24,})", needs_sign=False),
 )
 WEAK_KINDS = (
     Kind(
         "login",
-        rf"(?:{_NEW_WORD}(?i:user(?:_?name)?|login|uid|(?:client|key|app|account)_?(?:id|name)){_IS}"
+        rf"(?:{_NEW_WORD}(?i:{_LOGIN_NAMES}){_IS}"
         r"|://(?=[\w.%-]++:[^\s/@:]++@))([\w.%@-]{2,})",
     ),
     Kind(
@@ -62,8 +66,6 @@ COMPLEMENTS = {
 }
 
 _SCOPE_BREAK = Kind("break", r"(\n[\t\r\x20]*+\n|\n(?=\[))")
-# A text without any of these can hold nothing but bare hexadecimal strings.
-_SIGNS = (":", "=", "AKIA")
 _SPAN = ("start", "rank", "end", "kind", "scope")
 
 
@@ -98,7 +100,8 @@ def redact_secrets(documents: DataFrame, reach: int = 200, mask: str = "[REDACTE
     gap = F.struct(F.coalesce("covered", F.lit(0)).alias("start"), F.col("start").alias("end"))
     opens_run = F.col("covered").isNull() | (F.col("start") > F.col("covered"))
     cuts = parts.groupBy("key").agg(
-        F.sort_array(F.collect_list(F.when(opens_run, gap))).alias("gaps"), F.max("end").alias("tail")
+        F.sort_array(F.collect_list(F.when(opens_run, gap))).alias("gaps"),
+        F.max("end").alias("tail"),
     )
 
     # Four bytes per character make each cut independent of how far into the text it lies.
@@ -130,7 +133,7 @@ def _match_lengths(kind: Kind) -> Column:
         "span": F.regexp_extract_all(text, pattern, 1),
     }
     lengths = (F.transform(found, F.char_length).alias(name) for name, found in pieces.items())
-    may_match = F.lit(True) if kind.name == "hex" else F.col("has_sign")
+    may_match = F.col("has_sign") if kind.needs_sign else F.lit(True)
     return F.when(may_match & text.rlike(kind.pattern), F.arrays_zip(*lengths))
 
 

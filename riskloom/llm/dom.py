@@ -153,7 +153,9 @@ class Page:
     def _add_text(self, text: str) -> None:
         inside = self._open[-1]
         if not inside.is_hidden:
-            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            if "&" in text:
+                text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+            self._pieces.append(text)
             if inside.is_link:
                 self._n_linked += len(text.strip())
 
@@ -171,7 +173,8 @@ class Page:
         is_block = tag in _KINDS or tag == "hr" or "-" in tag
         if is_block:
             self._end_text()
-            while (unclosed := self._open[-1].block_tag) == "p" or unclosed in _ENDED_BY.get(tag, ()):
+            ends = _ENDED_BY.get(tag, ())
+            while (unclosed := self._open[-1].block_tag) == "p" or unclosed in ends:
                 self._end(unclosed)
         if tag == "hr":
             return

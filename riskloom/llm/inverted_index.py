@@ -74,7 +74,7 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _to_planes(values: np.ndarray) -> bytes:
-    """32-bit integers with all first bytes together, then all second ones, which compresses well."""
+    """32-bit integers as all their first bytes, then all second ones, which compresses well."""
     return values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
@@ -119,7 +119,7 @@ class _Segment:
         return np.minimum(found - (term << 32), _NOWHERE)
 
     def matches(self, phrases: np.ndarray, slop: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Phrase number, start and end of the matches of a matrix with a row of terms per phrase."""
+        """Phrase number, start and end of each match of ``phrases``, given as rows of terms."""
         by_rarity = np.argsort(self._frequencies[phrases], axis=1)
         rarest = phrases[np.arange(len(phrases)), by_rarity[:, 0]]
         counts = self._frequencies[rarest]

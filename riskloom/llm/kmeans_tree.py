@@ -52,7 +52,8 @@ class KMeansTree:
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always taking the nearest centre."""
-        leaves, pending = np.empty(len(vectors), dtype=np.int32), [(self.root, np.arange(len(vectors)))]
+        leaves = np.empty(len(vectors), dtype=np.int32)
+        pending = [(self.root, np.arange(len(vectors)))]
         while pending:
             node, rows = pending.pop()
             if isinstance(node, int):
@@ -71,7 +72,8 @@ class KMeansTree:
             if isinstance(node, int):
                 yield node
             else:
-                for promise, child in zip((node.centres @ query + node.hopes).tolist(), node.children):
+                promises = node.centres @ query + node.hopes
+                for promise, child in zip(promises.tolist(), node.children):
                     heapq.heappush(queue, (-promise, next(arrival), child))
 
 

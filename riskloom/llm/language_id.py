@@ -1,7 +1,6 @@
 """Learning languages from labelled documents, and naming the language of every document."""
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

@@ -23,14 +23,18 @@ _LEAST_STEPS = 600
 _LEARNING_RATE = 0.1
 # A step sees so many subwords of each text, in turn, so that short texts are learned too.
 _SUBWORDS_PER_STEP = (8, 32, 128)
+
 _CALIBRATION_EVERY = 5
+_SHARPNESSES = np.geomspace(0.05, 20, 27)
+_HALF_COUNTS = np.geomspace(1, 256, 5)
 
 
 class Subwords:
     """The byte n-grams of the lower-cased words of some texts, each word between two spaces."""
 
     def __init__(self, texts: pa.Array):
-        words, self._n_words = arrays.split_words(arrays.translate(pc.utf8_lower(texts), _LETTER_BYTES))
+        letters = arrays.translate(pc.utf8_lower(texts), _LETTER_BYTES)
+        words, self._n_words = arrays.split_words(letters)
         coded = words.dictionary_encode()
         data, bounds = arrays.raw_bytes(pc.binary_join_element_wise(" ", coded.dictionary, " ", ""))
         per_size = np.maximum(np.diff(bounds)[:, None] - _SUBWORD_BYTES + 1, 0)
@@ -93,7 +97,9 @@ class LanguageModel:
         basis, classifier = np.linalg.qr(classifier)
         seen = np.bincount(buckets[~held].ravel(), minlength=1 << _BUCKET_BITS) > 0
         model = cls(languages.tolist(), basis.T @ embeddings.T, classifier, seen.astype(np.float32))
-        return model._calibrated(buckets[held], counts[held], targets[held]) if held.any() else model
+        if not held.any():
+            return model
+        return model._calibrated(buckets[held], counts[held], targets[held])
 
     def _calibrated(self, buckets: np.ndarray, counts: np.ndarray, targets: np.ndarray) -> Self:
         """Choose the scaling with the least log loss, against Platt's softened targets."""
@@ -103,7 +109,7 @@ class LanguageModel:
         min_seen = float(np.median(self.seen[buckets].mean(axis=1)) + self.seen.mean()) / 2
         trials = (
             replace(self, sharpness=sharpness, half_count=half_count, min_seen=min_seen)
-            for sharpness, half_count in product(np.geomspace(0.05, 20, 27), np.geomspace(1, 256, 5))
+            for sharpness, half_count in product(_SHARPNESSES, _HALF_COUNTS)
         )
 
         def loss(trial: Self) -> float:

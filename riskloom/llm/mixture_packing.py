@@ -44,7 +44,7 @@ class RoundRobin:
     grain: int = 1
 
     def credit(self, rounds: np.ndarray) -> np.ndarray:
-        """The credit per unit of weight after so many rounds. Empty queues leave theirs to others."""
+        """The credit per unit of weight after so many rounds. Empty queues pass theirs on."""
         order = np.argsort(self.sizes / self.weights, kind="stable")
         sizes, weights = self.sizes[order], self.weights[order]
         drained, sharing = np.cumsum(sizes) - sizes, np.cumsum(weights[::-1])[::-1]

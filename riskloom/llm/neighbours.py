@@ -82,8 +82,8 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and the recall lie in (0, 1]")
-    queries = _usable(queries, index.width).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    queries = stored(queries, "queries")
+    by_id = _usable(queries, index.width).groupBy("vec_id")
+    queries = stored(by_id.agg(F.min("embedding").alias("embedding")), "queries")
     n_visits = calibrate_visits(index, bounded_sample(queries, n_probes), k, recall)
     _log.info("each query visits %d of %d leaves", n_visits, index.tree.n_leaves)
     visits = queries.mapInArrow(
@@ -96,12 +96,13 @@ def nearest_neighbours(
 
 
 def calibrate_visits(index: VectorIndex, probes: pa.Table, k: int, recall: float) -> int:
-    """Widen the number of visited leaves until it finds ``recall`` of the probes' true neighbours."""
+    """Widen the leaf visits until they find ``recall`` of the probes' true neighbours."""
     if not len(probes):
         return index.tree.n_leaves
     ids, vectors = probes["vec_id"].to_numpy(), _unit_vectors(probes, index.width)
     everywhere = _entries(ids, -1, vectors)
-    exact = index.blocks.mapInArrow(partial(_score_blocks, index.width, k, everywhere), _SCORE_SCHEMA)
+    score_all = partial(_score_blocks, index.width, k, everywhere)
+    exact = index.blocks.mapInArrow(score_all, _SCORE_SCHEMA)
     truth, wanted = _best(exact, k).collect(), {probe: [] for probe in ids.tolist()}
     for row in truth:
         wanted[row.query_id].append(row.cell * index.leaves_per_cell + row.leaves.bit_length() - 1)
@@ -121,7 +122,7 @@ def _usable(vectors: DataFrame, width: int | None = None) -> DataFrame:
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
     # Looking for a value that a finite vector lacks gives null exactly if a component is null.
     is_complete = ~F.array_contains("embedding", math.inf)
-    rows = rows.where(F.col("vec_id").isNotNull() & is_complete & (largest > 0) & (largest < math.inf))
+    rows = rows.dropna(subset="vec_id").where(is_complete & (largest > 0) & (largest < math.inf))
     return rows if width is None else rows.where(F.size("embedding") == width)
 
 

@@ -59,7 +59,7 @@ class PageBatch:
         return np.arange(len(chosen)) == chosen
 
     def _nearest_containers(self) -> np.ndarray:
-        """Paragraphs, lists and tables belong to what is around them, unless they lay out a page."""
+        """Paragraphs, lists and tables belong to what holds them, unless they lay out a page."""
         forest = self.forest
         holds_prose = forest.below(np.isin(self.kinds, [Kind.PARAGRAPH, Kind.HEADLINE])) > 1
         is_container = np.isin(self.kinds, _CONTAINERS) | ((self.kinds == Kind.ITEM) & holds_prose)

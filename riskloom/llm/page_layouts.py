@@ -5,6 +5,7 @@ crawl's own markup cannot: layouts without telling tags or names, and clutter in
 """
 
 import random
+from functools import partial
 
 from riskloom.llm.dom import LABEL_ATTRIBUTE
 
@@ -39,11 +40,12 @@ class _Layout:
     def page(self) -> str:
         article, sidebar = self._article(), self._maybe(0.6, self._sidebar)
         comments = self._maybe(0.4, self._comments)
-        columns = [self._part("main", article + comments) if self._odds(0.5) else article + comments]
+        story = article + comments
+        columns = [self._part("main", story) if self._odds(0.5) else story]
         columns.insert(self._rng.randint(0, 1), sidebar)
         middle = "".join(columns)
         if self._odds(0.1):
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
+            middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         elif self._odds(0.4):
             middle = self._part("main", middle)
         above = [self._maybe(0.7, part) for part in (self._header, self._notice, self._advert)]
@@ -95,7 +97,8 @@ class _Layout:
     def _header(self) -> str:
         menu = self._part("menu", self._link_list())
         name = self._rng.choice(["<div>{}</div>", "<p>{}</p>", '<h1><a href="/">{}</a></h1>'])
-        return self._part("header", name.format(self._words(1, 6)) + menu) if self._odds(0.7) else menu
+        header = self._part("header", name.format(self._words(1, 6)) + menu)
+        return header if self._odds(0.7) else menu
 
     def _notice(self) -> str:
         return self._part("notice", self._remark(), 0)
@@ -128,17 +131,19 @@ class _Layout:
         def items(tag: str, most_words: int) -> str:
             return self._several(2, 4, lambda: f"<{tag}>{self._words(1, most_words)}</{tag}>")
 
+        words = partial(self._words, 2, 40)
         others = [
             self._heading,
             lambda: f"<ul>{items('li', 20)}</ul>",
             lambda: f"<table><tr>{items('th', 2)}</tr><tr>{items('td', 4)}</tr></table>",
-            lambda: f"<blockquote>{self._rng.choice([self._paragraph(), self._words(5, 40)])}</blockquote>",
-            lambda: f"<pre>{self._words(2, 40)}</pre>",
+            lambda: f"<blockquote>{self._maybe(0.5, self._paragraph) or words()}</blockquote>",
+            lambda: f"<pre>{words()}</pre>",
         ]
         clutter = [self._links, self._form]
         if self._style != "bare":
             clutter += [self._advert, self._advert, self._notice, self._sidebar]
-        return self._rng.choice(self._rng.choices([[self._paragraph], others, clutter], [7, 2, 1])[0])()
+        (makers,) = self._rng.choices([[self._paragraph], others, clutter], weights=[7, 2, 1])
+        return self._rng.choice(makers)()
 
     def _article(self) -> str:
         def section() -> str:

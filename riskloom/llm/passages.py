@@ -91,7 +91,7 @@ def remove_repeats(
     its number of ``copies``, and the ``key`` and ``start`` of the ``earliest``. It returns, through
     :func:`spared_runs`, the windows of that earliest copy that stay. The other copies are repeats.
 
-    The result has a row per input row: ``doc_id``, ``n_symbols``, the ``removed`` spans and ``kept``.
+    Returns a row per input row: ``doc_id``, ``n_symbols``, the ``removed`` spans and ``kept``.
     """
     if max_group < 1:
         raise ValueError("max_group must be positive")
@@ -121,7 +121,7 @@ def remove_repeats(
 def split_crowded(
     rows: DataFrame, key: str, limit: int, refinements: Iterable[Callable[[DataFrame], DataFrame]]
 ) -> DataFrame:
-    """Give the rows of each ``key`` with over ``limit`` rows the next refinement, until none has."""
+    """Refine the rows of each ``key`` that has more than ``limit``, until none has."""
     settled = []
     for refine in refinements:
         counts = rows.groupBy(key).count()
@@ -172,7 +172,8 @@ def _choose_cores(windows: Windows, chunk: pa.RecordBatch) -> Iterator[np.ndarra
     symbols, bounds = windows.symbols(chunk["text"])
     ids, digests = (field.to_numpy() for field in chunk["key"].flatten())
     for first in range(0, len(symbols) - windows.length + 1, _TILE):
-        hashes = arrays.hash_grams(symbols[first : first + _TILE + windows.length - 1], windows.core)
+        tile = symbols[first : first + _TILE + windows.length - 1]
+        hashes = arrays.hash_grams(tile, windows.core)
         # With the position in the low bits, the leftmost of equal hashes is the smallest.
         smallest = hashes >> 20 << 20 | np.arange(len(hashes), dtype=np.uint64)
         for step in arrays.doubling_steps(windows.length - windows.core + 1):

@@ -55,7 +55,7 @@ def format_preferences(
     """Pair two tables of turns (``conv_id``, ``turn``, ``role``, ``text``) by conversation.
 
     The longest run of leading turns that agree in role and text is rendered once, as ``prompt``.
-    The rest of each side is ``chosen`` and ``rejected``. Each has its ``_ids`` under ``vocabulary``,
+    The rest of each side is ``chosen`` and ``rejected``. Each has ``_ids`` under ``vocabulary``,
     the content of a ``tiktoken`` rank file. The completions have a ``_mask`` that is true on the
     text and end marker of trained roles. ``is_trainable`` says that both masks select something.
     A marker's spelling inside a text is ordinary text.
@@ -78,7 +78,7 @@ def format_preferences(
         side(F.col("is_chosen")).alias("chosen"), side(~F.col("is_chosen")).alias("rejected")
     )
     earlier = Window.partitionBy("pair").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    differing = parts.select("pair", "part", (F.col("chosen") != F.col("rejected")).alias("differs"))
+    differing = parts.selectExpr("pair", "part", "chosen != rejected AS differs")
     forks = differing.select("pair", "part", F.max("differs").over(earlier).alias("has_forked"))
 
     agreement = F.expr("array_append(zip_with(chosen, rejected, (a, b) -> a <=> b), false)")
@@ -92,7 +92,8 @@ def format_preferences(
             "part",
             n_turns,
             F.slice("chosen", 1, n_turns).alias("prompt"),
-            *(F.slice(name, n_turns + 1, F.size(name)).alias(name) for name in ("chosen", "rejected")),
+            F.slice("chosen", n_turns + 1, F.size("chosen")).alias("chosen"),
+            F.slice("rejected", n_turns + 1, F.size("rejected")).alias("rejected"),
         )
     )
     is_trainable = F.array_contains("chosen_mask", True) & F.array_contains("rejected_mask", True)

@@ -101,7 +101,8 @@ class TreeCrf:
         values = np.zeros(n_features + 4 * n_kinds)
         steps, last_signs = np.full(len(values), 0.1), np.zeros(len(values))
         for _ in range(n_steps):
-            own, shared = features @ values[:n_features], values[n_features:].reshape(-1, 2, 2)[kinds]
+            own = features @ values[:n_features]
+            shared = values[n_features:].reshape(-1, 2, 2)[kinds]
             surplus = sum_product(forest, own + evidence, shared) - sum_product(forest, own, shared)
             of_nodes = (surplus[:, 0, 1] + surplus[:, 1, 1]) @ features
             of_edges = np.bincount(cells, surplus.ravel(), 4 * n_kinds)

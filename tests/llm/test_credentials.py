@@ -11,8 +11,9 @@ from tests.support import plan_of
 
 ACCESS = "AKIA" + "MADEUP0123456789"
 OPAQUE = "madeUp/ForTheTests0nly+xYz123456789"
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 STRONG = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -20,8 +21,10 @@ STRONG = [
 
 def test_strong_spans_are_those_of_the_plain_patterns(spark, tmp_path):
     rng = random.Random(5)
-    bits = ["Token", "api_KEY", "ſecret", ": ", "=", "'", " ", "\n\n", "😀é", "abc123", "f" * 12, ACCESS, "AKIA"]
-    rows = [(i, "".join(rng.choices(bits, k=40))) for i in range(300)] + odd_rows(f"token={'a' * 30}")
+    bits = ["Token", "api_KEY", "ſecret", ": ", "=", "'", " ", "\n\n", "😀é", "abc123", "f" * 12]
+    bits += [ACCESS, "AKIA"]
+    rows = [(i, "".join(rng.choices(bits, k=40))) for i in range(300)]
+    rows += odd_rows(f"token={'a' * 30}")
     rows.append((300, f"{prose(1, 100_000)} " + "é token = abcdef " * 5_000))
     expected = []
     for doc_id, text in rows:
@@ -50,7 +53,7 @@ def test_weak_parts_need_a_complement_in_their_scope(spark):
         "[a]\nuser = ann\n[b]\npwd = h0rse": [],
         "user = ann\nhost = db.example": [],
         "😀 user = ann\npwd = h0rse": [("login", "ann"), ("passphrase", "h0rse")],
-        "host: db.example:5432 token=abcdef": [("endpoint", "db.example:5432"), ("assign", "abcdef")],
+        "host: db.test:5432 token=abcdef": [("endpoint", "db.test:5432"), ("assign", "abcdef")],
         "pg://ann:h0rse@db.example/x": [
             ("login", "ann"),
             ("passphrase", "h0rse"),
@@ -75,4 +78,5 @@ def test_redaction_changes_only_the_spans(spark):
     assert sorted(repr(tuple(row)[:3]) for row in redacted.collect()) == sorted(
         repr((row[0], masked, len(masked)) if row[1] == text else row) for row in rows
     )
-    assert redact_secrets(documents(spark, [])).count() == find_secrets(documents(spark, [])).count() == 0
+    empty = documents(spark, [])
+    assert redact_secrets(empty).count() == find_secrets(empty).count() == 0

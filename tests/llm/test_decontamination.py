@@ -50,23 +50,28 @@ def test_search_finds_what_a_scan_finds(spark, window, slop):
 
 def test_contamination_of_odd_rows(spark):
     question = prose(1, 25)
-    items = [(10, question), (9, question), (9, "Two Words"), (None, "another"), (3, None), (4, "?!")]
-    rows = [(1, f"{prose(2, 100_000)} {question.title()}"), (2, prose(1, 9)), (3, "two,\nWORDS two")]
+    items = [(10, question), (9, question), (9, "Two Words")]
+    items += [(None, "another"), (3, None), (4, "?!")]
+    rows = [(1, f"{prose(2, 100_000)} {question.title()}"), (2, prose(1, 9)), (3, "two,\nWORDS")]
     rows += [(4, "words"), (5, f"{prose(1, 10)} x"), *odd_rows(f"x {question} y")]
     expected = []
     for doc_id, text in rows:
-        hits = [("" if item_id is None else str(item_id), hits_of(text, item, 10)) for item_id, item in items]
+        hits = [(str(item_id or ""), hits_of(text, item, 10)) for item_id, item in items]
         n_hit = len(set().union(*(hit for _, hit in hits)))
-        expected.append((doc_id, len(words_of(text)), n_hit, *sorted({name for name, hit in hits if hit})))
+        names = sorted({name for name, hit in hits if hit})
+        expected.append((doc_id, len(words_of(text)), n_hit, *names))
     table, benchmark = documents(spark, rows), documents(spark, items, ITEMS)
     found = contamination(table, benchmark).collect()
-    assert Counter((row.doc_id, row.n_words, row.n_hit, *row["items"]) for row in found) == Counter(expected)
+    found = [(row.doc_id, row.n_words, row.n_hit, *row["items"]) for row in found]
+    assert Counter(found) == Counter(expected)
 
     kept = drop_contaminated(table, benchmark)
     assert kept.dtypes == table.dtypes
-    assert Counter(row.doc_id for row in kept.collect()) == Counter(row[0] for row in expected if not row[2])
+    clean = [doc_id for doc_id, _, n_hit, *_ in expected if not n_hit]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(clean)
 
 
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), documents(spark, [(1, "a")], ITEMS)).count() == 0
-    assert drop_contaminated(documents(spark, [(1, "a"), (2, None)]), documents(spark, [], ITEMS)).count() == 2
+    table = documents(spark, [(1, "a"), (2, None)])
+    assert drop_contaminated(table, documents(spark, [], ITEMS)).count() == 2

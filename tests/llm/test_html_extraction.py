@@ -21,17 +21,19 @@ SCHEMA = "page_id bigint, url string, html string"
 TITLE, FIRST, SECOND, OTHER = "The title", prose(1, 60), prose(2, 45), prose(3, 25)
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}<p>Short.</p><p>{SECOND}</p>"
 MENU = "<ul>" + '<li><a href="/x">Some section</a>' * 5 + "</ul>"
+REPLY = f"<div><b>Ann</b><p>{OTHER}</p></div>"
+FRAGMENTS = "<p> </p> <li> <td> <tr> <a> </a> <div> </div> <h1> <!-- < x &".split()
 # Made-up pages, written independently of the layouts that the model learns from.
 PAGES = [
     f"<header><h1>Site</h1><nav>{MENU}</nav></header><main>{STORY}</main><footer>{OTHER}</footer>",
     f'<div id="top">{MENU}</div><div class="x1">{STORY}</div><div class="x2">© Someone 2020</div>',
-    f'<article>{STORY}<section id="comments"><h2>Replies</h2>{f"<p>{OTHER}</p>" * 40}</section></article>',
+    f'<article>{STORY}<section id="comments"><h2>Replies</h2>{f"<p>{OTHER}</p>" * 40}</article>',
     f"<table><tr><td>{MENU}<td>{STORY}<td>{MENU}</table><p>All rights reserved.",
     f'<form><div class="with-sidebar"><div>{STORY}</div><aside><p>{OTHER}</aside></div></form>',
     f'<div class="cookieNotice"><p>{OTHER}</p><button>OK</button></div>{STORY}<nav>{MENU}</nav>',
-    f'<div class="post"><h1>{TITLE}</h1><div><p>{FIRST}</p><div class="ad-slot"><p>{OTHER}</p></div>'
+    f'<div class="post"><h1>{TITLE}</h1><div><p>{FIRST}</p><div class="ad-slot"><p>{OTHER}</div>'
     f"<p>Short.</p><p hidden>{OTHER}</p><p>{SECOND}</p><div><h3>More</h3>{MENU}</div></div></div>",
-    f"<div>{MENU}</div><div><div>{STORY}</div><div>{f'<div><b>Ann</b><p>{OTHER}</p></div>' * 9}</div></div>",
+    f"<div>{MENU}</div><div><div>{STORY}</div><div>{REPLY * 9}</div></div>",
 ]
 
 
@@ -55,7 +57,7 @@ def test_message_passing_equals_enumeration():
     ("source", "blocks"),
     [
         ("<p>a<b>b<br>c<p> d\n\te </p>f", ["ab c", "d e", "f"]),
-        ('<script>x="</p>"</SCRIPT><!-- <p>no --><p title="a>b">1 < 2 &amp;lt; &#x41;', ["1 < 2 &lt; A"]),
+        ('<script>x="</p>"</SCRIPT><!-- <p>no --><p id="a>b">1 < &amp;lt; &#x41;', ["1 < &lt; A"]),
         ("<div>a<span style='display: none'>b</span>c<hr>d</span></div></div>e", ["ac", "d", "e"]),
         ("<div>" * 5_000 + "deep", ["deep"]),
         ("&#" + "9" * 5_000 + ";", ["\ufffd"]),
@@ -67,7 +69,7 @@ def test_blocks_of_broken_markup(source, blocks):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a> </a> <div> </div> <h1> <!-- < x &".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_has_a_result(model, pieces):
     assert len(main_texts(["".join(pieces)], model)["text"]) == 1
 

@@ -15,7 +15,7 @@ ALPHABETS = {"aa": "aeiklmnot", "bb": "aeiubdgrs", "cc": "абвгдеиок"}
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(i, prose(i, 80, letters), lang) for i in range(40) for lang, letters in ALPHABETS.items()]
+    rows = [(i, prose(i, 80, ALPHABETS[lang]), lang) for i in range(40) for lang in ALPHABETS]
     rows += [(1, None, "dd"), (2, "123", "dd"), (None, "unlabelled", None), rows[0]]
     return train_language_model(documents(spark, rows, SCHEMA), max_examples=100)
 
@@ -33,8 +33,8 @@ def test_held_out_documents_are_named_with_honest_scores(spark, small_dir):
 
 def test_verdicts_on_odd_texts(spark, model):
     late_majority = f"{prose(1, 50_000, ALPHABETS['aa'])} {prose(2, 150_000, ALPHABETS['bb'])}"
-    texts = [None, "", "12 — 34 ²", late_majority, prose(99, 30, "αβγδεζηθ"), prose(99, 30, "АБВГД")]
-    found = documents(spark, enumerate(texts)).select("doc_id", language_of(model)).orderBy("doc_id")
+    texts = [None, "", "12 — 34 ²", late_majority, prose(9, 30, "αβγδεζηθ"), prose(9, 30, "АБВГД")]
+    found = documents(spark, enumerate(texts)).select("doc_id", language_of(model)).sort("doc_id")
     verdicts = [row[1] for row in found.collect()]
     assert model.languages == list(ALPHABETS)
     assert verdicts[:3] == [("und", 0.0, True)] * 3

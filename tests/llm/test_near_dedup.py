@@ -70,7 +70,8 @@ def test_classes_are_the_components_of_all_similar_pairs(spark):
     rows, bags = similar_rows(), []
     for _, text in rows:
         words = (text or "").lower().split()
-        bags.append(Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, bool(words)))))
+        n_shingles = max(len(words) - 4, bool(words))
+        bags.append(Counter(tuple(words[i : i + 5]) for i in range(n_shingles)))
     classes, sizes = [{number} for number in range(len(rows))], [bag.total() for bag in bags]
     for one, other in combinations(sorted(range(len(rows)), key=sizes.__getitem__), 2):
         shared = (bags[one] & bags[other]).total()
@@ -89,7 +90,8 @@ def test_one_row_of_each_class_stays_with_its_columns(spark):
     table = documents(spark, odd_rows(prose(1, 30)))
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
-    assert Counter(row.doc_id for row in kept.collect()) == Counter([900, 901, 902, None, 903, 904, 904])
+    wanted = [900, 901, 902, None, 903, 904, 904]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(wanted)
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -42,7 +42,7 @@ def test_clustered_vectors_need_few_visits(spark):
 
 
 def test_ties_and_unusable_vectors(spark):
-    unusable = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
     rows = [*enumerate(unusable), (None, [1.0, 1.0]), (10, [1e300, 1e300]), (10, [1e300, 1e300])]
     rows += [(20 + i, [2.0, 2.0]) for i in range(3_000)] + [(15, [-1.0, 0.0])]
     table = documents(spark, rows, SCHEMA)

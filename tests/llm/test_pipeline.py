@@ -11,19 +11,21 @@ LETTERS = "aeiklmnot"
 
 def run_on(spark, folder, rows, items):
     documents(spark, rows, SCHEMA).write.parquet(str(folder / "documents.parquet"))
-    documents(spark, items, "item_id bigint, text string").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = documents(spark, items, "item_id bigint, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return corpus_pipeline.run(spark, str(folder), str(folder / "out"))
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean, question = [prose(i, 100, LETTERS) for i in range(30)], prose(50, 12, LETTERS)
     texts = [*enumerate(clean), (40, clean[0]), (41, f"{clean[1]} tail")]
-    texts += [(42, f"{prose(42, 100_000, LETTERS)} {question}"), (43, f"{prose(43, 90, LETTERS)} token=abcdef")]
+    texts.append((42, f"{prose(42, 100_000, LETTERS)} {question}"))
+    texts.append((43, f"{prose(43, 90, LETTERS)} token=abcdef"))
     rows = [(*row, "aa", f"source{row[0] % 2}", len(row[1])) for row in texts]
     rows += [(*row, None, None, None) for row in odd_rows(prose(60, 90, LETTERS)) if row[0] != 904]
     pieces = run_on(spark, tmp_path, rows, [(1, question)])
 
-    stages = [spark.read.parquet(str(tmp_path / "out" / name)) for name, _ in corpus_pipeline.STAGES]
+    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
     assert all(stage.dtypes == documents(spark, [], SCHEMA).dtypes for stage in stages[:-1])
     assert [Counter(row.doc_id for row in stage.collect()) for stage in stages[:-1]] == [
         Counter([*range(30), *others])

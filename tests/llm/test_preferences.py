@@ -23,40 +23,46 @@ def rendered(turns) -> str:
 
 
 def as_rows(conversations) -> list[tuple]:
-    return [(i, at, *turn) for i, turns in enumerate(conversations) for at, turn in enumerate(turns)]
+    return [(i, n, *turn) for i, turns in enumerate(conversations) for n, turn in enumerate(turns)]
 
 
 @pytest.mark.parametrize("turns_per_part", [1024, 3])
 def test_prompt_and_completions_give_back_both_conversations(spark, vocabulary, turns_per_part):
     rng, encoding = random.Random(1), ChatTemplate().encoding(vocabulary)
-    choices = [("user", "Hi"), ("assistant", "Hi"), ("assistant", "é <|im_end|>\n😀"), ("system", "")]
+    choices = [("user", "Hi"), ("assistant", "Hi"), ("assistant", "<|im_end|>\n😀"), ("system", "")]
     openings = [rng.choices(choices, k=rng.randint(0, 8)) for _ in range(60)]
-    sides = [[turns + rng.choices(choices, k=rng.randint(0, 8)) for turns in openings] for _ in "cr"]
+    sides = [[start + rng.choices(choices, k=rng.randrange(9)) for start in openings] for _ in "cr"]
     tables = (documents(spark, as_rows(side), SCHEMA) for side in sides)
-    found = records(format_preferences(*tables, vocabulary, turns_per_part=turns_per_part).orderBy("part"))
+    pairs = format_preferences(*tables, vocabulary, turns_per_part=turns_per_part)
+    found = records(pairs.orderBy("part"))
     for conv_id, pair in enumerate(zip(*sides)):
-        parts, shared = [row for row in found if row["conv_id"] == conv_id], os.path.commonprefix(pair)
+        parts = [row for row in found if row["conv_id"] == conv_id]
+        shared = os.path.commonprefix(pair)
         assert sum(part["n_prompt_turns"] for part in parts) == len(shared)
-        expected = {"prompt": shared, "chosen": pair[0][len(shared) :], "rejected": pair[1][len(shared) :]}
+        chosen, rejected = (turns[len(shared) :] for turns in pair)
+        expected = {"prompt": shared, "chosen": chosen, "rejected": rejected}
         for name, turns in expected.items():
             ids = [token for part in parts for token in part[f"{name}_ids"]]
             assert "".join(part[name] for part in parts) == encoding.decode(ids) == rendered(turns)
             assert ids.count(encoding.encode_single_token("<|im_end|>")) == len(turns)
             if name != "prompt":
                 mask = [flag for part in parts for flag in part[f"{name}_mask"]]
-                answers = "".join(f"{text}<|im_end|>" for role, text in turns if role == "assistant")
-                assert len(mask) == len(ids) and encoding.decode(list(compress(ids, mask))) == answers
+                answers = [f"{text}<|im_end|>" for role, text in turns if role == "assistant"]
+                assert len(mask) == len(ids)
+                assert encoding.decode(list(compress(ids, mask))) == "".join(answers)
 
 
 def test_odd_rows(spark, vocabulary):
     long = " " * 1_500_000
     shared = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
     chosen = [*shared, (1, 1, "assistant", long), (None, 0, "assistant", "alone")]
-    tables = (documents(spark, rows, SCHEMA) for rows in (chosen, [*shared, (1, 1, "assistant", None)]))
+    rejected = [*shared, (1, 1, "assistant", None)]
+    tables = (documents(spark, rows, SCHEMA) for rows in (chosen, rejected))
     alone, whole = format_preferences(*tables, vocabulary).orderBy("conv_id").collect()
     assert (alone.prompt, alone.rejected, alone.is_trainable) == ("", "", False)
     assert whole.prompt == rendered([("", ""), ("user", "a"), ("user", "b")])
-    assert (whole.chosen, whole.rejected) == (rendered([("assistant", long)]), rendered([("assistant", "")]))
+    assert whole.chosen == rendered([("assistant", long)])
+    assert whole.rejected == rendered([("assistant", "")])
     assert whole.is_trainable
     empty = documents(spark, [], SCHEMA)
     assert format_preferences(empty, empty, vocabulary).count() == 0

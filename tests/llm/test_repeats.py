@@ -3,6 +3,7 @@
 import os.path
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -29,7 +30,7 @@ def test_the_column_wise_suffix_array_is_sorted(tmp_path_factory, strings, depth
     with RoundFiles(str(folder), block_rows) as files:
         positions, shared = suffix_array(data, bounds, depth, files)
     suffixes = sorted(
-        (bytes(data[at:end]), at) for start, end in zip(bounds, bounds[1:]) for at in range(start, end)
+        (bytes(data[at:end]), at) for start, end in pairwise(bounds) for at in range(start, end)
     )
     texts = [text for text, _ in suffixes]
     assert positions.tolist() == [at for _, at in suffixes]
