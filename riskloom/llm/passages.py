@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskloom.llm import arrays
 from riskloom.llm.corpus import KEY_TYPE, keyed_texts, shuffle_partitions, stored, total_bytes
 
-# What an index reports: runs of window starts that stay.
+# Runs of consecutive windows, each with its document.
 SPARED_SCHEMA = f"key {KEY_TYPE}, run bigint"
 
 _TILE = 1 << 16
@@ -96,7 +96,7 @@ def remove_repeats(
     if max_group < 1:
         raise ValueError("max_group must be positive")
     texts = keyed_texts(documents)
-    suspects = stored(_suspect_runs(texts, windows), "suspects")
+    suspects = _suspect_runs(texts, windows)
     found = texts.join(suspects, "key").mapInArrow(
         partial(_cut_passages, windows),
         "passage binary, n_windows int, core_start int, copies bigint, "
@@ -155,16 +155,15 @@ def _unpack(run):
 
 def _suspect_runs(texts: DataFrame, windows: Windows) -> DataFrame:
     """Per document ``key``, the runs of windows whose core occurs more than once in the corpus."""
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(cores, total_bytes(texts) // _TEXT_BYTES_PER_BUCKET)
-    return (
-        texts.select("key", "text")
-        .mapInArrow(partial(_deal_cores, windows, n_buckets), "bucket int, cores binary")
-        .repartitionById(n_buckets, "bucket")
-        .mapInArrow(_repeated_cores, SPARED_SCHEMA)
-        .groupBy("key")
-        .agg(F.collect_set("run").alias("suspect"))
-    )
+    n_tasks = texts.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(n_tasks, total_bytes(texts) // _TEXT_BYTES_PER_BUCKET)
+    deal = partial(_deal_cores, windows, n_buckets)
+    dealt = texts.select("key", "text").mapInArrow(deal, "bucket int, cores binary")
+    # A core's bucket can depend on the order of rows, so a repeated task must not deal anew.
+    with stored_for_now(dealt, "cores") as blocks:
+        buckets = blocks.repartitionById(n_buckets, "bucket")
+        runs = buckets.mapInArrow(_repeated_cores, SPARED_SCHEMA)
+        return stored(runs.groupBy("key").agg(F.collect_set("run").alias("suspect")), "suspects")
 
 
 def _choose_cores(windows: Windows, chunk: pa.RecordBatch) -> Iterator[np.ndarray]:
