@@ -84,15 +84,14 @@ def _split(records: DataFrame, names: list[str] | None, path: str) -> DataFrame:
     checked = f"""CASE
         WHEN fields IS NULL THEN {failure("a misplaced quote")}
         WHEN size(fields) > {len(names)} THEN {failure(f"more than {len(names)} fields")}
+        WHEN contains(record, '"') THEN transform(fields, field -> {text.unquoted("field")})
         ELSE fields
     END AS fields"""
-    values = {
-        name or f"_c{place}": text.unquoted(f"get(fields, {place})")
-        for place, name in enumerate(names)
-    }
+    values = {name or f"_c{place}": f"get(fields, {place})" for place, name in enumerate(names)}
     return (
         records.where("value NOT IN ('', char(13))")
-        .selectExpr(f"{_RECORD} AS record")
+        # Spark pushes no filter below a generator, where it would parse headers and half records.
+        .selectExpr(f"explode(array({_RECORD})) AS record")
         .selectExpr("record", f"{text.split_record('record')} AS fields")
         .selectExpr(checked)
         .selectExpr(named(values))
