@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import arrays
-from riskloom.llm.corpus import KEY_TYPE, keyed_texts, shuffle_partitions, stored, total_bytes
+from riskloom.llm.corpus import (
+    KEY_TYPE,
+    keyed_texts,
+    shuffle_partitions,
+    stored,
+    stored_for_now,
+    total_bytes,
+)
 
 # Runs of consecutive windows, each with its document.
 SPARED_SCHEMA = f"key {KEY_TYPE}, run bigint"
