@@ -13,7 +13,7 @@ from riskloom.llm.collection_bwt import RoundFiles, suffix_array
 from riskloom.llm.passages import SPARED_SCHEMA, ByteWindows, remove_repeats, spared_runs
 from riskloom.runtime import scratch_path
 
-_BYTES_PER_COLLECTION = 1 << 19
+_BYTES_PER_COLLECTION = 1 << 20
 
 
 def remove_later_occurrences(
@@ -51,25 +51,36 @@ def remove_later_occurrences(
 
 def _earliest_windows(length: int, folder: str, batches) -> Iterator[pa.RecordBatch]:
     for passages in arrays.whole_groups(batches, "core_hash", _BYTES_PER_COLLECTION // length):
-        data, bounds = arrays.raw_bytes(passages["passage"])
-        with RoundFiles(folder) as round_files:
-            positions, shared = suffix_array(data, bounds, length, round_files)
-
-        n_windows = passages["n_windows"].to_numpy()
-        starts = arrays.ranges(bounds[:-1], n_windows)
-        window_at = np.full(len(data), -1, dtype=np.int32)
-        window_at[starts] = np.arange(len(starts))
-        is_window = window_at[positions] >= 0
-        window = window_at[positions[is_window]]
-        firsts = np.flatnonzero(shared[is_window] < length)
-
-        when = arrays.ranges(_corpus_order(passages["earliest"]), n_windows)[window]
-        earliest = np.repeat(np.minimum.reduceat(when, firsts), np.diff(firsts, append=len(when)))
-        stays = np.zeros(len(window), dtype=bool)
-        stays[window] = when == earliest
+        # With its copies merged, a passage may be the only one left with its core.
+        _, sizes = arrays.runs(passages["core_hash"].to_numpy())
+        has_rival = np.repeat(sizes > 1, sizes)
+        stays = np.repeat(~has_rival, passages["n_windows"].to_numpy())
+        if has_rival.any():
+            stays[~stays] = _is_earliest(passages.filter(has_rival), length, folder)
         yield spared_runs(passages, stays)
 
 
+def _is_earliest(passages: pa.RecordBatch, length: int, folder: str) -> np.ndarray:
+    """For every window of a collection, whether no equal one comes before it in the corpus."""
+    data, bounds = arrays.raw_bytes(passages["passage"])
+    with RoundFiles(folder) as round_files:
+        positions, shared = suffix_array(data, bounds, length, round_files)
+
+    n_windows = passages["n_windows"].to_numpy()
+    starts = arrays.ranges(bounds[:-1], n_windows)
+    window_at = np.full(len(data), -1, dtype=np.int32)
+    window_at[starts] = np.arange(len(starts))
+    is_window = window_at[positions] >= 0
+    window = window_at[positions[is_window]]
+    firsts = np.flatnonzero(shared[is_window] < length)
+
+    when = arrays.ranges(_corpus_order(passages["earliest"]), n_windows)[window]
+    earliest = np.repeat(np.minimum.reduceat(when, firsts), np.diff(firsts, append=len(when)))
+    is_earliest = np.empty(len(window), dtype=bool)
+    is_earliest[window] = when == earliest
+    return is_earliest
+
+
 def _corpus_order(places: pa.StructArray) -> np.ndarray:
     """Integers that order places by document and then count bytes within it."""
     ids, digests = (field.to_numpy() for field in places.field("key").flatten())
