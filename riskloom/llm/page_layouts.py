@@ -125,6 +125,8 @@ class _Layout:
             return self._part("comment", author + self._several(1, 2, self._paragraph))
 
         thread = self._several(1, self._rng.choice([3, 12]), comment)
+        if self._style != "bare" and self._odds(0.3):
+            thread = self._several(1, 30, self._paragraph)
         return self._part("comments", self._maybe(0.7, self._heading) + thread, 0)
 
     def _block(self) -> str:
