@@ -3,20 +3,38 @@
 import json
 import os
 from collections.abc import Callable
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from riskloom import files
 from riskloom.llm import arrays
 
 ID_TYPE = np.dtype("<u4")
 
-# The split pattern of word-level vocabularies. It matches no white space, so no token spans any.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_REMEMBERED_WORDS = 500_000
+# How word-level vocabularies prepare a text. They drop white space, so no token spans any.
+_WORD_LEVEL_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Those steps only lower-case a run of Latin-1 letters, and always split these marks off its end.
+_PLAIN_STEM = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_CLOSING_MARKS = '!"#$%&()*+,-./:;?'
+
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 512
 
 
@@ -33,7 +51,7 @@ def text_encoder(vocabulary: str) -> Callable[[pa.Array], tuple[np.ndarray, np.n
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if _drops_white_space(tokenizer):
+    if _is_word_level(tokenizer):
         return _WordEncoder(tokenizer).encode
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,41 +62,73 @@ def text_encoder(vocabulary: str) -> Callable[[pa.Array], tuple[np.ndarray, np.n
     return encode
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    if tokenizer.pre_tokenizer is None:
+def _is_word_level(tokenizer: Tokenizer) -> bool:
+    parts = {"normalizers": tokenizer.normalizer, "pretokenizers": tokenizer.pre_tokenizer}
+    if None in parts.values() or not getattr(tokenizer.model, "end_of_word_suffix", None):
         return False
-    settings = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    first = settings.get("pretokenizers", [settings])[0]
-    split = first.get("pattern"), first.get("behavior"), first.get("invert")
-    return split == ({"Regex": _WORD_PATTERN}, "Removed", True)
+    listed = (json.loads(part.__getstate__()).get(name, []) for name, part in parts.items())
+    return sum(listed, []) == _WORD_LEVEL_STEPS
+
+
+class _Memo:
+    """The ids of strings as binary values, from a function that sees each string only once."""
+
+    def __init__(self, encode: Callable[[list[str]], pa.Array]):
+        self._encode = encode
+        self._strings, self._ids = pa.array([""]), pa.array([b""])
+
+    def __call__(self, strings: pa.Array) -> pa.Array:
+        if len(self._strings) > _REMEMBERED_WORDS:
+            self._strings, self._ids = self._strings[:1], self._ids[:1]
+        places = pc.index_in(strings, self._strings).fill_null(-1).to_numpy().copy()
+        new = strings.filter(places < 0).dictionary_encode()
+        places[places < 0] = new.indices.to_numpy() + len(self._strings)
+        calls = batched(new.dictionary.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        self._ids = pa.concat_arrays([self._ids, *(self._encode(list(call)) for call in calls)])
+        self._strings = pa.concat_arrays([self._strings, new.dictionary])
+        return self._ids.take(places)
 
 
 class _WordEncoder:
-    """Gives the tokenizer each distinct word once, where a text's ids are those of its words."""
+    """Encodes each distinct word once, where a text's ids are those of its words.
+
+    The plain stem that most words have goes straight to the tokenizer's model. What follows it,
+    or a whole word without one, takes all of the tokenizer's steps.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        bare = Tokenizer(tokenizer.model)
+        steps = [pre_tokenizers.WhitespaceSplit(), tokenizer.pre_tokenizer[1]]
+        bare.pre_tokenizer = pre_tokenizers.Sequence(steps)
+        suffix, tokens = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        ends_word = np.zeros(max(tokens.values()) + 1, dtype=bool)
+        ends_word[list(tokens.values())] = [token.endswith(suffix) for token in tokens]
+        self._stems = _Memo(partial(_encode_stems, bare, ends_word))
+        self._rests = _Memo(partial(_encode_words, tokenizer))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, n_words = arrays.split_words(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        unknown = [word for word in distinct if word not in self._known]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-
-        data, bounds = arrays.raw_bytes(pa.array(map(self._known.get, distinct), pa.binary()))
-        bounds, word = bounds // ID_TYPE.itemsize, coded.indices.to_numpy()
-        n_ids = np.diff(bounds)[word]
-        ids = data.view(ID_TYPE)[arrays.ranges(bounds[word], n_ids)]
-        return ids, np.diff(arrays.bounds_of(n_ids)[arrays.bounds_of(n_words)])
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, dtype=ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        bounds = (bounds * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, [ids[start:end] for start, end in zip(bounds, bounds[1:])]))
+        data, bounds = arrays.raw_bytes(coded.dictionary)
+        stems = pc.ascii_rtrim(coded.dictionary, _CLOSING_MARKS)
+        is_plain = pc.match_substring_regex(stems, _PLAIN_STEM)
+        cuts = np.repeat(bounds, 2)[:-1]
+        cuts[1::2] += pc.if_else(is_plain, pc.binary_length(stems), 0).to_numpy()
+        halves = arrays.binary_column(data, cuts).view(pa.string())
+        encoded = self._stems(pc.utf8_lower(halves[::2])), self._rests(halves[1::2])
+
+        per_word = pc.binary_join_element_wise(*encoded, b"")
+        ids, ends = arrays.raw_bytes(per_word.take(coded.indices))
+        return ids.view(ID_TYPE), np.diff(ends[arrays.bounds_of(n_words)]) // ID_TYPE.itemsize
+
+
+def _encode_stems(bare: Tokenizer, ends_word: np.ndarray, stems: list[str]) -> pa.Array:
+    (encoding,) = bare.encode_batch_fast([" ".join(stems)], add_special_tokens=False)
+    ids = np.array(encoding.ids, dtype=ID_TYPE)
+    return arrays.binary_column(ids, np.append(0, np.flatnonzero(ends_word[ids]) + 1))
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
+    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+    return arrays.binary_column(np.array(encoding.ids, dtype=ID_TYPE), bounds)

@@ -19,6 +19,7 @@ from tests.llm.samples import documents, odd_rows, prose, records
 
 SCHEMA = "doc_id bigint, text string, source string"
 AWKWARD = [" ", "\n", "\x0b", "\x1c", "\xa0", "\u0301", "'s", "ΟΣ", "İ", "<|endoftext|>", "a", "12"]
+AWKWARD += ["J", "\u030c", "ÀÞßÿ", "×", ".", '!")', "'", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
