@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql import columns
 from riskloom.llm import arrays
 from riskloom.llm.bag_minhash import band_keys, rows_per_band, shingle_bags, signatures
 from riskloom.llm.components import connected_components, distinct_links, relabel
@@ -23,6 +24,7 @@ from riskloom.llm.corpus import KEY_TYPE, attach, keyed_texts, stored, stored_fo
 
 # Keeps rounding from ruling out a pair that lies exactly on the threshold.
 _SLACK = 1e-9
+_HAS_TWO_LABELS = "min(label) < max(label)"
 
 
 def near_duplicate_classes(
@@ -67,10 +69,7 @@ def near_duplicate_classes(
     labels = _label_nodes(nodes, texts, threshold, shingle_words)
 
     labelled = relabel(nodes.drop("buckets"), "node", labels)
-    classes = labelled.groupBy("node").agg(
-        F.min("first").alias("head"), F.sum("copies").alias("class_size")
-    )
-    class_of = labelled.select("content", "node").join(classes, "node")
+    class_of = _with_totals(labelled, "node", head="min(first)", class_size="sum(copies)")
     head = F.coalesce("head", F.struct("key", "doc_id"))
     return sketches.join(class_of, "content", "left").select(
         "key",
@@ -88,6 +87,15 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     return kept.dropDuplicates(["key"]).select("row.*")
 
 
+def _with_totals(rows: DataFrame, key: str, having: str = "true", **totals: str) -> DataFrame:
+    """The rows of the groups that meet a condition, each with its group's totals.
+
+    The totals are written first, because only then can Spark split the join of a hot group.
+    """
+    groups = rows.groupBy(key).agg(*columns(**totals)).where(having)
+    return rows.join(stored(groups, "totals"), key)
+
+
 def _sketch(width: int, size: int, band_rows: int, batches) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.text_chunks(batches, 1 << 18):
         bags = shingle_bags(chunk["text"], width)
@@ -99,24 +107,24 @@ def _sketch(width: int, size: int, band_rows: int, batches) -> Iterator[pa.Recor
 def _label_nodes(nodes: DataFrame, texts: DataFrame, threshold: float, width: int) -> DataFrame:
     """The class ``label`` of every ``node`` that shares a bucket."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_members")).where("n_members > 1")
-    members = stored(entries.join(sizes, "bucket"), "members")
+    members = _with_totals(entries, "bucket", "n_members > 1", n_members="count(1)")
+    members = stored(members, "members")
     centrality = members.groupBy("node").agg(F.sum("n_members").alias("centrality"))
+    centrality = stored(centrality, "centrality")
     wanted = nodes.join(centrality, "node", "left_semi").select("node", "first.key")
     node_texts = texts.join(wanted, "key").select("node", "text").dropDuplicates(["node"])
 
     with stored_for_now(node_texts, "candidates") as candidates:
         verified = partial(_verified, candidates, threshold, width)
-        leader = F.max(F.struct("centrality", "node"))["node"].alias("leader")
-        leaders = members.join(centrality, "node").groupBy("bucket").agg(leader)
-        links = verified(distinct_links(members.join(leaders, "bucket"), "node", "leader"))
+        rated = members.join(centrality, "node")
+        led = _with_totals(rated, "bucket", leader="max(struct(centrality, node)).node")
+        links = verified(distinct_links(led, "node", "leader"))
         labels = candidates.select("node", F.col("node").alias("label"))
         labels = stored(relabel(labels, "label", connected_components(links)), "labels")
 
         labelled = members.where("n_members > 2").join(labels, "node")
-        split = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("is_split"))
-        unsettled = labelled.join(split.where("is_split"), "bucket").select("node", "label")
-        unsettled = candidates.join(unsettled.distinct(), "node")
+        unsettled = _with_totals(labelled, "bucket", "is_split", is_split=_HAS_TWO_LABELS)
+        unsettled = candidates.join(unsettled.select("node", "label").distinct(), "node")
         further = verified(_pairs_across_classes(unsettled, threshold, width))
     if further.isEmpty():
         return labels
@@ -133,18 +141,14 @@ def _pairs_across_classes(nodes: DataFrame, threshold: float, width: int) -> Dat
     sets = nodes.mapInArrow(
         partial(_token_sets, width), "node bigint, label bigint, tokens array<bigint>"
     )
-    tokens = sets.selectExpr("node", "label", "size(tokens) AS size", "tokens")
+    tokens = stored(sets, "shingles").selectExpr("*", "size(tokens) AS size")
     tokens = tokens.selectExpr("node", "label", "size", "explode(tokens) AS token")
-    usage = tokens.groupBy("token").agg(
-        F.count("*").alias("n_nodes"),
-        F.min("size").alias("smallest"),
-        (F.min("label") < F.max("label")).alias("crosses"),
-    )
+    usage = {"n_nodes": "count(1)", "smallest": "min(size)", "crosses": _HAS_TWO_LABELS}
     overlap_share = threshold / (1 + threshold) - _SLACK
     from_common = Window.partitionBy("node").orderBy(F.desc("n_nodes"), "token")
     needed = F.greatest("smallest", threshold * F.col("size")) + F.col("size")
     prefixes = (
-        tokens.join(usage.where("crosses"), "token")
+        _with_totals(tokens, "token", "crosses", **usage)
         .withColumn("rest", F.row_number().over(from_common))
         .where(F.col("rest") >= overlap_share * needed)
     )
@@ -153,7 +157,7 @@ def _pairs_across_classes(nodes: DataFrame, threshold: float, width: int) -> Dat
     # Only the members of a shingle's lesser classes look for partners; its largest class waits.
     per_class = prefixes.groupBy("token", "label").count()
     largest = per_class.groupBy("token").agg(F.expr("max(struct(count, label)).label AS largest"))
-    seekers = prefixes.join(largest, "token").where("label != largest")
+    seekers = prefixes.join(stored(largest, "largest"), "token").where("label != largest")
     pairs = seekers.alias("x").join(prefixes.alias("y"), "token").where("x.label != y.label")
     enough = F.least("x.rest", "y.rest") >= overlap_share * (F.col("x.size") + F.col("y.size"))
     return distinct_links(pairs.where(enough), "x.node", "y.node")
