@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.batches import to_matrix
 from riskloom.llm import arrays
-from riskloom.llm.corpus import bounded_sample, stored
+from riskloom.llm.corpus import bounded_sample, shuffle_partitions, stored
 from riskloom.llm.kmeans_tree import KMeansTree
 
 _log = logging.getLogger(__name__)
@@ -86,7 +86,8 @@ def nearest_neighbours(
     queries = stored(by_id.agg(F.min("embedding").alias("embedding")), "queries")
     n_visits = calibrate_visits(index, bounded_sample(queries, n_probes), k, recall)
     _log.info("each query visits %d of %d leaves", n_visits, index.tree.n_leaves)
-    visits = queries.mapInArrow(
+    # A query is small but slow to route, so their size is no guide to the number of tasks.
+    visits = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id").mapInArrow(
         partial(_query_entries, index.tree, index.width, index.leaves_per_cell, n_visits),
         _ENTRY_SCHEMA,
     )
