@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm import arrays
-from riskloom.llm.corpus import text_of
+from riskloom.llm.corpus import stored, text_of
 
 # The split pattern of byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -77,15 +77,16 @@ def format_preferences(
     parts = both.groupBy("pair", "part").agg(
         side(F.col("is_chosen")).alias("chosen"), side(~F.col("is_chosen")).alias("rejected")
     )
+    parts = stored(parts.withColumn("differs", F.expr("chosen != rejected")), "conversations")
     earlier = Window.partitionBy("pair").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    differing = parts.selectExpr("pair", "part", "chosen != rejected AS differs")
-    forks = differing.select("pair", "part", F.max("differs").over(earlier).alias("has_forked"))
+    forked = parts.select("pair", "part", F.max("differs").over(earlier).alias("has_forked"))
+    forked = stored(forked.where("has_forked"), "forked")
 
     agreement = F.expr("array_append(zip_with(chosen, rejected, (a, b) -> a <=> b), false)")
     n_shared = F.when(F.col("has_forked"), 0).otherwise(F.array_position(agreement, False) - 1)
     n_turns = F.col("n_prompt_turns")
     split = (
-        parts.join(forks, ["pair", "part"])
+        parts.join(forked, ["pair", "part"], "left")
         .withColumn("n_prompt_turns", n_shared.cast("int"))
         .select(
             "pair.conv_id",
