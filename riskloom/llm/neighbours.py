@@ -2,7 +2,8 @@
 
 Some consecutive leaves are a *cell*. Both the indexed rows and the queries that visit a cell are
 packed into blocks of bounded size, and each pair of blocks is scored on its own. A crowded leaf is
-therefore only more blocks, never a larger one.
+therefore only more blocks, never a larger one. Vectors are stored and shuffled as they were given,
+and widened to double precision only where they are scored.
 """
 
 import logging
@@ -32,7 +33,7 @@ _WIDENING = 1.1
 # Covers the rounding by which a matrix product can differ from the final, ordered sum.
 _ROUNDING = 1e-12
 _ENTRY_SCHEMA = "cell int, entries binary"
-_SCORE_SCHEMA = "query_id bigint, vec_id bigint, score double, cell int, leaves bigint"
+_SCORE_SCHEMA = "query_id bigint, vec_id bigint, score double, leaves bigint"
 
 
 @dataclass(frozen=True)
@@ -40,10 +41,15 @@ class VectorIndex:
     """A tree, and the stored ``blocks`` that hold every usable row under its leaf's cell."""
 
     tree: KMeansTree
-    width: int
+    entry_type: np.dtype
     leaves_per_cell: int
     blocks: DataFrame
 
+    @property
+    def width(self) -> int:
+        """The number of components of an indexed vector."""
+        return self.entry_type["vector"].shape[0]
+
 
 def build_vector_index(
     vectors: DataFrame, leaf_size: int = 32, branching: int = 16, max_sample_values: int = 4_000_000
@@ -59,13 +65,14 @@ def build_vector_index(
     widths = _usable(vectors).groupBy(F.size("embedding").alias("width")).count()
     width, n_rows = widths.orderBy(F.desc("count"), "width").first() or (1, 0)
     rows = _usable(vectors, width)
-    sample = _unit_vectors(bounded_sample(rows, max(1, max_sample_values // width), n_rows), width)
+    sample = bounded_sample(rows, max(1, max_sample_values // width), n_rows)
     sampled_per_leaf = max(leaf_size * len(sample) / max(n_rows, 1), _LEAST_SAMPLED_PER_LEAF)
-    distinct = np.unique(sample.astype(np.float32), axis=0)
+    distinct = np.unique(_unit(_vectors(sample, width)).astype(np.float32), axis=0)
     tree = KMeansTree.fit(distinct, sampled_per_leaf, branching) if n_rows else KMeansTree(0, 1)
     per_cell = min(_MOST_LEAVES_PER_CELL, math.ceil(_BLOCK_ROWS * tree.n_leaves / max(n_rows, 1)))
-    entries = rows.mapInArrow(partial(_index_entries, tree, width, per_cell), _ENTRY_SCHEMA)
-    return VectorIndex(tree, width, per_cell, stored(_in_blocks(entries, width), "vectors"))
+    row_type = _entry_type(rows, width)
+    entries = rows.mapInArrow(partial(_index_entries, tree, row_type, per_cell), _ENTRY_SCHEMA)
+    return VectorIndex(tree, row_type, per_cell, stored(_in_blocks(entries, row_type), "vectors"))
 
 
 def nearest_neighbours(
@@ -86,13 +93,15 @@ def nearest_neighbours(
     queries = stored(by_id.agg(F.min("embedding").alias("embedding")), "queries")
     n_visits = calibrate_visits(index, bounded_sample(queries, n_probes), k, recall)
     _log.info("each query visits %d of %d leaves", n_visits, index.tree.n_leaves)
+    query_type = _entry_type(queries, index.width)
     # A query is small but slow to route, so their size is no guide to the number of tasks.
     visits = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id").mapInArrow(
-        partial(_query_entries, index.tree, index.width, index.leaves_per_cell, n_visits),
+        partial(_query_entries, index.tree, query_type, index.leaves_per_cell, n_visits),
         _ENTRY_SCHEMA,
     )
-    pairs = _in_blocks(visits, index.width).toDF("cell", "queries").join(index.blocks, "cell")
-    scores = pairs.mapInArrow(partial(_score_blocks, index.width, k, None), _SCORE_SCHEMA)
+    pairs = _in_blocks(visits, query_type).toDF("cell", "queries").join(index.blocks, "cell")
+    score_pairs = partial(_score_pairs, index.entry_type, query_type, k)
+    scores = pairs.mapInArrow(score_pairs, _SCORE_SCHEMA)
     return _best(scores, k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -100,15 +109,15 @@ def calibrate_visits(index: VectorIndex, probes: pa.Table, k: int, recall: float
     """Widen the leaf visits until they find ``recall`` of the probes' true neighbours."""
     if not len(probes):
         return index.tree.n_leaves
-    ids, vectors = probes["vec_id"].to_numpy(), _unit_vectors(probes, index.width)
-    everywhere = _entries(ids, -1, vectors)
-    score_all = partial(_score_blocks, index.width, k, everywhere)
-    exact = index.blocks.mapInArrow(score_all, _SCORE_SCHEMA)
+    ids, vectors = probes["vec_id"].to_numpy(), _vectors(probes, index.width)
+    everywhere = _entries(_record("<f8", index.width), ids, -1, vectors)
+    score_all = partial(_score_probes, index.entry_type, everywhere, k)
+    exact = index.blocks.mapInArrow(score_all, f"{_SCORE_SCHEMA}, cell int")
     truth, wanted = _best(exact, k).collect(), {probe: [] for probe in ids.tolist()}
     for row in truth:
         wanted[row.query_id].append(row.cell * index.leaves_per_cell + row.leaves.bit_length() - 1)
 
-    walks, n_visits, n_found = [index.tree.best_bins(vector) for vector in vectors], 0, 0
+    walks, n_visits, n_found = [index.tree.best_bins(vector) for vector in _unit(vectors)], 0, 0
     while n_found < recall * len(truth):
         more = math.floor(n_visits * _WIDENING) + 1 - n_visits
         for walk, leaves in zip(walks, wanted.values()):
@@ -119,7 +128,8 @@ def calibrate_visits(index: VectorIndex, probes: pa.Table, k: int, recall: float
 
 
 def _usable(vectors: DataFrame, width: int | None = None) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>"))
+    embedding = F.col("embedding").cast("array<float>" if _is_single(vectors) else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("bigint"), embedding)
     largest = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
     # Looking for a value that a finite vector lacks gives null exactly if a component is null.
     is_complete = ~F.array_contains("embedding", math.inf)
@@ -127,19 +137,31 @@ def _usable(vectors: DataFrame, width: int | None = None) -> DataFrame:
     return rows if width is None else rows.where(F.size("embedding") == width)
 
 
-def _unit_vectors(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
-    vectors = to_matrix(pa.chunked_array(rows["embedding"]).combine_chunks(), width)
-    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+def _is_single(vectors: DataFrame) -> bool:
+    return vectors.select("embedding").dtypes[0][1] == "array<float>"
+
+
+def _vectors(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
+    return to_matrix(pa.chunked_array(rows["embedding"]).combine_chunks(), width)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64, order="C")
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
 
 
-def _entry_type(width: int) -> np.dtype:
+def _entry_type(vectors: DataFrame, width: int) -> np.dtype:
+    return _record("<f4" if _is_single(vectors) else "<f8", width)
+
+
+def _record(component: str, width: int) -> np.dtype:
     """A vector with one bit for each leaf of its cell that it lies in or visits."""
-    return np.dtype([("id", "<i8"), ("leaves", "<i8"), ("vector", "<f8", (width,))])
+    return np.dtype([("id", "<i8"), ("leaves", "<i8"), ("vector", component, (width,))])
 
 
-def _entries(ids, leaves, vectors: np.ndarray) -> np.ndarray:
-    entries = np.empty(np.broadcast(ids, leaves).size, _entry_type(vectors.shape[-1]))
+def _entries(entry_type: np.dtype, ids, leaves, vectors: np.ndarray) -> np.ndarray:
+    entries = np.empty(np.broadcast(ids, leaves).size, entry_type)
     entries["id"], entries["leaves"], entries["vector"] = ids, leaves, vectors
     return entries
 
@@ -149,24 +171,25 @@ def _entry_rows(cells: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"cell": cells.astype(np.int32), "entries": column})
 
 
-def _index_entries(tree: KMeansTree, width: int, per_cell: int, batches):
+def _index_entries(tree: KMeansTree, entry_type: np.dtype, per_cell: int, batches):
     for batch in batches:
-        vectors = _unit_vectors(batch, width)
-        cells, slots = np.divmod(tree.leaves_of(vectors).astype(np.int64), per_cell)
-        yield _entry_rows(cells, _entries(batch["vec_id"].to_numpy(), 1 << slots, vectors))
+        ids, vectors = batch["vec_id"].to_numpy(), _vectors(batch, *entry_type["vector"].shape)
+        cells, slots = np.divmod(tree.leaves_of(_unit(vectors)).astype(np.int64), per_cell)
+        yield _entry_rows(cells, _entries(entry_type, ids, 1 << slots, vectors))
 
 
-def _query_entries(tree: KMeansTree, width: int, per_cell: int, n_visits: int, batches):
+def _query_entries(tree: KMeansTree, entry_type: np.dtype, per_cell: int, n_visits: int, batches):
     for batch in batches:
-        for query_id, vector in zip(batch["vec_id"].to_numpy(), _unit_vectors(batch, width)):
-            cells, slots = np.divmod(sorted(islice(tree.best_bins(vector), n_visits)), per_cell)
+        ids, vectors = batch["vec_id"].to_numpy(), _vectors(batch, *entry_type["vector"].shape)
+        for query_id, vector, direction in zip(ids, vectors, _unit(vectors)):
+            cells, slots = np.divmod(sorted(islice(tree.best_bins(direction), n_visits)), per_cell)
             firsts, _ = arrays.runs(cells)
             leaves = np.bitwise_or.reduceat(1 << slots, firsts)
-            yield _entry_rows(cells[firsts], _entries(query_id, leaves, vector))
+            yield _entry_rows(cells[firsts], _entries(entry_type, query_id, leaves, vector))
 
 
-def _in_blocks(entries: DataFrame, width: int) -> DataFrame:
-    size = min(_BLOCK_ROWS, math.ceil(_BLOCK_BYTES / _entry_type(width).itemsize))
+def _in_blocks(entries: DataFrame, entry_type: np.dtype) -> DataFrame:
+    size = min(_BLOCK_ROWS, math.ceil(_BLOCK_BYTES / entry_type.itemsize))
     by_cell = entries.hint("rebalance", "cell").sortWithinPartitions("cell")
     return by_cell.mapInArrow(partial(_pack_blocks, size), _ENTRY_SCHEMA)
 
@@ -179,33 +202,31 @@ def _pack_blocks(size: int, batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"cell": cells[firsts], "entries": blocks})
 
 
-def _score_blocks(width: int, k: int, probes: np.ndarray | None, batches):
-    """The best ``k`` of each block for each of its ``queries``, or of the ``probes`` if given."""
+def _unpack(blocks: pa.Array, entry_type: np.dtype) -> Iterator[np.ndarray]:
+    return (np.frombuffer(block.as_buffer(), entry_type) for block in blocks)
 
-    def unpack(block: pa.BinaryScalar) -> np.ndarray:
-        return np.frombuffer(block.as_buffer(), _entry_type(width))
 
+def _score_pairs(row_type: np.dtype, query_type: np.dtype, k: int, batches):
     for batch in batches:
-        for number, cell in enumerate(batch["cell"].to_numpy()):
-            rows = unpack(batch["entries"][number])
-            queries = unpack(batch["queries"][number]) if probes is None else probes
-            query, row, score = _best_in_block(queries, rows, k)
-            yield pa.record_batch(
-                {
-                    "query_id": queries["id"][query],
-                    "vec_id": rows["id"][row],
-                    "score": score,
-                    "cell": np.full(len(row), cell),
-                    "leaves": rows["leaves"][row],
-                }
-            )
-
-
-def _best_in_block(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        sides = _unpack(batch["queries"], query_type), _unpack(batch["entries"], row_type)
+        for queries, rows in zip(*sides):
+            yield _best_in_block(queries, rows, k)
+
+
+def _score_probes(row_type: np.dtype, probes: np.ndarray, k: int, batches):
+    for batch in batches:
+        for cell, rows in zip(batch["cell"], _unpack(batch["entries"], row_type)):
+            best = _best_in_block(probes, rows, k)
+            yield best.append_column("cell", pa.repeat(cell, len(best)))
+
+
+def _best_in_block(queries: np.ndarray, rows: np.ndarray, k: int) -> pa.RecordBatch:
+    """For each query, the best ``k`` rows of the leaves that it visits."""
+    asked, offered = _unit(queries["vector"]), _unit(rows["vector"])
     rough = np.full((len(queries), len(rows)), -np.inf)
     for leaf in np.unique(rows["leaves"]):
         visitors, members = np.flatnonzero(queries["leaves"] & leaf), rows["leaves"] == leaf
-        rough[np.ix_(visitors, members)] = queries["vector"][visitors] @ rows["vector"][members].T
+        rough[np.ix_(visitors, members)] = asked[visitors] @ offered[members].T
     rough[queries["id"][:, None] == rows["id"]] = -np.inf
     place = max(len(rows) - k, 0)
     cutoff = np.partition(rough, place, axis=1)[:, place, None]
@@ -213,11 +234,18 @@ def _best_in_block(queries: np.ndarray, rows: np.ndarray, k: int) -> tuple[np.nd
 
     # Summed in one fixed order, equal vectors score exactly alike in whichever block they lie.
     score = np.empty(len(row))
-    for part in arrays.portions(np.full(len(row), rows.itemsize), 8 * _BLOCK_BYTES):
-        score[part] = (queries["vector"][query[part]] * rows["vector"][row[part]]).sum(axis=1)
+    for part in arrays.portions(np.full(len(row), offered[0].nbytes), 8 * _BLOCK_BYTES):
+        score[part] = (asked[query[part]] * offered[row[part]]).sum(axis=1)
     order = np.lexsort([rows["id"][row], -score, query])
     order = order[arrays.ranges(0, arrays.runs(query[order])[1]) < k]
-    return query[order], row[order], score[order]
+    return pa.record_batch(
+        {
+            "query_id": queries["id"][query[order]],
+            "vec_id": rows["id"][row[order]],
+            "score": score[order],
+            "leaves": rows["leaves"][row[order]],
+        }
+    )
 
 
 def _best(scores: DataFrame, k: int) -> DataFrame:

@@ -41,6 +41,20 @@ def test_clustered_vectors_need_few_visits(spark):
     assert calibrate_visits(index, bounded_sample(table, 100), 5, 0.97) < index.tree.n_leaves / 8
 
 
+@pytest.mark.parametrize("query_type", ["float", "double"])
+def test_single_precision_is_stored_as_such_and_scored_in_double(spark, query_type):
+    vectors = np.random.default_rng(3).normal(size=(500, 32)).astype(np.float32)
+    unusable = [(-1, [math.inf] * 32), (-2, [math.nan] * 32), (-3, [None] + [1.0] * 31)]
+    rows = [*enumerate(vectors.tolist()), *unusable]
+    index = build_vector_index(documents(spark, rows, SCHEMA.replace("double", "float")))
+    assert sum(len(block.entries) for block in index.blocks.collect()) < 1.2 * vectors.nbytes
+    queries = documents(spark, rows[:20] + unusable, SCHEMA.replace("double", query_type))
+    found = nearest_neighbours(index, queries).collect()
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    assert len(found) == 100 and min(row.vec_id for row in found) >= 0
+    assert all(abs(row.score - unit[row.query_id] @ unit[row.vec_id]) < 1e-14 for row in found)
+
+
 def test_ties_and_unusable_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
     rows = [*enumerate(unusable), (None, [1.0, 1.0]), (10, [1e300, 1e300]), (10, [1e300, 1e300])]
