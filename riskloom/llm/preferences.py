@@ -7,8 +7,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm import arrays
@@ -45,14 +46,20 @@ class ChatTemplate:
         )
 
 
+def both_sides(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Two tables of turns as the one that :func:`format_preferences` takes."""
+    names = ("conv_id", "turn", "role", "text")
+    marked = chosen.select(*names, F.lit(True).alias("is_chosen"))
+    return marked.union(rejected.select(*names, F.lit(False)))
+
+
 def format_preferences(
-    chosen: DataFrame,
-    rejected: DataFrame,
+    turns: DataFrame,
     vocabulary: str,
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = 1024,
 ) -> DataFrame:
-    """Pair two tables of turns (``conv_id``, ``turn``, ``role``, ``text``) by conversation.
+    """Pair turns (``conv_id``, ``is_chosen``, ``turn``, ``role``, ``text``) by conversation.
 
     The longest run of leading turns that agree in role and text is rendered once, as ``prompt``.
     The rest of each side is ``chosen`` and ``rejected``. Each has ``_ids`` under ``vocabulary``,
@@ -62,31 +69,21 @@ def format_preferences(
 
     A pair is one row, with ``part`` 0. So that no row grows without bound, turns numbered from
     ``turns_per_part`` on follow in further parts, whose columns continue those of the one before.
+    Sides that lie in the same file are combined before the shuffle, which makes it much smaller.
 
-    A null role or text is empty, and a null turn number comes first. Repeated rows count once, and
-    different turns with one number are ordered by role and text. Null ids are one conversation. A
-    side that is missing or only a prefix has an empty completion. Long texts are kept in full.
-    Other columns are ignored, and empty tables give an empty result.
+    A null role or text is empty, a null turn number comes first, and a turn with a null side is on
+    both. Repeated rows count once, and different turns with one number are ordered by role and
+    text. Null ids are one conversation. A side that is missing or only a prefix has an empty
+    completion. Long texts are kept in full. Other columns are ignored, and an empty table gives an
+    empty result.
     """
-    both = _turns(chosen, True, turns_per_part).union(_turns(rejected, False, turns_per_part))
-
-    def side(is_wanted: Column) -> Column:
-        turns = F.sort_array(F.collect_set(F.when(is_wanted, F.struct("turn", "said"))))
-        return turns["said"]
-
-    parts = both.groupBy("pair", "part").agg(
-        side(F.col("is_chosen")).alias("chosen"), side(~F.col("is_chosen")).alias("rejected")
-    )
-    parts = stored(parts.withColumn("differs", F.expr("chosen != rejected")), "conversations")
-    earlier = Window.partitionBy("pair").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    forked = parts.select("pair", "part", F.max("differs").over(earlier).alias("has_forked"))
-    forked = stored(forked.where("has_forked"), "forked")
-
+    turns = _numbered_parts(turns, turns_per_part)
     agreement = F.expr("array_append(zip_with(chosen, rejected, (a, b) -> a <=> b), false)")
     n_shared = F.when(F.col("has_forked"), 0).otherwise(F.array_position(agreement, False) - 1)
     n_turns = F.col("n_prompt_turns")
     split = (
-        parts.join(forked, ["pair", "part"], "left")
+        _side_by_side(turns)
+        .join(_parts_after_a_fork(turns), ["pair", "part"], "left")
         .withColumn("n_prompt_turns", n_shared.cast("int"))
         .select(
             "pair.conv_id",
@@ -102,17 +99,39 @@ def format_preferences(
     return rendered.withColumn("is_trainable", is_trainable)
 
 
-def _turns(rows: DataFrame, is_chosen: bool, turns_per_part: int) -> DataFrame:
+def _numbered_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     turn = F.col("turn").cast("bigint")
-    return rows.select(
+    return turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("pair"),
         F.floor(F.greatest(turn, F.lit(0)) / turns_per_part).alias("part"),
-        F.lit(is_chosen).alias("is_chosen"),
+        F.col("is_chosen").cast("boolean"),
         turn,
         F.struct(text_of("role").alias("role"), text_of().alias("text")).alias("said"),
     )
 
 
+def _side_by_side(turns: DataFrame) -> DataFrame:
+    """A row per pair and part, with what is said on either side in order."""
+
+    def side(is_wanted: Column) -> Column:
+        wanted = F.when(F.coalesce(is_wanted, F.lit(True)), F.struct("turn", "said"))
+        return F.sort_array(F.collect_set(wanted))["said"]
+
+    return turns.groupBy("pair", "part").agg(
+        side(F.col("is_chosen")).alias("chosen"), side(~F.col("is_chosen")).alias("rejected")
+    )
+
+
+def _parts_after_a_fork(turns: DataFrame) -> DataFrame:
+    """The parts whose sides differ in an earlier part. Only pairs of several parts are compared."""
+    continued = stored(turns.where("part > 0").select("pair").distinct(), "continued")
+    parts = _side_by_side(turns.join(continued, "pair", "left_semi"))
+    parts = stored(parts.selectExpr("pair", "part", "chosen != rejected AS differs"), "compared")
+    forks = parts.where("differs").groupBy("pair").agg(F.min("part").alias("fork"))
+    later = parts.join(stored(forks, "forks"), "pair").where("part > fork")
+    return stored(later.selectExpr("pair", "part", "true AS has_forked"), "forked")
+
+
 def _render_pairs(template: ChatTemplate, vocabulary: str, batches) -> Iterator[pa.RecordBatch]:
     encoding = None
     for batch in batches:
@@ -129,28 +148,28 @@ def _render_pairs(template: ChatTemplate, vocabulary: str, batches) -> Iterator[
 
 def _render(template: ChatTemplate, encoding: tiktoken.Encoding, lists: pa.ListArray):
     """The text, ids and mask of each list of turns."""
-    start, end, line_end = map(encoding.encode_single_token, (template.start, template.end, "\n"))
-    texts, ids, mask, lengths = [], [], bytearray(), []
-    for turns in lists.to_pylist():
-        lines, n_before = [], len(ids)
-        for role, text in map(dict.values, turns):
-            lines.append(f"{template.start}{role}\n{text}{template.end}\n")
-            ids += [start, *_encode(encoding, role), line_end]
-            mask += bytes(len(ids) - len(mask))
-            body = [*_encode(encoding, text), end]
-            ids += [*body, line_end]
-            mask += bytes([role in template.trained_roles]) * len(body) + bytes(1)
-        texts.append("".join(lines))
-        lengths.append(len(ids) - n_before)
+    start, end, line_end = (
+        np.array([encoding.encode_single_token(token)], np.uint32)
+        for token in (template.start, template.end, "\n")
+    )
+    roles, bodies = (field.to_pylist() for field in lists.flatten().flatten())
+    heads = {role: np.hstack([start, *_encode(encoding, role), line_end]) for role in set(roles)}
+    lines, runs, is_trained, runs_before = [], [], [], [0]
+    for role, text in zip(roles, bodies):
+        lines.append(f"{template.start}{role}\n{text}{template.end}\n")
+        body = [*_encode(encoding, text), end]
+        runs += [heads[role], *body, line_end]
+        is_trained += [False, *[role in template.trained_roles] * len(body), False]
+        runs_before.append(len(runs))
+    n_turns, sizes = lists.value_lengths().to_numpy(), np.fromiter(map(len, runs), np.int64)
+    n_ids = np.diff(arrays.bounds_of(sizes)[runs_before][arrays.bounds_of(n_turns)])
     return (
-        pa.array(texts, pa.string()),
-        arrays.list_column(np.array(ids, dtype=np.int32), lengths),
-        arrays.list_column(np.frombuffer(mask, dtype=bool), lengths),
+        pc.binary_join(arrays.list_column(pa.array(lines, pa.string()), n_turns), ""),
+        arrays.list_column(np.concatenate(runs or [[]]).astype(np.int32), n_ids),
+        arrays.list_column(np.repeat(np.array(is_trained, bool), sizes), n_ids),
     )
 
 
-def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    ids = []
+def _encode(encoding: tiktoken.Encoding, text: str) -> Iterator[np.ndarray]:
     for first in range(0, len(text), _CHARS_PER_CALL):
-        ids += encoding.encode_ordinary(text[first : first + _CHARS_PER_CALL])
-    return ids
+        yield encoding.encode_to_numpy(text[first : first + _CHARS_PER_CALL], disallowed_special=())

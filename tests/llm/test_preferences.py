@@ -6,7 +6,7 @@ from itertools import compress
 
 import pytest
 
-from riskloom.llm.preferences import ChatTemplate, format_preferences
+from riskloom.llm.preferences import ChatTemplate, both_sides, format_preferences
 from riskloom.llm.tokens import read_vocabulary
 from tests.llm.samples import documents, records
 
@@ -33,7 +33,7 @@ def test_prompt_and_completions_give_back_both_conversations(spark, vocabulary,
     openings = [rng.choices(choices, k=rng.randint(0, 8)) for _ in range(60)]
     sides = [[start + rng.choices(choices, k=rng.randrange(9)) for start in openings] for _ in "cr"]
     tables = (documents(spark, as_rows(side), SCHEMA) for side in sides)
-    pairs = format_preferences(*tables, vocabulary, turns_per_part=turns_per_part)
+    pairs = format_preferences(both_sides(*tables), vocabulary, turns_per_part=turns_per_part)
     found = records(pairs.orderBy("part"))
     for conv_id, pair in enumerate(zip(*sides)):
         parts = [row for row in found if row["conv_id"] == conv_id]
@@ -58,11 +58,21 @@ def test_odd_rows(spark, vocabulary):
     chosen = [*shared, (1, 1, "assistant", long), (None, 0, "assistant", "alone")]
     rejected = [*shared, (1, 1, "assistant", None)]
     tables = (documents(spark, rows, SCHEMA) for rows in (chosen, rejected))
-    alone, whole = format_preferences(*tables, vocabulary).orderBy("conv_id").collect()
+    alone, whole = format_preferences(both_sides(*tables), vocabulary).orderBy("conv_id").collect()
     assert (alone.prompt, alone.rejected, alone.is_trainable) == ("", "", False)
     assert whole.prompt == rendered([("", ""), ("user", "a"), ("user", "b")])
     assert whole.chosen == rendered([("assistant", long)])
     assert whole.rejected == rendered([("assistant", "")])
     assert whole.is_trainable
     empty = documents(spark, [], SCHEMA)
-    assert format_preferences(empty, empty, vocabulary).count() == 0
+    assert format_preferences(both_sides(empty, empty), vocabulary).count() == 0
+
+
+def test_a_turn_without_a_side_is_on_both_whatever_other_columns_say(spark, vocabulary):
+    turns = [(0, "user", "Hi", None), (1, "assistant", "Yes", True), (1, "assistant", "No", False)]
+    rows = [(7, *turn, "x", -1) for turn in [*turns, (2, "user", "Bye", None)]]
+    table = documents(spark, rows, f"{SCHEMA}, is_chosen boolean, pair string, part int")
+    (pair,) = format_preferences(table, vocabulary).collect()
+    assert (pair.part, pair.prompt) == (0, rendered([("user", "Hi")]))
+    assert pair.chosen == rendered([("assistant", "Yes"), ("user", "Bye")])
+    assert pair.rejected == rendered([("assistant", "No"), ("user", "Bye")])
