@@ -29,6 +29,7 @@ class Kind(IntEnum):
 # In a labelled page, this attribute says with 1 or 0 whether an element's text is content.
 LABEL_ATTRIBUTE = "data-main-text"
 
+# What an element's names suggest. One such as "content with-sidebar" has both bits.
 CONTENT_HINT, CLUTTER_HINT = 1, 2
 
 # HTML's elements by how they are laid out. Others are inline, but custom ones are blocks.
@@ -118,7 +119,8 @@ def _read_attributes(source: str) -> tuple[int, int, bool, bool]:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = {word.lower() for word in _NAME_WORD.findall(names)}
-    hints = CLUTTER_HINT if words & _CLUTTER_WORDS else CONTENT_HINT * bool(words & _CONTENT_WORDS)
+    hints = CONTENT_HINT * bool(words & _CONTENT_WORDS)
+    hints |= CLUTTER_HINT * bool(words & _CLUTTER_WORDS)
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     label = {"0": 0, "1": 1}.get(values.get(LABEL_ATTRIBUTE), UNKNOWN)
     return hints, label, "href" in values, is_hidden
@@ -186,7 +188,7 @@ class Page:
             kind = _KINDS.get(tag, Kind.DIVISION)
             self.nodes.append(Node(parent, self.nodes[parent].depth + 1, kind, hints))
         else:
-            is_link = is_link or hints == CLUTTER_HINT or tag == "label"
+            is_link = is_link or hints >= CLUTTER_HINT or tag == "label"
         label = outer_label if label == UNKNOWN else label
         is_hidden = is_hidden or in_hidden or tag == "button"
         self._open.append(_Open(tag, block_tag, node, label, is_link or in_link, is_hidden))

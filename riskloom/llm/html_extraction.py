@@ -14,7 +14,7 @@ from riskloom.llm import arrays
 from riskloom.llm.corpus import bounded_sample, text_of
 from riskloom.llm.dom import Kind
 from riskloom.llm.page_features import PageBatch
-from riskloom.llm.page_layouts import labelled_layouts
+from riskloom.llm.page_layouts import labelled_layouts, lopsided_layouts
 from riskloom.llm.tree_crf import UNKNOWN, TreeCrf
 
 _EXTRACTED = "text string, n_blocks bigint, n_kept bigint, confidence double"
@@ -32,7 +32,8 @@ def train_content_model(
     fitting = pages.select(text_of("html").alias("html"))
     fitting = fitting.where(F.octet_length("html") <= max_page_bytes)
     drawn = bounded_sample(fitting, max_pages, pages.count())["html"].to_pylist()
-    batch = PageBatch([*labelled_layouts(n_layouts), *drawn] or [""])
+    made_up = [*labelled_layouts(n_layouts), *lopsided_layouts(n_layouts // 10)]
+    batch = PageBatch([*made_up, *drawn] or [""])
     given = batch.given_labels()
     labels = batch.with_elements(np.where(given == UNKNOWN, batch.markup_labels(), given))
     return TreeCrf.fit(batch.forest, batch.features, batch.kinds, labels, len(Kind))

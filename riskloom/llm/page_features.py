@@ -10,13 +10,20 @@ from riskloom.llm.dom import CLUTTER_HINT, CONTENT_HINT, Kind, Node, Page
 from riskloom.llm.tree_crf import UNKNOWN, Forest
 
 _CONTAINERS = [Kind.PAGE, Kind.DIVISION, Kind.ARTICLE, Kind.MAIN, Kind.HEADER, Kind.CHROME]
+# However long a doubtful container is, it weighs no more than a text of two letters.
+_MOST_DOUBTFUL_WEIGHT = 1.4
+
+
+def _saturated(weights: np.ndarray) -> np.ndarray:
+    return weights / (1 + weights / _MOST_DOUBTFUL_WEIGHT)
 
 
 class PageBatch:
     """Parsed pages as one forest, with a row of ``features`` per node.
 
     Several features place a node against two landmarks of its page. The *centre* is the container
-    with the most running text of its own, and the *title* the headline nearest to it.
+    with the most running text of its own, or the page itself if there is only clutter. The *title*
+    is the headline nearest to it.
     """
 
     def __init__(self, pages: Iterable[str]):
@@ -31,7 +38,7 @@ class PageBatch:
 
         self._plain = forest.below(nodes.n_chars - nodes.n_linked)
         self._link_share = 1 - self._plain / np.maximum(forest.below(nodes.n_chars), 1)
-        self._is_clutter = (nodes.kind == Kind.CHROME) | (nodes.hints == CLUTTER_HINT)
+        self._is_clutter = (nodes.kind == Kind.CHROME) | (nodes.hints >= CLUTTER_HINT)
         self._container = self._nearest_containers()
         self._centre = self._find_centres()
         self._holds_centre = forest.below(self._is(self._centre)) > 0
@@ -73,13 +80,30 @@ class PageBatch:
         forest, nodes = self.forest, self._nodes
         holds_headline = forest.below(self.kinds == Kind.HEADLINE) > 0
         doubts = forest.above(self._is_clutter * np.where(holds_headline, 0.25, 1))
+        doubts += self._beside_the_article(holds_headline)
         weights = np.sqrt(nodes.n_chars - nodes.n_linked) * 0.02**doubts
         own_text = np.bincount(self._container, weights, len(weights))
+        own_text = np.where(doubts >= 1, _saturated(own_text), own_text)
+        is_only_clutter = (self.kinds == Kind.CHROME) | (nodes.hints == CLUTTER_HINT)
+        own_text[is_only_clutter & ~holds_headline] = 0
         is_marked = np.isin(self.kinds, [Kind.ARTICLE, Kind.MAIN]) | (nodes.hints == CONTENT_HINT)
         by_headline = holds_headline & ~np.isin(self.kinds, [Kind.PAGE, Kind.HEADER])
         favour = 1 + 3 * by_headline + by_headline[forest.parents]
         return forest.best(own_text * favour * (1 + 2 * (forest.above(is_marked) > 0)))
 
+    def _beside_the_article(self, holds_headline: np.ndarray) -> np.ndarray:
+        """What lies outside the ``article`` elements of a page whose only headlines are theirs."""
+        forest, is_headline = self.forest, self.kinds == Kind.HEADLINE
+        in_article = forest.above((self.kinds == Kind.ARTICLE) & holds_headline) > 0
+        in_masthead = (forest.above(self.kinds == Kind.HEADER) > 0) | (self._link_share > 0.75)
+        is_prose = self.is_text & (forest.above(is_headline) == 0) & ~in_masthead
+
+        def on_page(is_wanted: np.ndarray) -> np.ndarray:
+            return np.logical_or.reduceat(is_wanted, forest.roots)[forest.tree]
+
+        has_rival = on_page(is_headline & ~in_article & ~in_masthead)
+        return ~in_article & on_page(in_article & is_prose) & ~has_rival
+
     def _features(self) -> np.ndarray:
         forest, kinds, number = self.forest, self.kinds, np.arange(len(self.kinds))
         in_centre = forest.above(self._is(self._centre)) > 0
@@ -101,6 +125,8 @@ class PageBatch:
             self._is_clutter & ~self._holds_centre,
             self._holds_centre,
             self._in_clutter,
+            self._in_clutter & self.is_text,
+            self._in_clutter & in_centre,
             self._in_article & ~self._in_clutter,
             self._in_article[self._centre] & ~self._in_article & ~self._holds_centre,
             forest.above(is_other_article) > 0,

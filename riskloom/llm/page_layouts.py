@@ -32,10 +32,18 @@ def labelled_layouts(count: int, seed: int = 0) -> list[str]:
     return [_Layout(rng).page() for _ in range(count)]
 
 
+def lopsided_layouts(count: int, seed: int = 0) -> list[str]:
+    """Pages on which size misleads: articles of a few words, and very long comment threads."""
+    rng = random.Random(seed)
+    return [_LopsidedLayout(rng).page() for _ in range(count)]
+
+
 class _Layout:
+    _STYLES = ("tags", "tags", "classes", "classes", "bare")
+
     def __init__(self, rng: random.Random):
         self._rng = rng
-        self._style = rng.choice(["tags", "tags", "classes", "classes", "bare"])
+        self._style = rng.choice(self._STYLES)
 
     def page(self) -> str:
         article, sidebar = self._article(), self._maybe(0.6, self._sidebar)
@@ -164,3 +172,15 @@ class _Layout:
             prose = self._part("prose", prose)
         after = [self._footer, self._comments] if self._style != "bare" else []
         return self._part("article", title + prose + "".join(self._maybe(0.2, x) for x in after), 1)
+
+
+class _LopsidedLayout(_Layout):
+    _STYLES = ("tags", "tags", "classes")
+
+    def _article(self) -> str:
+        title = self._maybe(0.6, lambda: f"<h1>{self._words(1, 6)}</h1>")
+        if self._style == "tags" and self._odds(0.6):
+            return self._part("article", f"{title}<p>{self._words(1, 4)}</p>", 1)
+        replies = self._several(50, 300, self._paragraph)
+        thread = f'<div class="comments" {LABEL_ATTRIBUTE}="0">{replies}</div>'
+        return self._part("article", title + self._several(1, 4, self._paragraph) + thread, 1)

@@ -80,6 +80,37 @@ def test_the_story_is_found_in_other_layouts(model, number):
     assert found.split("\n\n") == [TITLE, FIRST, "Short.", SECOND]
 
 
+@pytest.mark.parametrize("n_replies", [100, 5_000])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article>{}<section id="comments"><h2>Replies</h2>{}</section></article>',
+        '<div>{}</div><div id="comments">{}</div>',
+        '<article>{}</article><div class="x9">{}</div>',
+    ],
+    ids=["inside", "after", "unnamed"],
+)
+def test_no_number_of_replies_outweighs_the_story(model, layout, n_replies):
+    page = layout.format(STORY, f"<p>{OTHER}</p>" * n_replies)
+    found = main_texts([page], model)["text"][0].as_py()
+    assert found.split("\n\n") == [TITLE, FIRST, "Short.", SECOND]
+
+
+@pytest.mark.parametrize(
+    ("article", "text"),
+    [
+        ("", ""),
+        ("<article></article>", ""),
+        ("<article><p>Word</p></article>", "Word"),
+        ("<article><h1>A</h1><p>Word</p></article>", "A\n\nWord"),
+    ],
+)
+def test_clutter_does_not_stand_in_for_a_short_or_absent_article(model, article, text):
+    remarks = f"<p>{OTHER}</p>" * 3
+    clutter = f'<div class="comments">{remarks}</div><aside>{remarks}</aside><footer>{OTHER}'
+    assert main_texts([f"<nav>{MENU}</nav>{article}{clutter}"], model)["text"][0].as_py() == text
+
+
 def test_held_out_layouts(model):
     batch = PageBatch(labelled_layouts(300, seed=99))
     chances = model.marginals(batch.forest, batch.features, batch.kinds)
