@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from riskloom.operators import ordering
-from riskloom.operators.folds import assign_folds
+from riskloom.operators.folds import assign_folds, assign_splits
 from riskloom.plans.training import kfold_assign
 from riskloom.runtime import local_table
 from tests.support import run_sql, settings
@@ -57,3 +57,13 @@ def test_the_two_splits_cover_the_modelled_applicants_and_are_unrelated(spark, s
     assert len(pairs) == 10 and pairs.between(0.06, 0.14).all()
     for lag in (1, 2, 5):
         assert 0.15 < (found.cv_fold == found.cv_fold.shift(lag)).mean() < 0.25
+
+
+def test_splits_dealt_together_follow_the_order_of_their_own_seeds(spark):
+    rows, splits = spark.range(503), {"five": (5, 100), "two": (2, 1001)}
+    together = assign_splits(rows, "id", splits).collect()
+    for name, (n_folds, seed) in splits.items():
+        drawn = sorted(rows.selectExpr(f"xxhash64({seed}L, id)", "id").collect())
+        expected = {key: turn % n_folds + 1 for turn, (_, key) in enumerate(drawn)}
+        assert {row.id: row[name] for row in together} == expected
+        assert dict(assign_folds(rows, "id", n_folds, seed).collect()) == expected

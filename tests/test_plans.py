@@ -45,6 +45,11 @@ def test_new_applicants_ids_are_broadcast_only_if_few(spark, tiny_dir, monkeypat
     assert bool(re.search(by_credit, plan_of(narrowed["bureau_balance"]))) == bool(limit)
 
 
+def test_both_splits_share_their_scans_and_shuffles(spark, tiny_dir):
+    plan = plan_of(jobs()["kfold_assign"](spark, tiny_dir))
+    assert plan.count("FileScan") == 2 and shuffles(plan) <= 5
+
+
 def test_unwanted_features_are_not_read(blocks):
     plan = plan_of(matrix.join_blocks(blocks, only=["pos_sk_dpd_max"]))
     assert "sk_dpd#" in plan and "amt_" not in plan
