@@ -48,13 +48,13 @@ def read_fields(spark: SparkSession, path: str) -> DataFrame:
 
 def _intricate_files(lines: DataFrame, is_header: str) -> DataFrame:
     """The files that are not simply the known header line and then one record on each line."""
-    survey = columns(
+    tallies = columns(
         n_toggles=f"sum({_TOGGLES_QUOTE})",
         n_headers=f"count_if({is_header})",
         is_headed=f"min_by({is_header}, line) FILTER (WHERE {SLICE} = 0)",
     )
-    surveyed = lines.groupBy("file").agg(*survey)
-    return surveyed.where("n_toggles > 0 OR n_headers > 1 OR is_headed IS NOT TRUE")
+    per_file = lines.groupBy("file").agg(*tallies)
+    return per_file.where("n_toggles > 0 OR n_headers > 1 OR is_headed IS NOT TRUE")
 
 
 def _join_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
