@@ -24,7 +24,7 @@ from riskloom.runtime import scratch_path
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages and drop what the model rejects.
 
-    Texts that are null or have no letter go, and so does everything if no row has a label.
+    Texts that are null or have no letter go. If no row has a label, all other texts stay.
     """
     return drop_rejected(docs, train_language_model(docs))
 

@@ -57,9 +57,9 @@ def language_of(model: LanguageModel | None, min_score: float = 0.5) -> Column:
     The score is the calibrated probability that the language is right. A text is rejected if that
     is under ``min_score``, or if the model has seen too few of its subwords, as in another script.
 
-    A text that is null or has no letter is ``und`` with score 0, and rejected. So is every text if
-    there is no model. A tie goes to the first language by name. No other column is read, so equal
-    texts get equal verdicts.
+    A text that is null or has no letter is ``und`` with score 0, and rejected. Without a model the
+    other texts are ``und`` too, but not rejected, as nothing speaks against them. A tie goes to the
+    first language by name. No other column is read, so equal texts get equal verdicts.
     """
 
     @F.arrow_udf(_VERDICT_TYPE)
@@ -91,9 +91,9 @@ def _examples(batches) -> Iterator[pa.RecordBatch]:
 
 def _verdicts(model: LanguageModel | None, min_score: float, texts: pa.Array) -> pa.Array:
     names = np.full(len(texts), UNDETERMINED, dtype=object)
-    scores, rejected = np.zeros(len(texts)), np.ones(len(texts), dtype=bool)
+    scores, rejected = np.zeros(len(texts)), ~_has_letter(texts)
     if model:
-        readable = np.flatnonzero(_has_letter(texts))
+        readable = np.flatnonzero(~rejected)
         for part in arrays.portions(pc.binary_length(texts).to_numpy()[readable], 1 << 20):
             rows = readable[part]
             probabilities, is_familiar = model.predict(texts.take(rows))

@@ -51,7 +51,9 @@ def test_rejected_rows_go_and_the_others_keep_their_columns(spark, model):
     assert [row.text for row in kept.collect()] == [text] * 3
 
 
-def test_without_labels_nothing_is_named(spark):
+def test_without_labels_nothing_is_named_and_only_texts_without_letters_go(spark):
     assert train_language_model(documents(spark, [], SCHEMA)) is None
     assert train_language_model(documents(spark, [(1, "a", None), (2, "7", "aa")], SCHEMA)) is None
-    assert documents(spark, [(1, "a")]).select(language_of(None)).first()[0] == ("und", 0.0, True)
+    assert documents(spark, [(1, "a")]).select(language_of(None)).first()[0] == ("und", 0.0, False)
+    kept = drop_rejected(documents(spark, [(1, "a"), (2, "7"), (3, None)]), None)
+    assert [row.doc_id for row in kept.collect()] == [1]
