@@ -5,10 +5,13 @@
    member, so a bucket costs as many comparisons as it has members.
 3. A bucket that this leaves in several classes may hide further links. Its members are compared
    wherever their rarest shingles allow the threshold (the prefix and position filters of Xiao,
-   Wang, Lin and Yu 2008). That loses no link, and costs little where texts only share boilerplate.
+   Wang, Lin and Yu 2008) and so does a parity bitmap of all their shingles (Sandes, Teodoro and
+   Melo 2020). That loses no link, and costs little where texts only share boilerplate.
+4. Those comparisons go in growing waves, and classes are merged after each. A large, loosely knit
+   family of texts grows together in the first waves, and its other pairs are never formed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -20,11 +23,15 @@ from riskloom.functions.sql import columns
 from riskloom.llm import arrays
 from riskloom.llm.bag_minhash import band_keys, rows_per_band, shingle_bags, signatures
 from riskloom.llm.components import connected_components, distinct_links, relabel
-from riskloom.llm.corpus import KEY_TYPE, attach, keyed_texts, stored, stored_for_now
+from riskloom.llm.corpus import KEY_TYPE, attach, keyed_texts, lot, stored, stored_for_now
 
 # Keeps rounding from ruling out a pair that lies exactly on the threshold.
 _SLACK = 1e-9
 _HAS_TWO_LABELS = "min(label) < max(label)"
+_PARITY_WORDS = 16
+# A wave holds at least so many seekers of the most crowded shingle.
+_LEAST_WAVE = 128
+_WAVE_GROWTH = 4
 
 
 def near_duplicate_classes(
@@ -125,49 +132,110 @@ def _label_nodes(nodes: DataFrame, texts: DataFrame, threshold: float, width: in
         labelled = members.where("n_members > 2").join(labels, "node")
         unsettled = _with_totals(labelled, "bucket", "is_split", is_split=_HAS_TWO_LABELS)
         unsettled = candidates.join(unsettled.select("node", "label").distinct(), "node")
-        further = verified(_pairs_across_classes(unsettled, threshold, width))
-    if further.isEmpty():
-        return labels
-    bridges = relabel(relabel(further, "a", labels), "b", labels)
-    return relabel(labels, "label", connected_components(bridges))
+        return _merge_in_waves(_prefixes(unsettled, threshold, width), labels, threshold, verified)
 
 
-def _pairs_across_classes(nodes: DataFrame, threshold: float, width: int) -> DataFrame:
-    """Every pair of nodes with different labels whose shingles could reach the threshold.
+def _least_overlap(threshold: float) -> float:
+    """The part of their two sizes together that similar sets must share."""
+    return threshold / (1 + threshold) - _SLACK
+
+
+def _prefixes(nodes: DataFrame, threshold: float, width: int) -> DataFrame:
+    """A row per node and each ``token`` that could be its rarest one in common with a partner.
 
     With all shingles ordered from rare to common, two texts share at most the ``rest`` that each
     has from their first common shingle on.
     """
     sets = nodes.mapInArrow(
-        partial(_token_sets, width), "node bigint, label bigint, tokens array<bigint>"
+        partial(_token_sets, width),
+        "node bigint, label bigint, tokens array<bigint>, parity array<bigint>",
     )
-    tokens = stored(sets, "shingles").selectExpr("*", "size(tokens) AS size")
+    sets = stored(sets, "shingles")
+    tokens = sets.selectExpr("*", "size(tokens) AS size")
     tokens = tokens.selectExpr("node", "label", "size", "explode(tokens) AS token")
     usage = {"n_nodes": "count(1)", "smallest": "min(size)", "crosses": _HAS_TWO_LABELS}
-    overlap_share = threshold / (1 + threshold) - _SLACK
     from_common = Window.partitionBy("node").orderBy(F.desc("n_nodes"), "token")
-    needed = F.greatest("smallest", threshold * F.col("size")) + F.col("size")
+    both_sizes = F.greatest("smallest", threshold * F.col("size")) + F.col("size")
     prefixes = (
         _with_totals(tokens, "token", "crosses", **usage)
         .withColumn("rest", F.row_number().over(from_common))
-        .where(F.col("rest") >= overlap_share * needed)
+        .where(F.col("rest") >= _least_overlap(threshold) * both_sizes)
+        .select("token", "node", "label", "size", "rest")
     )
-    prefixes = stored(prefixes.select("token", "node", "label", "size", "rest"), "prefixes")
+    return stored(prefixes.join(sets.select("node", "parity"), "node"), "prefixes")
+
 
-    # Only the members of a shingle's lesser classes look for partners; its largest class waits.
+def _merge_in_waves(
+    prefixes: DataFrame,
+    labels: DataFrame,
+    threshold: float,
+    verified: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """The labels once every pair of classes with a link among the ``prefixes`` is merged.
+
+    A wave is a random share of the nodes. It meets all nodes that are left, and then leaves. So
+    every pair has its turn, unless its two classes have been merged by then.
+    """
+    share = 0.0
+    while share < 1:
+        seekers = _seekers(prefixes)
+        crowd = seekers.groupBy("token").count().agg(F.max("count")).first()[0]
+        if not crowd:
+            break
+        share = max(_WAVE_GROWTH * share, share + _LEAST_WAVE / crowd)
+        in_wave = lot("node") < share
+        sought = _promising_pairs(seekers.where(in_wave), prefixes, threshold)
+        offered = _promising_pairs(seekers.where(~in_wave), prefixes.where(in_wave), threshold)
+        links = verified(distinct_links(sought.union(offered), "a", "b"))
+        if not links.isEmpty():
+            merged = connected_components(relabel(relabel(links, "a", labels), "b", labels))
+            labels = stored(relabel(labels, "label", merged), "labels")
+            prefixes = relabel(prefixes, "label", merged)
+        if share < 1:
+            prefixes = stored(prefixes.where(~in_wave), "prefixes")
+    return labels
+
+
+def _seekers(prefixes: DataFrame) -> DataFrame:
+    """The members of each shingle's lesser classes. They look for partners; its largest waits."""
     per_class = prefixes.groupBy("token", "label").count()
     largest = per_class.groupBy("token").agg(F.expr("max(struct(count, label)).label AS largest"))
     seekers = prefixes.join(stored(largest, "largest"), "token").where("label != largest")
-    pairs = seekers.alias("x").join(prefixes.alias("y"), "token").where("x.label != y.label")
-    enough = F.least("x.rest", "y.rest") >= overlap_share * (F.col("x.size") + F.col("y.size"))
-    return distinct_links(pairs.where(enough), "x.node", "y.node")
+    return stored(seekers.drop("largest"), "seekers")
+
+
+def _promising_pairs(seekers: DataFrame, partners: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``(a, b)`` from different classes that could reach the threshold.
+
+    Each bit in which two parity bitmaps differ proves a shingle that only one of the texts has.
+    """
+    both_sizes = F.col("x.size") + F.col("y.size")
+    differing = (F.expr(f"bit_count(x.parity[{i}] ^ y.parity[{i}])") for i in range(_PARITY_WORDS))
+    most_shared = F.least("x.rest", "y.rest", (both_sizes - sum(differing)) / 2)
+    return (
+        seekers.alias("x")
+        .join(partners.alias("y"), "token")
+        .where("x.label != y.label")
+        .where(most_shared >= _least_overlap(threshold) * both_sizes)
+        .selectExpr("x.node AS a", "y.node AS b")
+    )
 
 
 def _token_sets(width: int, batches) -> Iterator[pa.RecordBatch]:
+    """Each text's tokens, and a bitmap in which every token flips one bit."""
     for chunk in arrays.text_chunks(batches):
         tokens, bounds = shingle_bags(chunk["text"], width).occurrences()
-        lists = arrays.list_column(tokens, np.diff(bounds))
-        yield chunk.select(["node", "label"]).append_column("tokens", lists)
+        sizes, parity = np.diff(bounds), np.zeros((len(chunk), _PARITY_WORDS), dtype=np.int64)
+        word, bit = np.divmod(tokens % (64 * _PARITY_WORDS), 64)
+        np.bitwise_xor.at(parity, (arrays.owners(sizes), word), 1 << bit)
+        yield pa.record_batch(
+            {
+                "node": chunk["node"],
+                "label": chunk["label"],
+                "tokens": arrays.list_column(tokens, sizes),
+                "parity": arrays.list_column(parity.ravel(), np.full(len(chunk), _PARITY_WORDS)),
+            }
+        )
 
 
 def _verified(texts: DataFrame, threshold: float, width: int, pairs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from riskloom.llm import near_dedup
 from riskloom.llm.bag_minhash import Bags, rows_per_band, signatures
 from riskloom.llm.components import connected_components
 from riskloom.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -66,8 +67,8 @@ def similar_rows() -> list[tuple]:
     return list(enumerate(texts)) + odd_rows(prose(9, 30))
 
 
-def test_classes_are_the_components_of_all_similar_pairs(spark):
-    rows, bags = similar_rows(), []
+def classes_by_all_pairs(rows: list[tuple]) -> Counter:
+    bags = []
     for _, text in rows:
         words = (text or "").lower().split()
         n_shingles = max(len(words) - 4, bool(words))
@@ -78,12 +79,36 @@ def test_classes_are_the_components_of_all_similar_pairs(spark):
         if shared and 5 * shared >= 4 * (sizes[one] + sizes[other] - shared):
             for member in (merged := classes[one] | classes[other]):
                 classes[member] = merged
-    expected = [
+    return Counter(
         (doc_id, min({rows[member][0] for member in members} - {None}, default=None), len(members))
         for (doc_id, _), members in zip(rows, classes)
-    ]
+    )
+
+
+def found_classes(spark, rows: list[tuple]) -> Counter:
     found = near_duplicate_classes(documents(spark, rows)).collect()
-    assert Counter((row.doc_id, row.class_id, row.class_size) for row in found) == Counter(expected)
+    return Counter((row.doc_id, row.class_id, row.class_size) for row in found)
+
+
+def test_classes_are_the_components_of_all_similar_pairs(spark):
+    rows = similar_rows()
+    assert found_classes(spark, rows) == classes_by_all_pairs(rows)
+
+
+def test_a_family_near_the_threshold_keeps_its_links_without_all_pairs(spark, monkeypatch):
+    verified, n_pairs = near_dedup._verified, []
+
+    def counted(texts, threshold, width, pairs):
+        n_pairs.append(pairs.count())
+        return verified(texts, threshold, width, pairs)
+
+    monkeypatch.setattr(near_dedup, "_verified", counted)
+    rows = [(i, f"{prose(2, 4)} {edited(prose(1, 230), i, 4)} {prose(3, 4)}") for i in range(450)]
+    expected = classes_by_all_pairs(rows)
+    assert 20 < len({class_id for _, class_id, _ in expected}) < 430
+    assert found_classes(spark, rows) == expected
+    _, *waves = n_pairs
+    assert len(waves) > 1 and sum(waves) < 5 * len(rows)
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
