@@ -10,7 +10,7 @@ the schedule at any round, with the deficits that all earlier windows and partit
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ MAX_SOURCES = 100_000
 
 _TOKENS_PER_SHARD = 4_000_000
 _LEAST_SHARD_BITS = 10
-_SCHEDULE_CELLS = 1 << 20
+_SCHEDULE_CELLS = 1 << 14
 _PIECES_SCHEMA = (
     "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
@@ -43,19 +43,28 @@ class RoundRobin:
     window: int
     grain: int = 1
 
-    def credit(self, rounds: np.ndarray) -> np.ndarray:
-        """The credit per unit of weight after so many rounds. Empty queues pass theirs on."""
+    @cached_property
+    def _phases(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By number of empty queues: their tokens, the others' weight, and when the next ends."""
         order = np.argsort(self.sizes / self.weights, kind="stable")
         sizes, weights = self.sizes[order], self.weights[order]
         drained, sharing = np.cumsum(sizes) - sizes, np.cumsum(weights[::-1])[::-1]
+        return drained, sharing, drained + sizes / weights * sharing
+
+    def credit(self, rounds: np.ndarray) -> np.ndarray:
+        """The credit per unit of weight after so many rounds. Empty queues pass theirs on."""
+        drained, sharing, ends = self._phases
         granted = rounds * self.window
-        n_empty = np.searchsorted((drained + sizes / weights * sharing)[:-1], granted)
+        n_empty = np.searchsorted(ends[:-1], granted)
         credit = (granted - drained[n_empty]) / sharing[n_empty]
-        return np.where(granted < sizes.sum(), credit, np.inf)
+        return np.where(granted < self.sizes.sum(), credit, np.inf)
 
     def sent(self, rounds: np.ndarray, queue: np.ndarray) -> np.ndarray:
         """The tokens that a queue has sent after so many rounds: its credit less its deficit."""
-        covered = np.floor(self.credit(rounds) * self.weights[queue] / self.grain) * self.grain
+        return self._covered(self.credit(rounds), queue)
+
+    def _covered(self, credit: np.ndarray, queue: np.ndarray | slice) -> np.ndarray:
+        covered = np.floor(credit * self.weights[queue] / self.grain) * self.grain
         return np.minimum(covered, self.sizes[queue]).astype(np.int64)
 
     def round_of(self, token: np.ndarray, queue: np.ndarray) -> np.ndarray:
@@ -66,12 +75,30 @@ class RoundRobin:
             found = np.where(self.sent(later, queue) <= token, later, found)
         return found
 
+    def turns(self, begin: np.ndarray, end: np.ndarray, queue: np.ndarray):
+        """The rounds that send each range of a queue's tokens, and the range's number for each.
+
+        A small queue sits out most rounds, so its turns are found from its grains instead. Either
+        way, a range has no more turns than tokens, however large the corpus is.
+        """
+        first_round, first_grain = self.round_of(begin, queue), begin // self.grain
+        n_rounds = self.round_of(end - 1, queue) - first_round + 1
+        n_grains = (end - 1) // self.grain - first_grain + 1
+        n_turns = np.minimum(n_rounds, n_grains)
+        row, step = arrays.owners(n_turns), arrays.ranges(0, n_turns)
+        rounds, sits_out = first_round[row] + step, (n_grains < n_rounds)[row]
+        tokens = (first_grain[row] + step) * self.grain
+        rounds[sits_out] = self.round_of(tokens[sits_out], queue[row[sits_out]])
+        is_new = arrays.changes(row, rounds)
+        return rounds[is_new], row[is_new]
+
     def turn_start(self, rounds: np.ndarray, queue: np.ndarray) -> np.ndarray:
         """The tokens that all queues have sent when it is this queue's turn in that round."""
         everyone, starts = np.arange(len(self.sizes)), np.empty(len(rounds), dtype=np.int64)
+        before, after = self.credit(rounds)[:, None], self.credit(rounds + 1)[:, None]
         for part in arrays.portions(np.full(len(rounds), len(everyone)), _SCHEDULE_CELLS):
-            turns_had = rounds[part, None] + (everyone < queue[part, None])
-            starts[part] = self.sent(turns_had, everyone).sum(axis=1)
+            credit = np.where(everyone < queue[part, None], after[part], before[part])
+            starts[part] = self._covered(credit, slice(None)).sum(axis=1)
         return starts
 
 
@@ -90,7 +117,8 @@ def pack_mixture(
     ``end_id``. ``weights`` gives every value of ``source`` a positive target proportion. By default
     that is its share of all tokens, so that the mixture holds to the end. Otherwise a source that
     runs out leaves its room to the others. A larger ``grain`` gives longer pieces and a mixture
-    that evens out over several windows. Each queue is shuffled by ``seed``.
+    that evens out over several windows. Raise it for hundreds of sources, or a rare one is cut into
+    single tokens. Each queue is shuffled by ``seed``.
 
     Returns a row per piece: ``doc_id``, ``source``, ``start`` and ``length`` in the document's
     ``doc_tokens`` ids, ``sequence_id``, ``offset`` and ``ids`` (little-endian, 32 bits each). Only
@@ -174,9 +202,7 @@ def _cut_pieces(schedule: RoundRobin, sources: list, batches) -> Iterator[pa.Rec
         end = begin + doc_tokens
 
         # One part for each turn in which the document's queue sends some of it.
-        first_round = schedule.round_of(begin, queue)
-        n_rounds = schedule.round_of(end - 1, queue) - first_round + 1
-        row, rounds = arrays.owners(n_rounds), arrays.ranges(first_round, n_rounds)
+        rounds, row = schedule.turns(begin, end, queue)
         sent = schedule.sent(rounds, queue[row])
         low = np.maximum(sent, begin[row])
         size = np.minimum(schedule.sent(rounds + 1, queue[row]), end[row]) - low

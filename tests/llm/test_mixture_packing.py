@@ -56,7 +56,21 @@ def test_the_schedule_is_deficit_round_robin(grain):
             sent[queue] += sending
 
 
-@pytest.mark.parametrize(("weights", "grain"), [(None, 1), ({"a": 1, "b": 5, None: 0.1}, 90)])
+@pytest.mark.parametrize("grain", [1, 7, 1000])
+def test_a_rare_source_in_a_huge_corpus_has_only_the_turns_that_send_it(grain):
+    sizes = np.array([10**13, 500, 3 * 10**9])
+    schedule = RoundRobin(sizes, sizes.astype(float), 4096, grain)
+    begin, end, queue = np.array([[3, 90_000, 0], [0, 200, 1], [200, 500, 1], [5, 4_000, 2]]).T
+    rounds, row = schedule.turns(begin, end, queue)
+    for number, tokens in enumerate(map(np.arange, begin, end)):
+        sending = schedule.round_of(tokens, np.full(len(tokens), queue[number]))
+        assert rounds[row == number].tolist() == np.unique(sending).tolist()
+
+
+@pytest.mark.parametrize(
+    ("weights", "grain"),
+    [(None, 1), ({"a": 1, "b": 5, None: 0.1}, 90), ({"a": 1, "b": 0.004, None: 0.01}, 1)],
+)
 def test_every_id_lies_in_one_piece_of_a_gapless_window(spark, vocabulary, weights, grain):
     texts = [(i, prose(i, 5 * i)) for i in range(30)] + [(30, prose(30, 20_000))]
     rows = [(*row, ["a", "b", None][n % 3]) for n, row in enumerate(texts + odd_rows("Hi there"))]
