@@ -4,6 +4,10 @@ Some consecutive leaves are a *cell*. Both the indexed rows and the queries that
 packed into blocks of bounded size, and each pair of blocks is scored on its own. A crowded leaf is
 therefore only more blocks, never a larger one. Vectors are stored and shuffled as they were given,
 and widened to double precision only where they are scored.
+
+Ties go to the smaller id, so a row that more than ``k`` copies of its vector outrank is never among
+the nearest ``k``. Such rows are indexed in blocks of their own, which a search reads only if its
+``k`` is large enough to reach them.
 """
 
 import logging
@@ -32,7 +36,9 @@ _LEAST_SAMPLED_PER_LEAF = 8
 _WIDENING = 1.1
 # Covers the rounding by which a matrix product can differ from the final, ordered sum.
 _ROUNDING = 1e-12
+_OUTRANKED_TIERS = np.array([0, 8, 64, 512], dtype=np.int32)
 _ENTRY_SCHEMA = "cell int, entries binary"
+_INDEX_SCHEMA = f"{_ENTRY_SCHEMA}, outranked int"
 _SCORE_SCHEMA = "query_id bigint, vec_id bigint, score double, leaves bigint"
 
 
@@ -50,6 +56,10 @@ class VectorIndex:
         """The number of components of an indexed vector."""
         return self.entry_type["vector"].shape[0]
 
+    def contenders(self, k: int) -> DataFrame:
+        """The blocks that could hold one of a query's ``k`` nearest rows besides its own."""
+        return self.blocks.where(F.col("outranked") <= k).drop("outranked")
+
 
 def build_vector_index(
     vectors: DataFrame, leaf_size: int = 32, branching: int = 16, max_sample_values: int = 4_000_000
@@ -71,7 +81,7 @@ def build_vector_index(
     tree = KMeansTree.fit(distinct, sampled_per_leaf, branching) if n_rows else KMeansTree(0, 1)
     per_cell = min(_MOST_LEAVES_PER_CELL, math.ceil(_BLOCK_ROWS * tree.n_leaves / max(n_rows, 1)))
     row_type = _entry_type(rows, width)
-    entries = rows.mapInArrow(partial(_index_entries, tree, row_type, per_cell), _ENTRY_SCHEMA)
+    entries = rows.mapInArrow(partial(_index_entries, tree, row_type, per_cell), _INDEX_SCHEMA)
     return VectorIndex(tree, row_type, per_cell, stored(_in_blocks(entries, row_type), "vectors"))
 
 
@@ -99,7 +109,7 @@ def nearest_neighbours(
         partial(_query_entries, index.tree, query_type, index.leaves_per_cell, n_visits),
         _ENTRY_SCHEMA,
     )
-    pairs = _in_blocks(visits, query_type).toDF("cell", "queries").join(index.blocks, "cell")
+    pairs = _in_blocks(visits, query_type).toDF("cell", "queries").join(index.contenders(k), "cell")
     score_pairs = partial(_score_pairs, index.entry_type, query_type, k)
     scores = pairs.mapInArrow(score_pairs, _SCORE_SCHEMA)
     return _best(scores, k).select("query_id", "rank", "vec_id", "score")
@@ -112,7 +122,7 @@ def calibrate_visits(index: VectorIndex, probes: pa.Table, k: int, recall: float
     ids, vectors = probes["vec_id"].to_numpy(), _vectors(probes, index.width)
     everywhere = _entries(_record("<f8", index.width), ids, -1, vectors)
     score_all = partial(_score_probes, index.entry_type, everywhere, k)
-    exact = index.blocks.mapInArrow(score_all, f"{_SCORE_SCHEMA}, cell int")
+    exact = index.contenders(k).mapInArrow(score_all, f"{_SCORE_SCHEMA}, cell int")
     truth, wanted = _best(exact, k).collect(), {probe: [] for probe in ids.tolist()}
     for row in truth:
         wanted[row.query_id].append(row.cell * index.leaves_per_cell + row.leaves.bit_length() - 1)
@@ -175,7 +185,19 @@ def _index_entries(tree: KMeansTree, entry_type: np.dtype, per_cell: int, batche
     for batch in batches:
         ids, vectors = batch["vec_id"].to_numpy(), _vectors(batch, *entry_type["vector"].shape)
         cells, slots = np.divmod(tree.leaves_of(_unit(vectors)).astype(np.int64), per_cell)
-        yield _entry_rows(cells, _entries(entry_type, ids, 1 << slots, vectors))
+        rows = _entry_rows(cells, _entries(entry_type, ids, 1 << slots, vectors))
+        yield rows.append_column("outranked", pa.array(_outranked(ids, vectors)))
+
+
+def _outranked(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """How many smaller ids in the batch have each row's very vector, rounded down to a tier."""
+    values = arrays.binary_column(vectors.ravel(), np.arange(len(ids) + 1) * vectors.shape[1])
+    vector = values.dictionary_encode().indices.to_numpy()
+    order = np.lexsort([ids, vector])
+    firsts, n_copies = arrays.runs(vector[order])
+    ids_so_far, ahead = np.cumsum(arrays.changes(vector[order], ids[order])), np.empty_like(ids)
+    ahead[order] = ids_so_far - np.repeat(ids_so_far[firsts], n_copies)
+    return _OUTRANKED_TIERS[np.searchsorted(_OUTRANKED_TIERS, ahead, side="right") - 1]
 
 
 def _query_entries(tree: KMeansTree, entry_type: np.dtype, per_cell: int, n_visits: int, batches):
@@ -189,17 +211,20 @@ def _query_entries(tree: KMeansTree, entry_type: np.dtype, per_cell: int, n_visi
 
 
 def _in_blocks(entries: DataFrame, entry_type: np.dtype) -> DataFrame:
+    """Join the ``entries`` of rows that agree in all other columns, up to a block's size."""
     size = min(_BLOCK_ROWS, math.ceil(_BLOCK_BYTES / entry_type.itemsize))
-    by_cell = entries.hint("rebalance", "cell").sortWithinPartitions("cell")
-    return by_cell.mapInArrow(partial(_pack_blocks, size), _ENTRY_SCHEMA)
+    keys = entries.drop("entries").columns
+    by_cell = entries.hint("rebalance", "cell").sortWithinPartitions(keys)
+    return by_cell.mapInArrow(partial(_pack_blocks, size), entries.select(*keys, "entries").schema)
 
 
 def _pack_blocks(size: int, batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cells, (data, bounds) = batch["cell"].to_numpy(), arrays.raw_bytes(batch["entries"])
-        firsts = np.flatnonzero(arrays.ranges(0, arrays.runs(cells)[1]) % size == 0)
+        keys, (data, bounds) = batch.drop_columns("entries"), arrays.raw_bytes(batch["entries"])
+        _, n_entries = arrays.runs(*(key.to_numpy() for key in keys.columns))
+        firsts = np.flatnonzero(arrays.ranges(0, n_entries) % size == 0)
         blocks = arrays.binary_column(data, np.append(bounds[firsts], bounds[-1]))
-        yield pa.record_batch({"cell": cells[firsts], "entries": blocks})
+        yield keys.take(firsts).append_column("entries", blocks)
 
 
 def _unpack(blocks: pa.Array, entry_type: np.dtype) -> Iterator[np.ndarray]:

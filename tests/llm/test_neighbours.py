@@ -68,6 +68,21 @@ def test_ties_and_unusable_vectors(spark):
     ]
 
 
+def test_a_search_reads_only_the_copies_that_it_could_return(spark):
+    others = np.random.default_rng(4).normal(size=(300, 4))
+    rows = [(i, [1.0, 2.0, 3.0, 4.0]) for i in range(9_000)] + [*enumerate(others.tolist(), 9_000)]
+    table = documents(spark, rows[::-1], SCHEMA).coalesce(1)
+    index = build_vector_index(table)
+
+    def n_rows(blocks) -> int:
+        return sum(len(block.entries) for block in blocks.collect()) // index.entry_type.itemsize
+
+    assert (n_rows(index.blocks), n_rows(index.contenders(5))) == (9_300, 308)
+    for k in (7, 8, 600):
+        found = nearest_neighbours(index, table.where("vec_id = 0"), k).orderBy("rank").collect()
+        assert [row.vec_id for row in found] == list(range(1, k + 1))
+
+
 @pytest.mark.parametrize("n_rows", [0, 3])
 def test_few_rows_give_all_candidates(spark, n_rows):
     table = documents(spark, [(i, [1.0, float(i)]) for i in range(n_rows)], SCHEMA)
