@@ -3,7 +3,8 @@
 Some consecutive leaves are a *cell*. Both the indexed rows and the queries that visit a cell are
 packed into blocks of bounded size, and each pair of blocks is scored on its own. A crowded leaf is
 therefore only more blocks, never a larger one. Vectors are stored and shuffled as they were given,
-and widened to double precision only where they are scored.
+and widened to double precision only where they are scored. Some consecutive cells are a *region*,
+and a query is sent once to each region that it visits.
 
 Ties go to the smaller id, so a row that more than ``k`` copies of its vector outrank is never among
 the nearest ``k``. Such rows are indexed in blocks of their own, which a search reads only if its
@@ -32,13 +33,15 @@ _log = logging.getLogger(__name__)
 _BLOCK_BYTES = 1 << 20
 _BLOCK_ROWS = 1024
 _MOST_LEAVES_PER_CELL = 32
+_MOST_CELLS_PER_REGION = 32
+_LEAST_REGIONS_PER_CORE = 4
 _LEAST_SAMPLED_PER_LEAF = 8
 _WIDENING = 1.1
 # Covers the rounding by which a matrix product can differ from the final, ordered sum.
 _ROUNDING = 1e-12
 _OUTRANKED_TIERS = np.array([0, 8, 64, 512], dtype=np.int32)
-_ENTRY_SCHEMA = "cell int, entries binary"
-_INDEX_SCHEMA = f"{_ENTRY_SCHEMA}, outranked int"
+_INDEX_SCHEMA = "cell int, entries binary, outranked int"
+_VISIT_SCHEMA = "region int, entries binary"
 _SCORE_SCHEMA = "query_id bigint, vec_id bigint, score double, leaves bigint"
 
 
@@ -103,13 +106,19 @@ def nearest_neighbours(
     queries = stored(by_id.agg(F.min("embedding").alias("embedding")), "queries")
     n_visits = calibrate_visits(index, bounded_sample(queries, n_probes), k, recall)
     _log.info("each query visits %d of %d leaves", n_visits, index.tree.n_leaves)
-    query_type = _entry_type(queries, index.width)
+    n_regions = _LEAST_REGIONS_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
+    n_cells = math.ceil(index.tree.n_leaves / index.leaves_per_cell)
+    per_region = min(_MOST_CELLS_PER_REGION, max(1, n_cells // n_regions))
+    query_type = _query_type(queries, index.width, per_region)
     # A query is small but slow to route, so their size is no guide to the number of tasks.
     visits = queries.repartition(shuffle_partitions(queries.sparkSession), "vec_id").mapInArrow(
         partial(_query_entries, index.tree, query_type, index.leaves_per_cell, n_visits),
-        _ENTRY_SCHEMA,
+        _VISIT_SCHEMA,
     )
-    pairs = _in_blocks(visits, query_type).toDF("cell", "queries").join(index.contenders(k), "cell")
+    asked = _in_blocks(visits, query_type).toDF("region", "queries")
+    offered = index.contenders(k).selectExpr("*", f"int(cell DIV {per_region}) AS region")
+    # Spark takes the visits to be as small as the queries, and would broadcast them all.
+    pairs = asked.join(offered.hint("merge"), "region")
     score_pairs = partial(_score_pairs, index.entry_type, query_type, k)
     scores = pairs.mapInArrow(score_pairs, _SCORE_SCHEMA)
     return _best(scores, k).select("query_id", "rank", "vec_id", "score")
@@ -127,12 +136,14 @@ def calibrate_visits(index: VectorIndex, probes: pa.Table, k: int, recall: float
     for row in truth:
         wanted[row.query_id].append(row.cell * index.leaves_per_cell + row.leaves.bit_length() - 1)
 
-    walks, n_visits, n_found = [index.tree.best_bins(vector) for vector in _unit(vectors)], 0, 0
-    while n_found < recall * len(truth):
-        more = math.floor(n_visits * _WIDENING) + 1 - n_visits
-        for walk, leaves in zip(walks, wanted.values()):
-            n_found += sum(map(leaves.count, islice(walk, more)))
-        n_visits += more
+    turns = []
+    for direction, leaves in zip(_unit(vectors), wanted.values()):
+        walk = enumerate(index.tree.best_bins(direction))
+        hits = (turn for turn, leaf in walk for _ in range(leaves.count(leaf)))
+        turns += islice(hits, len(leaves))
+    n_visits = 0
+    while sum(turn < n_visits for turn in turns) < recall * len(truth):
+        n_visits = math.floor(n_visits * _WIDENING) + 1
     # A leaf may hold a single row, and a query needs k besides its own.
     return min(max(n_visits, k + 1), index.tree.n_leaves)
 
@@ -165,27 +176,33 @@ def _entry_type(vectors: DataFrame, width: int) -> np.dtype:
     return _record("<f4" if _is_single(vectors) else "<f8", width)
 
 
+def _query_type(queries: DataFrame, width: int, per_region: int) -> np.dtype:
+    """A query with the leaves that it visits in each cell of a region."""
+    vector = _entry_type(queries, width)["vector"]
+    return np.dtype([("id", "<i8"), ("leaves", "<u4", (per_region,)), ("vector", vector)])
+
+
 def _record(component: str, width: int) -> np.dtype:
     """A vector with one bit for each leaf of its cell that it lies in or visits."""
     return np.dtype([("id", "<i8"), ("leaves", "<i8"), ("vector", component, (width,))])
 
 
 def _entries(entry_type: np.dtype, ids, leaves, vectors: np.ndarray) -> np.ndarray:
-    entries = np.empty(np.broadcast(ids, leaves).size, entry_type)
+    entries = np.empty(len(ids), entry_type)
     entries["id"], entries["leaves"], entries["vector"] = ids, leaves, vectors
     return entries
 
 
-def _entry_rows(cells: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
+def _entry_rows(key: str, numbers: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
     column = arrays.binary_column(entries, np.arange(len(entries) + 1))
-    return pa.record_batch({"cell": cells.astype(np.int32), "entries": column})
+    return pa.record_batch({key: numbers.astype(np.int32), "entries": column})
 
 
 def _index_entries(tree: KMeansTree, entry_type: np.dtype, per_cell: int, batches):
     for batch in batches:
         ids, vectors = batch["vec_id"].to_numpy(), _vectors(batch, *entry_type["vector"].shape)
         cells, slots = np.divmod(tree.leaves_of(_unit(vectors)).astype(np.int64), per_cell)
-        rows = _entry_rows(cells, _entries(entry_type, ids, 1 << slots, vectors))
+        rows = _entry_rows("cell", cells, _entries(entry_type, ids, 1 << slots, vectors))
         yield rows.append_column("outranked", pa.array(_outranked(ids, vectors)))
 
 
@@ -201,21 +218,24 @@ def _outranked(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def _query_entries(tree: KMeansTree, entry_type: np.dtype, per_cell: int, n_visits: int, batches):
+    (per_region,) = entry_type["leaves"].shape
     for batch in batches:
         ids, vectors = batch["vec_id"].to_numpy(), _vectors(batch, *entry_type["vector"].shape)
         for query_id, vector, direction in zip(ids, vectors, _unit(vectors)):
-            cells, slots = np.divmod(sorted(islice(tree.best_bins(direction), n_visits)), per_cell)
-            firsts, _ = arrays.runs(cells)
-            leaves = np.bitwise_or.reduceat(1 << slots, firsts)
-            yield _entry_rows(cells[firsts], _entries(entry_type, query_id, leaves, vector))
+            cells, slots = np.divmod(list(islice(tree.best_bins(direction), n_visits)), per_cell)
+            regions, places = np.unique(cells // per_region, return_inverse=True)
+            leaves = np.zeros((len(regions), per_region), np.int64)
+            np.add.at(leaves, (places, cells % per_region), 1 << slots)
+            entries = _entries(entry_type, np.full(len(regions), query_id), leaves, vector)
+            yield _entry_rows("region", regions, entries)
 
 
 def _in_blocks(entries: DataFrame, entry_type: np.dtype) -> DataFrame:
     """Join the ``entries`` of rows that agree in all other columns, up to a block's size."""
     size = min(_BLOCK_ROWS, math.ceil(_BLOCK_BYTES / entry_type.itemsize))
     keys = entries.drop("entries").columns
-    by_cell = entries.hint("rebalance", "cell").sortWithinPartitions(keys)
-    return by_cell.mapInArrow(partial(_pack_blocks, size), entries.select(*keys, "entries").schema)
+    grouped = entries.hint("rebalance", keys[0]).sortWithinPartitions(keys)
+    return grouped.mapInArrow(partial(_pack_blocks, size), entries.select(*keys, "entries").schema)
 
 
 def _pack_blocks(size: int, batches) -> Iterator[pa.RecordBatch]:
@@ -232,10 +252,18 @@ def _unpack(blocks: pa.Array, entry_type: np.dtype) -> Iterator[np.ndarray]:
 
 
 def _score_pairs(row_type: np.dtype, query_type: np.dtype, k: int, batches):
+    (per_region,) = query_type["leaves"].shape
+    visitor_type = _record("<f8", *query_type["vector"].shape)
     for batch in batches:
         sides = _unpack(batch["queries"], query_type), _unpack(batch["entries"], row_type)
-        for queries, rows in zip(*sides):
-            yield _best_in_block(queries, rows, k)
+        found = []
+        for place, queries, rows in zip(batch["cell"].to_numpy() % per_region, *sides):
+            here = queries[queries["leaves"][:, place] != 0]
+            visitors = _entries(visitor_type, here["id"], here["leaves"][:, place], here["vector"])
+            found.append(_best_in_block(visitors, rows, k))
+        scores = pa.concat_batches(found)
+        ranked_by = (scores[name].to_numpy() for name in ("query_id", "vec_id", "score"))
+        yield scores.take(_nearest_first(*ranked_by, k))
 
 
 def _score_probes(row_type: np.dtype, probes: np.ndarray, k: int, batches):
@@ -261,8 +289,7 @@ def _best_in_block(queries: np.ndarray, rows: np.ndarray, k: int) -> pa.RecordBa
     score = np.empty(len(row))
     for part in arrays.portions(np.full(len(row), offered[0].nbytes), 8 * _BLOCK_BYTES):
         score[part] = (asked[query[part]] * offered[row[part]]).sum(axis=1)
-    order = np.lexsort([rows["id"][row], -score, query])
-    order = order[arrays.ranges(0, arrays.runs(query[order])[1]) < k]
+    order = _nearest_first(query, rows["id"][row], score, k)
     return pa.record_batch(
         {
             "query_id": queries["id"][query[order]],
@@ -273,6 +300,12 @@ def _best_in_block(queries: np.ndarray, rows: np.ndarray, k: int) -> pa.RecordBa
     )
 
 
+def _nearest_first(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """The places of each query's ``k`` best scores."""
+    order = np.lexsort([ids, -score, query])
+    return order[arrays.ranges(0, arrays.runs(query[order])[1]) < k]
+
+
 def _best(scores: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scores.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)

@@ -4,12 +4,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from riskloom.llm.corpus import bounded_sample
 from riskloom.llm.kmeans_tree import KMeansTree
 from riskloom.llm.neighbours import build_vector_index, calibrate_visits, nearest_neighbours
 from riskloom.llm.queries import vector_search
 from tests.llm.samples import documents
+from tests.support import plan_of
 
 SCHEMA = "vec_id bigint, embedding array<double>"
 
@@ -87,3 +89,15 @@ def test_a_search_reads_only_the_copies_that_it_could_return(spark):
 def test_few_rows_give_all_candidates(spark, n_rows):
     table = documents(spark, [(i, [1.0, float(i)]) for i in range(n_rows)], SCHEMA)
     assert nearest_neighbours(build_vector_index(table), table).count() == n_rows * (n_rows - 1)
+
+
+def test_visits_are_never_broadcast_and_regions_change_no_result(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(4_000, 8))
+    table = documents(spark, enumerate(vectors.tolist()), SCHEMA)
+    index, found = build_vector_index(table, leaf_size=8), []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        result = nearest_neighbours(index, table.where("vec_id % 500 = 0"))
+        assert "Broadcast" not in plan_of(result)
+        found.append(sorted(result.collect()))
+    assert found[0] == found[1] and len(found[0]) == 40
