@@ -66,7 +66,7 @@ COMPLEMENTS = {
 }
 
 _SCOPE_BREAK = Kind("break", r"(\n[\t\r\x20]*+\n|\n(?=\[))")
-_SPAN = ("start", "rank", "end", "kind", "scope")
+_SPAN = ("start", "rank", "end", "kind", "scope", "match_start")
 
 
 def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
@@ -75,7 +75,8 @@ def find_secrets(documents: DataFrame, reach: int = 200) -> DataFrame:
     Matches are leftmost and do not overlap within a kind. Returns a row per input row: ``doc_id``
     and ``spans``, ordered by ``start`` and then as in ``KINDS``. A span has ``kind``, ``start`` and
     ``end`` (code points, end exclusive; for an assignment, of the value), the number of its
-    ``scope``, and whether it is ``linked`` to another part.
+    ``scope``, ``match_start`` (where the whole match begins, an assignment's name included), and
+    whether it is ``linked`` to another part.
 
     A null or empty text has no spans, and long texts are scanned in full. Every row is judged on
     its own text, whether its id is null or repeated. Other columns are ignored, and an empty table
@@ -163,6 +164,7 @@ def _candidate_parts(texts: DataFrame) -> DataFrame:
         .withColumn("end", F.sum(F.col("before") + F.col("whole")).over(in_kind).cast("int"))
         .where(F.col("span") >= min_length)
         .withColumn("start", F.col("end") - F.col("span"))
+        .withColumn("match_start", F.col("end") - F.col("whole"))
         .withColumn("scope", F.count_if(is_break).over(in_text))
         .withColumn("strong_end", F.max(F.when(is_strong, F.col("end")).otherwise(0)).over(in_text))
         .where(is_strong | (~is_break & (F.col("end") > F.col("strong_end"))))

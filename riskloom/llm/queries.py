@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm.credentials import STRONG_KINDS, find_secrets
+from riskloom.llm.credentials import KINDS, STRONG_KINDS, find_secrets
 from riskloom.llm.decontamination import contamination
 from riskloom.llm.html_extraction import extract_main_text, train_content_model
 from riskloom.llm.language_id import language_of, train_language_model
@@ -61,7 +61,17 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a digest of the strong matches, and all reported spans."""
+    """Per document, the counts and a digest of the strong matches, and all reported spans.
+
+    A strong match is listed whole, so an assignment starts at its name.
+    """
+    strong = [kind.name for kind in STRONG_KINDS]
+
+    def as_listed(span: Column) -> Column:
+        start = F.when(span.kind.isin(strong), span.match_start).otherwise(span.start)
+        rank = F.array_position(F.lit([kind.name for kind in KINDS]), span.kind)
+        fields = {"start": start, "rank": rank, "end": span.end, "kind": span.kind}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def of_kinds(*names: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*names))
@@ -70,8 +80,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(entries, ",")
 
-    strong = [kind.name for kind in STRONG_KINDS]
-    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    found = find_secrets(read_corpus_table(spark, data_dir, "documents"))
+    return found.withColumn("spans", F.sort_array(F.transform("spans", as_listed))).select(
         "doc_id",
         *(F.size(of_kinds(name)).cast("bigint").alias(f"n_{name}") for name in strong),
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),

@@ -29,7 +29,7 @@ def test_strong_spans_are_those_of_the_plain_patterns(spark, tmp_path):
     expected = []
     for doc_id, text in rows:
         spans = sorted(
-            (found.start(group), rank, found.end(group))
+            (found.start(), rank, found.end())
             for rank, (_, pattern, group, least) in enumerate(STRONG)
             for found in re.finditer(pattern, text or "")
             if len(found[group]) >= least
@@ -42,6 +42,14 @@ def test_strong_spans_are_those_of_the_plain_patterns(spark, tmp_path):
     assert sorted(repr(tuple(row)) for row in found) == sorted(map(repr, expected))
 
 
+def test_an_assignment_is_listed_from_its_name(spark, tmp_path):
+    rows = [(1, f"😀 user=ann Token = '{'a' * 24}'")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found, base = secret_scan(spark, str(tmp_path)).first(), "assign:11:44,hex:20:44"
+    assert found.spans == f"login:7:10,{base}"
+    assert found.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+
+
 def test_weak_parts_need_a_complement_in_their_scope(spark):
     cases = {
         f"{ACCESS}\n{OPAQUE}": [("access", ACCESS), ("opaque", OPAQUE)],
