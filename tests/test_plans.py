@@ -5,7 +5,7 @@ import re
 import pytest
 
 from riskloom.cli import jobs
-from riskloom.plans import matrix
+from riskloom.plans import matrix, training
 from riskloom.sources.tables import read_tables
 from tests.support import plan_of
 
@@ -50,6 +50,15 @@ def test_both_splits_share_their_scans_and_shuffles(spark, tiny_dir):
     assert plan.count("FileScan") == 2 and shuffles(plan) <= 5
 
 
+def test_a_stored_matrix_is_not_broadcast_to_get_its_folds(spark, tmp_path, monkeypatch):
+    features = (f"rand({n}) AS x{n}" for n in range(40))
+    path = str(tmp_path / "matrix")
+    spark.range(50).selectExpr("id AS sk_id_curr", "1 AS target", *features).write.parquet(path)
+    monkeypatch.setattr(training, "arranged", lambda rows, *_: rows)
+    plan = plan_of(training.stored_matrix(spark, path).folded(training.VALIDATION).rows)
+    assert re.findall(r"(\w+Join) \[sk_id_curr", plan) == ["SortMergeJoin"]
+
+
 def test_unwanted_features_are_not_read(blocks):
     plan = plan_of(matrix.join_blocks(blocks, only=["pos_sk_dpd_max"]))
     assert "sk_dpd#" in plan and "amt_" not in plan
