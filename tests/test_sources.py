@@ -17,7 +17,7 @@ from riskloom.sources import csv_files, csv_records, params, score_log
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import MissingColumnsError, read_table, stream_table
 from tests.rough_tables import AWKWARD_LEVELS
-from tests.support import assert_same_rows, copy_tables, settings
+from tests.support import assert_same_rows, copy_tables, plan_of, settings
 
 
 def test_a_missing_required_column_fails_the_read(spark, tiny_dir, tmp_path):
@@ -120,6 +120,14 @@ def test_integers_may_end_in_a_zero_fraction(read_text_as_csv):
     assert found == [(-1, 9007199254740993)]
 
 
+def test_a_field_is_cast_once_and_only_if_it_is_not_missing(spark, tmp_path):
+    (tmp_path / "0.csv").write_text('a\n1.0\nNA\n""\n2\n')
+    rows = csv_files.read_csv(spark, str(tmp_path), {"a": "int"})
+    plan = plan_of(rows)
+    assert plan.count("try_cast(") == 1 and plan.index("N/A") < plan.index("try_cast(")
+    assert [row.a for row in rows.collect()] == [1, None, None, 2]
+
+
 def test_a_file_is_split_even_if_its_records_span_lines(spark, tmp_path, many_slices, monkeypatch):
     path = tmp_path / "large.csv"
     path.write_text("\n".join(["t,n", *(f'"a\nb",{n}' for n in range(500))]))
