@@ -163,6 +163,13 @@ def test_models_without_splits_explain_nothing(rows):
     assert [row.valid_auc for row in curves] == [0.5, 0.5, None]
 
 
+def test_a_large_partition_is_scored_in_small_chunks(spark):
+    rows = spark.range(200_000, numPartitions=1).selectExpr("1 AS fold", "id % 2 = 0 AS positive")
+    models = {1: [{0: Node("", 0.0, True, -1, -1, 0.5, 1.0)}]}
+    assert score_runs(rows, models, False, first_round=1, rows_per_range=200_000).count() >= 4
+    assert learning_curves(rows, models).first().valid_auc == 0.5
+
+
 def test_a_planted_interaction_is_found(spark):
     tree = {
         0: Node("a", 0.5, True, 1, 2, 0.0, 100),
