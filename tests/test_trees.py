@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from riskloom.functions import trees
 from riskloom.functions.sql import named
 from riskloom.functions.trees import Node
-from riskloom.operators import explanation, scoring
+from riskloom.operators import correlations, explanation, scoring
 from riskloom.operators.learning_curves import learning_curves, score_runs
 from riskloom.runtime import local_table
 from riskloom.sources.models import load_models, save_models
@@ -187,6 +187,31 @@ def test_a_planted_interaction_is_found(spark):
     assert unused == (2, "b", "a", 0)
 
 
+def test_binned_correlations_are_exact_and_travel_in_few_parcels(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    others = random.choice(VALUES, (240, 6)) + [0, 0, 0, 0, 0, 1e6]
+    others[:, 0], others[:, 1], others[:, 2] = math.nan, 7.0, others[:, 2] * 1e-12
+    seats = [
+        (n, rank, int(place) // 8, 0.5 if place < 16 else random.normal())
+        for rank in (1, 2)
+        for n, place in enumerate(random.permutation(240))
+    ]
+    expected = dict.fromkeys(itertools.product((1, 2), range(6)), 0.0)
+    for (rank, place), number in itertools.product(expected, range(30)):
+        pairs = [(others[n, place], y) for n, *seat, y in seats if seat == [rank, number]]
+        known = np.array([pair for pair in pairs if math.isfinite(pair[0])])
+        if len(known) and np.ptp(known, axis=0).min() >= 1e-9:
+            expected[rank, place] += abs(np.corrcoef(known.T)[0, 1])
+
+    monkeypatch.setattr(correlations, "_CORRELATIONS_PER_BLOCK", 60)
+    rows = local_table(spark, enumerate(others.tolist()), "id int, others array<double>")
+    rows = rows.repartition(8, "id")
+    bins = local_table(spark, seats, "id int, feature_rank int, bin long, attribution double")
+    found = correlations.summed_correlations(rows, "id", 6, bins, len(seats), 1e-9).collect()
+    assert {(rank, place): total for rank, place, total in found} == pytest.approx(expected, 1e-9)
+    assert 2 * 3 < correlations.parcels(rows, "id", 6, bins).count() <= 8 * 2 * 3
+
+
 @pytest.mark.parametrize(("n_features", "kept"), [(9, 1), (29, 2), (30, 3), (70, 7), (392, 39)])
 def test_a_tenth_is_rounded_down_but_never_empty(n_features, kept):
     assert explanation.top_share(n_features, 0.1) == kept
