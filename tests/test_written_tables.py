@@ -1,5 +1,7 @@
 """The wide tables that jobs write hold every cell, the level-dependent ones included."""
 
+import gzip
+
 import pyarrow.compute as pc
 import pytest
 
@@ -8,7 +10,7 @@ from riskloom.functions.names import feature_names
 from riskloom.operators.reshaping import melt
 from riskloom.plans import applications, matrix
 from riskloom.runtime import output_folder
-from riskloom.sources.csv_files import read_csv
+from riskloom.sources.csv_files import read_csv, store_csv
 from tests.support import assert_same_rows, run_sql
 
 
@@ -46,9 +48,21 @@ def test_the_export_replaces_leftovers_and_loses_nothing(
     (tmp_path / "joined" / "part-99999.csv").write_text("sk_id_curr,tar")
     described = matrix.export_feature_files(spark, rough_dir, str(tmp_path)).toArrow()
     assert described.num_rows == 7
+    for name in described["output_name"].to_pylist():
+        texts = [gzip.decompress(part.read_bytes()) for part in (tmp_path / name).glob("part-*")]
+        assert texts and all(b"sk_id_curr" in text.splitlines()[0] for text in texts)
 
     types = {name.lower(): kind for name, kind in written_matrix.dtypes}
     joined = read_csv(spark, str(tmp_path / "joined"), types)
     assert_same_rows(joined.where("target IS NOT NULL"), written_matrix)
     (shape,) = described.filter(pc.field("output_name") == "joined").to_pylist()
     assert (shape["n_rows"], shape["n_columns"]) == (joined.count(), len(joined.columns))
+
+
+@pytest.mark.parametrize(("compression", "ending"), [("gzip", ".gz"), ("none", ".csv")])
+def test_compressed_and_plain_files_hold_the_same_records(spark, tmp_path, compression, ending):
+    awkward = """IF(id % 3 = 0, NULL, 'a,"b"' || char(10) || id) AS note"""
+    rows, path = spark.range(0, 40, 1, 2).selectExpr("id", awkward), tmp_path / "rows"
+    assert_same_rows(store_csv(rows, str(path), compression), rows)
+    assert_same_rows(read_csv(spark, str(path), dict(rows.dtypes)), rows)
+    assert {part.suffix for part in path.glob("part-*")} == {ending}
