@@ -1,11 +1,14 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from riskloom.cli import jobs
-from riskloom.plans import matrix, training
+from riskloom.functions.names import PACKED, feature_array
+from riskloom.plans import experiment, matrix, training
+from riskloom.sources.params import BoostingParams, save_params
 from riskloom.sources.tables import read_tables
 from tests.support import plan_of
 
@@ -59,6 +62,24 @@ def test_a_stored_matrix_is_not_broadcast_to_get_its_folds(spark, tmp_path, monk
     assert re.findall(r"(\w+Join) \[sk_id_curr", plan) == ["SortMergeJoin"]
 
 
+def test_retraining_reads_only_the_selected_features(spark, tmp_path, monkeypatch):
+    features = [f"rand({n}) + {n} * (id % 2) / 9 AS x{n}" for n in range(6)]
+    path, params, out_dir = (str(tmp_path / name) for name in ("matrix", "params.json", "out"))
+    rows = spark.range(80).selectExpr("id AS sk_id_curr", "int(id % 2) AS target", *features)
+    rows.write.parquet(path)
+    save_params(spark, params, BoostingParams(1, 2, 4, 1, 0.3, 1, 1, 0, 0, 0, 0, n_partitions=2))
+    selection = experiment.Selection(spark, str(tmp_path), out_dir, params, path, 2)
+    run = Mock(wraps=training.Validation.run)
+    monkeypatch.setattr(training.Validation, "run", run)
+    selection.retrain(0.5)
+
+    wide, narrow = selection.before.matrix.rows, run.call_args.args[0].rows
+    place = ["spark_partition_id()", "sk_id_curr", "fold", "positive"]
+    wanted = wide.selectExpr(*place, feature_array(wide, selection.ranked[:3])).collect()
+    assert narrow.selectExpr(*place, PACKED).collect() == wanted
+    assert "Project" not in plan_of(narrow)
+
+
 def test_unwanted_features_are_not_read(blocks):
     plan = plan_of(matrix.join_blocks(blocks, only=["pos_sk_dpd_max"]))
     assert "sk_dpd#" in plan and "amt_" not in plan
