@@ -3,10 +3,11 @@
 import re
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.cli import jobs
-from riskloom.functions.names import PACKED, feature_array
+from riskloom.functions.names import PACKED, feature_array, feature_names
 from riskloom.plans import experiment, matrix, training
 from riskloom.sources.params import BoostingParams, save_params
 from riskloom.sources.tables import read_tables
@@ -80,6 +81,26 @@ def test_retraining_reads_only_the_selected_features(spark, tmp_path, monkeypatc
     assert "Project" not in plan_of(narrow)
 
 
+def test_explaining_carries_only_used_features_but_writes_all(spark, tmp_path, monkeypatch):
+    path, out_dir = str(tmp_path / "matrix"), tmp_path / "out"
+    cells = ["id AS sk_id_curr", "int(id % 2) AS target", "1 AS flat", "id % 2 AS telling"]
+    spark.range(80).selectExpr(*cells).write.parquet(path)
+    split, params = training.VALIDATION.into(2), BoostingParams(1, 1, 2, 1, 0.3, 1, 1, 0, 0, 0, 0)
+    folded = training.stored_matrix(spark, path).folded(split)
+    monkeypatch.setattr(training, "_matrix_and_params", lambda *_: (folded, params))
+    scoring = Mock(wraps=training.with_log_odds)
+    monkeypatch.setattr(training, "with_log_odds", scoring)
+    found = training.explain_trained_model(spark, str(tmp_path), str(out_dir), n_folds=2)
+
+    assert feature_names(scoring.call_args.args[0].select(PACKED)) == ["telling"]
+    assert [row.top_feature for row in found.collect()] == ["telling"] * 80
+    (file,) = (out_dir / "attributions").glob("*.parquet")
+    assert pq.read_table(file)["flat"].to_pylist() == [0] * 80
+    stored = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    assert [column["is_stats_set"] for column in stored] == [True] * 5 + [False] * 2
+    assert not any(column["has_dictionary_page"] for column in stored)
+
+
 def test_unwanted_features_are_not_read(blocks):
     plan = plan_of(matrix.join_blocks(blocks, only=["pos_sk_dpd_max"]))
     assert "sk_dpd#" in plan and "amt_" not in plan
